@@ -1,0 +1,43 @@
+"""Exact medians of groups that are far too large to sort in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetprint.operators.blocks import BLOCK, Blocks
+from fleetprint.storage import broadcast_if_small
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``keys`` and ``median_<value>``, which for an even count is the mean of the middle two.
+
+    Spark's own ``median`` gathers every distinct value of a group in one task. Here the rows are
+    counted per block of the sort order, and only the blocks that hold a middle row are sorted.
+    ``rows`` is scanned four times and must be free of nulls in these columns.
+    """
+    numbered = Blocks(rows, [*keys, value]).numbered
+    holds_middle = "rows_before <= group_size DIV 2 AND rows_before + size > (group_size - 1) DIV 2"
+
+    group = Window.partitionBy(*keys)
+    middle_blocks = (
+        numbered.groupBy(*keys, BLOCK)
+        .agg(F.count("*").alias("size"))
+        .withColumn("group_size", F.sum("size").over(group))
+        .withColumn("rows_before", F.sum("size").over(group.orderBy(BLOCK)) - F.col("size"))
+        .where(holds_middle)
+        .select(*keys, BLOCK, "group_size", F.col("rows_before").alias("block_start"))
+    )
+
+    up_to_value = F.sum("size").over(Window.partitionBy(*keys, BLOCK).orderBy(value))
+    return (
+        numbered.join(broadcast_if_small(middle_blocks), [*keys, BLOCK])
+        .groupBy(*keys, BLOCK, "group_size", "block_start", value)
+        .agg(F.count("*").alias("size"))
+        .withColumn("rows_before", F.col("block_start") + up_to_value - F.col("size"))
+        .where(holds_middle)
+        .groupBy(*keys)
+        .agg(F.avg(value).alias(f"median_{value}"))
+    )

@@ -1,0 +1,61 @@
+"""A Parquet table with one folder per day, whose days can be replaced safely."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetprint.storage import Location
+
+DAY = "fix_date"
+
+
+class DayTable:
+    """A table at ``path``, partitioned by ``fix_date``, for one writer at a time.
+
+    Overwriting a partition removes its old files before the new ones are in place, so a job that
+    stops in between would lose the day. New content is therefore first written in full to a staging
+    folder, and opening the table finishes any replacement that was staged but not completed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._schema = schema
+        self._folder = Location(spark, path)
+        self._staging = self._folder / "_staging"
+        self._phase = self._folder / "_phase"
+        self._folder.make_folder()
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """All rows, or those of ``days``."""
+        if self._phase.exists() and self._phase.read_bytes() == b"staged":
+            self._publish()
+        rows = self._spark.read.schema(self._schema).parquet(self._folder.path)
+        return rows if days is None else rows.where(on_days(days))
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of each day that they touch, and keep the other days."""
+        # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
+        rows.hint("rebalance", DAY).write.parquet(self._staging.path, mode="overwrite")
+        self._phase.write_bytes(b"staged")
+        self._publish()
+
+    def _publish(self) -> None:
+        staged = self._spark.read.schema(self._schema).parquet(self._staging.path)
+        writer = staged.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder.path, mode="overwrite", partitionBy=DAY)
+        self._phase.write_bytes(b"published")
+
+
+def distinct_days(rows: DataFrame, column: str = DAY) -> list[date]:
+    """The sorted days in a column. The calendar bounds their number, whatever the table's size."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
+
+
+def on_days(days: Sequence[date], column: str = DAY):
+    """A filter for ``days`` that Spark can push down to folders and row groups."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({listed})" if days else "false")
