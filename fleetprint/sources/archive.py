@@ -44,5 +44,5 @@ def unpack(files: DataFrame, folder: str) -> DailyFolder:
 
 
 def _escape(part: str) -> str:
-    escaped = quote(part or "/", safe="")
-    return re.sub("^[._]", lambda hidden: f"%{ord(hidden[0]):X}", escaped)
+    """No part of a path can hold a slash, which makes it a safe guard for a hidden name."""
+    return quote(f"/{part}" if part[:1] in ("", ".", "_") else part, safe="")

@@ -85,7 +85,7 @@ class DailyFolder:
         decoded = name
         for _ in range(1 + self.escaped):
             decoded = F.url_decode(F.replace(decoded, F.lit("+"), F.lit("%2B")))
-        return F.when(name.contains("%"), decoded).otherwise(name)
+        return F.when(name.contains("%"), F.ltrim(decoded, F.lit("/"))).otherwise(name)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
