@@ -13,7 +13,7 @@ from fleetprint.learning.adam import Adam
 from fleetprint.learning.architecture import Architecture
 from fleetprint.learning.model import TrajectoryModel, feature_columns
 from fleetprint.learning.network import Sequences, loss_and_gradient
-from fleetprint.learning.shards import Shards, shard_count
+from fleetprint.learning.shards import LabelledCount, Shards, shard_count
 
 
 class Iteration(NamedTuple):
@@ -32,7 +32,9 @@ def fine_tune(
     There is no dropout and no shuffling, and the shards' gradients simply add up, so the result
     does not depend on how the data is divided. The model keeps its ranges and length cap.
     """
-    n_trajectories = features.where("step = 0").count()
+    labels = LabelledCount(*features.agg(LabelledCount.measure()).first()[0])
+    labels.require_classes(model.n_classes)
+    n_trajectories = labels.n_trajectories
     if not n_trajectories:
         return model, []
     count = shard_count(n_trajectories, model.encoding.length_cap)

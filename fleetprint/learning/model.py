@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from fleetprint.functions.scores import argmax_class
 from fleetprint.learning.architecture import Architecture, ModelError
-from fleetprint.learning.network import Sequences, logits
+from fleetprint.learning.network import Sequences, all_logits
 from fleetprint.operators.encoding import Encoding
 from fleetprint.operators.scaling import FEATURES
 
@@ -40,6 +40,10 @@ class TrajectoryModel(Model):
         self.encoding = encoding
         self.features = tuple(features)
 
+    @property
+    def n_classes(self) -> int:
+        return self.architecture.digit_base**self.architecture.output_digits
+
     def with_weights(self, weights: np.ndarray) -> TrajectoryModel:
         return TrajectoryModel(self.architecture, weights, self.encoding, self.features)
 
@@ -51,9 +55,7 @@ class TrajectoryModel(Model):
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
                 inputs = Sequences(rows["sequence"], columns, np.float64)
-                scores = np.empty((rows.num_rows, architecture.output_size))
-                for batch in inputs.by_length(architecture.hidden_size):
-                    scores[batch.members] = logits(architecture, weights.value, batch)
+                scores = all_logits(architecture, weights.value, inputs)
                 offsets = np.arange(0, scores.size + 1, architecture.output_size)
                 column = pa.ListArray.from_arrays(offsets, scores.ravel())
                 yield rows.drop_columns("sequence").append_column("logits", column)

@@ -1,7 +1,8 @@
 """The arithmetic that a task runs on its share of the sequences: logits and their gradients.
 
-The cells follow Hochreiter and Schmidhuber (1997) and Cho et al. (2014). Gate values are laid out
-as ``[gate, step, unit]``, and a :class:`Batch` holds real steps only, so no work goes into padding.
+The cells follow Hochreiter and Schmidhuber (1997) and Cho et al. (2014). In both, ``u`` is what the
+input adds to the gates and ``v`` what the previous state adds. A :class:`Batch` holds real steps
+only, so no work goes into padding.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ from fleetprint.learning.architecture import GATES, Architecture
 # Steps times hidden units in one batch of `Sequences.by_length`; bounds a task's working memory.
 _CELLS_PER_BATCH = 2_000_000
 
+# See `all_logits`: hidden units of a wide network, size of a far-out input, margin of a near tie.
+_WIDE, _FAR_OUT, _NEAR_TIE = 64, 1e6, 2e-3
+
+_HALF = np.array(0.5, np.float32)
+
 
 class Sequences:
     """An Arrow column of feature matrices, reduced to the feature ``columns`` a model reads."""
@@ -26,12 +32,12 @@ class Sequences:
         values = column.flatten().flatten().to_numpy().reshape(self.lengths.sum(), -1)
         self.steps = values.take(columns, axis=1).astype(dtype, copy=False)
 
-    def by_length(self, hidden_size: int) -> Iterator[Batch]:
-        """All sequences, in batches of similar length."""
+    def by_length(self, hidden_size: int, wanted: np.ndarray | None = None) -> Iterator[Batch]:
+        """All sequences, or those marked as ``wanted``, in batches of similar length."""
         order = np.argsort(self.lengths, kind="stable")
+        order = order if wanted is None else order[wanted[order]]
         batch_of = np.cumsum(self.lengths[order]) * hidden_size // _CELLS_PER_BATCH
-        for members in np.split(order, np.flatnonzero(np.diff(batch_of)) + 1):
-            yield Batch(self, members)
+        return (Batch(self, order[batch_of == number]) for number in np.unique(batch_of))
 
 
 class Batch:
@@ -58,13 +64,24 @@ class Batch:
         return np.concatenate([np.zeros_like(states[self.spans[0]]), states[self._earlier]])
 
 
-def logits(architecture: Architecture, weights: np.ndarray, batch: Batch) -> np.ndarray:
-    """One row of logits for each of ``batch.members``, with dropout off."""
-    *layers, (head, head_bias) = _layers(architecture, weights)
-    states = batch.steps
-    for layer in layers:
-        states = _run_layer(architecture.cell, layer, states, batch)[0]
-    return states[batch.last] @ head.T + head_bias
+def all_logits(architecture: Architecture, weights: np.ndarray, sequences: Sequences) -> np.ndarray:
+    """One row of logits per sequence, with dropout off.
+
+    A wide network runs twice as fast in single precision, which is good to about five decimals. It
+    is run in double precision only where that might not decide the class: for near ties, and for
+    inputs so far out of range that they swamp the other terms.
+    """
+    scores = np.zeros((len(sequences.lengths), architecture.output_size))
+    if architecture.hidden_size >= _WIDE:
+        largest_input = np.maximum.reduceat(np.abs(sequences.steps).max(1), sequences.starts)
+        single = weights.astype(np.float32)
+        for batch in sequences.by_length(architecture.hidden_size, largest_input < _FAR_OUT):
+            scores[batch.members] = _logits(architecture, single, batch)
+    best_two = np.sort(scores.reshape(len(scores), -1, architecture.digit_base))[..., -2:]
+    undecided = np.ptp(best_two, axis=2).min(1) < _NEAR_TIE
+    for batch in sequences.by_length(architecture.hidden_size, undecided):
+        scores[batch.members] = _logits(architecture, weights, batch)
+    return scores
 
 
 def loss_and_gradient(
@@ -91,11 +108,19 @@ def loss_and_gradient(
     d_states[batch.last] = d_logits @ head
     for (w_ih, *_), (inputs, states, backward, mask) in zip(layers[::-1], passes[::-1]):
         d_u, d_v = backward(d_states * mask)
-        gradients[:0] = d_u.mT @ inputs, d_v.mT @ batch.previous(states), d_u.sum(1), d_v.sum(1)
-        d_states = (d_u @ w_ih).sum(0)
+        gradients[:0] = d_u.T @ inputs, d_v.T @ batch.previous(states), d_u.sum(0), d_v.sum(0)
+        d_states = d_u @ np.vstack(w_ih)
     return loss, np.concatenate(gradients, axis=None)
 
 
+def _logits(architecture: Architecture, weights: np.ndarray, batch: Batch) -> np.ndarray:
+    *layers, (head, head_bias) = _layers(architecture, weights)
+    states = batch.steps.astype(weights.dtype, copy=False)
+    for layer in layers:
+        states = _run_layer(architecture.cell, layer, states, batch)[0]
+    return states[batch.last] @ head.T + head_bias
+
+
 def _layers(architecture: Architecture, weights: np.ndarray) -> list[tuple[np.ndarray, ...]]:
     """Each layer's two matrices and two biases, split by gate, and lastly those of the head."""
     *recurrent, head, head_bias = architecture.tensors(weights).values()
@@ -106,78 +131,76 @@ def _layers(architecture: Architecture, weights: np.ndarray) -> list[tuple[np.nd
 def _run_layer(cell: str, layer: tuple, inputs: np.ndarray, batch: Batch) -> tuple:
     """A layer's states, and a function from their gradient to those of both gate terms."""
     w_ih, w_hh, b_ih, b_hh = layer
-    gates = inputs @ w_ih.mT
-    gates += b_ih.mT
-    return {"gru": _gru, "lstm": _lstm}[cell](gates, w_hh, b_hh.mT, batch)
+    u = inputs @ w_ih.mT
+    u += b_ih.mT
+    return {"gru": _gru, "lstm": _lstm}[cell](u, w_hh, b_hh.mT, batch)
 
 
-def _gru(gates, w_hh, b_hh, batch: Batch) -> tuple[np.ndarray, Callable]:
-    states, v_n = np.empty_like(gates[:2])
-    h, recurrence = np.zeros_like(states[batch.spans[0]]), w_hh.mT.copy()
+def _gru(u, w_hh, b_hh, batch: Batch) -> tuple[np.ndarray, Callable]:
+    states, recurrence, trail = np.empty_like(u[0]), w_hh.mT.copy(), []
+    h = np.zeros_like(states[batch.spans[0]])
     for span in batch.spans:
-        r, z, n = step = gates[:, span]
-        h = h[: len(n)]
+        h = h[: span.stop - span.start]
         v = h @ recurrence + b_hh
-        _sigmoid(step[:2] + v[:2], out=step[:2])
-        np.tanh(n + r * v[2], out=n)
-        v_n[span] = v[2]
-        states[span] = h = n + z * (h - n)
+        r_z = _sigmoid(u[:2, span] + v[:2])
+        n = np.tanh(u[2, span] + r_z[0] * v[2])
+        states[span] = h = n + r_z[1] * (h - n)
+        trail.append((r_z, n, v[2]))
 
     def backward(d_states):
-        r, z, n = gates
+        (r, z), n, v_n = (np.concatenate(steps, axis=-2) for steps in zip(*trail))
         through_n = (1 - z) * (1 - n * n)
         through_z = (batch.previous(states) - n) * z * (1 - z)
-        d_v = np.stack([through_n * v_n * r * (1 - r), through_z, through_n * r])
-        later = d_states[:0]
+        by_gate = np.stack([through_n * v_n * r * (1 - r), through_z, through_n * r], axis=1)
+        d_v, matrix, later = by_gate.reshape(len(states), -1), np.vstack(w_hh), d_states[:0]
         for span in reversed(batch.spans):
-            d_h, step = d_states[span], d_v[:, span]
+            d_h = d_states[span]
             d_h[: len(later)] += later
-            step *= d_h
-            later = (step @ w_hh).sum(0) + d_h * z[span]
-        return np.stack([*d_v[:2], through_n * d_states]), d_v
+            by_gate[span] *= d_h[:, None]
+            later = d_v[span] @ matrix + d_h * z[span]
+        return np.hstack([by_gate[:, 0], by_gate[:, 1], through_n * d_states]), d_v
 
     return states, backward
 
 
-def _lstm(gates, w_hh, b_hh, batch: Batch) -> tuple[np.ndarray, Callable]:
-    gates += b_hh
-    states, memory = np.empty_like(gates[:2])
+def _lstm(u, w_hh, b_hh, batch: Batch) -> tuple[np.ndarray, Callable]:
+    u += b_hh
+    states, recurrence, trail = np.empty_like(u[0]), w_hh.mT.copy(), []
     h = c = np.zeros_like(states[batch.spans[0]])
-    recurrence = w_hh.mT.copy()
     for span in batch.spans:
-        i, f, g, o = step = gates[:, span]
-        step += h[: len(g)] @ recurrence
-        candidate = np.tanh(g)
-        _sigmoid(step, out=step)
-        g[:] = candidate
-        memory[span] = c = f * c[: len(g)] + i * g
-        states[span] = h = o * np.tanh(c)
+        alive = span.stop - span.start
+        gates = u[:, span] + h[:alive] @ recurrence
+        g = np.tanh(gates[2])
+        gates = _sigmoid(gates)
+        c = gates[1] * c[:alive] + gates[0] * g
+        states[span] = h = gates[3] * np.tanh(c)
+        trail.append((gates, g, c))
 
     def backward(d_states):
-        i, f, g, o = gates
-        shown = np.tanh(memory)
-        to_memory = o * (1 - shown * shown)
-        forgotten = batch.previous(memory) * f * (1 - f)
-        d_gates = np.stack([g * i * (1 - i), forgotten, i * (1 - g * g), shown * o * (1 - o)])
-        later_h = later_c = d_states[:0]
+        (i, f, _, o), g, c = (np.concatenate(steps, axis=-2) for steps in zip(*trail))
+        shown = np.tanh(c)
+        to_memory, forgotten = o * (1 - shown * shown), batch.previous(c) * f * (1 - f)
+        d_gates = np.hstack([g * i * (1 - i), forgotten, i * (1 - g * g), shown * o * (1 - o)])
+        matrix, later_h, later_c = np.vstack(w_hh), d_states[:0], d_states[:0]
         for span in reversed(batch.spans):
-            d_h, step = d_states[span], d_gates[:, span]
+            d_h, step = d_states[span], d_gates[span]
             d_h[: len(later_h)] += later_h
             d_c = d_h * to_memory[span]
             d_c[: len(later_c)] += later_c
-            step[:3] *= d_c
-            step[3] *= d_h
-            later_h, later_c = (step @ w_hh).sum(0), d_c * f[span]
+            step *= np.concatenate((d_c, d_c, d_c, d_h), axis=1)
+            later_h, later_c = step @ matrix, d_c * f[span]
         return d_gates, d_gates
 
     return states, backward
 
 
-def _sigmoid(values: np.ndarray, out: np.ndarray) -> None:
-    """The logistic function by way of tanh, which cannot overflow."""
-    np.tanh(np.multiply(values, 0.5, out=out), out=out)
-    out *= 0.5
-    out += 0.5
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, in place and by way of tanh, which cannot overflow."""
+    values *= _HALF
+    np.tanh(values, out=values)
+    values *= _HALF
+    values += _HALF
+    return values
 
 
 def _cross_entropy(architecture: Architecture, scores, labels) -> tuple[float, np.ndarray]:

@@ -18,6 +18,8 @@ from fleetprint.operators.lengths import cap_at, length_percentile
 from fleetprint.operators.scaling import scale_within
 from fleetprint.operators.sequences import assemble
 
+REQUESTS_PER_TASK = 50_000
+
 
 def answer(requests: DataFrame, model: Transformer) -> DataFrame:
     """Classify each trace with the model's own scaling ranges and length cap.
@@ -25,22 +27,27 @@ def answer(requests: DataFrame, model: Transformer) -> DataFrame:
     Any transformer will do that, like :class:`TrajectoryModel`, turns point features into a
     ``length`` and a ``prediction`` per trajectory.
     """
-    first = traces.features(requests).where("trajectory_number = 1")
+    first = _first_trajectories(requests, traces.features(requests))
     return _one_per_request(requests, model.transform(first))
 
 
 def answer_self_scaled(requests: DataFrame, model: TrajectoryModel) -> DataFrame:
     """Classify each trace with ranges and a cap fitted on that trace alone, using only weights."""
     length = length_percentile(F.expr(TRAJECTORY_LENGTH))
-    first = (
-        scale_within(traces.features(requests), "request_id")
-        .withColumn("cap", cap_at(length.over(Window.partitionBy("request_id"))))
-        .where("trajectory_number = 1")
-    )
+    cap = cap_at(length.over(Window.partitionBy("request_id")))
+    scaled = scale_within(traces.features(requests), "request_id").withColumn("cap", cap)
+    first = _first_trajectories(requests, scaled)
     sequences = assemble(first, F.col("cap"), ["request_id"], element_type="double")
     return _one_per_request(requests, model.score(sequences))
 
 
+def _first_trajectories(requests: DataFrame, features: DataFrame) -> DataFrame:
+    """The rows to score, in tasks sized by their work. Spark would size them by their few bytes."""
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, requests.count() // REQUESTS_PER_TASK)
+    return features.where("trajectory_number = 1").repartition(n_tasks, "request_id")
+
+
 def _one_per_request(requests: DataFrame, scored: DataFrame) -> DataFrame:
     return (
         requests.select("request_id")

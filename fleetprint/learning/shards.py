@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetprint.storage import materialize
@@ -36,6 +37,23 @@ def shard_count(n_sequences: int, length_cap: int, wanted: int | None = None) ->
     return max(balanced, math.ceil(n_sequences * length_cap / MAX_SHARD_STEPS), 1)
 
 
+class LabelledCount(NamedTuple):
+    """The number of trajectories in a table of point features, and the range of their labels."""
+
+    n_trajectories: int
+    lowest_label: int
+    highest_label: int
+
+    @staticmethod
+    def measure() -> Column:
+        """The aggregate of these fields, in which a missing label counts as -1."""
+        return F.expr("struct(count_if(step = 0), nvl(min(nvl(label, -1)), 0), nvl(max(label), 0))")
+
+    def require_classes(self, n_classes: int) -> None:
+        if self.lowest_label < 0 or self.highest_label >= n_classes:
+            raise ValueError(f"Every trajectory needs a label from 0 to {n_classes - 1}.")
+
+
 class Shards:
     """Rows of ``trajectory_id``, ``label`` and ``sequence``, shuffled once and stored by shard."""
 

@@ -9,9 +9,15 @@ from fleetprint.functions.clock import seconds_between
 from fleetprint.functions.geodesy import great_circle_distance, map_cell
 from fleetprint.operators.cleaning import clean
 from fleetprint.operators.labels import only_labelled
-from fleetprint.operators.medians import exact_medians
+from fleetprint.operators.quantiles import exact_quantiles
 from fleetprint.operators.runs import Measure, Runs
-from fleetprint.operators.trajectories import POSITION, PREVIOUS_POSITION, TrackLog
+from fleetprint.operators.trajectories import (
+    POSITION,
+    STEP_ORIGIN,
+    TRIP_FACTS,
+    TrackLog,
+    with_step_origin,
+)
 from fleetprint.storage import materialize
 
 IS_ACTIVE = "status = 1"
@@ -58,51 +64,38 @@ def class_hours(points: DataFrame, labels: DataFrame) -> DataFrame:
         F.count_distinct("plate").alias("n_plates"),
         (F.count_if("active") / F.count("*")).alias("active_share"),
     )
-    return counts.join(exact_medians(speeds, keys, "speed"), keys)
+    medians = exact_quantiles(speeds, keys, "speed", [0.5])
+    return counts.join(medians.selectExpr(*keys, "quantile AS median_speed"), keys)
 
 
 def stops(points: DataFrame, min_seconds: int = 180) -> DataFrame:
     """The stretches of a trajectory with one reported position that last ``min_seconds`` or more."""
     log = TrackLog(points, remember=["reported_longitude", "reported_latitude"])
-    moved = F.expr(
-        """starts_trajectory OR reported_longitude != previous_reported_longitude
-                             OR reported_latitude != previous_reported_latitude"""
-    )
-    duration = seconds_between("start_time", "end_time")
-    place = {
-        "first_point_id": Measure.first("point_id"),
-        "plate": Measure.first("plate"),
-        "status": Measure.first("status"),
-        "longitude": Measure.first("reported_longitude"),
-        "latitude": Measure.first("reported_latitude"),
-        "start_time": Measure.first("fix_time"),
-    }
-    size = {"end_time": Measure.last("fix_time"), "n_points": Measure.count()}
-    stays = Runs(log.blocks, log.steps, moved, "stay_id")
-    return stays.summarize(place | size, having=duration >= min_seconds).select(
-        *place, duration.cast("bigint").alias("duration_seconds"), "n_points"
+    moved = """starts_trajectory OR reported_longitude != previous_reported_longitude
+                                 OR reported_latitude != previous_reported_latitude"""
+    place = {name: Measure.first(f"reported_{name}") for name in POSITION}
+    duration = seconds_between("start_time", "end_time").cast("bigint")
+    stays = Runs(log.blocks, log.steps, moved, "stay_id").summarize(
+        TRIP_FACTS | place | {"first_point_id": Measure.first("point_id")},
+        having=duration >= min_seconds,
     )
+    columns = ["first_point_id", "plate", "status", *POSITION, "start_time"]
+    return stays.select(*columns, duration.alias("duration_seconds"), "n_points")
 
 
 def flows(points: DataFrame) -> DataFrame:
     """Active trips of two or more fixes, counted by the map cells where they start and end."""
     log = TrackLog(points)
-    cells = {
-        "origin_x": Measure.first(map_cell("longitude")),
-        "origin_y": Measure.first(map_cell("latitude")),
-        "destination_x": Measure.last(map_cell("longitude")),
-        "destination_y": Measure.last(map_cell("latitude")),
-    }
-    facts = {
-        "plate": Measure.first("plate"),
-        "status": Measure.first("status"),
-        "start_time": Measure.first("fix_time"),
-        "end_time": Measure.last("fix_time"),
-        "n_points": Measure.count(),
+    cells = log.steps.withColumns({"x": map_cell("longitude"), "y": map_cell("latitude")})
+    ends = {
+        "origin_x": Measure.first("x"),
+        "origin_y": Measure.first("y"),
+        "destination_x": Measure.last("x"),
+        "destination_y": Measure.last("y"),
     }
     is_trip = F.expr(f"{IS_ACTIVE} AND n_points > 1")
-    trips = log.runs(log.steps).summarize(cells | facts, having=is_trip)
-    return trips.groupBy(*cells).agg(
+    trips = log.runs(cells).summarize(TRIP_FACTS | ends, having=is_trip)
+    return trips.groupBy(*ends).agg(
         F.count("*").alias("n_trips"),
         F.count_distinct("plate").alias("n_plates"),
         F.avg(seconds_between("start_time", "end_time")).alias("mean_seconds"),
@@ -139,13 +132,12 @@ def speed_quantiles(points: DataFrame) -> DataFrame:
 def spherical_trip_distances(points: DataFrame) -> DataFrame:
     """Each trajectory's length in metres on a sphere, within 0.57% of the geodesic one."""
     log = TrackLog(points)
-    step = F.when(F.col("starts_trajectory"), 0.0).otherwise(
-        great_circle_distance(PREVIOUS_POSITION, POSITION)
-    )
+    distance = great_circle_distance(STEP_ORIGIN, POSITION)
+    steps = with_step_origin(log.steps).withColumn("distance", distance)
     measures = {
         "first_point_id": Measure.first("point_id"),
         "plate": Measure.first("plate"),
-        "n_points": Measure.count(),
-        "total_distance": Measure.sum(step),
+        "n_points": Measure.size(),
+        "total_distance": Measure.sum("distance"),
     }
-    return log.runs(log.steps).summarize(measures).select(*measures)
+    return log.runs(steps).summarize(measures).select(*measures)

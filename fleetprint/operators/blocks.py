@@ -6,7 +6,7 @@ rows picked from a sample, so every block is about the same size however the key
 a cut can fall inside one vehicle, one day or one second.
 
 What a block needs from its predecessors is tiny, such as the row before its first one or a running
-count. There are at most ``MAX_BLOCKS`` such values, and they travel with the query as literals.
+count. There are at most ``MAX_BLOCKS`` such values, and they travel with the query as constants.
 A row's block depends on nothing but its own sort key, so a retried task finds the same rows.
 """
 
@@ -14,18 +14,18 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
 
 BLOCK = "_block"
 
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 65_536
-SAMPLES_PER_BLOCK = 100
+SAMPLES_PER_BLOCK = 200
 MAX_SAMPLES = 1_000_000
 
 
@@ -35,7 +35,7 @@ class Blocks:
     Args:
         source: The table. It is read more than once, so it must give the same rows each time.
         order: Non-null columns to sort by, ascending. Rows equal in all of them share a block.
-        carry: Further non-null columns that :meth:`previous` will be asked for.
+        carry: Further non-null columns for :meth:`previous` and :meth:`running_max`.
         prepare: A row-wise step, such as cleaning, that turns ``source`` into the rows to order.
             Passing it here spares the sizing and sampling scans from running it on every row.
 
@@ -44,7 +44,7 @@ class Blocks:
         count: The number of blocks.
         numbered: The prepared rows with their ``BLOCK`` number, still where they were read.
         rows: The same, shuffled so that each block has a partition of its own.
-        window: The sort order within a block.
+        in_order: The SQL window of a block in sort order.
         so_far: That window, from the start of the block to the current row.
     """
 
@@ -57,63 +57,77 @@ class Blocks:
     ):
         self._order = list(order)
         self.source_rows = source.count()
-        n_rows = max(self.source_rows, 1)
-        parallelism = source.sparkSession.sparkContext.defaultParallelism
-        wanted = min(max(math.ceil(n_rows / ROWS_PER_BLOCK), parallelism), MAX_BLOCKS)
-        fraction = min(min(wanted * SAMPLES_PER_BLOCK, MAX_SAMPLES) / n_rows, 1.0)
-
-        columns = list(dict.fromkeys([*order, *carry]))
-        sample = sorted(prepare(source.sample(fraction, seed=0)).select(*columns).collect())
-        self.count = max(min(wanted, len(sample)), 1)
-        self._last_rows = [sample[len(sample) * k // self.count - 1] for k in range(1, self.count)]
-
-        self.numbered = self._with_block(prepare(source))
+        # Whole waves of tasks leave no core idle at the end of a stage.
+        cores = source.sparkSession.sparkContext.defaultParallelism
+        waves = max(math.ceil(self.source_rows / ROWS_PER_BLOCK / cores), 1)
+        wanted = min(waves * cores, MAX_BLOCKS)
+
+        n_samples = min(wanted * SAMPLES_PER_BLOCK, MAX_SAMPLES)
+        sampled = prepare(source.sample(n_samples / max(self.source_rows, n_samples), seed=0))
+        sampled = sampled.selectExpr(*dict.fromkeys([*order, *carry]))
+        self._types = dict(sampled.dtypes)
+        sample = sorted(sampled.collect())
+        picks = (sample[len(sample) * k // wanted] for k in range(1, wanted) if sample)
+        self._last_rows = list({row[: len(order)]: row for row in picks}.values())
+        self.count = len(self._last_rows) + 1
+
+        self.numbered = self._with_block(prepare(source), order)
         self.rows = self.numbered.repartitionById(self.count, BLOCK)
-        self.window = Window.partitionBy(BLOCK).orderBy(*order)
-        self.so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        window = f"PARTITION BY {BLOCK} ORDER BY {', '.join(order)}"
+        self.in_order = f"({window})"
+        self.so_far = f"({window} ROWS UNBOUNDED PRECEDING)"
 
     def previous(self, column: str) -> Column:
         """``column`` of the row before, even in another block; null for the very first row."""
-        before_block = [None] + [row[column] for row in self._last_rows]
-        carried = self.per_block(before_block, self.rows.schema[column].dataType)
-        return F.coalesce(F.lag(column).over(self.window), carried)
-
-    def per_block(self, values: Sequence, element_type: DataType) -> Column:
-        """The entry of ``values``, a list with one per block, for the block of the current row."""
-        return F.get(_array_literal(values, element_type), BLOCK)
-
-    def running_max(self, value: Column) -> Column:
-        """The greatest ``value`` from the very first row up to the current one."""
-        maxima = [found for _, found in self._aggregate(F.max(value))]
-        kind = self.rows.select(value).schema[0].dataType
-        before_block = self.per_block([None, *accumulate(maxima, max)], kind)
-        return F.greatest(before_block, F.max(value).over(self.so_far))
+        before_block = [None, *(row[column] for row in self._last_rows)]
+        carried = per_block(before_block, self._types[column])
+        return F.expr(f"coalesce(lag({column}) OVER {self.in_order}, {carried})")
+
+    def running_max(self, column: str) -> Column:
+        """The greatest ``column`` so far among the rows that share the first sort column."""
+        group = self._order[0]
+        last_groups = [row[group] for row in self._last_rows]
+        passed_on = self.numbered.where(f"{group} = {per_block(last_groups, self._types[group])}")
+        peaks = dict(passed_on.groupBy(BLOCK).agg(F.max(column)).collect())
+        for block in sorted(peaks):
+            if block > 0 and last_groups[block] == last_groups[block - 1]:
+                peaks[block] = max(peaks[block], peaks[block - 1])
+
+        open_group = per_block([None, *last_groups], self._types[group])
+        carried = per_block([peaks.get(k - 1) for k in range(self.count)], self._types[column])
+        window = f"PARTITION BY {BLOCK}, {group} ORDER BY {', '.join(self._order[1:])}"
+        within = f"max({column}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+        return F.expr(f"greatest({within}, if({group} = {open_group}, {carried}, NULL))")
 
     def with_row_index(self, name: str) -> DataFrame:
         """The rows with their place in the whole order, from 0 and without gaps."""
-        sizes = [size for _, size in self._aggregate(F.count("*"))]
-        rows_before = self.per_block(list(accumulate(sizes, initial=0)), LongType())
-        index = rows_before + F.row_number().over(self.window) - 1
+        rows_before = self.sum_before(dict(self.numbered.groupBy(BLOCK).count().collect()))
+        index = F.expr(f"{rows_before} + row_number() OVER {self.in_order} - 1")
         return self.rows.withColumn(name, index).drop(BLOCK)
 
-    def _aggregate(self, aggregate: Column) -> list[Row]:
-        """One value for each block in turn, computed without the shuffle or a sort."""
-        return sorted(self.numbered.groupBy(BLOCK).agg(aggregate).collect())
+    def sum_before(self, counts: dict[int, int]) -> str:
+        """SQL for the total of ``counts``, given by block, over all blocks before the row's own."""
+        in_turn = (counts.get(block, 0) for block in range(self.count))
+        return per_block(list(accumulate(in_turn, initial=0)), "bigint")
 
-    def _with_block(self, rows: DataFrame) -> DataFrame:
+    def _with_block(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Number each row's block by binary search, one bit of the number per projection."""
-        key_type = rows.select(*self._order).schema
-        cuts = [{name: row[name] for name in self._order} for row in self._last_rows]
-        rows = rows.withColumns({"_key": F.struct(*self._order), BLOCK: F.lit(0)})
+        key_type = f"struct<{', '.join(f'{name}: {self._types[name]}' for name in order)}>"
+        cuts = [{name: row[name] for name in order} for row in self._last_rows]
+        rows = rows.selectExpr("*", f"struct({', '.join(order)}) AS _key", f"0 AS {BLOCK}")
         for bit in reversed(range(len(cuts).bit_length())):
-            cut = self.per_block(cuts[2**bit - 1 :: 2 ** (bit + 1)], key_type)
-            beyond = F.when(F.col("_key") > cut, 1).otherwise(0)
-            rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + beyond)
+            cut = per_block(cuts[2**bit - 1 :: 2 ** (bit + 1)], key_type)
+            rows = rows.withColumn(BLOCK, F.expr(f"2 * {BLOCK} + if(_key > {cut}, 1, 0)"))
         return rows.drop("_key")
 
 
-def _array_literal(values: Sequence, element_type: DataType) -> Column:
-    """One constant array. Going through JSON takes a single JVM call, not one per element."""
+def per_block(values: Sequence, sql_type: str) -> str:
+    """SQL for the entry of ``values`` at the row's block number, or null if there is none.
+
+    The list goes in as JSON, which Spark folds into one constant array. That is far quicker to
+    parse and to optimise than thousands of separate literals.
+    """
     plain = [value.asDict() if isinstance(value, Row) else value for value in values]
     text = json.dumps(plain, default=lambda time: time.isoformat())
-    return F.from_json(F.lit(text), ArrayType(element_type), {"mode": "FAILFAST"})
+    quoted = re.sub(r"['{\\]", r"\\\g<0>", text)
+    return f"get(from_json('{quoted}', 'array<{sql_type}>', map('mode', 'FAILFAST')), {BLOCK})"

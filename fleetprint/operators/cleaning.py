@@ -49,6 +49,11 @@ def usable_points(points: DataFrame) -> DataFrame:
     return parse_times(drop_zero_latitude(drop_missing(points)))
 
 
+def with_fix_date(points: DataFrame) -> DataFrame:
+    """Add ``fix_date``, the calendar day of a typed ``fix_time``."""
+    return points.withColumn("fix_date", F.to_date("fix_time"))
+
+
 def zero_invalid_coordinates(points: DataFrame) -> DataFrame:
     """Replace each out-of-range coordinate by 0 and keep the row.
 

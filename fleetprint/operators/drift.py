@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetprint.operators.runs import Measure
-from fleetprint.operators.scaling import SCALED_FEATURES, Ranges
+from fleetprint.operators.scaling import SCALED_FEATURES, TRIP_FEATURES, Ranges
 from fleetprint.operators.trajectories import TrackLog
 
-TRIP_FEATURES = ("total_distance", "average_speed")
-
 
 def feature_extremes(log: TrackLog) -> DataFrame:
     """One row per scaled ``feature``, with its ``min_value`` and ``max_value`` over all fixes."""
@@ -24,25 +22,25 @@ def feature_extremes(log: TrackLog) -> DataFrame:
             overall.append(f"{end}({column}) AS {end}_{name}")
             if name not in TRIP_FEATURES:
                 per_trip[column] = measure(name)
-    extremes = log.trips(per_trip).selectExpr(*overall)
+    extremes = log.trips(**per_trip).selectExpr(*overall)
     return extremes.selectExpr(f"{_by_feature('min', 'max')} AS (feature, min_value, max_value)")
 
 
 def daily_drift(log: TrackLog, ranges: Ranges) -> DataFrame:
     """Per day and scaled feature, how many fixes lie below and above ``ranges``."""
-    per_trip, per_day = {}, [F.sum("n_points").alias("n_points")]
-    for name, low, high in ranges:
-        for side, is_outside in (("below", F.col(name) < low), ("above", F.col(name) > high)):
+    per_trip, per_day = {}, ["sum(n_points) AS n_points"]
+    for name, (low, high) in ranges.as_sql().items():
+        for side, is_outside in (("below", f"{name} < {low}"), ("above", f"{name} > {high}")):
             column = f"{side}_{name}"
             if name in TRIP_FEATURES:
-                per_day.append(F.sum(is_outside.cast("int") * F.col("n_points")).alias(column))
+                per_day.append(f"sum(if({is_outside}, n_points, 0)) AS {column}")
             else:
-                per_trip[column] = Measure.sum(is_outside.cast("int"))
-                per_day.append(F.sum(column).alias(column))
+                per_trip[column] = Measure.sum(f"int({is_outside})")
+                per_day.append(f"sum({column}) AS {column}")
     return (
-        log.trips(per_trip)
+        log.trips(**per_trip)
         .groupBy(F.to_date("start_time").alias("fix_date"))
-        .agg(*per_day)
+        .agg(*map(F.expr, per_day))
         .selectExpr("*", f"{_by_feature('below', 'above')} AS (feature, n_below, n_above)")
         .select("fix_date", "feature", "n_points", "n_below", "n_above")
     )

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetprint.operators.lengths import cap_at, length_percentile
-from fleetprint.operators.scaling import Ranges
+from fleetprint.operators.scaling import FEATURES, Ranges
 from fleetprint.operators.sequences import assemble
 
 # In a table of point features, this is non-null once per trajectory.
 TRAJECTORY_LENGTH = "if(step = 0, n_points, NULL)"
 
 _KEYS = ("trajectory_id", "request_id", "trajectory_number")
-_DESCRIPTIONS = ("plate", "label", "status", "fix_time", "n_points")
 
 
 @dataclass(frozen=True)
@@ -43,9 +42,8 @@ class Encoding:
     def sequences(self, features: DataFrame, element_type: str = "double") -> DataFrame:
         """One sequence per trajectory of a table of unscaled features, from a log or from traces.
 
-        Whichever of ``plate``, ``label``, ``status``, ``fix_time`` and ``n_points`` the table has
-        are kept, with their values at the first step.
+        Columns other than the features, such as a label, keep their values at the first step.
         """
         keys = [name for name in _KEYS if name in features.columns]
-        keep = [name for name in _DESCRIPTIONS if name in features.columns]
+        keep = [name for name in features.columns if name not in (*keys, "step", *FEATURES)]
         return assemble(self.ranges.scale(features), self.length_cap, keys, keep, element_type)

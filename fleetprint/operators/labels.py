@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetprint.operators.blocks import Blocks
 from fleetprint.operators.cleaning import usable_points
+from fleetprint.operators.trajectories import TrackLog
 from fleetprint.storage import materialize
 
 N_CLASSES = 5
@@ -31,6 +32,19 @@ def only_labelled(rows: DataFrame, labels: DataFrame, n_classes: int = N_CLASSES
     return rows.join(valid_labels(labels, n_classes), "plate")
 
 
+def labelled_features(points: DataFrame, labels: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """The unscaled features and ``label`` of every fix whose plate has one among the classes.
+
+    Trajectories are numbered before the others are left out, so ids agree with every other job.
+    """
+    return only_labelled(TrackLog(points).features("plate"), labels, n_classes).drop("plate")
+
+
+def plates_as_labels(points: DataFrame) -> DataFrame:
+    """A label table for a log whose plates are themselves the class numbers."""
+    return points.select("plate").distinct().withColumn("label", F.col("plate"))
+
+
 def plate_classes(points: DataFrame) -> DataFrame:
     """A label table that gives each plate with usable fixes a class of its own, from 0."""
     plates = materialize(usable_points(points).select("plate").distinct())

@@ -9,7 +9,7 @@ from fleetprint.functions.clock import parse_time, seconds_between
 from fleetprint.operators.blocks import Blocks
 from fleetprint.operators.cleaning import is_complete, is_out_of_range, usable_points
 from fleetprint.operators.runs import Measure
-from fleetprint.operators.trajectories import Boundary, TrackLog
+from fleetprint.operators.trajectories import SAME_PLATE_DAY, Boundary, TrackLog
 
 
 def faulty_points(points: DataFrame) -> DataFrame:
@@ -26,14 +26,12 @@ def faulty_points(points: DataFrame) -> DataFrame:
 
 def late_arrivals(points: DataFrame) -> DataFrame:
     """Per ``file_day``, how many kept fixes came days late or after a newer fix of their plate."""
-    blocks = Blocks(points, ["plate", "point_id"], prepare=usable_points)
-    # Plates ascend, so the greatest pair so far is always the latest fix of the current plate.
-    fix = F.struct("plate", "fix_time")
+    blocks = Blocks(points, ["plate", "point_id"], ["fix_time"], prepare=usable_points)
     return (
         blocks.rows.select(
             "file_day",
             F.expr("greatest(datediff(file_day, to_date(fix_time)), 0) AS days_late"),
-            (fix < blocks.running_max(fix)).alias("out_of_order"),
+            (F.col("fix_time") < blocks.running_max("fix_time")).alias("out_of_order"),
         )
         .groupBy("file_day")
         .agg(
@@ -97,12 +95,9 @@ def reporting_gaps(points: DataFrame, max_seconds: int = 300) -> DataFrame:
 def boundary_merges(points: DataFrame) -> DataFrame:
     """The status-only trajectories that span days or plates, and the fixes they would miscredit."""
     log = TrackLog(points, Boundary.STATUS_ONLY)
-    opens_plate_day = F.expr(
-        """int(starts_trajectory OR plate != previous_plate
-               OR to_date(fix_time) != to_date(previous_fix_time))"""
-    )
+    opens_plate_day = f"int(starts_trajectory OR NOT ({SAME_PLATE_DAY}))"
     per_plate = log.runs(log.steps).summarize(
-        {"n_days": Measure.sum(opens_plate_day), "length": Measure.count()}, by=["plate"]
+        {"n_days": Measure.sum(opens_plate_day), "length": Measure.size()}, by=["plate"]
     )
     return (
         per_plate.groupBy("trajectory_id")

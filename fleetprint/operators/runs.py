@@ -1,4 +1,4 @@
-"""Runs of consecutive rows in a total order, numbered and aggregated without a per-run task.
+"""Runs of consecutive rows in a total order, numbered and aggregated without a task per run.
 
 A run that crosses a block boundary falls into several *pieces*. Every piece is aggregated inside
 its own block and the partial results are then merged, so even a run that holds most of the table
@@ -7,16 +7,14 @@ is spread over many tasks.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from fleetprint.operators.blocks import BLOCK, Blocks
+from fleetprint.operators.blocks import BLOCK, Blocks, per_block
 from fleetprint.storage import materialize
 
 # Piece 0 of a block continues a run from the block before; piece k is the k-th run to start in it.
@@ -25,36 +23,35 @@ _POSITION = "_position"
 _ENDS_BLOCK = "_ends_block"
 
 
-@dataclass(frozen=True)
-class Measure:
-    """An aggregate of a run: what to take from each piece, and how to merge the pieces."""
+class Measure(NamedTuple):
+    """An aggregate of a run, in SQL: what to take from each piece, and how to merge the pieces."""
 
-    partial: Column
-    merge: Callable[[str], Column]
+    partial: str
+    merge: str
 
     @staticmethod
-    def count() -> Measure:
-        return Measure(F.count("*"), F.sum)
+    def size() -> Measure:
+        return Measure("count(*)", "sum({})")
 
     @staticmethod
-    def sum(value: Column | str) -> Measure:
-        return Measure(F.sum(value), F.sum)
+    def sum(value: str) -> Measure:
+        return Measure(f"sum({value})", "sum({})")
 
     @staticmethod
-    def min(value: Column | str) -> Measure:
-        return Measure(F.min(value), F.min)
+    def min(value: str) -> Measure:
+        return Measure(f"min({value})", "min({})")
 
     @staticmethod
-    def max(value: Column | str) -> Measure:
-        return Measure(F.max(value), F.max)
+    def max(value: str) -> Measure:
+        return Measure(f"max({value})", "max({})")
 
     @staticmethod
-    def first(value: Column | str) -> Measure:
-        return Measure(F.min_by(value, _POSITION), lambda piece: F.min_by(piece, BLOCK))
+    def first(value: str) -> Measure:
+        return Measure(f"min_by({value}, {_POSITION})", f"min_by({{}}, {BLOCK})")
 
     @staticmethod
-    def last(value: Column | str) -> Measure:
-        return Measure(F.max_by(value, _POSITION), lambda piece: F.max_by(piece, BLOCK))
+    def last(value: str) -> Measure:
+        return Measure(f"max_by({value}, {_POSITION})", f"max_by({{}}, {BLOCK})")
 
 
 class Runs:
@@ -63,19 +60,18 @@ class Runs:
     Args:
         blocks: The order.
         rows: ``blocks.rows``, with any further columns but the same rows.
-        starts: True on the first row of each run, and so on the first row of all.
+        starts: A SQL condition that holds on the first row of each run, the very first included.
         id_column: The name to give the run number.
     """
 
-    def __init__(self, blocks: Blocks, rows: DataFrame, starts: Column, id_column: str):
+    def __init__(self, blocks: Blocks, rows: DataFrame, starts: str, id_column: str):
         self._blocks = blocks
         self._id_column = id_column
-        self._rows = rows.withColumns(
-            {
-                _PIECE: F.count_if(starts).over(blocks.so_far),
-                _POSITION: F.row_number().over(blocks.window),
-                _ENDS_BLOCK: F.lead(F.lit(False), 1, True).over(blocks.window),
-            }
+        self._rows = rows.selectExpr(
+            "*",
+            f"count_if({starts}) OVER {blocks.so_far} AS {_PIECE}",
+            f"row_number() OVER {blocks.in_order} AS {_POSITION}",
+            f"lead(false, 1, true) OVER {blocks.in_order} AS {_ENDS_BLOCK}",
         )
 
     def summarize(
@@ -89,72 +85,74 @@ class Runs:
         ``having`` keeps the runs whose measures meet a condition. Runs that lie inside one block
         are tested before anything is stored or shuffled.
         """
-        partials = [measure.partial.alias(name) for name, measure in measures.items()]
         pieces = self._rows.groupBy(BLOCK, _PIECE, *by).agg(
-            F.max(_ENDS_BLOCK).alias(_ENDS_BLOCK), *partials
+            F.expr(f"max({_ENDS_BLOCK}) AS {_ENDS_BLOCK}"),
+            *(F.expr(f"{partial} AS {name}") for name, (partial, _) in measures.items()),
         )
         if having is not None:
             pieces = pieces.where(having | F.expr(f"{_PIECE} = 0 OR {_ENDS_BLOCK}"))
         pieces = materialize(pieces)
 
         last_pieces = pieces.where(_ENDS_BLOCK).select(BLOCK, _PIECE).collect()
-        merged = [measure.merge(name).alias(name) for name, measure in measures.items()]
-        runs = pieces.groupBy(self._run_id(last_pieces).alias(self._id_column), *by).agg(*merged)
+        runs = pieces.groupBy(self._run_id(last_pieces).alias(self._id_column), *by).agg(
+            *(F.expr(f"{merge.format(name)} AS {name}") for name, (_, merge) in measures.items())
+        )
         return runs if having is None else runs.where(having)
 
-    def annotate(self, columns: Sequence[str], sums: Mapping[str, Column] = {}) -> DataFrame:
-        """``columns`` of every row, with its run's number and ``sums`` and its ``step`` from 0."""
-        piece = Window.partitionBy(BLOCK, _PIECE)
+    def annotate(self, columns: Sequence[str], **sums: str) -> DataFrame:
+        """``columns`` of every row, with its run's number and its ``step`` in the run from 0.
+
+        Each row also gets ``run_length`` and, for every name in ``sums``, the total of the given
+        column over the whole run. The result is stored, so reading it again repeats no sort.
+        """
+        piece = f"(PARTITION BY {BLOCK}, {_PIECE})"
+        totals = ["run_length", *sums]
         rows = materialize(
-            self._rows.select(
+            self._rows.selectExpr(
                 *columns,
                 BLOCK,
                 _PIECE,
                 _ENDS_BLOCK,
-                (F.col(_POSITION) - F.min(_POSITION).over(piece)).alias("step"),
-                F.count("*").over(piece).alias("_size"),
-                *(F.sum(value).over(piece).alias(name) for name, value in sums.items()),
+                f"{_POSITION} - min({_POSITION}) OVER {piece} AS step",
+                f"count(*) OVER {piece} AS run_length",
+                *(f"sum({column}) OVER {piece} AS {name}" for name, column in sums.items()),
             )
         )
 
         # Only the first and the last piece of a block can belong to a longer run.
-        edges = rows.where(f"{_ENDS_BLOCK} OR ({_PIECE} = 0 AND step = _size - 1)")
-        edges = sorted(edges.select(BLOCK, _PIECE, _ENDS_BLOCK, "_size", *sums).collect())
-        return self._join_up(rows, edges, list(sums)).select(*columns, self._id_column, "step", *sums)
+        edges = rows.where(f"{_ENDS_BLOCK} OR ({_PIECE} = 0 AND step = run_length - 1)")
+        edges = sorted(edges.select(BLOCK, _PIECE, _ENDS_BLOCK, *totals).collect())
+        whole = self._whole_run_values(edges, totals, dict(rows.dtypes))
+        whole[self._id_column] = self._run_id([edge for edge in edges if edge[_ENDS_BLOCK]])
+        return rows.withColumns(whole).selectExpr(*columns, self._id_column, "step", *totals)
 
     def _run_id(self, last_pieces: list[Row]) -> Column:
-        """A piece's run number, from the number of runs that start in each block."""
-        n_starts = {row[BLOCK]: row[_PIECE] for row in last_pieces}
-        per_block = (n_starts.get(block, 0) for block in range(self._blocks.count))
-        runs_before = self._blocks.per_block(list(accumulate(per_block, initial=0)), LongType())
-        return runs_before + F.col(_PIECE)
-
-    def _join_up(self, rows: DataFrame, edges: list[Row], sums: list[str]) -> DataFrame:
-        """Give the pieces at the edges of the blocks the steps and sums of their whole runs."""
+        """A piece's run number. The last piece of a block tells how many runs start in it."""
+        runs_before = self._blocks.sum_before({row[BLOCK]: row[_PIECE] for row in last_pieces})
+        return F.expr(f"{runs_before} + {_PIECE}")
+
+    def _whole_run_values(
+        self, edges: list[Row], totals: list[str], types: dict[str, str]
+    ) -> dict[str, Column]:
+        """``step`` and ``totals`` by whole runs rather than pieces, from the sorted edge pieces."""
         steps_before = [0] * self._blocks.count
-        heads, tails = [{}] * self._blocks.count, [{}] * self._blocks.count
-        last_piece = [None] * self._blocks.count
-        run = defaultdict(int)
+        tail_piece = [None] * self._blocks.count
+        head_run, tail_run = [{}] * self._blocks.count, [{}] * self._blocks.count
+        # All pieces of a run share one counter, which holds the run's totals once the loop is done.
+        run = Counter()
         for edge in edges:
             block = edge[BLOCK]
             if edge[_PIECE] == 0:
-                steps_before[block], heads[block] = run["_size"], run
+                steps_before[block], head_run[block] = run["run_length"], run
             else:
-                last_piece[block] = edge[_PIECE]
-                run = tails[block] = defaultdict(int)
-            for name in ["_size", *sums]:
-                run[name] += edge[name]
-
-        per_block = self._blocks.per_block
-        is_head = F.col(_PIECE) == 0
-        is_tail = F.col(_PIECE) == per_block(last_piece, LongType())
-        earlier = F.when(is_head, per_block(steps_before, LongType())).otherwise(0)
-        columns = {
-            self._id_column: self._run_id([edge for edge in edges if edge[_ENDS_BLOCK]]),
-            "step": (F.col("step") + earlier).cast("int"),
-        }
-        for name in sums:
-            kind = rows.schema[name].dataType
-            head, tail = (per_block([run.get(name) for run in runs], kind) for runs in (heads, tails))
-            columns[name] = F.when(is_head, head).when(is_tail, tail).otherwise(F.col(name))
-        return rows.withColumns(columns)
+                run = Counter()
+                tail_piece[block], tail_run[block] = edge[_PIECE], run
+            run.update({name: edge[name] for name in totals})
+
+        values = {"step": f"int(step + if({_PIECE} = 0, {per_block(steps_before, 'bigint')}, 0L))"}
+        for name in totals:
+            head = per_block([run.get(name) for run in head_run], types[name])
+            tail = per_block([run.get(name) for run in tail_run], types[name])
+            values[name] = f"""CASE {_PIECE} WHEN 0L THEN {head}
+                WHEN {per_block(tail_piece, "bigint")} THEN {tail} ELSE {name} END"""
+        return {name: F.expr(sql) for name, sql in values.items()}

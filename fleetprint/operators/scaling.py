@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetprint.operators.quantiles import exact_quantiles
+
 # The inputs of a classifier, in the order in which its first layer reads them.
 FEATURES = (
     "longitude",
@@ -24,6 +26,9 @@ FEATURES = (
 # The features that are scaled, in the order in which a saved model lists their ranges.
 SCALED_FEATURES = ("longitude", "latitude", "distance", "speed", "total_distance", "average_speed")
 
+# The features that describe a whole trajectory, and so are equal on all its fixes.
+TRIP_FEATURES = ("total_distance", "average_speed")
+
 
 @dataclass(frozen=True)
 class Ranges:
@@ -35,11 +40,12 @@ class Ranges:
     @staticmethod
     def measures() -> list[Column]:
         """The aggregates ``range_min`` and ``range_max``, to be read by :meth:`from_row`."""
-        return [
-            F.expr(f"array({', '.join(f'nvl({end}({name}), 0d)' for name in SCALED_FEATURES)})")
-            .alias(f"range_{end}")
-            for end in ("min", "max")
-        ]
+
+        def extremes(end: str) -> Column:
+            values = ", ".join(f"coalesce({end}({name}), 0d)" for name in SCALED_FEATURES)
+            return F.expr(f"array({values}) AS range_{end}")
+
+        return [extremes("min"), extremes("max")]
 
     @classmethod
     def from_row(cls, row: Row) -> Ranges:
@@ -50,13 +56,27 @@ class Ranges:
         """The extremes of a table of unscaled features."""
         return cls.from_row(features.agg(*cls.measures()).first())
 
-    def __iter__(self) -> Iterator[tuple[str, float, float]]:
-        return zip(SCALED_FEATURES, self.low, self.high, strict=True)
+    def narrowed_to_quartiles(self, features: DataFrame) -> Ranges:
+        """Ranges from the lower to the upper quartile, wherever the two differ.
+
+        One position jump stretches the extremes so far that a whole city scales to a single value.
+        Quartiles keep apart the places and speeds that tell one driver from another.
+        """
+        values = features.unpivot([], list(SCALED_FEATURES), "feature", "value")
+        found = exact_quantiles(values, ["feature"], "value", [0.25, 0.75]).collect()
+        quartiles = {(row.feature, row.fraction): row.quantile for row in found}
+        narrow = [(quartiles.get((x, 0.25)), quartiles.get((x, 0.75))) for x in SCALED_FEATURES]
+        wide = zip(self.low, self.high)
+        return Ranges(*zip(*(new if new[0] != new[1] else old for new, old in zip(narrow, wide))))
+
+    def as_sql(self) -> dict[str, tuple[str, str]]:
+        """Each feature's minimum and maximum as SQL constants."""
+        bounds = zip(SCALED_FEATURES, self.low, self.high, strict=True)
+        return {name: (f"double('{low}')", f"double('{high}')") for name, low, high in bounds}
 
     def scale(self, features: DataFrame) -> DataFrame:
         """Map each range onto 0 to 1. Values outside it are not clipped; an empty range gives 0."""
-        bounds = {name: (f"double('{low}')", f"double('{high}')") for name, low, high in self}
-        return _scale(features, bounds)
+        return _scale(features, self.as_sql())
 
 
 def scale_within(features: DataFrame, key: str) -> DataFrame:

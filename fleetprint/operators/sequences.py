@@ -26,14 +26,15 @@ def assemble(
     Only the first ``cap`` steps are collected, so a row stays small however long its trajectory.
     The columns in ``keep``, such as a label, take their values from the first step.
     """
-    values = F.array(*FEATURES).cast(f"array<{element_type}>").alias("values")
+    values = f"cast(array({', '.join(FEATURES)}) AS array<{element_type}>) AS values"
     return (
         features.where(F.col("step") < cap)
+        .selectExpr(*keys, *keep, "step", f"struct(step, {values}) AS element")
         .groupBy(*keys)
         .agg(
-            *(F.min_by(name, "step").alias(name) for name in keep),
-            F.count("*").cast("int").alias("length"),
-            F.sort_array(F.collect_list(F.struct("step", values)))["values"].alias("sequence"),
+            *(F.expr(f"min_by({name}, step) AS {name}") for name in keep),
+            F.expr("int(count(*)) AS length"),
+            F.expr("sort_array(collect_list(element)).values AS sequence"),
         )
     )
 

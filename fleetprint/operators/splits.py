@@ -78,7 +78,7 @@ class HoldOut:
 
 def select_trajectories(points: DataFrame, chosen: DataFrame) -> DataFrame:
     """The points of the trajectories listed in ``chosen``, for a split decided elsewhere."""
-    return points.join(chosen, "trajectory_id", "left_semi")
+    return points.join(chosen, "trajectory_id", "left_semi").select(*points.columns)
 
 
 def _count_buckets(hashes: DataFrame, shift: int) -> list[tuple[int, int]]:

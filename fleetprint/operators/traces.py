@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetprint.functions.clock import cyclic_time, seconds_since_midnight
 from fleetprint.operators.cleaning import clean
+from fleetprint.operators.scaling import FEATURES
 from fleetprint.operators.trajectories import POSITION, with_motion
 
 TRAJECTORY_KEYS = ("request_id", "trajectory_number")
@@ -55,8 +56,11 @@ def segment(requests: DataFrame) -> DataFrame:
     )
 
 
-def features(requests: DataFrame) -> DataFrame:
-    """:func:`segment` with the nine unscaled features and ``n_points``, the trajectory's length."""
+def features(requests: DataFrame, *columns: str) -> DataFrame:
+    """The nine model features of every kept fix, unscaled.
+
+    Each row also has ``columns``, its trajectory's keys and ``n_points``, and its ``step``.
+    """
     trajectory = Window.partitionBy(*TRAJECTORY_KEYS)
     totals = {
         "n_points": F.count("*").over(trajectory),
@@ -64,7 +68,8 @@ def features(requests: DataFrame) -> DataFrame:
         "average_speed": F.avg("speed").over(trajectory),
     }
     time_of_day = cyclic_time(seconds_since_midnight("fix_time"))
-    return with_motion(segment(requests)).withColumns(totals | time_of_day)
+    points = with_motion(segment(requests)).withColumns(totals | time_of_day)
+    return points.selectExpr(*TRAJECTORY_KEYS, "step", "n_points", *columns, *FEATURES)
 
 
 def first_trajectories(requests: DataFrame) -> DataFrame:

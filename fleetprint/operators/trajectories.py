@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from enum import Enum
+from collections.abc import Sequence
+from enum import StrEnum
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -16,10 +16,18 @@ from fleetprint.operators.cleaning import clean
 from fleetprint.operators.runs import Measure, Runs
 
 POSITION = ("longitude", "latitude")
-PREVIOUS_POSITION = ("previous_longitude", "previous_latitude")
+STEP_ORIGIN = ("from_longitude", "from_latitude")
 
+TRIP_FACTS = {
+    "plate": Measure.first("plate"),
+    "status": Measure.first("status"),
+    "start_time": Measure.first("fix_time"),
+    "end_time": Measure.last("fix_time"),
+    "n_points": Measure.size(),
+}
 
-class Boundary(str, Enum):
+
+class Boundary(StrEnum):
     """What ends a trajectory besides a change of status."""
 
     PLATE_DAY = "plate_day"
@@ -29,6 +37,10 @@ class Boundary(str, Enum):
     """Nothing else, so a trajectory may run across days and vehicles."""
 
 
+SAME_PLATE_DAY = "plate <=> previous_plate AND date(fix_time) <=> date(previous_fix_time)"
+_SAME_TRACK = {Boundary.PLATE_DAY: SAME_PLATE_DAY, Boundary.STATUS_ONLY: "previous_plate IS NOT NULL"}
+
+
 class TrackLog:
     """A log of GPS fixes, cleaned and put in order of plate and time.
 
@@ -57,17 +69,11 @@ class TrackLog:
     ):
         remembered = ["plate", "fix_time", "status", *POSITION, *remember]
         self.blocks = Blocks(points, ["plate", "fix_time", *tie_break], remembered, prepare=clean)
-        same_track = {
-            Boundary.PLATE_DAY: "plate <=> previous_plate "
-            "AND to_date(fix_time) <=> to_date(previous_fix_time)",
-            Boundary.STATUS_ONLY: "previous_status IS NOT NULL",
-        }[Boundary(boundary)]
-        self.steps = self.blocks.rows.withColumns(
-            {f"previous_{name}": self.blocks.previous(name) for name in remembered}
-        ).selectExpr(
+        previous = {f"previous_{name}": self.blocks.previous(name) for name in remembered}
+        self.steps = self.blocks.rows.withColumns(previous).selectExpr(
             "*",
-            f"{same_track} AS same_track",
-            f"NOT ({same_track} AND status <=> previous_status) AS starts_trajectory",
+            f"{_SAME_TRACK[boundary]} AS same_track",
+            f"NOT ({_SAME_TRACK[boundary]} AND status <=> previous_status) AS starts_trajectory",
         )
 
     @cached_property
@@ -77,47 +83,45 @@ class TrackLog:
 
     def runs(self, rows: DataFrame) -> Runs:
         """The trajectories of ``rows``, which are :attr:`steps` with any further columns."""
-        return Runs(self.blocks, rows, F.col("starts_trajectory"), "trajectory_id")
+        return Runs(self.blocks, rows, "starts_trajectory", "trajectory_id")
 
-    def segments(self, columns: Sequence[str] = ("point_id",)) -> DataFrame:
+    def segments(self, *columns: str) -> DataFrame:
         """``columns`` of every fix, its ``trajectory_id`` and its 0-based ``step`` there."""
-        return self.runs(self.steps).annotate(columns)
+        return self.runs(self.steps).annotate(columns).drop("run_length")
 
     def lengths(self) -> DataFrame:
         """One row per trajectory: ``trajectory_id``, ``plate`` and ``length``, its fix count."""
-        measures = {"plate": Measure.first("plate"), "length": Measure.count()}
+        measures = {"plate": Measure.first("plate"), "length": Measure.size()}
         return self.runs(self.steps).summarize(measures)
 
-    def trips(self, extra: Mapping[str, Measure] = {}) -> DataFrame:
-        """One row per trajectory, with its plate, status, times, size and motion.
+    def trips(self, **extra: Measure) -> DataFrame:
+        """One row per trajectory, with its plate, status, times, size, motion and ``extra``.
 
         ``average_speed`` is the plain mean of the fixes' speeds, the first fix's 0 included, and
         not distance over duration.
         """
-        measures = {
-            "plate": Measure.first("plate"),
-            "status": Measure.first("status"),
-            "start_time": Measure.first("fix_time"),
-            "end_time": Measure.last("fix_time"),
-            "n_points": Measure.count(),
-            "total_distance": Measure.sum("distance"),
-            "average_speed": Measure.sum("speed"),
-        }
-        trips = self.runs(self.motion).summarize({**measures, **extra})
-        return trips.withColumn("average_speed", F.expr("average_speed / n_points"))
-
-    def features(self, columns: Sequence[str] = ("point_id", "plate")) -> DataFrame:
+        motion = {"total_distance": Measure.sum("distance"), "speed_sum": Measure.sum("speed")}
+        trips = self.runs(self.motion).summarize(TRIP_FACTS | motion | extra)
+        return trips.withColumn("average_speed", F.expr("speed_sum / n_points")).drop("speed_sum")
+
+    def features(self, *columns: str) -> DataFrame:
         """The nine model features of every fix, unscaled.
 
         Each row also has ``columns``, ``trajectory_id``, ``step`` and ``n_points``, the length of
         its trajectory. The result is stored, so reading it again does not repeat the sort.
         """
-        own = [*POSITION, "fix_time", "status", "distance", "speed"]
-        sums = {"n_points": F.lit(1), "total_distance": F.col("distance"), "speeds": F.col("speed")}
-        points = self.runs(self.motion).annotate(list(dict.fromkeys([*columns, *own])), sums)
-        derived = {"average_speed": F.expr("speeds / n_points")}
-        derived |= cyclic_time(seconds_since_midnight("fix_time"))
-        return points.withColumns(derived).drop("speeds")
+        needed = dict.fromkeys([*columns, *POSITION, "fix_time", "status", "distance", "speed"])
+        points = self.runs(self.motion).annotate(needed, total_distance="distance", speeds="speed")
+        helpers = {"fix_time", "run_length", "speeds"} - set(columns)
+        whole = {"n_points": F.col("run_length"), "average_speed": F.expr("speeds / run_length")}
+        time_of_day = cyclic_time(seconds_since_midnight("fix_time"))
+        return points.withColumns(whole | time_of_day).drop(*helpers)
+
+
+def with_step_origin(steps: DataFrame) -> DataFrame:
+    """Add :data:`STEP_ORIGIN`: the previous position, or at a trajectory's start the fix's own."""
+    origin = (f"if(starts_trajectory, {x}, previous_{x}) AS from_{x}" for x in POSITION)
+    return steps.selectExpr("*", *origin)
 
 
 def with_motion(steps: DataFrame) -> DataFrame:
@@ -126,12 +130,7 @@ def with_motion(steps: DataFrame) -> DataFrame:
     Distance starts afresh with each trajectory. Elapsed time runs on across a change of status and
     starts afresh only with a new track. Speed is 0 unless time has moved forward.
     """
-    inside = {name: F.expr(f"if(starts_trajectory, {name}, previous_{name})") for name in POSITION}
-    origin = ("_from_longitude", "_from_latitude")
     elapsed = seconds_between("previous_fix_time", "fix_time")
-    steps = steps.withColumns(
-        dict(zip(origin, inside.values()))
-        | {"time_diff": F.when(F.col("same_track"), elapsed).otherwise(0.0)}
-    )
-    steps = with_geodesic_distance(steps, "distance", origin, POSITION).drop(*origin)
-    return steps.withColumn("speed", F.expr("if(time_diff > 0d, distance / time_diff, 0d)"))
+    timed = steps.withColumn("time_diff", F.when(F.col("same_track"), elapsed).otherwise(0.0))
+    measured = with_geodesic_distance(with_step_origin(timed), "distance", STEP_ORIGIN, POSITION)
+    return measured.withColumn("speed", F.expr("if(time_diff > 0d, distance / time_diff, 0d)"))

@@ -48,7 +48,7 @@ def scale_with_saved_ranges(
 ) -> DataFrame:
     """Build the feature table for an existing model, scaled by the ranges it was fitted on."""
     ranges = load_ranges(spark, data_dir, model_name)
-    features = TrackLog(read_points(spark, data_dir)).features(["point_id"])
+    features = TrackLog(read_points(spark, data_dir)).features("point_id")
     return ranges.scale(features).select("point_id", "trajectory_id", "step", *FEATURES)
 
 
@@ -63,7 +63,7 @@ def split_trajectories(
 ) -> DataFrame:
     """Store the fixes as ``train`` and ``test`` tables, with a fifth of the trajectories in test."""
     columns = ["point_id", "plate", "longitude", "latitude", "fix_time", "status", "zeroed"]
-    points = TrackLog(read_points(spark, data_dir)).segments(columns)
+    points = TrackLog(read_points(spark, data_dir)).segments(*columns)
     hold_out = HoldOut.draw(points.where("step = 0"), "trajectory_id")
     points = points.withColumn("split", hold_out.split())
     output = JobOutput(spark, "split_trajectories", output_dir)
@@ -126,7 +126,7 @@ def training_batches(
 
 
 def _self_scaled(log: TrackLog) -> DataFrame:
-    features = log.features()
+    features = log.features("point_id", "plate")
     columns = ["point_id", "trajectory_id", "step", "plate", *FEATURES]
     return Ranges.fit(features).scale(features).select(*columns)
 
@@ -134,7 +134,7 @@ def _self_scaled(log: TrackLog) -> DataFrame:
 def _sequences(
     spark: SparkSession, data_dir: str, boundary: Boundary = Boundary.PLATE_DAY
 ) -> tuple[Encoding, DataFrame]:
-    features = TrackLog(read_points(spark, data_dir), boundary).features(["plate"])
+    features = TrackLog(read_points(spark, data_dir), boundary).features("plate")
     encoding = Encoding.fit(features)
     rows = encoding.sequences(features, "float")
     return encoding, rows.select("trajectory_id", "plate", "length", "sequence")

@@ -1,7 +1,7 @@
 """Jobs over a folder of daily CSV logs.
 
-``load_folder`` and ``preprocess_folder`` take the folder itself. The other jobs first restore it
-from the ``day_files`` table, in which such a folder is archived.
+The first three functions take the folder itself. The other jobs first restore it from the
+``day_files`` table, in which such a folder is archived.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetprint.operators.cleaning import is_complete, usable_points
+from fleetprint.operators.blocks import Blocks
+from fleetprint.operators.cleaning import clean, is_complete, usable_points
 from fleetprint.operators.scaling import FEATURES, Ranges
 from fleetprint.operators.trajectories import Boundary, TrackLog
 from fleetprint.sources.archive import unpack
@@ -18,6 +19,10 @@ from fleetprint.sources.output import JobOutput
 from fleetprint.sources.tables import read_table
 from fleetprint.storage import materialize, new_folder
 
+# Lines carry no id, so the fixes of one plate and second are ordered by what they say. Results are
+# therefore the same however the lines are spread over files.
+_BY_CONTENT = ("status", "reported_longitude", "reported_latitude", "line_id")
+
 
 def load_folder(folder: DailyFolder, output_dir: str | None = None) -> DataFrame:
     """Store the usable fixes of all files as ``points``, and their counts as ``file_counts``."""
@@ -28,20 +33,23 @@ def load_folder(folder: DailyFolder, output_dir: str | None = None) -> DataFrame
 def preprocess_folder(
     folder: DailyFolder, output_dir: str | None = None, boundary: Boundary = Boundary.PLATE_DAY
 ) -> DataFrame:
-    """Turn the files into the scaled feature table, and export it as CSV under ``features``.
-
-    Lines carry no id, so the fixes of one plate and second are ordered by their content. The result
-    is therefore the same however the lines are spread over files.
-    """
+    """Turn the files into the scaled feature table, and export it as CSV under ``features``."""
     output = JobOutput(folder.spark, "preprocess_daily_files", output_dir)
-    content = ["status", "reported_longitude", "reported_latitude", "line_id"]
-    log = TrackLog(_read_and_report(folder, output), boundary, tie_break=content)
-    features = log.features(["plate"])
+    log = TrackLog(_read_and_report(folder, output), boundary, tie_break=_BY_CONTENT)
+    features = log.features("plate")
     scaled = Ranges.fit(features).scale(features)
     return output.csv("features", scaled.select("trajectory_id", "step", "plate", *FEATURES))
 
 
-def load_daily_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def numbered_points(folder: DailyFolder) -> DataFrame:
+    """The cleaned fixes of all files with a ``point_id``, ready for any job that takes a log."""
+    blocks = Blocks(_records(folder), ["plate", "fix_time", *_BY_CONTENT], prepare=clean)
+    return materialize(blocks.with_row_index("point_id").drop("file_name", "line_id"))
+
+
+def load_daily_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the archived daily files into one table of usable fixes."""
     return load_folder(_restore(spark, data_dir), output_dir)
 
@@ -68,10 +76,14 @@ def _restore(spark: SparkSession, data_dir: str) -> DailyFolder:
     return unpack(read_table(spark, data_dir, "day_files"), new_folder(spark, "daily-files"))
 
 
+def _records(folder: DailyFolder) -> DataFrame:
+    """The parsed lines, each with a ``line_id`` that tells identical ones apart."""
+    records = parse_lines(folder.lines())
+    return materialize(records.withColumn("line_id", F.monotonically_increasing_id()))
+
+
 def _read_and_report(folder: DailyFolder, output: JobOutput) -> DataFrame:
-    """The usable fixes, each with a ``line_id`` that tells identical lines apart."""
-    records = parse_lines(folder.lines()).withColumn("line_id", F.monotonically_increasing_id())
-    records = materialize(records)
+    records = _records(folder)
     counts = output.table("file_counts", _file_counts(folder, records))
     totals = counts.selectExpr(
         "count(*) AS files",

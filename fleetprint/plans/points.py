@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetprint.functions import clock
 from fleetprint.operators import quality
 from fleetprint.operators.blocks import Blocks
-from fleetprint.operators.cleaning import clean, parse_times, usable_points
+from fleetprint.operators.cleaning import clean, parse_times, usable_points, with_fix_date
 from fleetprint.operators.splits import HoldOut
 from fleetprint.sources.output import JobOutput
 from fleetprint.sources.tables import read_points
@@ -16,10 +16,13 @@ from fleetprint.sources.tables import read_points
 
 def clean_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the cleaned, typed fixes as a table with one folder per day."""
-    cleaned = clean(read_points(spark, data_dir)).withColumn("fix_date", F.to_date("fix_time"))
-    columns = ["point_id", "plate", "longitude", "latitude", "fix_time", "fix_date", "status"]
-    # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
-    by_day = cleaned.select(*columns, "zeroed").hint("rebalance", "fix_date")
+    # Even blocks gather a quiet day into one file and spread a busy one over many tasks.
+    order = ["fix_date", "plate", "fix_time", "point_id"]
+    points = read_points(spark, data_dir)
+    blocks = Blocks(points, order, prepare=lambda rows: with_fix_date(clean(rows)))
+    by_day = blocks.rows.sortWithinPartitions(*order).select(
+        "point_id", "plate", "longitude", "latitude", "fix_time", "fix_date", "status", "zeroed"
+    )
     return JobOutput(spark, "clean_points", output_dir).table("points", by_day, "fix_date")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetprint.functions.scores import accuracy_measures
 from fleetprint.learning import metrics
-from fleetprint.operators.labels import only_labelled, with_labels
+from fleetprint.operators.labels import N_CLASSES, labelled_features, with_labels
 from fleetprint.operators.trajectories import TrackLog
 from fleetprint.sources.model_store import load_model
 from fleetprint.sources.output import JobOutput
@@ -18,7 +18,11 @@ from fleetprint.sources.tables import read_labels, read_points
 
 
 def evaluate(
-    points: DataFrame, labels: DataFrame, model: Transformer, output_dir: str | None = None
+    points: DataFrame,
+    labels: DataFrame,
+    model: Transformer,
+    output_dir: str | None = None,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
     """Export a model's prediction for every labelled trajectory, and report its accuracy.
 
@@ -26,8 +30,7 @@ def evaluate(
     ``trajectory_id`` and ``label``.
     """
     output = JobOutput(points.sparkSession, "evaluate_saved_model", output_dir)
-    features = only_labelled(TrackLog(points).features(["plate"]), labels)
-    exported = output.predictions(model.transform(features))
+    exported = output.predictions(model.transform(labelled_features(points, labels, n_classes)))
     output.report(**exported.agg(*accuracy_measures()).first().asDict())
     return exported.withColumnRenamed("label", "target")
 
@@ -78,7 +81,9 @@ def accuracy_by_length(
 ) -> DataFrame:
     """Show how a saved model's accuracy depends on trajectory length and status."""
     model = load_model(spark, data_dir, model_name)
-    return metrics.accuracy_by_length(model.transform(_labelled_features(spark, data_dir)))
+    features = _labelled_features(spark, data_dir).withColumn("trip_status", F.col("status"))
+    scored = model.transform(features).withColumnRenamed("trip_status", "status")
+    return metrics.accuracy_by_length(scored)
 
 
 def classify_driver_days(
@@ -86,23 +91,19 @@ def classify_driver_days(
 ) -> DataFrame:
     """Predict who drove each vehicle's day by a vote of its trajectories, and flag mismatches."""
     model = load_model(spark, data_dir, model_name)
-    votes = metrics.daily_votes(
-        model.transform(_features(spark, data_dir)), model.architecture.output_size
-    )
+    features = TrackLog(read_points(spark, data_dir)).features("plate", "fix_time")
+    votes = metrics.daily_votes(model.transform(features), model.n_classes)
     days = with_labels(votes, read_labels(spark, data_dir))
     return days.withColumn("mismatch", F.col("prediction") != F.col("label"))
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TrackLog(read_points(spark, data_dir)).features(["plate"])
-
-
 def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return only_labelled(_features(spark, data_dir), read_labels(spark, data_dir))
+    return labelled_features(read_points(spark, data_dir), read_labels(spark, data_dir))
 
 
 def _logit_rows(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    scored = load_model(spark, data_dir, model_name).transform(_features(spark, data_dir))
+    model = load_model(spark, data_dir, model_name)
+    scored = model.transform(TrackLog(read_points(spark, data_dir)).features())
     classes = scored.select("*", F.posexplode("logits").alias("class_index", "logit"))
     return classes.selectExpr(
         "trajectory_id", "class_index", "logit", "class_index = prediction AS predicted"

@@ -23,7 +23,7 @@ def stream_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest daily CSV files as they land, each once, and sum up the table by plate and day."""
     job = DailyFileStream(spark, new_folder(spark, "stream_daily_files"))
     inbox = new_folder(spark, "inbox")
-    for files in deliveries.by_hash(read_table(spark, data_dir, "day_files"), "file_name", 2):
+    for files in deliveries.in_turn(read_table(spark, data_dir, "day_files"), 2):
         job.drain(unpack(files, inbox).stream_lines())
     days = job.table().groupBy("plate", F.to_date("fix_time").alias("fix_date"))
     return days.agg(
@@ -58,7 +58,7 @@ def stream_classify_traces(
     """Answer trace requests as they arrive, once each despite retries."""
     model = load_model(spark, data_dir, model_name)
     job = TraceAnswerStream(spark, new_folder(spark, "stream_classify_traces"), model)
-    deliveries.replay(deliveries.by_hash(read_requests(spark, data_dir), "request_id"), job.drain)
+    deliveries.replay(deliveries.in_turn(read_requests(spark, data_dir)), job.drain)
     return job.table()
 
 
@@ -67,7 +67,7 @@ def upsert_fixes(spark: SparkSession, data_dir: str, output_dir: str | None = No
     fixes = CurrentFixes(spark, output_dir or new_folder(spark, "upsert_fixes"))
     for delivery in deliveries.by_file_day(read_points(spark, data_dir)):
         fixes.merge(delivery)
-    return fixes.table.read().drop("fix_date")
+    return fixes.read()
 
 
 def refresh_trajectories(
@@ -77,8 +77,7 @@ def refresh_trajectories(
     trips = CurrentTrips(spark, output_dir or new_folder(spark, "refresh_trajectories"))
     for delivery in deliveries.by_file_day(read_points(spark, data_dir)):
         trips.refresh(delivery)
-    table = trips.table.read()
-    return table.select("plate", "fix_date", *table.drop("plate", "fix_date").columns)
+    return trips.read()
 
 
 def _close_all_days(job: ClosingDays, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def trace_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable fix of a trace the nine features, scaled by that trace's own ranges."""
-    scaled = scale_within(traces.features(read_requests(spark, data_dir)), "request_id")
+    features = traces.features(read_requests(spark, data_dir), "point_index")
+    scaled = scale_within(features, "request_id")
     return scaled.select("request_id", "point_index", "trajectory_number", "step", *FEATURES)
 
 
@@ -48,5 +49,6 @@ def classify_trace_trajectories(
 ) -> DataFrame:
     """Predict the class of every trajectory of each trace, not only the first."""
     model = load_model(spark, data_dir, model_name)
-    scored = model.transform(traces.features(read_requests(spark, data_dir)))
-    return scored.selectExpr(*traces.TRAJECTORY_KEYS, "status", "length AS n_steps", "prediction")
+    features = traces.features(read_requests(spark, data_dir), "status AS trip_status")
+    columns = ["trip_status AS status", "length AS n_steps", "prediction"]
+    return model.transform(features).selectExpr(*traces.TRAJECTORY_KEYS, *columns)

@@ -14,12 +14,12 @@ _STEP_COLUMNS = ("point_id", "distance", "time_diff", "speed")
 
 def segment_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fix its trajectory and step, cutting each plate's day where the status changes."""
-    return TrackLog(read_points(spark, data_dir)).segments()
+    return TrackLog(read_points(spark, data_dir)).segments("point_id")
 
 
 def segment_status_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fix its trajectory and step, cutting at status changes alone."""
-    return TrackLog(read_points(spark, data_dir), Boundary.STATUS_ONLY).segments()
+    return TrackLog(read_points(spark, data_dir), Boundary.STATUS_ONLY).segments("point_id")
 
 
 def step_motion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ def session_builder() -> SparkSession.Builder:
         SparkSession.builder.appName("fleetprint")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     )
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetprint.storage import Location
@@ -17,36 +17,39 @@ class DayTable:
     """A table at ``path``, partitioned by ``fix_date``, for one writer at a time.
 
     Overwriting a partition removes its old files before the new ones are in place, so a job that
-    stops in between would lose the day. New content is therefore first written in full to a staging
-    folder, and opening the table finishes any replacement that was staged but not completed.
+    stopped in between would lose the day. New content is therefore first written in full to a
+    staging folder, and the next update begins by finishing one that was staged but not published.
+
+    Args:
+        schema: The columns, ``fix_date`` among them.
+        key: The columns that identify a row within its day. Files are sorted by them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._schema = schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        self._reader = spark.read.schema(schema)
+        self._order = [DAY, *key]
         self._folder = Location(spark, path)
-        self._staging = self._folder / "_staging"
-        self._phase = self._folder / "_phase"
+        self._staging = self._folder / "_update" / "rows"
+        self._phase = self._folder / "_update" / "phase"
         self._folder.make_folder()
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """All rows, or those of ``days``."""
-        if self._phase.exists() and self._phase.read_bytes() == b"staged":
-            self._publish()
-        rows = self._spark.read.schema(self._schema).parquet(self._folder.path)
-        return rows if days is None else rows.where(on_days(days))
+    def read(self) -> DataFrame:
+        return self._reader.parquet(self._folder.path)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of each day that they touch, and keep the other days."""
-        # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
-        rows.hint("rebalance", DAY).write.parquet(self._staging.path, mode="overwrite")
+    def update(self, days: Sequence[date], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of ``days`` by what ``revise`` makes of them, at least one row a day."""
+        if self._phase.read_bytes() == b"staged":
+            self._publish()
+        revised = revise(self.read().where(on_days(days)))
+        revised.write.parquet(self._staging.path, mode="overwrite")
         self._phase.write_bytes(b"staged")
         self._publish()
 
     def _publish(self) -> None:
-        staged = self._spark.read.schema(self._schema).parquet(self._staging.path)
-        writer = staged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode="overwrite", partitionBy=DAY)
+        # Ranges of the key gather a quiet day into one file and spread a busy one over many tasks.
+        staged = self._reader.parquet(self._staging.path).repartitionByRange(*self._order)
+        writer = staged.sortWithinPartitions(*self._order).write.partitionBy(DAY)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
         self._phase.write_bytes(b"published")
 
 
@@ -55,7 +58,7 @@ def distinct_days(rows: DataFrame, column: str = DAY) -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
-def on_days(days: Sequence[date], column: str = DAY):
+def on_days(days: Sequence[date], column: str = DAY) -> Column:
     """A filter for ``days`` that Spark can push down to folders and row groups."""
     listed = ", ".join(f"DATE '{day}'" for day in days)
     return F.expr(f"{column} IN ({listed})" if days else "false")

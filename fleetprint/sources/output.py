@@ -35,7 +35,8 @@ class JobOutput:
 
     def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table, with a subfolder for each value of ``partition_by`` if given."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import threading
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def fingerprint(rows: DataFrame) -> str:
     """A short digest of a table of distinct rows, whatever their order or files."""
     n_rows, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
-    return f"{n_rows}:{digest}"
+    return f"{n_rows}_{digest}"
 
 
 @dataclass(frozen=True)
@@ -86,22 +87,22 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
-    def children(self) -> list[str]:
-        """The sorted names directly inside this folder; none if it does not exist."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
-
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
 
     def read_bytes(self) -> bytes:
+        """The content of a small file; nothing if it is absent or fails its checksum."""
         system, path = self._resolve()
+        if not system.exists(path):
+            return b""
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes())
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            return b""
         finally:
             stream.close()
 

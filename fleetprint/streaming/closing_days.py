@@ -9,6 +9,7 @@ as a table rather than in the state store, which would hand a busy vehicle's day
 from __future__ import annotations
 
 import json
+import logging
 from abc import abstractmethod
 from datetime import date, timedelta
 
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 
 from fleetprint.functions.clock import hour_start
 from fleetprint.operators.activity import IS_ACTIVE
-from fleetprint.operators.cleaning import usable_points
+from fleetprint.operators.cleaning import usable_points, with_fix_date
 from fleetprint.operators.runs import Measure
 from fleetprint.operators.trajectories import TrackLog
 from fleetprint.storage import Location, materialize
 from fleetprint.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 MAX_DAYS_LATE = 2
 
 
@@ -38,7 +41,7 @@ class ClosingDays(StreamJob):
         """The results of some days, from all that was kept for them."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        dated = usable_points(batch).withColumn("fix_date", F.to_date("fix_time"))
+        dated = with_fix_date(usable_points(batch))
         on_time = dated.where(F.datediff("file_day", "fix_date") <= MAX_DAYS_LATE)
         kept = materialize(self.reduce(on_time))
         earliest, latest = kept.agg(F.min("fix_date"), F.max("file_day")).first()
@@ -48,7 +51,7 @@ class ClosingDays(StreamJob):
             open_from = date.fromisoformat(self._progress(batch_id - 1)["open_from"])
             kept = kept.unionByName(self._open_days(batch_id - 1))
         if earliest and earliest < open_from:
-            raise ValueError(f"{earliest} has closed: deliveries must come in file_day order.")
+            kept = self._set_aside_before(open_from, kept, batch_id)
         if latest:
             open_from = max(open_from, latest - timedelta(MAX_DAYS_LATE))
 
@@ -69,6 +72,13 @@ class ClosingDays(StreamJob):
             last = max(self._progress(parity)["batch_id"] for parity in written)
             self._emit(self.finish(self._open_days(last)), last + 1)
 
+    def _set_aside_before(self, day: date, kept: DataFrame, batch_id: int) -> DataFrame:
+        """Move rows for closed days, which only a delivery out of turn can bring, out of the way."""
+        target = self.folder / "out-of-turn" / f"batch={batch_id}"
+        logger.warning("Rows for days before %s came after those closed; see %s.", day, target.path)
+        kept.where(f"fix_date < DATE '{day}'").write.parquet(target.path, mode="overwrite")
+        return kept.where(f"fix_date >= DATE '{day}'")
+
     def _slot(self, batch_id: int) -> Location:
         """Batches write to two folders in turn, so a repeated batch still finds its input."""
         return self.folder / f"open-days-{batch_id % 2}"
@@ -90,7 +100,7 @@ class TripStream(ClosingDays):
         return points
 
     def finish(self, kept: DataFrame) -> DataFrame:
-        trips = TrackLog(kept).trips({"first_point_id": Measure.first("point_id")})
+        trips = TrackLog(kept).trips(first_point_id=Measure.first("point_id"))
         return trips.drop("trajectory_id")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetprint.sources.day_table import distinct_days
-from fleetprint.storage import new_folder
+from fleetprint.storage import materialize, new_folder
 
 N_DELIVERIES = 3
 
@@ -21,9 +21,10 @@ def by_file_day(points: DataFrame, count: int = N_DELIVERIES) -> list[DataFrame]
     return [points.where(condition) for condition in in_span] or [points]
 
 
-def by_hash(rows: DataFrame, key: str, count: int = N_DELIVERIES) -> list[DataFrame]:
-    """All rows, in ``count`` deliveries of no particular order."""
-    return [rows.where(F.pmod(F.hash(key), F.lit(count)) == k) for k in range(count)]
+def in_turn(rows: DataFrame, count: int = N_DELIVERIES) -> list[DataFrame]:
+    """All rows, dealt out over ``count`` deliveries, so that copies of a row can arrive apart."""
+    dealt = materialize(rows.withColumn("_delivery", F.monotonically_increasing_id() % count))
+    return [dealt.where(F.col("_delivery") == k).drop("_delivery") for k in range(count)]
 
 
 def replay(deliveries: Iterable[DataFrame], consume: Callable[[DataFrame], None]) -> None:

@@ -1,4 +1,4 @@
-"""Stored tables that are brought up to date one delivery at a time.
+"""Stored tables that are brought up to date one delivery of raw fixes at a time.
 
 Applying a delivery again, in full or after a stop, changes nothing further. Only the days that a
 delivery touches are read and rewritten.
@@ -6,15 +6,13 @@ delivery touches are read and rewritten.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetprint.operators.cleaning import usable_points
+from fleetprint.operators.cleaning import usable_points, with_fix_date
 from fleetprint.operators.trajectories import TrackLog
 from fleetprint.sources.day_table import DAY, DayTable, distinct_days, on_days
-from fleetprint.storage import Location, broadcast_if_small
+from fleetprint.storage import Location, broadcast_if_small, fingerprint
 
 PLATE_DAY = ["plate", DAY]
 
@@ -22,21 +20,24 @@ PLATE_DAY = ["plate", DAY]
 class CurrentFixes:
     """One fix per plate and second: the one with the largest ``point_id`` delivered so far."""
 
+    SCHEMA = """plate bigint, fix_time timestamp_ntz, point_id bigint, longitude double,
+        latitude double, status double, file_day date, fix_date date"""
+
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = DayTable(
-            spark,
-            folder,
-            """plate bigint, fix_time timestamp_ntz, point_id bigint, longitude double,
-            latitude double, status double, file_day date, fix_date date""",
-        )
+        self._table = DayTable(spark, folder, self.SCHEMA, ["plate", "fix_time"])
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop(DAY)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Insert the new keys of a delivery of raw fixes, and update those it revises."""
-        fixes = _dated(delivery)
-        candidates = self.table.read(distinct_days(fixes)).unionByName(fixes)
+        """Insert the new keys of a delivery, and update those that it revises."""
+        fixes = with_fix_date(usable_points(delivery))
         fields = ["point_id", "longitude", "latitude", "status", "file_day"]
-        winners = [F.max_by(name, "point_id").alias(name) for name in fields]
-        self.table.replace_days(candidates.groupBy("plate", "fix_time", DAY).agg(*winners))
+        winner = [F.max_by(name, "point_id").alias(name) for name in fields]
+        self._table.update(
+            distinct_days(fixes),
+            lambda stored: stored.unionByName(fixes).groupBy("plate", "fix_time", DAY).agg(*winner),
+        )
 
 
 class CurrentTrips:
@@ -45,53 +46,58 @@ class CurrentTrips:
     A late fix can reshape any trajectory of its plate's day, so the fixes are kept as well.
     """
 
-    _POINT_SCHEMA = """point_id bigint, plate bigint, longitude double, latitude double,
-        fix_time timestamp_ntz, status double, fix_date date, month date"""
+    SCHEMA = """plate bigint, run_number int, status double, start_time timestamp_ntz,
+        end_time timestamp_ntz, n_points bigint, total_distance double, average_speed double,
+        fix_date date"""
+    POINT_SCHEMA = """point_id bigint, plate bigint, longitude double, latitude double,
+        fix_time timestamp_ntz, status double, file_day date, fix_date date, delivery string,
+        month date"""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._points = Location(spark, folder) / "points"
+        self._table = DayTable(spark, f"{folder}/trips", self.SCHEMA, ["plate", "run_number"])
+        self._points = Location(spark, f"{folder}/points")
         self._points.make_folder()
-        self.table = DayTable(
-            spark,
-            f"{folder}/trips",
-            """plate bigint, run_number int, status double, start_time timestamp_ntz,
-            end_time timestamp_ntz, n_points bigint, total_distance double, average_speed double,
-            fix_date date""",
-        )
+
+    def read(self) -> DataFrame:
+        trips = self._table.read()
+        return trips.select(*PLATE_DAY, *trips.drop(*PLATE_DAY).columns)
+
+    def points(self) -> DataFrame:
+        """The usable fixes delivered so far, each once."""
+        return self._points.spark.read.schema(self.POINT_SCHEMA).parquet(self._points.path)
 
     def refresh(self, delivery: DataFrame) -> None:
-        """Store a delivery of raw fixes and redo the plate-days that it touches."""
-        fixes = _dated(delivery)
+        """Store a delivery and redo the plate-days that it touches."""
+        fixes = with_fix_date(usable_points(delivery))
+        self._store(fixes, f"rows-{fingerprint(delivery)}", distinct_days(delivery, "file_day"))
+
         touched = broadcast_if_small(fixes.select(*PLATE_DAY).distinct())
         days = distinct_days(touched)
+        # Folders narrow the read down to months, and the files' statistics to days.
+        nearby = on_days(sorted({day.replace(day=1) for day in days}), "month") & on_days(days)
+        affected = self.points().where(nearby).join(touched, PLATE_DAY, "left_semi")
+        redone = _number_within_day(TrackLog(affected).trips())
+        self._table.update(
+            days, lambda stored: stored.join(touched, PLATE_DAY, "left_anti").unionByName(redone)
+        )
 
-        unseen = fixes.join(self._stored_points(days), "point_id", "left_anti")
-        by_month = unseen.withColumn("month", F.trunc(DAY, "month"))
+    def _store(self, fixes: DataFrame, name: str, file_days: list) -> None:
+        """Write the fixes to a folder named after their content, which a second attempt replaces."""
+        others = self.points().where(on_days(file_days, "file_day") & (F.col("delivery") != name))
+        if not others.isEmpty():
+            fixes = fixes.join(others, "point_id", "left_anti")
+        by_month = fixes.withColumn("month", F.trunc(DAY, "month"))
         by_month.sortWithinPartitions("month", DAY).write.parquet(
-            self._points.path, mode="append", partitionBy="month"
+            (self._points / f"delivery={name}").path, mode="overwrite", partitionBy="month"
         )
 
-        affected = self._stored_points(days).join(touched, PLATE_DAY, "left_semi")
-        untouched = self.table.read(days).join(touched, PLATE_DAY, "left_anti")
-        self.table.replace_days(untouched.unionByName(_number_within_day(TrackLog(affected).trips())))
-
-    def _stored_points(self, days: list[date]) -> DataFrame:
-        """Folders narrow the read down to months, and the files' statistics to days."""
-        months = sorted({day.replace(day=1) for day in days})
-        points = self._points.spark.read.schema(self._POINT_SCHEMA).parquet(self._points.path)
-        return points.where(on_days(months, "month") & on_days(days))
-
-
-def _dated(points: DataFrame) -> DataFrame:
-    return usable_points(points).withColumn(DAY, F.to_date("fix_time"))
-
 
 def _number_within_day(trips: DataFrame) -> DataFrame:
-    """Replace ``trajectory_id`` by ``run_number``, which later deliveries for other days keep."""
+    """Replace ``trajectory_id`` by ``run_number``, which deliveries for other days cannot shift."""
     trips = trips.withColumn(DAY, F.to_date("start_time"))
     first_ids = trips.groupBy(*PLATE_DAY).agg(F.min("trajectory_id").alias("first_id"))
     return (
-        trips.join(first_ids, PLATE_DAY)
+        trips.join(broadcast_if_small(first_ids), PLATE_DAY)
         .withColumn("run_number", F.expr("int(trajectory_id - first_id + 1)"))
         .drop("trajectory_id", "first_id")
     )

@@ -1,11 +1,17 @@
 import os
 
+import hypothesis
 import pytest
 
 from fleetprint.session import session_builder
 from tests import made_up
 from tests.support import write_tables
 
+hypothesis.settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, database=None
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

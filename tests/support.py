@@ -1,7 +1,9 @@
 """Helpers that build input tables and compare results."""
 
+import io
 import json
 import math
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,25 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, result.select(*columns or ["*"]).collect()))
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Change some SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def report_in(folder) -> dict:
     return json.loads(Path(folder, "report.json").read_text())
 
