@@ -32,7 +32,8 @@ from fleetprint.sources.model_store import load_model
 from fleetprint.sources.output import JobOutput
 from fleetprint.sources.tables import SCHEMAS
 
-_TOPICS = (ingest, points, trajectories, features, traces, models, scoring, training, reports, streams)
+_PREPARING = (ingest, points, trajectories, features, reports, streams)
+_CLASSIFYING = (training, models, scoring, traces)
 _TRAINING_OPTIONS = {
     "cell": str,
     "hidden_size": int,
@@ -51,7 +52,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name: the public functions of a session and a data folder."""
     return {
         name: function
-        for topic in _TOPICS
+        for topic in _PREPARING + _CLASSIFYING
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__
         and not name.startswith("_")
@@ -82,7 +83,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export a saved model's predictions beside the targets, and report its accuracy."""
     model = load_model(spark, options.model, options.model_name)
-    scoring.evaluate(*_labelled_log(spark, options), model, options.output, model.n_classes)
+    fixes, labels = _labelled_log(spark, options)
+    scoring.evaluate(fixes, labels, model, options.output, model.n_classes, model.boundary)
 
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -121,9 +123,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=function)
         return sub
 
-    preprocess, train, evaluate, classify = map(command, (_preprocess, _train, _evaluate, _classify))
+    preprocess, train = command(_preprocess), command(_train)
+    evaluate, classify = command(_evaluate), command(_classify)
     preprocess.add_argument("--logs", required=True, help="folder of daily CSV files")
-    preprocess.add_argument("--boundary", choices=list(map(str, Boundary)), default="plate_day")
+    for sub in (preprocess, train):
+        sub.add_argument("--boundary", type=Boundary, choices=Boundary, default=Boundary.PLATE_DAY)
 
     for sub in (train, evaluate):
         source = sub.add_mutually_exclusive_group(required=True)

@@ -23,7 +23,7 @@ def seconds_between(start: str, end: str) -> Column:
 
 def seconds_since_midnight(time: str) -> Column:
     """The whole seconds of the day, 0 to 86399."""
-    return F.expr(f"cast({time} - cast(cast({time} AS date) AS timestamp_ntz) AS int)")
+    return F.expr(f"cast({time} - cast(date({time}) AS timestamp_ntz) AS int)")
 
 
 def cyclic_time(seconds: Column) -> dict[str, Column]:
@@ -34,4 +34,4 @@ def cyclic_time(seconds: Column) -> dict[str, Column]:
 
 def hour_start(time: str) -> Column:
     """The start of the clock hour that holds a time."""
-    return F.expr(f"cast(cast({time} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({time}))")
+    return F.expr(f"cast(date({time}) AS timestamp_ntz) + make_dt_interval(0, hour({time}))")

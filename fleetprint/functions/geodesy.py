@@ -46,9 +46,9 @@ def with_geodesic_distance(rows: DataFrame, name: str, start: Position, end: Pos
         f"sin(radians({lat1})) AS _sin1",
         f"sin(radians({lat2})) AS _sin2",
     )
-    ring1, ring2 = f"(_n1 * cos(radians({lat1})))", f"(_n2 * cos(radians({lat2})))"
+    ring1, ring2 = f"(_n1 * {_cosine(lat1)})", f"(_n2 * {_cosine(lat2)})"
     rise = _square(f"(1d - {_E2}) * (_n2 * _sin2 - _n1 * _sin1)")
-    turn = _square(f"sin(radians({lon2} - {lon1}) / 2d)")
+    turn = _square(f"sin({_gap(lon1, lon2)} / 2d)")
     chords = normals.selectExpr(
         "*",
         f"{rise} AS _rise2",
@@ -67,8 +67,8 @@ def great_circle_distance(start: Position, end: Position) -> Column:
     """Metres on a sphere of the earth's mean radius: within 0.57% of the geodesic at any range."""
     (lon1, lat1), (lon2, lat2) = start, end
     north = _square(f"sin(radians({lat2} - {lat1}) / 2d)")
-    east = _square(f"sin(radians({lon2} - {lon1}) / 2d)")
-    haversine = f"{north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}"
+    east = _square(f"sin({_gap(lon1, lon2)} / 2d)")
+    haversine = f"{north} + {_cosine(lat1)} * {_cosine(lat2)} * {east}"
     return F.expr(f"{2 * MEAN_RADIUS!r}d * asin(sqrt(least({haversine}, 1d)))")
 
 
@@ -81,6 +81,16 @@ def _square(term: str) -> str:
     return f"(({term}) * ({term}))"
 
 
+def _cosine(latitude: str) -> str:
+    """Written as a sine, so that it is exactly 0 at the poles."""
+    return f"sin(radians(90d - abs({latitude})))"
+
+
+def _gap(lon1: str, lon2: str) -> str:
+    """The angle between two meridians, the short way, in radians."""
+    return f"radians(least(abs({lon2} - {lon1}), 360d - abs({lon2} - {lon1})))"
+
+
 def _normal_radius(latitude: str) -> str:
     return f"{_A} / sqrt(1d - {_E2} * {_square(f'sin(radians({latitude}))')})"
 
@@ -112,7 +122,7 @@ def _long_geodesic(start: Position, end: Position) -> str:
     ends = {
         "far": reduced(f"greatest(abs({lat1}), abs({lat2}))"),
         "near": reduced(f"-sign({lat1}) * sign({lat2}) * least(abs({lat1}), abs({lat2}))"),
-        "gap": f"radians(180d - abs(180d - abs({lon2} - {lon1})))",
+        "gap": _gap(lon1, lon2),
     }
     azimuth = f"""
         CASE WHEN attempt < 1 THEN atan2(cos(ends.near) * abs(sin(path.aim)),

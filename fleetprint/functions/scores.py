@@ -19,7 +19,7 @@ def cross_entropy(logits: Column, label: Column) -> Column:
 
 
 def accuracy_measures() -> list[Column]:
-    """Aggregates of how often ``prediction`` equals ``label``; the percentage of no rows is null."""
+    """Aggregates of how often ``prediction`` equals ``label``; no rows give a null percent."""
     n_correct = F.count_if(F.col("prediction") == F.col("label"))
     return [
         F.count("*").alias("n_trajectories"),

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 # Blocks of rows in each recurrent tensor: r, z, n for a GRU and i, f, g, o for an LSTM.
 GATES = {"gru": 3, "lstm": 4}
@@ -71,6 +73,19 @@ class Architecture:
         pieces = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes.values()]))
         return {name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces)}
 
+    def flatten(self, tensors: Mapping[str, ArrayLike]) -> np.ndarray:
+        """The flat vector for named tensors, such as those that another framework has exported.
+
+        Raises:
+            ModelError: If a tensor is missing, surplus, of the wrong shape or not finite.
+        """
+        shapes = self.shapes
+        arrays = {name: np.asarray(values, np.float64) for name, values in tensors.items()}
+        sound = {n for n, a in arrays.items() if a.shape == shapes.get(n) and np.isfinite(a).all()}
+        if faults := (shapes.keys() | arrays.keys()) - sound:
+            raise ModelError(f"These tensors do not fit {self}: {sorted(faults)}")
+        return np.concatenate([arrays[name] for name in shapes], axis=None)
+
     def initial_weights(self, seed: int) -> np.ndarray:
         bound = self.hidden_size**-0.5
         return np.random.default_rng(seed).uniform(-bound, bound, self.n_weights)

@@ -15,7 +15,8 @@ from fleetprint.functions.scores import argmax_class
 from fleetprint.learning.architecture import Architecture, ModelError
 from fleetprint.learning.network import Sequences, all_logits
 from fleetprint.operators.encoding import Encoding
-from fleetprint.operators.scaling import FEATURES
+from fleetprint.operators.scaling import FEATURES, STEP_FEATURES
+from fleetprint.operators.trajectories import Boundary
 
 
 class TrajectoryModel(Model):
@@ -23,6 +24,11 @@ class TrajectoryModel(Model):
 
     ``transform`` takes unscaled point features and gives one row per trajectory, with the
     ``length`` that the model read, its ``logits`` and its ``prediction``.
+
+    Args:
+        weights: All tensors in one vector; see :meth:`Architecture.flatten`.
+        features: The inputs of the first layer; by default all nine, or the seven per-step ones.
+        boundary: How the log was cut into the trajectories that the model was trained on.
     """
 
     def __init__(
@@ -30,26 +36,30 @@ class TrajectoryModel(Model):
         architecture: Architecture,
         weights: np.ndarray,
         encoding: Encoding,
-        features: Sequence[str] = FEATURES,
+        features: Sequence[str] | None = None,
+        boundary: Boundary = Boundary.PLATE_DAY,
     ):
         super().__init__()
-        if len(features) != architecture.input_size or not set(features) <= set(FEATURES):
-            raise ModelError(f"{architecture.input_size} inputs do not match features {features}.")
+        usual = STEP_FEATURES if architecture.input_size == len(STEP_FEATURES) else FEATURES
         self.architecture = architecture
         self.weights = weights
         self.encoding = encoding
-        self.features = tuple(features)
+        self.features = tuple(features or usual)
+        self.boundary = Boundary(boundary)
 
     @property
     def n_classes(self) -> int:
         return self.architecture.digit_base**self.architecture.output_digits
 
     def with_weights(self, weights: np.ndarray) -> TrajectoryModel:
-        return TrajectoryModel(self.architecture, weights, self.encoding, self.features)
+        inputs = self.encoding, self.features, self.boundary
+        return TrajectoryModel(self.architecture, weights, *inputs)
 
     def score(self, sequences: DataFrame) -> DataFrame:
         """Replace the scaled ``sequence`` of each row by ``logits`` and a ``prediction``."""
         architecture, columns = self.architecture, feature_columns(self.features)
+        if len(columns) != architecture.input_size:
+            raise ModelError(f"{architecture.input_size} inputs cannot read {self.features}.")
         weights = sequences.sparkSession.sparkContext.broadcast(self.weights)
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,7 +69,7 @@ def class_hours(points: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def stops(points: DataFrame, min_seconds: int = 180) -> DataFrame:
-    """The stretches of a trajectory with one reported position that last ``min_seconds`` or more."""
+    """The stretches of a trajectory at one reported position that last ``min_seconds`` or more."""
     log = TrackLog(points, remember=["reported_longitude", "reported_latitude"])
     moved = """starts_trajectory OR reported_longitude != previous_reported_longitude
                                  OR reported_latitude != previous_reported_latitude"""

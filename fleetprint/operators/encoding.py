@@ -44,6 +44,8 @@ class Encoding:
 
         Columns other than the features, such as a label, keep their values at the first step.
         """
+        if self.length_cap < 1:
+            raise ValueError(f"A length cap of {self.length_cap} leaves no step to read.")
         keys = [name for name in _KEYS if name in features.columns]
         keep = [name for name in features.columns if name not in (*keys, "step", *FEATURES)]
         return assemble(self.ranges.scale(features), self.length_cap, keys, keep, element_type)

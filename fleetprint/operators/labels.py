@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetprint.operators.blocks import Blocks
 from fleetprint.operators.cleaning import usable_points
-from fleetprint.operators.trajectories import TrackLog
+from fleetprint.operators.trajectories import Boundary, TrackLog
 from fleetprint.storage import materialize
 
 N_CLASSES = 5
@@ -32,12 +32,27 @@ def only_labelled(rows: DataFrame, labels: DataFrame, n_classes: int = N_CLASSES
     return rows.join(valid_labels(labels, n_classes), "plate")
 
 
-def labelled_features(points: DataFrame, labels: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
-    """The unscaled features and ``label`` of every fix whose plate has one among the classes.
+def credited_features(points: DataFrame, boundary: Boundary = Boundary.PLATE_DAY) -> DataFrame:
+    """The unscaled features of every fix, with the ``plate`` of its trajectory's first fix."""
+    log = TrackLog(points, boundary)
+    if boundary == Boundary.PLATE_DAY:
+        return log.features("plate")
+    # A trajectory starts only once, so this sum over it is the plate that it starts with.
+    features = log.features(first_plate="if(starts_trajectory, plate, 0L)")
+    return features.withColumnRenamed("first_plate", "plate")
+
+
+def labelled_features(
+    points: DataFrame,
+    labels: DataFrame,
+    n_classes: int = N_CLASSES,
+    boundary: Boundary = Boundary.PLATE_DAY,
+) -> DataFrame:
+    """The unscaled features and ``label`` of the trajectories that have one among the classes.
 
     Trajectories are numbered before the others are left out, so ids agree with every other job.
     """
-    return only_labelled(TrackLog(points).features("plate"), labels, n_classes).drop("plate")
+    return only_labelled(credited_features(points, boundary), labels, n_classes).drop("plate")
 
 
 def plates_as_labels(points: DataFrame) -> DataFrame:

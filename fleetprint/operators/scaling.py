@@ -28,6 +28,7 @@ SCALED_FEATURES = ("longitude", "latitude", "distance", "speed", "total_distance
 
 # The features that describe a whole trajectory, and so are equal on all its fixes.
 TRIP_FEATURES = ("total_distance", "average_speed")
+STEP_FEATURES = tuple(name for name in FEATURES if name not in TRIP_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,9 @@ class Ranges:
 
     def as_sql(self) -> dict[str, tuple[str, str]]:
         """Each feature's minimum and maximum as SQL constants."""
-        bounds = zip(SCALED_FEATURES, self.low, self.high, strict=True)
+        if any(len(ends) != len(SCALED_FEATURES) or None in ends for ends in (self.low, self.high)):
+            raise ValueError(f"{self} does not give a range for each of {SCALED_FEATURES}.")
+        bounds = zip(SCALED_FEATURES, self.low, self.high)
         return {name: (f"double('{low}')", f"double('{high}')") for name, low, high in bounds}
 
     def scale(self, features: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def batch_members(batches: DataFrame) -> DataFrame:
     """One row per sequence of :func:`collate`, with its batch, ``slot``, label and lengths."""
     arrays = ["trajectory_ids", "targets", "lengths", "sequences"]
     members = batches.select("*", F.posexplode("trajectory_ids").alias("slot", "trajectory_id"))
-    return members.selectExpr("*", "targets[slot] AS label", "lengths[slot] AS length").drop(*arrays)
+    own_values = ["targets[slot] AS label", "lengths[slot] AS length"]
+    return members.selectExpr("*", *own_values).drop(*arrays)
 
 
 def _place(ranked: DataFrame, batch_size: int) -> DataFrame:

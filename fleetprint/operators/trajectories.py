@@ -38,7 +38,10 @@ class Boundary(StrEnum):
 
 
 SAME_PLATE_DAY = "plate <=> previous_plate AND date(fix_time) <=> date(previous_fix_time)"
-_SAME_TRACK = {Boundary.PLATE_DAY: SAME_PLATE_DAY, Boundary.STATUS_ONLY: "previous_plate IS NOT NULL"}
+_SAME_TRACK = {
+    Boundary.PLATE_DAY: SAME_PLATE_DAY,
+    Boundary.STATUS_ONLY: "previous_plate IS NOT NULL",
+}
 
 
 class TrackLog:
@@ -104,14 +107,16 @@ class TrackLog:
         trips = self.runs(self.motion).summarize(TRIP_FACTS | motion | extra)
         return trips.withColumn("average_speed", F.expr("speed_sum / n_points")).drop("speed_sum")
 
-    def features(self, *columns: str) -> DataFrame:
+    def features(self, *columns: str, **sums: str) -> DataFrame:
         """The nine model features of every fix, unscaled.
 
         Each row also has ``columns``, ``trajectory_id``, ``step`` and ``n_points``, the length of
-        its trajectory. The result is stored, so reading it again does not repeat the sort.
+        its trajectory, and any further ``sums`` over that trajectory. The result is stored, so
+        reading it again does not repeat the sort.
         """
         needed = dict.fromkeys([*columns, *POSITION, "fix_time", "status", "distance", "speed"])
-        points = self.runs(self.motion).annotate(needed, total_distance="distance", speeds="speed")
+        sums |= {"total_distance": "distance", "speeds": "speed"}
+        points = self.runs(self.motion).annotate(list(needed), **sums)
         helpers = {"fix_time", "run_length", "speeds"} - set(columns)
         whole = {"n_points": F.col("run_length"), "average_speed": F.expr("speeds / run_length")}
         time_of_day = cyclic_time(seconds_since_midnight("fix_time"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetprint.operators import drift, sequences
 from fleetprint.operators.encoding import Encoding
 from fleetprint.operators.labels import only_labelled, with_labels
-from fleetprint.operators.scaling import FEATURES, Ranges
+from fleetprint.operators.scaling import FEATURES, TRIP_FEATURES, Ranges
 from fleetprint.operators.splits import HoldOut
 from fleetprint.operators.trajectories import Boundary, TrackLog
 from fleetprint.sources.model_store import load_ranges
@@ -38,6 +38,12 @@ def point_features_status_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return _self_scaled(TrackLog(read_points(spark, data_dir), Boundary.STATUS_ONLY))
 
 
+def attach_trajectory_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every fix its own motion and its trajectory's totals, in metres and seconds."""
+    columns = ["point_id", "trajectory_id", "step", "distance", "speed", "n_points", *TRIP_FEATURES]
+    return TrackLog(read_points(spark, data_dir)).features("point_id").select(*columns)
+
+
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the minimum and maximum of the six scaled features."""
     return drift.feature_extremes(TrackLog(read_points(spark, data_dir)))
@@ -61,7 +67,7 @@ def feature_drift(spark: SparkSession, data_dir: str, model_name: str = "gru_ful
 def split_trajectories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the fixes as ``train`` and ``test`` tables, with a fifth of the trajectories in test."""
+    """Store the fixes as ``train`` and ``test`` tables; a fifth of the trajectories are test."""
     columns = ["point_id", "plate", "longitude", "latitude", "fix_time", "status", "zeroed"]
     points = TrackLog(read_points(spark, data_dir)).segments(*columns)
     hold_out = HoldOut.draw(points.where("step = 0"), "trajectory_id")

@@ -17,6 +17,14 @@ _FEATURE_ROWS = f"SELECT point_id, trajectory_id, step, plate, {FEATURES} FROM s
 POINT_FEATURES = statement(PLATE_DAYS, MOTION, self_scaled(), _FEATURE_ROWS)
 POINT_FEATURES_STATUS_ONLY = statement(STATUS_ONLY, MOTION, self_scaled(), _FEATURE_ROWS)
 
+ATTACH_TRAJECTORY_STATS = statement(
+    PLATE_DAYS,
+    MOTION,
+    """SELECT point_id, trajectory_id, step, distance, speed, n_points, total_distance,
+           average_speed
+    FROM motion JOIN trips USING (trajectory_id)""",
+)
+
 FEATURE_RANGES = statement(
     PLATE_DAYS,
     MOTION,

@@ -54,7 +54,8 @@ def cyclic_time(spark: SparkSession, data_dir: str) -> DataFrame:
     seconds = F.col("seconds_since_midnight")
     return (
         parse_times(read_points(spark, data_dir))
-        .select("point_id", clock.seconds_since_midnight("fix_time").alias("seconds_since_midnight"))
+        .withColumn("seconds_since_midnight", clock.seconds_since_midnight("fix_time"))
+        .select("point_id", seconds)
         .withColumns({"day_fraction": seconds / clock.SECONDS_PER_DAY} | clock.cyclic_time(seconds))
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetprint.functions.scores import accuracy_measures
 from fleetprint.learning import metrics
 from fleetprint.operators.labels import N_CLASSES, labelled_features, with_labels
-from fleetprint.operators.trajectories import TrackLog
+from fleetprint.operators.trajectories import Boundary, TrackLog
 from fleetprint.sources.model_store import load_model
 from fleetprint.sources.output import JobOutput
 from fleetprint.sources.tables import read_labels, read_points
@@ -23,6 +23,7 @@ def evaluate(
     model: Transformer,
     output_dir: str | None = None,
     n_classes: int = N_CLASSES,
+    boundary: Boundary = Boundary.PLATE_DAY,
 ) -> DataFrame:
     """Export a model's prediction for every labelled trajectory, and report its accuracy.
 
@@ -30,7 +31,8 @@ def evaluate(
     ``trajectory_id`` and ``label``.
     """
     output = JobOutput(points.sparkSession, "evaluate_saved_model", output_dir)
-    exported = output.predictions(model.transform(labelled_features(points, labels, n_classes)))
+    features = labelled_features(points, labels, n_classes, boundary)
+    exported = output.predictions(model.transform(features))
     output.report(**exported.agg(*accuracy_measures()).first().asDict())
     return exported.withColumnRenamed("label", "target")
 

@@ -6,9 +6,9 @@ per tensor. A folder may hold one model or a whole catalogue of them.
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, fields
 
-import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from fleetprint.learning.architecture import GATES, Architecture, ModelError
 from fleetprint.learning.model import TrajectoryModel
 from fleetprint.operators.encoding import Encoding
-from fleetprint.operators.scaling import FEATURES, SCALED_FEATURES, Ranges
+from fleetprint.operators.scaling import Ranges
+from fleetprint.operators.trajectories import Boundary
 from fleetprint.sources.tables import SCHEMAS, read_table, small_table, table_path
 
 
@@ -30,25 +31,17 @@ def load_model(spark: SparkSession, folder: str, name: str | None = None) -> Tra
     settings = {field.name: stored[field.name] for field in fields(Architecture)}
     architecture = Architecture(**settings | {"output_digits": stored.output_digits or 1})
 
-    tensors = read_table(spark, folder, "model_weights")
-    tensors = tensors.where(F.col("model_name") == stored.model_name).toArrow()
-    found = dict(zip(tensors["tensor_name"].to_pylist(), zip(tensors["shape"], tensors["weights"])))
-    weights = np.empty(architecture.n_weights)
-    faults = found.keys() ^ architecture.shapes.keys()
-    for tensor_name, target in architecture.tensors(weights).items():
-        if tensor_name in found:
-            shape, values = found[tensor_name]
-            values = values.values.to_numpy(zero_copy_only=False)
-            fits = tuple(shape.as_py()) == target.shape and values.size == target.size
-            if fits and np.isfinite(values).all():
-                target.flat = values
-            else:
-                faults.add(tensor_name)
-    if faults:
-        raise ModelError(f"Tensors of {stored.model_name!r} do not fit it: {sorted(faults)}")
-
-    encoding = Encoding.from_row(stored)
-    return TrajectoryModel(architecture, weights, encoding, stored.features or FEATURES)
+    table = read_table(spark, folder, "model_weights")
+    table = table.where(F.col("model_name") == stored.model_name).toArrow()
+    rows = zip(table["tensor_name"].to_pylist(), table["shape"].to_pylist(), table["weights"])
+    tensors = {}
+    for tensor_name, shape, values in rows:
+        if None in shape or min(shape, default=0) < 0 or math.prod(shape) != len(values):
+            raise ModelError(f"{tensor_name} has {len(values)} values for shape {shape}.")
+        tensors[tensor_name] = values.values.to_numpy(zero_copy_only=False).reshape(shape)
+
+    inputs = Encoding.from_row(stored), stored.features, stored.boundary or Boundary.PLATE_DAY
+    return TrajectoryModel(architecture, architecture.flatten(tensors), *inputs)
 
 
 def load_ranges(spark: SparkSession, folder: str, name: str | None = None) -> Ranges:
@@ -64,6 +57,7 @@ def save_model(spark: SparkSession, model: TrajectoryModel, folder: str, name: s
         "range_min": model.encoding.ranges.low,
         "range_max": model.encoding.ranges.high,
         "features": model.features,
+        "boundary": str(model.boundary),
     }
     row = [description[column] for column in StructType.fromDDL(SCHEMAS["saved_models"]).names]
     tables = {
@@ -130,10 +124,4 @@ def _description(spark: SparkSession, folder: str, name: str | None) -> Row:
         raise ModelError(f"{folder} holds no model" + (f" called {name!r}." if name else "."))
     if len(matches) > 1:
         raise ModelError(f"{folder} holds several models; say which one to load.")
-    (stored,) = matches
-    for bounds in (stored.range_min, stored.range_max):
-        if len(bounds) != len(SCALED_FEATURES) or None in bounds:
-            raise ModelError(f"{stored.model_name!r} needs a range for each of {SCALED_FEATURES}.")
-    if stored.length_cap < 1:
-        raise ModelError(f"{stored.model_name!r} has a length cap of {stored.length_cap}.")
-    return stored
+    return matches[0]

@@ -21,7 +21,7 @@ SCHEMAS = {
         longitude: double, latitude: double, fix_time: string, status: double>>""",
     "saved_models": """model_name string, cell string, input_size int, hidden_size int,
         num_layers int, output_size int, dropout double, length_cap int, range_min array<double>,
-        range_max array<double>, features array<string>, output_digits int""",
+        range_max array<double>, features array<string>, output_digits int, boundary string""",
     "model_weights": """model_name string, tensor_name string, shape array<int>,
         weights array<double>""",
 }
@@ -48,6 +48,12 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trace_requests")
 
 
+def request_table(spark: SparkSession, traces: Iterable[Iterable[Sequence]]) -> DataFrame:
+    """Requests numbered from 0, from a few local lists of [longitude, latitude, time, status]."""
+    rows = enumerate([tuple(fix) for fix in trace] for trace in traces)
+    return small_table(spark, rows, SCHEMAS["trace_requests"])
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few local rows, handed over through Arrow so that it starts no workers."""
     struct = StructType.fromDDL(schema)

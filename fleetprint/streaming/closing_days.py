@@ -30,7 +30,7 @@ MAX_DAYS_LATE = 2
 
 
 class ClosingDays(StreamJob):
-    """Consumes raw fixes in ``file_day`` order and emits each day's results once, when it closes."""
+    """Consumes raw fixes in ``file_day`` order and emits a day's results once, when it closes."""
 
     @abstractmethod
     def reduce(self, points: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ class ClosingDays(StreamJob):
             self._emit(self.finish(self._open_days(last)), last + 1)
 
     def _set_aside_before(self, day: date, kept: DataFrame, batch_id: int) -> DataFrame:
-        """Move rows for closed days, which only a delivery out of turn can bring, out of the way."""
+        """Set aside the rows for closed days, which only a delivery out of turn can bring."""
         target = self.folder / "out-of-turn" / f"batch={batch_id}"
         logger.warning("Rows for days before %s came after those closed; see %s.", day, target.path)
         kept.where(f"fix_date < DATE '{day}'").write.parquet(target.path, mode="overwrite")

@@ -82,7 +82,7 @@ class CurrentTrips:
         )
 
     def _store(self, fixes: DataFrame, name: str, file_days: list) -> None:
-        """Write the fixes to a folder named after their content, which a second attempt replaces."""
+        """Write the fixes to a folder named after their content, which a retry replaces."""
         others = self.points().where(on_days(file_days, "file_day") & (F.col("delivery") != name))
         if not others.isEmpty():
             fixes = fixes.join(others, "point_id", "left_anti")

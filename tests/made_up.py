@@ -136,13 +136,13 @@ def odd_requests() -> list[tuple]:
     return requests + requests[:6] + requests[5:6]
 
 
-def saved_model(name: str, cell: str, num_layers: int, length_cap: int) -> tuple[tuple, list]:
+def saved_model(name: str, cell: str, num_layers: int, length_cap: int, inputs: int = 9) -> tuple:
     """A row of ``saved_models`` and its rows of ``model_weights``. The speed range is empty."""
-    architecture = Architecture(cell, 9, 4, num_layers, 5, 0.2)
+    architecture = Architecture(cell, inputs, 4, num_layers, 5, 0.2)
     tensors = architecture.tensors(4 * architecture.initial_weights(length_cap))
     ranges = [8.45, 47.35, 0.0, 3.0, 0.0, 0.0], [8.55, 47.45, 500.0, 3.0, 4000.0, 90.0]
     weights = [(name, key, list(t.shape), t.ravel().tolist()) for key, t in tensors.items()]
-    return (name, cell, 9, 4, num_layers, 5, 0.2, length_cap, *ranges), weights
+    return (name, cell, inputs, 4, num_layers, 5, 0.2, length_cap, *ranges), weights
 
 
 def damaged_models() -> tuple[list, list]:
@@ -168,13 +168,14 @@ def damaged_models() -> tuple[list, list]:
 def odd_tables() -> dict[str, list]:
     models, weights = damaged_models()
     weights.append(("unlisted", "fc.bias", [1], [1.0]))
-    for name, layers, cap in [
+    for name, *sizes in [
         ("gru_full", 3, 9),
         ("lstm_full", 3, 8),
         ("gru_small", 2, 7),
         ("lstm_small", 1, 6),
+        ("gru_with 2 inputs/no cap", 1, 0, 2),
     ]:
-        model, tensors = saved_model(name, name.split("_")[0], layers, cap)
+        model, tensors = saved_model(name, name.split("_")[0], *sizes)
         models.append(model)
         weights += tensors
     return {

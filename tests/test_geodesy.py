@@ -47,8 +47,8 @@ def test_known_distances_hold_to_a_millimetre_both_ways(spark):
 
 
 def test_equal_positions_give_zero_and_a_null_gives_null(spark):
-    rows = legs(spark, [(10.1, 10.1, 10.1, 10.1), (180, -90, 180, -90), (1, None, 2, 2)])
-    assert metres(rows) == [0.0, 0.0, None]
+    same_place = [(10.1, 10.1, 10.1, 10.1), (180, 5, -180, 5), (10, -90, 70, -90)]
+    assert metres(legs(spark, [*same_place, (1, None, 2, 2)])) == [0.0, 0.0, 0.0, None]
 
 
 def test_closed_form_agrees_with_the_solver(spark, monkeypatch):

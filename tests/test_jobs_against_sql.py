@@ -1,5 +1,8 @@
 """Every job with an exact result must equal its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from fleetprint.plans import (
@@ -50,6 +53,7 @@ STATEMENTS = {
     trajectories.validate_labels: trajectories_sql.VALIDATE_LABELS,
     features.point_features: features_sql.POINT_FEATURES,
     features.point_features_status_only: features_sql.POINT_FEATURES_STATUS_ONLY,
+    features.attach_trajectory_stats: features_sql.ATTACH_TRAJECTORY_STATS,
     features.feature_ranges: features_sql.FEATURE_RANGES,
     features.scale_with_saved_ranges: features_sql.SCALE_WITH_SAVED_RANGES,
     features.feature_drift: features_sql.FEATURE_DRIFT,
@@ -94,23 +98,34 @@ FULL_SIZE = {
     scoring.evaluate_saved_model,
 }
 
-
-def each_of(jobs):
-    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
+CASES = [
+    pytest.param(tables, job, id=f"{tables}-{job.__name__}")
+    for tables in ("odd", "fleet", "empty")
+    for job in STATEMENTS
+    if tables != "fleet" or job not in FULL_SIZE
+]
 
 
-@each_of(STATEMENTS)
-def test_odd_tables(spark, odd_dir, job):
-    expected = run_sql(odd_dir, STATEMENTS[job])
-    assert expected.num_rows > 0
-    assert_same_table(job(spark, odd_dir), expected)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run a few at a time because each is too small to fill the machine."""
 
+    def compare(data_dir, job):
+        expected = run_sql(data_dir, STATEMENTS[job])
+        assert_same_table(job(spark, data_dir), expected)
+        return expected.num_rows
 
-@each_of([job for job in STATEMENTS if job not in FULL_SIZE])
-def test_fleet(spark, fleet_dir, job):
-    assert_same_table(job(spark, fleet_dir), run_sql(fleet_dir, STATEMENTS[job]))
+    own_tests = [item for item in request.session.items if item.parent is request.node]
+    selected = [item.callspec.params for item in own_tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, job): pool.submit(compare, request.getfixturevalue(f"{tables}_dir"), job)
+        for tables, job in map(itemgetter("tables", "job"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_of(STATEMENTS)
-def test_empty_tables(spark, empty_dir, job):
-    assert_same_table(job(spark, empty_dir), run_sql(empty_dir, STATEMENTS[job]))
+@pytest.mark.parametrize(("tables", "job"), CASES)
+def test_job_equals_its_statement(comparisons, tables, job):
+    n_rows = comparisons[tables, job].result()
+    assert n_rows > 0 or tables == "empty"

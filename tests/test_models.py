@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from fleetprint.functions.scores import argmax_class, cross_entropy
 from fleetprint.learning.architecture import ModelError
 from fleetprint.learning.model import TrajectoryModel
-from fleetprint.learning.requests import answer
+from fleetprint.learning.requests import answer, answer_self_scaled
 from fleetprint.operators.scaling import FEATURES
 from fleetprint.plans import scoring, traces
 from fleetprint.sources.model_store import load_model, save_model
-from fleetprint.sources.tables import read_labels, read_points, read_requests, small_table
+from fleetprint.sources.tables import (
+    read_labels,
+    read_points,
+    read_requests,
+    request_table,
+    small_table,
+)
 from tests import made_up
-from tests.support import report_in, rows_of
+from tests.support import report_in, rows_of, textbook_logits
 
 DAMAGED = [model[0] for model in made_up.damaged_models()[0]]
 
@@ -27,6 +33,25 @@ def test_a_damaged_absent_or_ambiguous_model_does_not_load(spark, odd_dir, name)
         load_model(spark, odd_dir, name)
 
 
+def test_a_model_that_cannot_read_the_features_refuses_to_score(spark, odd_dir):
+    model = load_model(spark, odd_dir, "gru_with 2 inputs/no cap")
+    with pytest.raises(ValueError, match="length cap"):
+        answer(read_requests(spark, odd_dir), model)
+    with pytest.raises(ModelError, match="2 inputs"):
+        answer_self_scaled(read_requests(spark, odd_dir), model)
+
+
+def test_traces_and_weights_may_come_as_plain_lists(spark, odd_dir):
+    stored = load_model(spark, odd_dir, "gru_small")
+    tensors = {name: t.tolist() for name, t in stored.architecture.tensors(stored.weights).items()}
+    model = stored.with_weights(stored.architecture.flatten(tensors))
+    trace = [[8.5, 47.4, "2024-07-02 06:00:00", 1], [8.6, 47.3, "2024-07-02 12:00:00", 1]]
+    steps = [[0, 1, 1, 0, 0, 0, 0, 1, 0], [1, 0, 1, 1, 1, 0, 0, 0, -1]]
+    expected = np.argmax(textbook_logits("gru", tensors, steps))
+    found = answer_self_scaled(request_table(spark, [trace, []]), model)
+    assert rows_of(found) == [(0, 2, expected), (1, 0, None)]
+
+
 def test_a_saved_model_comes_back_unchanged(spark, odd_dir, tmp_path):
     stored = load_model(spark, odd_dir, "lstm_full")
     architecture = replace(stored.architecture, input_size=7, output_size=6, output_digits=2)

@@ -65,8 +65,8 @@ def test_a_day_is_emitted_as_soon_as_nothing_more_can_arrive_for_it(spark, tmp_p
         job.drain(stream)
         emitted.append(rows_of(job.table(), "first_point_id", "n_points"))
 
-    in_the_future, too_late, out_of_turn = fix(2, 30, 3), fix(5, 1, 4), fix(6, 1, 2)
-    arrivals = [[fix(1, 1, 1), in_the_future], [fix(3, 1, 3), fix(4, 4, 4), too_late], [out_of_turn]]
+    post_dated, too_late, out_of_turn = fix(2, 30, 3), fix(5, 1, 4), fix(6, 1, 2)
+    arrivals = [[fix(1, 1, 1), post_dated], [fix(3, 1, 3), fix(4, 4, 4), too_late], [out_of_turn]]
     deliveries.replay([frame(spark, "gps_points", rows) for rows in arrivals], consume)
     assert emitted == [[], [(1, 2)], [(1, 2)]]
     assert rows_of(spark.read.parquet(str(tmp_path / "out-of-turn")), "point_id") == [(6,)]

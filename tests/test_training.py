@@ -14,6 +14,7 @@ from fleetprint.learning.network import Batch, Sequences, loss_and_gradient
 from fleetprint.learning.training import Settings, TrainingSet, TrajectoryClassifier, train
 from fleetprint.operators.labels import labelled_features
 from fleetprint.operators.scaling import SCALED_FEATURES
+from fleetprint.operators.trajectories import Boundary
 from fleetprint.plans import features_sql
 from fleetprint.plans import training as jobs
 from fleetprint.sources.model_store import load_model
@@ -183,7 +184,8 @@ def test_fine_tuning_follows_the_numerical_gradient(spark, odd_dir, features):
 
 
 def test_the_fine_tuning_job_saves_a_better_model(spark, fleet_dir, fleet_labels, tmp_path):
-    iterations, sizes, losses = zip(*rows_of(jobs.fine_tune_saved_model(spark, fleet_dir, tmp_path)))
+    history = jobs.fine_tune_saved_model(spark, fleet_dir, tmp_path)
+    iterations, sizes, losses = zip(*rows_of(history))
     assert (iterations, set(sizes)) == (tuple(range(6)), {len(fleet_labels)})
     assert losses[-1] < losses[0]
     saved = load_model(spark, str(tmp_path / "model"))
@@ -226,6 +228,22 @@ def test_the_loss_falls(spark, fleet_dir, fleet_labels):
     assert 0 < min(losses) <= 0.9 * losses[0]
 
 
+def test_the_test_loss_falls_too(spark, fleet_dir):
+    epochs, _, test_losses, accuracies = zip(*rows_of(jobs.held_out_history(spark, fleet_dir)))
+    assert epochs == tuple(range(1, jobs.QUICK.epochs + 1))
+    assert 0 < test_losses[-1] < test_losses[0]
+    assert accuracies[-1] > 60
+
+
+def test_status_only_trajectories_take_the_label_of_their_first_plate(spark, odd_dir, tmp_path):
+    settings = replace(TINY, boundary=Boundary.STATUS_ONLY)
+    result = jobs.train_gru_classifier(spark, odd_dir, tmp_path, settings)
+    sequences = features_sql.TRAINING_SEQUENCES_STATUS_ONLY
+    labels = f"SELECT DISTINCT trajectory_id, label FROM ({sequences}) WHERE label IS NOT NULL"
+    assert_same_table(result.select("trajectory_id", "label"), run_sql(odd_dir, labels))
+    assert load_model(spark, str(tmp_path / "model")).boundary == Boundary.STATUS_ONLY
+
+
 def test_a_resumed_job_matches_a_straight_one(spark, odd_dir, tmp_path, epochs_run):
     rows = rows_of(jobs.resume_training(spark, odd_dir, tmp_path))
     assert [row[:2] for row in rows] == [(1, False), (2, False), (3, True), (4, True)]
