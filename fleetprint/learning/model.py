@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,11 @@ class TrajectoryModel(Model):
         inputs = self.encoding, self.features, self.boundary
         return TrajectoryModel(self.architecture, weights, *inputs)
 
+    def same_as(self, other: TrajectoryModel) -> bool:
+        """True if both have equal settings and weights, and so always predict alike."""
+        settings = attrgetter("architecture", "encoding", "features", "boundary")
+        return settings(self) == settings(other) and np.array_equal(self.weights, other.weights)
+
     def score(self, sequences: DataFrame) -> DataFrame:
         """Replace the scaled ``sequence`` of each row by ``logits`` and a ``prediction``."""
         architecture, columns = self.architecture, feature_columns(self.features)

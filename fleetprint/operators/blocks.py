@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 BLOCK = "_block"
 
 ROWS_PER_BLOCK = 1_000_000
-MAX_BLOCKS = 65_536
+ROWS_PER_CONSTANT = 250
+MAX_BLOCKS = 131_072
 SAMPLES_PER_BLOCK = 200
-MAX_SAMPLES = 1_000_000
+MAX_SAMPLES = 2_000_000
 
 
 class Blocks:
@@ -57,11 +58,7 @@ class Blocks:
     ):
         self._order = list(order)
         self.source_rows = source.count()
-        # Whole waves of tasks leave no core idle at the end of a stage.
-        cores = source.sparkSession.sparkContext.defaultParallelism
-        waves = max(math.ceil(self.source_rows / ROWS_PER_BLOCK / cores), 1)
-        wanted = min(waves * cores, MAX_BLOCKS)
-
+        wanted = block_count(self.source_rows, source.sparkSession.sparkContext.defaultParallelism)
         n_samples = min(wanted * SAMPLES_PER_BLOCK, MAX_SAMPLES)
         sampled = prepare(source.sample(n_samples / max(self.source_rows, n_samples), seed=0))
         sampled = sampled.selectExpr(*dict.fromkeys([*order, *carry]))
@@ -99,11 +96,14 @@ class Blocks:
         within = f"max({column}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
         return F.expr(f"greatest({within}, if({group} = {open_group}, {carried}, NULL))")
 
+    def running_sum(self, value: str) -> Column:
+        """The total of an integer SQL ``value`` from the very first row up to the current one."""
+        totals = self.numbered.groupBy(BLOCK).agg(F.expr(f"sum({value})")).collect()
+        return F.expr(f"{self.sum_before(dict(totals))} + sum({value}) OVER {self.so_far}")
+
     def with_row_index(self, name: str) -> DataFrame:
         """The rows with their place in the whole order, from 0 and without gaps."""
-        rows_before = self.sum_before(dict(self.numbered.groupBy(BLOCK).count().collect()))
-        index = F.expr(f"{rows_before} + row_number() OVER {self.in_order} - 1")
-        return self.rows.withColumn(name, index).drop(BLOCK)
+        return self.rows.withColumn(name, self.running_sum("1") - 1).drop(BLOCK)
 
     def sum_before(self, counts: dict[int, int]) -> str:
         """SQL for the total of ``counts``, given by block, over all blocks before the row's own."""
@@ -121,6 +121,16 @@ class Blocks:
         return rows.drop("_key")
 
 
+def block_count(n_rows: int, n_cores: int) -> int:
+    """How many blocks to aim for: whole waves of tasks, so that no core idles at a stage's end.
+
+    Every task receives the constants of all blocks. On very large tables the blocks therefore grow
+    along with their number, which keeps that cost a small part of each task.
+    """
+    needed = min(n_rows / ROWS_PER_BLOCK, math.sqrt(n_rows / ROWS_PER_CONSTANT))
+    return min(max(math.ceil(needed / n_cores), 1) * n_cores, MAX_BLOCKS)
+
+
 def per_block(values: Sequence, sql_type: str) -> str:
     """SQL for the entry of ``values`` at the row's block number, or null if there is none.
 

@@ -87,6 +87,6 @@ def label_balance(lengths: DataFrame, labels: DataFrame, n_classes: int = N_CLAS
             "n_plates",
             "n_trajectories",
             "n_points",
-            "n_trajectories / sum(n_trajectories) OVER () AS share",
         )
+        .withColumn("share", F.col("n_trajectories") / lengths.agg(F.count("*")).scalar())
     )

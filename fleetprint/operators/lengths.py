@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetprint.operators.blocks import Blocks
+from fleetprint.storage import materialize
+
 CAP_PERCENT = 95
 
 
@@ -47,14 +50,10 @@ def profile(trajectories: DataFrame) -> DataFrame:
 
 def distribution(trajectories: DataFrame) -> DataFrame:
     """How many trajectories have each length, and the share that is at most that long."""
-    up_to_here = Window.orderBy("length")
-    everything = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    total = F.sum("n_trajectories")
-    return (
-        trajectories.groupBy("length")
-        .agg(F.count("*").alias("n_trajectories"))
-        .withColumn("cumulative_share", total.over(up_to_here) / total.over(everything))
-    )
+    counts = materialize(trajectories.groupBy("length").agg(F.count("*").alias("n_trajectories")))
+    by_length = Blocks(counts, ["length"])
+    share = by_length.running_sum("n_trajectories") / counts.agg(F.sum("n_trajectories")).scalar()
+    return by_length.rows.select("length", "n_trajectories", share.alias("cumulative_share"))
 
 
 def cap_effect(trajectories: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fleetprint.learning.architecture import ModelError
 from fleetprint.session import run_concurrently
-from fleetprint.sources.model_store import load_model, save_model, tensor_verdicts, weight_table
+from fleetprint.sources.model_store import load_model, save_model, tensor_verdicts
 from fleetprint.sources.output import JobOutput
-from fleetprint.sources.tables import SCHEMAS, read_table, small_table
+from fleetprint.sources.tables import read_table
 
 
 def validate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,16 +28,15 @@ def model_round_trip(
 
     def export(name: str) -> DataFrame:
         folder = output.path(f"model-{quote(name, safe='')}")
-        save_model(spark, load_model(spark, data_dir, name), folder, name)
-        model = load_model(spark, folder)
-        settings = {"cell": model.architecture.cell, "length_cap": model.encoding.length_cap}
-        return weight_table(spark, model, name).withColumns(
-            {column: F.lit(value) for column, value in settings.items()}
-        )
+        model = load_model(spark, data_dir, name)
+        save_model(spark, model, folder, name)
+        if not load_model(spark, folder).same_as(model):
+            raise ModelError(f"{name!r} did not come back from {folder} unchanged.")
+        return _described_tensors(spark, folder)
 
     sound = validate_saved_models(spark, data_dir).where("model_loads").select("model_name")
     exported = run_concurrently(spark, export, [name for (name,) in sound.distinct().collect()])
-    nothing = small_table(spark, [], f"{SCHEMAS['model_weights']}, cell string, length_cap int")
+    nothing = _described_tensors(spark, data_dir).where("false")
     return reduce(DataFrame.unionByName, exported, nothing).selectExpr(
         "model_name",
         "tensor_name",
@@ -48,3 +47,8 @@ def model_round_trip(
         """aggregate(transform(weights, (value, index) -> value * (index + 1)),
                      0d, (total, term) -> total + term) AS checksum""",
     )
+
+
+def _described_tensors(spark: SparkSession, folder: str) -> DataFrame:
+    models = read_table(spark, folder, "saved_models")
+    return read_table(spark, folder, "model_weights").join(models, "model_name")

@@ -60,19 +60,11 @@ def save_model(spark: SparkSession, model: TrajectoryModel, folder: str, name: s
         "boundary": str(model.boundary),
     }
     row = [description[column] for column in StructType.fromDDL(SCHEMAS["saved_models"]).names]
-    tables = {
-        "model_weights": weight_table(spark, model, name),
-        "saved_models": small_table(spark, [row], SCHEMAS["saved_models"]),
-    }
-    for table, rows in tables.items():
-        rows.write.parquet(table_path(folder, table), mode="overwrite")
-
-
-def weight_table(spark: SparkSession, model: TrajectoryModel, name: str) -> DataFrame:
-    """A model's rows of ``model_weights``."""
-    tensors = model.architecture.tensors(model.weights)
-    rows = [(name, tensor, values.shape, values.ravel()) for tensor, values in tensors.items()]
-    return small_table(spark, rows, SCHEMAS["model_weights"])
+    tensors = model.architecture.tensors(model.weights).items()
+    weights = [(name, tensor_name, values.shape, values.ravel()) for tensor_name, values in tensors]
+    for table, rows in (("model_weights", weights), ("saved_models", [row])):
+        writer = small_table(spark, rows, SCHEMAS[table]).write
+        writer.parquet(table_path(folder, table), mode="overwrite")
 
 
 def tensor_verdicts(models: DataFrame, weights: DataFrame) -> DataFrame:

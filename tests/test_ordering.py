@@ -76,7 +76,7 @@ def test_quantiles_are_exact(spark, values):
 
 
 def test_blocks_stay_even_when_one_key_holds_most_rows(spark, monkeypatch):
-    monkeypatch.setattr(blocks_module, "ROWS_PER_BLOCK", 3_000)
+    monkeypatch.setattr(blocks_module, "block_count", lambda n_rows, n_cores: 35)
     rows = spark.range(100_000).withColumn("key", F.expr("if(id % 3 > 0, 50, id % 100)"))
     blocks = Blocks(rows, ["key", "id"])
     sizes = rows_of(blocks.rows.groupBy(F.spark_partition_id(), BLOCK).count())
@@ -84,6 +84,14 @@ def test_blocks_stay_even_when_one_key_holds_most_rows(spark, monkeypatch):
     assert max(size[2] for size in sizes) < 4_000
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "n_cores", "count"),
+    [(0, 8, 8), (10**7, 8, 16), (10**11, 4000, 20_000), (10**14, 4000, blocks_module.MAX_BLOCKS)],
+)
+def test_the_number_of_blocks_follows_the_data_up_to_a_limit(n_rows, n_cores, count):
+    assert blocks_module.block_count(n_rows, n_cores) == count
+
+
 def test_text_keys_may_hold_any_character(spark):
     keys = sorted(["it's", "back\\slash", '"quoted"', "${spark.app.name}", "ü", "", "new\nline"])
     rows = small_table(spark, [(key, k) for key in keys for k in range(2)], "key string, k int")
