@@ -1,4 +1,4 @@
-"""Distances on the WGS-84 ellipsoid, as Spark SQL expressions that never leave the JVM.
+"""Distances on the WGS-84 ellipsoid, as column expressions that never leave the JVM.
 
 Nearly every step of a vehicle is short, and a short geodesic has a closed form: the straight chord
 between its ends, bent by the curvature of the surface along it. Only position jumps need an
@@ -7,6 +7,11 @@ iterative solver, and Spark evaluates it for those rows alone.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +21,14 @@ FLATTENING = 1 / 298.257223563
 
 POLE_RADIUS = EQUATOR_RADIUS * (1 - FLATTENING)
 MEAN_RADIUS = (2 * EQUATOR_RADIUS + POLE_RADIUS) / 3
+ECCENTRICITY2 = 1 - (POLE_RADIUS / EQUATOR_RADIUS) ** 2
+SECOND_ECCENTRICITY2 = (EQUATOR_RADIUS / POLE_RADIUS) ** 2 - 1
 
 # Up to this chord length in metres, the closed form is good to a few hundredths of a millimetre.
-SHORT_CHORD = 200_000
+SHORT_CHORD = 200_000.0
 
-_A = f"{EQUATOR_RADIUS!r}d"
-_B = f"{POLE_RADIUS!r}d"
-_F = f"{FLATTENING!r}d"
-_E2 = f"{FLATTENING * (2 - FLATTENING)!r}d"
-_SECOND_E2 = f"{(EQUATOR_RADIUS / POLE_RADIUS) ** 2 - 1!r}d"
-_GUESSES = 6
-_HALVINGS = 24
+# The solver's guesses, the halvings after them, and the longitude in radians that it may miss by.
+_GUESSES, _HALVINGS, _CLOSE_ENOUGH = 6, 24, 1e-9
 
 Position = tuple[str, str]
 """The names of a longitude and a latitude column, both in degrees."""
@@ -38,38 +40,47 @@ def with_geodesic_distance(rows: DataFrame, name: str, start: Position, end: Pos
     Equal positions give exactly 0. Any other pair, across longitude 180, at a pole or at opposite
     ends of the earth, is right to a fraction of a millimetre. A null coordinate gives null.
     """
-    (lon1, lat1), (lon2, lat2) = start, end
-    normals = rows.selectExpr(
-        "*",
-        f"{_normal_radius(lat1)} AS _n1",
-        f"{_normal_radius(lat2)} AS _n2",
-        f"sin(radians({lat1})) AS _sin1",
-        f"sin(radians({lat2})) AS _sin2",
-    )
-    ring1, ring2 = f"(_n1 * {_cosine(lat1)})", f"(_n2 * {_cosine(lat2)})"
-    rise = _square(f"(1d - {_E2}) * (_n2 * _sin2 - _n1 * _sin1)")
-    turn = _square(f"sin({_gap(lon1, lon2)} / 2d)")
-    chords = normals.selectExpr(
-        "*",
-        f"{rise} AS _rise2",
-        f"{rise} + {_square(f'{ring2} - {ring1}')} + 4d * {ring1} * {ring2} * {turn} AS _chord2",
-    )
-    bend = f"({_square(f'_chord2 + {_SECOND_E2} * _rise2')} / (_chord2 * _n1 * _n2))"
-    metres = f"""
-        CASE WHEN _chord2 = 0d THEN 0d
-             WHEN _chord2 > {SHORT_CHORD**2}d THEN {_long_geodesic(start, end)}
-             ELSE sqrt(_chord2) * (1d + {bend} * (1d / 24d + {bend} * 3d / 640d)) END"""
-    helpers = ["_n1", "_n2", "_sin1", "_sin2", "_rise2", "_chord2"]
-    return chords.withColumn(name, F.expr(metres)).drop(*helpers)
+    radii, chord, metres = _geodesic_columns(rows.sparkSession.sparkContext, start, end)
+    return rows.withColumns(radii).withColumns(chord).withColumn(name, metres).drop(*radii, *chord)
+
+
+def solved_geodesic(start: Position, end: Position) -> Column:
+    """The metres along a geodesic of any length, by a search for the azimuth that hits its end.
+
+    The ends are mirrored so that the path leaves eastwards from the southern one, which is the
+    farther from the equator. The longitude it covers then rises steadily with its azimuth (Karney
+    2013). A few guesses from the auxiliary sphere usually hit. Near antipodes they do not, and
+    bisection, which cannot fail, takes over.
+    """
+    lat1, lat2 = F.col(start[1]), F.col(end[1])
+    far = F.greatest(F.abs(lat1), F.abs(lat2))
+    near = -F.sign(lat1) * F.sign(lat2) * F.least(F.abs(lat1), F.abs(lat2))
+
+    def search(south: Column, north: Column, gap: Column) -> Column:
+        def improve(path: Column, attempt: Column) -> Column:
+            northward = F.cos(south) * F.sin(north) + F.sin(south) * F.cos(north) * F.cos(path.aim)
+            azimuth = (
+                F.when(attempt < 1, F.atan2(F.cos(north) * F.abs(F.sin(path.aim)), northward))
+                .when(attempt == 1, math.pi / 2)
+                .otherwise(path.azimuth + F.sign(path.miss) * math.pi / F.pow(2.0, attempt))
+            )
+            retried = _let(lambda azimuth: _follow(south, north, gap, azimuth), azimuth=azimuth)
+            return F.when(F.abs(path.miss) < _CLOSE_ENOUGH, path).otherwise(retried)
+
+        unset = F.lit(1.0)
+        untried = _struct(aim=gap, azimuth=unset, miss=unset, east=unset, arc=unset, middle=unset)
+        attempts = F.sequence(F.lit(1 - _GUESSES), F.lit(_HALVINGS))
+        return F.aggregate(attempts, untried, improve, _length)
+
+    return _let(search, south=_reduced(far), north=_reduced(near), gap=_longitude_gap(start, end))
 
 
 def great_circle_distance(start: Position, end: Position) -> Column:
     """Metres on a sphere of the earth's mean radius: within 0.57% of the geodesic at any range."""
-    (lon1, lat1), (lon2, lat2) = start, end
-    north = _square(f"sin(radians({lat2} - {lat1}) / 2d)")
-    east = _square(f"sin({_gap(lon1, lon2)} / 2d)")
-    haversine = f"{north} + {_cosine(lat1)} * {_cosine(lat2)} * {east}"
-    return F.expr(f"{2 * MEAN_RADIUS!r}d * asin(sqrt(least({haversine}, 1d)))")
+    north = _square(F.sin(F.radians(F.col(end[1]) - F.col(start[1])) / 2.0))
+    east = _square(F.sin(_longitude_gap(start, end) / 2.0))
+    haversine = north + _cosine(start[1]) * _cosine(end[1]) * east
+    return 2 * MEAN_RADIUS * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
 def map_cell(degrees: str) -> Column:
@@ -77,92 +88,104 @@ def map_cell(degrees: str) -> Column:
     return F.floor(F.col(degrees) * 100.0).cast("int")
 
 
-def _square(term: str) -> str:
-    return f"(({term}) * ({term}))"
+@lru_cache(maxsize=8)
+def _geodesic_columns(
+    context: SparkContext, start: Position, end: Position
+) -> tuple[dict[str, Column], dict[str, Column], Column]:
+    """Two projections of helper columns, and the distance in terms of them.
 
+    Building them takes thousands of calls into the JVM of ``context``, so they are kept.
+    """
+    radii = {}
+    for suffix, (_, latitude) in zip("12", (start, end)):
+        sine = F.sin(F.radians(latitude))
+        normal = EQUATOR_RADIUS / F.sqrt(1.0 - ECCENTRICITY2 * _square(sine))
+        radii[f"_normal{suffix}"] = normal
+        radii[f"_from_axis{suffix}"] = normal * _cosine(latitude)
+        radii[f"_height{suffix}"] = normal * sine * (1 - ECCENTRICITY2)
+    normal1, from_axis1, height1, normal2, from_axis2, height2 = map(F.col, radii)
+
+    rise2 = _square(height2 - height1)
+    across2 = 4.0 * from_axis1 * from_axis2 * _square(F.sin(_longitude_gap(start, end) / 2.0))
+    chord = {"_chord2": rise2 + _square(from_axis2 - from_axis1) + across2}
+
+    chord2 = F.col("_chord2")
+    bend = _square(chord2 + SECOND_ECCENTRICITY2 * rise2) / (chord2 * normal1 * normal2)
+    metres = (
+        F.when(chord2 == 0.0, 0.0)
+        .when(chord2 > SHORT_CHORD**2, solved_geodesic(start, end))
+        .otherwise(F.sqrt(chord2) * (1.0 + bend * (1 / 24 + 3 / 640 * bend)))
+    )
+    return radii, chord, metres
 
-def _cosine(latitude: str) -> str:
-    """Written as a sine, so that it is exactly 0 at the poles."""
-    return f"sin(radians(90d - abs({latitude})))"
 
+def _follow(south: Column, north: Column, gap: Column, azimuth: Column) -> Column:
+    """The path that leaves reduced latitude ``-south`` at ``azimuth``, until it reaches ``north``.
 
-def _gap(lon1: str, lon2: str) -> str:
-    """The angle between two meridians, the short way, in radians."""
-    return f"radians(least(abs({lon2} - {lon1}), 360d - abs({lon2} - {lon1})))"
+    On the auxiliary sphere it spans ``arc``, its midpoint lies ``middle / 2`` beyond the equator,
+    and ``east`` is the sine of its azimuth there. To cover ``gap`` on the ellipsoid it must cover
+    ``aim`` on the sphere, by Vincenty's (1975) series, and it falls short of that by ``miss``.
+    """
 
+    def from_headings(east: Column, up1: Column, up2: Column) -> Column:
+        def from_arcs(before: Column, after: Column, c: Column) -> Column:
+            arc, middle = before + after, after - before
+            series = arc + c * F.sin(arc) * (F.cos(middle) + c * F.cos(arc) * F.cos(2.0 * middle))
+            aim = gap + (1.0 - c) * FLATTENING * east * series
+            covered = F.atan2(east * F.sin(south), up1) + F.atan2(east * F.sin(north), up2)
+            shape = {"east": east, "arc": arc, "middle": middle}
+            return _struct(aim=aim, azimuth=azimuth, miss=aim - covered, **shape)
 
-def _normal_radius(latitude: str) -> str:
-    return f"{_A} / sqrt(1d - {_E2} * {_square(f'sin(radians({latitude}))')})"
+        tilt2 = 1.0 - _square(east)
+        return _let(
+            from_arcs,
+            before=F.atan2(F.sin(south), up1),
+            after=F.atan2(F.sin(north), up2),
+            c=FLATTENING / 16 * tilt2 * (4.0 + FLATTENING * (4.0 - 3.0 * tilt2)),
+        )
 
+    up1 = F.cos(azimuth) * F.cos(south)
+    up2 = F.sqrt(_square(up1) + F.abs(F.sin(south - north) * F.sin(south + north)))
+    return _let(from_headings, east=F.sin(azimuth) * F.cos(south), up1=up1, up2=up2)
 
-def _let(name: str, fields: dict[str, str], body: str) -> str:
-    """SQL that evaluates ``fields`` once and lets ``body`` read them as ``name.field``."""
-    return f"transform(array({_struct(fields)}), {name} -> {body})[0]"
 
+def _length(path: Column) -> Column:
+    """A path's metres. Clairaut's relation makes up for the longitude that it still misses."""
 
-def _struct(fields: dict[str, str]) -> str:
-    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"
+    def series(k: Column) -> Column:
+        waves = [F.sin(n * path.arc) * F.cos(n * path.middle) for n in (1.0, 2.0, 3.0)]
+        ripple = k * ((1.0 - 0.375 * k * k) * waves[0] + k / 8.0 * (waves[1] + k / 3.0 * waves[2]))
+        return POLE_RADIUS * (1.0 + k * k / 4.0) / (1.0 - k) * (path.arc - ripple)
 
+    stretch = F.sqrt(1.0 + SECOND_ECCENTRICITY2 * (1.0 - _square(path.east)))
+    return _let(series, k=1.0 - 2.0 / (1.0 + stretch)) + EQUATOR_RADIUS * path.east * path.miss
 
-def _long_geodesic(start: Position, end: Position) -> str:
-    """SQL for a geodesic of any length: a search for the azimuth that hits the other end.
 
-    The ends are mirrored so that the path leaves eastwards from the southern one, which is the
-    farther from the equator. The longitude it covers then rises steadily with its azimuth (Karney
-    2013). A few guesses from the auxiliary sphere usually hit; near antipodes they do not, and
-    bisection, which cannot fail, takes over. Lengths and longitudes come from Vincenty's (1975)
-    series. The last term of the length makes up for the longitude still missed, by Clairaut's
-    relation.
-    """
-    (lon1, lat1), (lon2, lat2) = start, end
-
-    def reduced(latitude: str) -> str:
-        return f"atan((1d - {_F}) * tan(radians({latitude})))"
-
-    ends = {
-        "far": reduced(f"greatest(abs({lat1}), abs({lat2}))"),
-        "near": reduced(f"-sign({lat1}) * sign({lat2}) * least(abs({lat1}), abs({lat2}))"),
-        "gap": _gap(lon1, lon2),
-    }
-    azimuth = f"""
-        CASE WHEN attempt < 1 THEN atan2(cos(ends.near) * abs(sin(path.aim)),
-                cos(ends.far) * sin(ends.near) + sin(ends.far) * cos(ends.near) * cos(path.aim))
-             WHEN attempt = 1 THEN pi() / 2d
-             ELSE path.azimuth + sign(path.miss) * pi() / double(shiftleft(1, attempt)) END"""
-    heading = {
-        "east": "sin(trial.azimuth) * cos(ends.far)",
-        "north1": "cos(trial.azimuth) * cos(ends.far)",
-        "north2": f"""sqrt({_square("cos(trial.azimuth) * cos(ends.far)")}
-            + abs(sin(ends.far - ends.near) * sin(ends.far + ends.near)))""",
-    }
-    sphere = {
-        "arc1": "atan2(sin(ends.far), h.north1)",
-        "arc2": "atan2(sin(ends.near), h.north2)",
-        "c": f"{_F} / 16d * (1d - h.east * h.east) * (4d + {_F} * (1d + 3d * h.east * h.east))",
-    }
-    aim = f"""ends.gap + (1d - s.c) * {_F} * h.east * (s.arc1 + s.arc2 + s.c * sin(s.arc1 + s.arc2)
-        * (cos(s.arc2 - s.arc1) + s.c * cos(s.arc1 + s.arc2) * cos(2d * (s.arc2 - s.arc1))))"""
-    path = {
-        "azimuth": "trial.azimuth",
-        "aim": "goal.aim",
-        "miss": """goal.aim - atan2(h.east * sin(ends.far), h.north1)
-            - atan2(h.east * sin(ends.near), h.north2)""",
-        "east": "h.east",
-        "arc": "s.arc1 + s.arc2",
-        "middle": "s.arc2 - s.arc1",
-    }
-    follow = _let("h", heading, _let("s", sphere, _let("goal", {"aim": aim}, _struct(path))))
-
-    series = {"k": f"1d - 2d / (1d + sqrt(1d + {_SECOND_E2} * (1d - path.east * path.east)))"}
-    length = f"""{_B} * (1d + e.k * e.k / 4d) / (1d - e.k) * (path.arc
-            - e.k * ((1d - 0.375d * e.k * e.k) * sin(path.arc) * cos(path.middle)
-            + e.k / 8d * (sin(2d * path.arc) * cos(2d * path.middle)
-            + e.k / 3d * sin(3d * path.arc) * cos(3d * path.middle))))
-        + {_A} * path.east * path.miss"""
-    search = f"""aggregate(
-        sequence({1 - _GUESSES}, {_HALVINGS}),
-        {_struct(dict.fromkeys(path, "1d") | {"aim": "ends.gap"})},
-        (path, attempt) ->
-            if(abs(path.miss) < 1e-9d, path, {_let("trial", {"azimuth": azimuth}, follow)}),
-        path -> {_let("e", series, length)})"""
-    return _let("ends", ends, search)
+def _let(body: Callable[..., Column], **values: Column) -> Column:
+    """``body(**values)``, with each value computed once per row however often it is used."""
+    bound = F.array(_struct(**values))
+    return F.transform(bound, lambda row: body(**{name: row[name] for name in values}))[0]
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _square(value: Column) -> Column:
+    return value * value
+
+
+def _cosine(latitude: str) -> Column:
+    """Written as a sine, so that it is exactly 0 at the poles."""
+    return F.sin(F.radians(90.0 - F.abs(latitude)))
+
+
+def _reduced(latitude: Column) -> Column:
+    """The radians on the auxiliary sphere that correspond to a latitude in degrees."""
+    return F.atan((1 - FLATTENING) * F.tan(F.radians(latitude)))
+
+
+def _longitude_gap(start: Position, end: Position) -> Column:
+    """The angle between two meridians, the short way, in radians."""
+    degrees = F.abs(F.col(end[0]) - F.col(start[0]))
+    return F.radians(F.least(degrees, 360.0 - degrees))

@@ -72,13 +72,14 @@ def all_logits(architecture: Architecture, weights: np.ndarray, sequences: Seque
     inputs so far out of range that they swamp the other terms.
     """
     scores = np.zeros((len(sequences.lengths), architecture.output_size))
+    undecided = np.ones(len(scores), bool)
     if architecture.hidden_size >= _WIDE:
-        largest_input = np.maximum.reduceat(np.abs(sequences.steps).max(1), sequences.starts)
+        in_range = np.maximum.reduceat(np.abs(sequences.steps).max(1), sequences.starts) < _FAR_OUT
         single = weights.astype(np.float32)
-        for batch in sequences.by_length(architecture.hidden_size, largest_input < _FAR_OUT):
+        for batch in sequences.by_length(architecture.hidden_size, in_range):
             scores[batch.members] = _logits(architecture, single, batch)
-    best_two = np.sort(scores.reshape(len(scores), -1, architecture.digit_base))[..., -2:]
-    undecided = np.ptp(best_two, axis=2).min(1) < _NEAR_TIE
+        best_two = np.sort(scores.reshape(len(scores), -1, architecture.digit_base))[..., -2:]
+        undecided = ~in_range | (np.ptp(best_two, axis=2).min(1) < _NEAR_TIE)
     for batch in sequences.by_length(architecture.hidden_size, undecided):
         scores[batch.members] = _logits(architecture, weights, batch)
     return scores
@@ -129,7 +130,11 @@ def _layers(architecture: Architecture, weights: np.ndarray) -> list[tuple[np.nd
 
 
 def _run_layer(cell: str, layer: tuple, inputs: np.ndarray, batch: Batch) -> tuple:
-    """A layer's states, and a function from their gradient to those of both gate terms."""
+    """A layer's states, and a function from their gradient to the gradients of ``u`` and ``v``.
+
+    That function first works out every gate's local slope for all steps at once. The walk back
+    through time then only has to scale the slopes by the gradient that arrives at each step.
+    """
     w_ih, w_hh, b_ih, b_hh = layer
     u = inputs @ w_ih.mT
     u += b_ih.mT

@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 BLOCK = "_block"
 
+# A block is aimed at the larger of ROWS_PER_BLOCK rows and ROWS_PER_CONSTANT rows for every block.
 ROWS_PER_BLOCK = 1_000_000
 ROWS_PER_CONSTANT = 250
 MAX_BLOCKS = 131_072
+
+# The sample only places the cuts. It decides how even the blocks are, never what a result is.
 SAMPLES_PER_BLOCK = 200
 MAX_SAMPLES = 2_000_000
 
@@ -63,12 +66,10 @@ class Blocks:
         sampled = prepare(source.sample(n_samples / max(self.source_rows, n_samples), seed=0))
         sampled = sampled.selectExpr(*dict.fromkeys([*order, *carry]))
         self._types = dict(sampled.dtypes)
-        sample = sorted(sampled.collect())
-        picks = (sample[len(sample) * k // wanted] for k in range(1, wanted) if sample)
-        self._last_rows = list({row[: len(order)]: row for row in picks}.values())
+        self._last_rows = self._pick_cuts(sorted(sampled.collect()), wanted)
         self.count = len(self._last_rows) + 1
 
-        self.numbered = self._with_block(prepare(source), order)
+        self.numbered = self._with_block(prepare(source))
         self.rows = self.numbered.repartitionById(self.count, BLOCK)
         window = f"PARTITION BY {BLOCK} ORDER BY {', '.join(order)}"
         self.in_order = f"({window})"
@@ -110,8 +111,18 @@ class Blocks:
         in_turn = (counts.get(block, 0) for block in range(self.count))
         return per_block(list(accumulate(in_turn, initial=0)), "bigint")
 
-    def _with_block(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    def _pick_cuts(self, sample: list[Row], n_blocks: int) -> list[Row]:
+        """Evenly spaced rows of a sorted sample, with distinct keys.
+
+        Each becomes the last row of a block, so the next block's predecessor is known without a
+        further pass over the data.
+        """
+        picks = (sample[len(sample) * k // n_blocks] for k in range(1, n_blocks) if sample)
+        return list({row[: len(self._order)]: row for row in picks}.values())
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
         """Number each row's block by binary search, one bit of the number per projection."""
+        order = self._order
         key_type = f"struct<{', '.join(f'{name}: {self._types[name]}' for name in order)}>"
         cuts = [{name: row[name] for name in order} for row in self._last_rows]
         rows = rows.selectExpr("*", f"struct({', '.join(order)}) AS _key", f"0 AS {BLOCK}")

@@ -84,9 +84,13 @@ class Ranges:
 
 def scale_within(features: DataFrame, key: str) -> DataFrame:
     """Scale the rows of each ``key`` by their own ranges. The groups must be of bounded size."""
-    group = f"OVER (PARTITION BY {key})"
-    bounds = {name: (f"min({name}) {group}", f"max({name}) {group}") for name in SCALED_FEATURES}
-    return _scale(features, bounds)
+    bounds = {name: (f"min_{name}", f"max_{name}") for name in SCALED_FEATURES}
+    extremes = {
+        f"{end}_{name}": F.expr(f"{end}({name}) OVER (PARTITION BY {key})")
+        for name in SCALED_FEATURES
+        for end in ("min", "max")
+    }
+    return _scale(features.withColumns(extremes), bounds).drop(*extremes)
 
 
 def _scale(features: DataFrame, bounds: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ready-made jobs over a data folder.
 
 Each job takes a session and the folder that holds the tables of ``fleetprint.sources.tables``, and
-returns its result as a DataFrame. A job that stores something also takes ``output_dir``, and
+returns its result as a DataFrame. A batch job that stores something also takes ``output_dir``, and
 otherwise writes to a new folder below ``spark.checkpoint.dir``.
 
 A module named ``<topic>_sql`` restates the jobs of ``<topic>`` as plain single-machine SQL for

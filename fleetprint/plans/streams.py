@@ -1,7 +1,8 @@
 """Backfills: the stored tables replayed, delivery by delivery, through the streaming jobs.
 
 Every delivery is consumed by a new run that starts from the job's checkpoint, just as when a
-scheduler starts the job once a day.
+scheduler starts the job once a day. A replayed stream always starts in a new folder, because an
+old checkpoint would take the replayed rows for new ones.
 """
 
 from __future__ import annotations

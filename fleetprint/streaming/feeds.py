@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetprint.learning.requests import answer
 from fleetprint.operators.cleaning import clean, usable_points
 from fleetprint.sources.daily_files import parse_lines
+from fleetprint.storage import materialize
 from fleetprint.streaming.job import StreamJob
 
 
@@ -65,4 +66,5 @@ class TraceAnswerStream(StreamJob):
             .parquet(self._table.path)
             .where((F.col("batch") < batch_id) & F.col("request_id").between(low, high))
         )
-        self._emit(answer(batch.join(answered, "request_id", "left_anti"), self._model), batch_id)
+        new = batch.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
+        self._emit(answer(materialize(new), self._model), batch_id)

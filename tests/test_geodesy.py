@@ -51,14 +51,14 @@ def test_equal_positions_give_zero_and_a_null_gives_null(spark):
     assert metres(legs(spark, [*same_place, (1, None, 2, 2)])) == [0.0, 0.0, 0.0, None]
 
 
-def test_closed_form_agrees_with_the_solver(spark, monkeypatch):
-    rows = random_legs(spark, spread=1.5)
-    closed_form = metres(rows)
-    monkeypatch.setattr(geodesy, "SHORT_CHORD", 0)
-    assert closed_form == pytest.approx(metres(rows), abs=1e-4)
-
-
-def test_great_circle_stays_within_its_bound(spark):
-    rows = random_legs(spark, spread=180)
-    on_sphere = rows.withColumn("metres", geodesy.great_circle_distance(START, END)).collect()
-    assert [row.metres for row in sorted(on_sphere)] == pytest.approx(metres(rows), rel=0.0057)
+@pytest.mark.parametrize(
+    ("other_method", "spread", "tolerance"),
+    [
+        (geodesy.solved_geodesic, 1.5, {"abs": 1e-4}),
+        (geodesy.great_circle_distance, 180, {"rel": 0.0057}),
+    ],
+)
+def test_other_methods_agree_within_their_bounds(spark, other_method, spread, tolerance):
+    rows = random_legs(spark, spread)
+    others = sorted(rows.withColumn("metres", other_method(START, END)).collect())
+    assert [row.metres for row in others] == pytest.approx(metres(rows), **tolerance)
