@@ -31,6 +31,7 @@ from fleetprint.sources.daily_files import DailyFolder
 from fleetprint.sources.model_store import load_model
 from fleetprint.sources.output import JobOutput
 from fleetprint.sources.tables import SCHEMAS
+from fleetprint.streaming.feeds import DailyFileStream
 
 _PREPARING = (ingest, points, trajectories, features, reports, streams)
 _CLASSIFYING = (training, models, scoring, traces)
@@ -67,6 +68,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(SparkSession.getActiveSession() or session_builder().getOrCreate(), options)
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the daily CSV logs that have landed since the last run to a table of fixes."""
+    DailyFileStream(spark, options.output).drain(DailyFolder(spark, options.logs).stream_lines())
+
+
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a folder of daily CSV logs into the scaled feature table."""
     ingest.preprocess_folder(DailyFolder(spark, options.logs), options.output, options.boundary)
@@ -123,9 +129,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=function)
         return sub
 
-    preprocess, train = command(_preprocess), command(_train)
+    append, preprocess, train = command(_ingest), command(_preprocess), command(_train)
     evaluate, classify = command(_evaluate), command(_classify)
-    preprocess.add_argument("--logs", required=True, help="folder of daily CSV files")
+    for sub in (append, preprocess):
+        sub.add_argument("--logs", required=True, help="folder of daily CSV files")
     for sub in (preprocess, train):
         sub.add_argument("--boundary", type=Boundary, choices=Boundary, default=Boundary.PLATE_DAY)
 

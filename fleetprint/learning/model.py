@@ -19,6 +19,9 @@ from fleetprint.operators.encoding import Encoding
 from fleetprint.operators.scaling import FEATURES, STEP_FEATURES
 from fleetprint.operators.trajectories import Boundary
 
+# Keeps the batches that a task hands back small, even with thousands of classes.
+MAX_LOGITS_PER_BATCH = 2_000_000
+
 
 class TrajectoryModel(Model):
     """A recurrent network together with everything needed to prepare its input.
@@ -69,12 +72,10 @@ class TrajectoryModel(Model):
         weights = sequences.sparkSession.sparkContext.broadcast(self.weights)
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                inputs = Sequences(rows["sequence"], columns, np.float64)
-                scores = all_logits(architecture, weights.value, inputs)
-                offsets = np.arange(0, scores.size + 1, architecture.output_size)
-                column = pa.ListArray.from_arrays(offsets, scores.ravel())
-                yield rows.drop_columns("sequence").append_column("logits", column)
+            size = max(MAX_LOGITS_PER_BATCH // architecture.output_size, 1)
+            for batch in batches:
+                for start in range(0, batch.num_rows, size):
+                    yield _scored(batch.slice(start, size), architecture, weights.value, columns)
 
         kept = StructType([field for field in sequences.schema if field.name != "sequence"])
         scored = sequences.mapInArrow(score_batches, kept.add("logits", ArrayType(DoubleType())))
@@ -84,13 +85,22 @@ class TrajectoryModel(Model):
         return self.score(self.encoding.sequences(dataset))
 
     def _prediction(self) -> Column:
-        base = self.architecture.digit_base
-        return sum(
-            argmax_class(F.slice("logits", digit * base + 1, base)) * base**digit
-            for digit in range(self.architecture.output_digits)
-        )
+        base, n_digits = self.architecture.digit_base, self.architecture.output_digits
+        if n_digits == 1:
+            return argmax_class(F.col("logits"))
+        digits = (argmax_class(F.slice("logits", k * base + 1, base)) for k in range(n_digits))
+        return sum(digit * base**k for k, digit in enumerate(digits))
 
 
 def feature_columns(features: Sequence[str]) -> list[int]:
     """Where the named features lie within a step of a sequence."""
     return [FEATURES.index(name) for name in features]
+
+
+def _scored(
+    rows: pa.RecordBatch, architecture: Architecture, weights: np.ndarray, columns: list[int]
+) -> pa.RecordBatch:
+    scores = all_logits(architecture, weights, Sequences(rows["sequence"], columns, np.float64))
+    offsets = np.arange(0, scores.size + 1, architecture.output_size)
+    logits = pa.ListArray.from_arrays(offsets, scores.ravel())
+    return rows.drop_columns("sequence").append_column("logits", logits)

@@ -1,6 +1,6 @@
 """Answers to requests to identify a raw trace.
 
-A request is judged by its first trajectory. Every distinct request gets exactly one answer:
+A request is identified by its first trajectory. Every distinct request gets exactly one answer:
 ``n_steps``, the number of fixes that the model read, and ``prediction``, which is null if the trace
 has no usable fix.
 """

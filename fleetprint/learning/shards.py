@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ def shard_count(n_sequences: int, length_cap: int, wanted: int | None = None) ->
 
     By default the number of shards and their size both grow with the square root of the data, which
     balances parallelism against the updates that a shard makes in an epoch. It ignores the size of
-    the cluster, so that a run gives the same model anywhere.
+    the cluster, so that a run makes the same batches anywhere.
     """
     balanced = wanted or math.ceil(math.sqrt(n_sequences / 128))
     return max(balanced, math.ceil(n_sequences * length_cap / MAX_SHARD_STEPS), 1)
@@ -83,15 +84,18 @@ class Shards:
             groups = partials.repartitionById(n_partials, "part").sortWithinPartitions("part")
             partials = groups.mapInArrow(_add_up, _PARTIAL_SCHEMA)
         try:
-            return sum(np.frombuffer(vector) for _, vector in sorted(partials.collect()))
+            return _total(partials.toArrow().sort_by("part").to_batches())
         finally:
             shared_state.destroy()
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["vector"])
-    if isinstance(total, np.ndarray):
-        yield _partial(total)
+    if first := next(batches, None):
+        yield _partial(_total(chain([first], batches)))
+
+
+def _total(partials: Iterable[pa.RecordBatch]) -> np.ndarray:
+    return sum(np.frombuffer(cell.as_buffer()) for batch in partials for cell in batch["vector"])
 
 
 def _partial(vector: np.ndarray) -> pa.RecordBatch:

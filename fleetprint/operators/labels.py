@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetprint.functions.clock import cyclic_time, seconds_since_midnight
 from fleetprint.operators.blocks import Blocks
 from fleetprint.operators.cleaning import usable_points
 from fleetprint.operators.trajectories import Boundary, TrackLog
@@ -61,9 +62,15 @@ def plates_as_labels(points: DataFrame) -> DataFrame:
 
 
 def plate_classes(points: DataFrame) -> DataFrame:
-    """A label table that gives each plate with usable fixes a class of its own, from 0."""
-    plates = materialize(usable_points(points).select("plate").distinct())
-    return Blocks(plates, ["plate"]).with_row_index("label")
+    """A label table that gives each plate with usable fixes a class of its own, from 0.
+
+    Plates are numbered by their usual time of day. When a large fleet's classes are predicted digit
+    by digit, plates that are easily confused then share their leading digits.
+    """
+    circle = cyclic_time(seconds_since_midnight("fix_time"))
+    usual_time = F.round(F.atan2(F.sum(circle["sin_time"]), F.sum(circle["cos_time"])), 3)
+    plates = materialize(usable_points(points).groupBy("plate").agg(usual_time.alias("usual_time")))
+    return Blocks(plates, ["usual_time", "plate"]).with_row_index("label").drop("usual_time")
 
 
 def label_balance(lengths: DataFrame, labels: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:

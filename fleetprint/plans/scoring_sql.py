@@ -2,7 +2,7 @@
 
 from fleetprint.plans.shared_sql import CLASSES, MOTION, PLATE_DAYS, model_scaled, scored, statement
 
-_JUDGED = """judged AS (
+_OUTCOMES = """outcomes AS (
     SELECT *, prediction = label AS correct,
            list_max(logits) - logits[label + 1]
                + ln(list_sum([exp(z - list_max(logits)) FOR z IN logits])) AS loss
@@ -11,7 +11,7 @@ _JUDGED = """judged AS (
 
 
 def _with_scores(model_name: str, *parts: str) -> str:
-    tables = PLATE_DAYS, MOTION, model_scaled(model_name), scored(), CLASSES, _JUDGED
+    tables = PLATE_DAYS, MOTION, model_scaled(model_name), scored(), CLASSES, _OUTCOMES
     return statement(*tables, *parts)
 
 
@@ -22,12 +22,12 @@ GRU_LOGITS = _with_scores("gru_small", _LOGIT_ROWS)
 LSTM_LOGITS = _with_scores("lstm_small", _LOGIT_ROWS)
 
 EVALUATE_SAVED_MODEL = _with_scores(
-    "lstm_full", "SELECT trajectory_id, prediction, label AS target FROM judged"
+    "lstm_full", "SELECT trajectory_id, prediction, label AS target FROM outcomes"
 )
 
 COMPARE_SAVED_MODELS = statement(
-    f"gru_small AS MATERIALIZED ({_with_scores('gru_small', 'FROM judged')})",
-    f"lstm_small AS MATERIALIZED ({_with_scores('lstm_small', 'FROM judged')})",
+    f"gru_small AS MATERIALIZED ({_with_scores('gru_small', 'FROM outcomes')})",
+    f"lstm_small AS MATERIALIZED ({_with_scores('lstm_small', 'FROM outcomes')})",
     " UNION ALL ".join(
         f"""SELECT '{own}' AS model_name, count(*) AS n_trajectories,
                count(*) FILTER (own.correct) AS n_correct,
@@ -43,7 +43,7 @@ BATCH_LOSSES = _with_scores(
     """SELECT batch_id, count(*)::INT AS n_sequences, avg(loss) AS batch_loss,
            avg(avg(loss)) OVER () AS epoch_loss
     FROM (SELECT (row_number() OVER (ORDER BY trajectory_id) - 1) // 32 AS batch_id, loss
-          FROM judged)
+          FROM outcomes)
     GROUP BY batch_id""",
 )
 
@@ -52,7 +52,7 @@ CONFUSION_MATRIX = _with_scores(
     """cells AS (
         SELECT label, prediction, count(trajectory_id) AS n
         FROM (SELECT range // 5 AS label, range % 5 AS prediction FROM range(25))
-        LEFT JOIN judged USING (label, prediction) GROUP BY ALL
+        LEFT JOIN outcomes USING (label, prediction) GROUP BY ALL
     )""",
     """SELECT label, prediction, n AS n_trajectories,
            n / nullif(sum(n) OVER (PARTITION BY label), 0) AS share_of_label,
@@ -65,7 +65,7 @@ ACCURACY_BY_LENGTH = _with_scores(
     """SELECT status, (2 ** floor(log2(length)))::BIGINT AS length_from, count(*) AS n_trajectories,
            count(*) FILTER (length > (SELECT length_cap FROM model)) AS n_truncated,
            count(*) FILTER (correct) AS n_correct, 100 * avg(correct::INT) AS accuracy_percent
-    FROM judged GROUP BY 1, 2""",
+    FROM outcomes GROUP BY 1, 2""",
 )
 
 CLASSIFY_DRIVER_DAYS = _with_scores(

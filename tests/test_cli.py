@@ -51,6 +51,14 @@ def test_from_daily_files_to_an_identified_trace(spark, logs, tmp_path):
     assert rows_of(answers, "request_id", "prediction") == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_each_run_of_ingest_adds_only_the_new_files(spark, logs, tmp_path):
+    run(f"ingest --logs {logs} --output {tmp_path}/fixes")
+    (logs / "resent.csv").write_text((logs / "2024_08_01.csv").read_text())
+    run(f"ingest --logs {logs} --output {tmp_path}/fixes")
+    stored = spark.read.parquet(f"{tmp_path}/fixes/table")
+    assert rows_of(stored.groupBy("batch").count()) == [(0, 960), (1, 240)]
+
+
 def test_any_ready_made_job_can_be_run(spark, odd_dir, tmp_path):
     run(f"run validate_points --data {odd_dir} --output {tmp_path}")
     n_faults = sum(report_in(tmp_path / "validate_points").values())

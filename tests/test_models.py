@@ -22,7 +22,7 @@ from fleetprint.sources.tables import (
     small_table,
 )
 from tests import made_up
-from tests.support import report_in, rows_of, textbook_logits
+from tests.support import assert_same_table, report_in, rows_of, textbook_logits
 
 DAMAGED = [model[0] for model in made_up.damaged_models()[0]]
 
@@ -97,6 +97,12 @@ def test_requests_do_not_influence_each_other_at_full_size(spark, fleet_dir):
     assert rows_of(answer(alone, load_model(spark, fleet_dir, "gru_full"))) == some
 
 
+def test_small_output_batches_give_the_same_logits(spark, odd_dir, monkeypatch):
+    expected = scoring.lstm_logits(spark, odd_dir).toArrow()
+    monkeypatch.setattr("fleetprint.learning.model.MAX_LOGITS_PER_BATCH", 35)
+    assert_same_table(scoring.lstm_logits(spark, odd_dir), expected)
+
+
 def test_ties_go_to_the_lowest_class_and_large_logits_stay_finite(spark):
     rows = [(0, [1.0, 3.0, 3.0]), (1, [1e4, -1e4, 0.0]), (2, [0.0, 0.0, 0.0])]
     logits, label = F.col("logits"), F.col("label")
