@@ -69,7 +69,7 @@ class CurrentTrips:
     def refresh(self, delivery: DataFrame) -> None:
         """Store a delivery and redo the plate-days that it touches."""
         fixes = with_fix_date(usable_points(delivery))
-        self._store(fixes, f"rows-{fingerprint(delivery)}", distinct_days(delivery, "file_day"))
+        self._store(delivery, fixes)
 
         touched = broadcast_if_small(fixes.select(*PLATE_DAY).distinct())
         days = distinct_days(touched)
@@ -81,8 +81,12 @@ class CurrentTrips:
             days, lambda stored: stored.join(touched, PLATE_DAY, "left_anti").unionByName(redone)
         )
 
-    def _store(self, fixes: DataFrame, name: str, file_days: list) -> None:
-        """Write the fixes to a folder named after their content, which a retry replaces."""
+    def _store(self, delivery: DataFrame, fixes: DataFrame) -> None:
+        """Write the fixes to a folder named after the delivery's content, which a retry replaces.
+
+        Fixes that another delivery has already brought are left out.
+        """
+        name, file_days = f"rows-{fingerprint(delivery)}", distinct_days(delivery, "file_day")
         others = self.points().where(on_days(file_days, "file_day") & (F.col("delivery") != name))
         if not others.isEmpty():
             fixes = fixes.join(others, "point_id", "left_anti")
