@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetprint.learning.requests import answer, answer_self_scaled
 from fleetprint.learning.training import Settings
 from fleetprint.operators.labels import plates_as_labels
+from fleetprint.operators.point_ids import with_point_ids
 from fleetprint.operators.trajectories import Boundary
 from fleetprint.plans import (
     features,
@@ -27,7 +28,7 @@ from fleetprint.plans import (
     trajectories,
 )
 from fleetprint.session import session_builder
-from fleetprint.sources.daily_files import DailyFolder
+from fleetprint.sources.daily_files import DailyFolder, parse_lines
 from fleetprint.sources.model_store import load_model
 from fleetprint.sources.output import JobOutput
 from fleetprint.sources.tables import SCHEMAS
@@ -112,9 +113,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _labelled_log(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     if options.logs:
-        fixes = ingest.numbered_points(DailyFolder(spark, options.logs))
+        fixes = parse_lines(DailyFolder(spark, options.logs).lines())
     else:
         fixes = spark.read.parquet(options.points)
+    if "point_id" not in fixes.columns:
+        fixes = with_point_ids(fixes)
     return fixes, spark.read.parquet(options.labels) if options.labels else plates_as_labels(fixes)
 
 

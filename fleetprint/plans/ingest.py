@@ -1,6 +1,6 @@
 """Jobs over a folder of daily CSV logs.
 
-The first three functions take the folder itself. The other jobs first restore it from the
+The first two functions take the folder itself. The other jobs first restore it from the
 ``day_files`` table, in which such a folder is archived.
 """
 
@@ -9,19 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetprint.operators.blocks import Blocks
-from fleetprint.operators.cleaning import clean, is_complete, usable_points
+from fleetprint.operators.cleaning import is_complete, usable_points
+from fleetprint.operators.point_ids import BY_CONTENT, with_line_ids
 from fleetprint.operators.scaling import FEATURES, Ranges
 from fleetprint.operators.trajectories import Boundary, TrackLog
 from fleetprint.sources.archive import unpack
 from fleetprint.sources.daily_files import DailyFolder, column_types, parse_lines
 from fleetprint.sources.output import JobOutput
 from fleetprint.sources.tables import read_table
-from fleetprint.storage import materialize, new_folder
-
-# Lines carry no id, so the fixes of one plate and second are ordered by what they say. Results are
-# therefore the same however the lines are spread over files.
-_BY_CONTENT = ("status", "reported_longitude", "reported_latitude", "line_id")
+from fleetprint.storage import new_folder
 
 
 def load_folder(folder: DailyFolder, output_dir: str | None = None) -> DataFrame:
@@ -35,18 +31,12 @@ def preprocess_folder(
 ) -> DataFrame:
     """Turn the files into the scaled feature table, and export it as CSV under ``features``."""
     output = JobOutput(folder.spark, "preprocess_daily_files", output_dir)
-    log = TrackLog(_read_and_report(folder, output), boundary, tie_break=_BY_CONTENT)
+    log = TrackLog(_read_and_report(folder, output), boundary, tie_break=BY_CONTENT)
     features = log.features("plate")
     scaled = Ranges.fit(features).scale(features)
     return output.csv("features", scaled.select("trajectory_id", "step", "plate", *FEATURES))
 
 
-def numbered_points(folder: DailyFolder) -> DataFrame:
-    """The cleaned fixes of all files with a ``point_id``, ready for any job that takes a log."""
-    blocks = Blocks(_records(folder), ["plate", "fix_time", *_BY_CONTENT], prepare=clean)
-    return materialize(blocks.with_row_index("point_id").drop("file_name", "line_id"))
-
-
 def load_daily_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -76,14 +66,8 @@ def _restore(spark: SparkSession, data_dir: str) -> DailyFolder:
     return unpack(read_table(spark, data_dir, "day_files"), new_folder(spark, "daily-files"))
 
 
-def _records(folder: DailyFolder) -> DataFrame:
-    """The parsed lines, each with a ``line_id`` that tells identical ones apart."""
-    records = parse_lines(folder.lines())
-    return materialize(records.withColumn("line_id", F.monotonically_increasing_id()))
-
-
 def _read_and_report(folder: DailyFolder, output: JobOutput) -> DataFrame:
-    records = _records(folder)
+    records = with_line_ids(parse_lines(folder.lines()))
     counts = output.table("file_counts", _file_counts(folder, records))
     totals = counts.selectExpr(
         "count(*) AS files",

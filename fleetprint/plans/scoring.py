@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetprint.functions.scores import accuracy_measures
 from fleetprint.learning import metrics
-from fleetprint.operators.labels import N_CLASSES, labelled_features, with_labels
+from fleetprint.learning.model import TrajectoryModel
+from fleetprint.operators.labels import N_CLASSES, labelled_features, only_labelled, with_labels
 from fleetprint.operators.trajectories import Boundary, TrackLog
 from fleetprint.sources.model_store import load_model
 from fleetprint.sources.output import JobOutput
@@ -60,14 +61,15 @@ def compare_saved_models(
 ) -> DataFrame:
     """Compare saved models by accuracy and cross-entropy on the same labelled trajectories."""
     models = {name: load_model(spark, data_dir, name) for name in model_names}
-    features = _labelled_features(spark, data_dir)
-    return metrics.head_to_head({name: model.transform(features) for name, model in models.items()})
+    features = _features(spark, data_dir)
+    outcomes = {name: _outcomes(model, features, data_dir) for name, model in models.items()}
+    return metrics.head_to_head(outcomes)
 
 
 def batch_losses(spark: SparkSession, data_dir: str, model_name: str = "lstm_small") -> DataFrame:
     """Measure a saved model's loss per batch of 32, and the epoch loss that training would show."""
     model = load_model(spark, data_dir, model_name)
-    return metrics.losses_by_batch(model.transform(_labelled_features(spark, data_dir)))
+    return metrics.losses_by_batch(_outcomes(model, _features(spark, data_dir), data_dir))
 
 
 def confusion_matrix(
@@ -75,7 +77,8 @@ def confusion_matrix(
 ) -> DataFrame:
     """Show which classes a saved model confuses, with recall and precision."""
     model = load_model(spark, data_dir, model_name)
-    return metrics.confusion(model.transform(_labelled_features(spark, data_dir)))
+    outcomes = _outcomes(model, _features(spark, data_dir), data_dir)
+    return metrics.confusion(outcomes, model.n_classes)
 
 
 def accuracy_by_length(
@@ -83,8 +86,8 @@ def accuracy_by_length(
 ) -> DataFrame:
     """Show how a saved model's accuracy depends on trajectory length and status."""
     model = load_model(spark, data_dir, model_name)
-    features = _labelled_features(spark, data_dir).withColumn("trip_status", F.col("status"))
-    scored = model.transform(features).withColumnRenamed("trip_status", "status")
+    features = _features(spark, data_dir).withColumn("trip_status", F.col("status"))
+    scored = _outcomes(model, features, data_dir).withColumnRenamed("trip_status", "status")
     return metrics.accuracy_by_length(scored)
 
 
@@ -99,8 +102,14 @@ def classify_driver_days(
     return days.withColumn("mismatch", F.col("prediction") != F.col("label"))
 
 
-def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_features(read_points(spark, data_dir), read_labels(spark, data_dir))
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TrackLog(read_points(spark, data_dir)).features("plate")
+
+
+def _outcomes(model: TrajectoryModel, features: DataFrame, data_dir: str) -> DataFrame:
+    """The scored trajectories that have a label. Joining last moves one small row for each."""
+    labels = read_labels(features.sparkSession, data_dir)
+    return only_labelled(model.transform(features), labels, model.n_classes)
 
 
 def _logit_rows(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:

@@ -40,6 +40,9 @@ def test_from_daily_files_to_an_identified_trace(spark, logs, tmp_path):
     model = f"--model {tmp_path}/trained/model"
     run(f"evaluate --logs {logs} {model} --output {tmp_path}/evaluated")
     assert report_in(tmp_path / "evaluated")["accuracy_percent"] > 90
+    run(f"ingest --logs {logs} --output {tmp_path}/fixes")
+    run(f"evaluate --points {tmp_path}/fixes/table {model} --output {tmp_path}/from_table")
+    assert report_in(tmp_path / "from_table") == report_in(tmp_path / "evaluated")
 
     with open(tmp_path / "traces.json", "w") as file:
         for plate, hour in SHIFT_STARTS.items():
