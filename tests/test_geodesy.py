@@ -2,7 +2,10 @@ import numpy as np
 import pytest
 
 from fleetprint.functions import geodesy
+from fleetprint.plans import trajectories, trajectories_sql
 from fleetprint.sources.tables import small_table
+from tests import made_up
+from tests.support import run_sql, write_tables
 
 START, END = ("lon1", "lat1"), ("lon2", "lat2")
 
@@ -46,6 +49,19 @@ def test_known_distances_hold_to_a_millimetre_both_ways(spark):
     assert dict(zip(KNOWN, metres(rows, END, START))) == expected
 
 
+def test_jumps_near_the_antipode_agree_with_numerical_integration(spark, tmp_path):
+    random, rows = np.random.default_rng(5), []
+    for plate in range(300):
+        latitude = random.uniform(-88, 88) * random.choice([1, 1, 0.01, 0.0001])
+        east, north = random.uniform(0, 1.2), random.uniform(-1, 1) * random.choice([1, 0.01, 0])
+        for position in [(0.0, latitude), (180 - east, north - latitude)]:
+            rows.append((len(rows), plate, *position, "2024-03-10 12:00:00", 1.0, made_up.DAY))
+    data_dir = write_tables(tmp_path, gps_points=rows)
+    expected = run_sql(data_dir, trajectories_sql.STEP_MOTION).sort_by("point_id")
+    found = trajectories.step_motion(spark, data_dir).toArrow().sort_by("point_id")
+    np.testing.assert_allclose(found["distance"], expected["distance"], rtol=0, atol=5e-4)
+
+
 def test_equal_positions_give_zero_and_a_null_gives_null(spark):
     same_place = [(10.1, 10.1, 10.1, 10.1), (180, 5, -180, 5), (10, -90, 70, -90)]
     assert metres(legs(spark, [*same_place, (1, None, 2, 2)])) == [0.0, 0.0, 0.0, None]
