@@ -52,6 +52,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read it back.
+
+    Unlike a checkpoint, the table can be pruned by column and filter, which pays for wide rows. It
+    is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    table = Location(spark, new_folder(spark, "table"))
+    rows.write.option("compression", "zstd").parquet(table.path)
+    system, path = table.resolve()
+    system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """A stored copy of a table of narrow rows, marked for broadcast if it has few enough of them.
 
@@ -80,20 +94,20 @@ class Location:
 
     def uri(self) -> str:
         """The path with its scheme and host spelled out."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.makeQualified(path).toUri().toASCIIString()
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self.resolve()
         system.mkdirs(path)
 
     def read_bytes(self) -> bytes:
         """The content of a small file; nothing if it is absent or fails its checksum."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         if not system.exists(path):
             return b""
         stream = system.open(path)
@@ -107,13 +121,14 @@ class Location:
             stream.close()
 
     def write_bytes(self, content: bytes) -> None:
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.create(path, True)
         try:
             stream.write(content)
         finally:
             stream.close()
 
-    def _resolve(self):
+    def resolve(self):
+        """The Hadoop file system and path objects."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
