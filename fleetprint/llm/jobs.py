@@ -41,15 +41,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected severity from 0 to 2, its grade, and whether it is toxic.
+    """Each document's expected severity from 0 to 3, its grade, and whether it is toxic.
 
-    The labels give three ordered grades: 0 is not toxic, 1 is toxic in an otherwise sound text, and
-    2 is toxic in a text of low quality. ``score`` is the probability of a grade above 0.
+    The labels only flag texts, so a flagged text is graded by its offensive words: 1 for up to
+    three, 2 for up to nine and 3 for more. ``score`` is the probability of a grade above 0.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    grade = "CASE toxic WHEN 0 THEN 0 WHEN 1 THEN if(quality = 0, 2, 1) END AS grade"
-    grades = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", grade)
-    assessed = SeverityModel.fit(docs, grades, n_grades=3).assess("text")
+    flags = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+    assessed = SeverityModel.fit(docs, flags, n_grades=2, intensities=(4, 10)).assess("text")
     return docs.select("doc_id", assessed.alias("x")).selectExpr(
         "doc_id", "x.severity", "x.grade", "x.exceeds[0] AS score", "x.grade > 0 AS toxic"
     )

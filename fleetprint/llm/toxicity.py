@@ -1,8 +1,8 @@
-"""The expected severity of a text, by cumulative-link ordinal regression on its words."""
+"""The expected severity of a text, by cumulative-link ordinal regression on words and stems."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,9 +11,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetprint.llm.keys import one_row_per_id
 from fleetprint.llm.linear import SPARSE_ROW, CumulativeLink, SparseRows
 from fleetprint.llm.words import Words, chunks, map_texts
-from fleetprint.storage import materialize
+from fleetprint.storage import materialize, store
+
+# The lengths of the stems by which the inflected forms of a word share their evidence.
+_STEM_LENGTHS = (4, 5, 6, 7)
+
+# The least log-count ratio of a feature. An offensive one needs more, and a significant G statistic.
+_MIN_LEAN = 1.5
+_OFFENSIVE_LEAN, _OFFENSIVE_G = 3.0, 16.0
 
 _L1, _L2 = 1.0, 0.01
 _COUNTING_CHUNK_BYTES = 1 << 21
@@ -21,29 +29,34 @@ _COUNTING_CHUNK_BYTES = 1 << 21
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words that tell graded texts from harmless ones, as sparse features.
+    """The words and stems that tell harmful texts from harmless ones, as sparse features.
 
     Attributes:
-        hashes: One 64-bit hash per word, so that harmless words do not collide with them.
-        scales: How strongly each word leans to either side: its absolute log-count ratio (Wang and
-            Manning 2012). Scaling by it lets a word that was seen only a few times count.
+        keys: One 64-bit hash per feature, so that harmless words do not collide with them.
+        leans: Each feature's log-count ratio (Wang and Manning 2012). Scaling by it lets a feature
+            count that was seen only a few times.
+        offensive: Whether a feature occurs in harmful texts almost alone.
     """
 
-    hashes: np.ndarray
-    scales: np.ndarray
+    keys: np.ndarray
+    leans: np.ndarray
+    offensive: np.ndarray
 
-    def features(self, texts: pa.Array) -> SparseRows:
-        """Each text's scaled ``log(1 + count)`` of each word."""
+    def encode(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+        """Each text's scaled ``log(1 + count)`` of each feature, and its offensive words."""
         words = Words(texts)
-        columns = pd.Index(self.hashes).get_indexer(words.hashes.view(np.int64))
-        known = columns >= 0
-        counts = SparseRows.count(words.owners[known], columns[known], len(texts))
-        return replace(counts, values=np.log1p(counts.values) * self.scales[counts.columns])
+        sources, keys = _features(words)
+        columns = pd.Index(self.keys).get_indexer(keys)
+        sources, columns = sources[columns >= 0], columns[columns >= 0]
+        counts = SparseRows.count(words.owners[sources], columns, len(texts))
+        offenders = words.owners[np.unique(sources[self.offensive[columns]])]
+        values = np.log1p(counts.values) * self.leans[counts.columns]
+        return replace(counts, values=values), np.bincount(offenders, minlength=len(texts))
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """One weight per word, shared by the thresholds between the grades 0, 1, 2 and so on."""
+    """One weight per feature, shared by the thresholds between the grades 0, 1, 2 and so on."""
 
     vocabulary: Vocabulary
     link: CumulativeLink
@@ -54,8 +67,9 @@ class SeverityModel:
         docs: DataFrame,
         grades: DataFrame,
         n_grades: int,
+        intensities: Sequence[int] = (),
         max_rows_per_grade: int = 10_000,
-        max_words: int = 2048,
+        max_features: int = 2048,
     ) -> SeverityModel:
         """Learn from the documents that have a grade.
 
@@ -66,44 +80,50 @@ class SeverityModel:
         Args:
             docs: ``doc_id`` and ``text``.
             grades: ``doc_id`` and ``grade``, from 0 for harmless to ``n_grades - 1``.
-            n_grades: The number of grades, at least 2.
+            n_grades: The number of grades given, at least 2.
+            intensities: Adds grades above those given, for labels that are mere flags. A text of
+                the top grade rises by one for each of these numbers of offensive words it reaches.
             max_rows_per_grade: Of a grade with more documents, so many are chosen by a hash of the
                 id, and weighted to stand for all.
-            max_words: The most features. With the bound on rows, it bounds the solver's memory.
+            max_features: With the bound on rows, this bounds the solver's memory.
         """
         if n_grades < 2:
             raise ValueError("There must be at least two grades.")
         chosen, row_weights = _sample(grades, n_grades, max_rows_per_grade)
-        graded = materialize(
-            docs.select("doc_id", "text")
-            .dropna()
-            .join(F.broadcast(chosen), "doc_id")
-            .groupBy("doc_id", "grade")
-            .agg(F.max("text").alias("text"))
-        )
-        vocabulary = _telling_words(graded, max_words)
-        encoded = map_texts(lambda texts: vocabulary.features(texts).to_arrow(), "text", SPARSE_ROW)
-        rows = graded.select("doc_id", "grade", encoded.alias("x")).toArrow().sort_by("doc_id")
+        graded = store(docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id"))
+        graded = one_row_per_id(graded, "doc_id", "text")
+        vocabulary = _telling_features(graded, max_features)
+
+        def encode(texts: pa.Array) -> pa.Array:
+            features, n_offensive = vocabulary.encode(texts)
+            return pa.StructArray.from_arrays([features.to_arrow(), n_offensive], ["x", "n"])
+
+        encoded = map_texts(encode, "text", f"struct<x: {SPARSE_ROW}, n: bigint>")
+        rows = graded.withColumn("encoded", encoded).select("doc_id", "grade", "encoded.*")
+        rows = rows.toArrow().sort_by("doc_id")
+        n_outcomes = n_grades + len(intensities)
         if not rows.num_rows:
-            return cls(vocabulary, CumulativeLink(np.zeros(0), np.full(n_grades - 1, np.inf)))
+            return cls(vocabulary, CumulativeLink(np.zeros(0), np.full(n_outcomes - 1, np.inf)))
 
+        given = rows["grade"].to_numpy()
+        rise = np.searchsorted(sorted(intensities), rows["n"], "right") * (given == n_grades - 1)
+        weights = row_weights[given] / row_weights[given].mean()
+        targets = np.eye(n_outcomes)[given + rise] * weights[:, None]
         features = SparseRows.from_arrow(rows["x"].combine_chunks())
-        targets = np.diag(row_weights)[rows["grade"].to_numpy()]
-        targets *= len(targets) / targets.sum()
-        link = CumulativeLink.fit(features, len(vocabulary.hashes), targets, _L1, _L2)
+        link = CumulativeLink.fit(features, len(vocabulary.keys), targets, _L1, _L2)
         return cls(vocabulary, link)
 
     def assess(self, text: Column | str) -> Column:
         """A struct of ``severity``, ``grade`` and ``exceeds`` for a whole text of any length.
 
         ``severity`` is the expected grade and ``grade`` the median, the lower one in a tie.
-        ``exceeds[k]`` is the probability of a grade above ``k``. A null or empty text is assessed
-        like any other that holds none of the model's words.
+        ``exceeds[k]`` is the probability of a grade above ``k``. Harmless words are no features, so
+        padding a text does not dilute it, and a null or empty text is as harmless as can be.
         """
         link, vocabulary = self.link, self.vocabulary
 
         def predict(texts: pa.Array) -> pa.Array:
-            exceeds = link.exceeds(vocabulary.features(texts))
+            exceeds = link.exceeds(vocabulary.encode(texts)[0])
             columns = {
                 "severity": exceeds.sum(axis=1),
                 "grade": (exceeds > 0.5).sum(axis=1),
@@ -115,7 +135,16 @@ class SeverityModel:
         return map_texts(predict, text, kind)
 
 
-def _sample(grades: DataFrame, n_grades: int, max_rows: int) -> tuple[DataFrame, list[float]]:
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All words and stems: the word that each is from, and its key."""
+    sources, keys = [np.arange(len(words.hashes))], [words.hashes]
+    for length in _STEM_LENGTHS:
+        sources.append(longer := np.flatnonzero(words.ends - words.starts > length))
+        keys.append(words.hash_span(words.starts[longer] - 1, words.starts[longer] + length))
+    return np.concatenate(sources), np.concatenate(keys).view(np.int64)
+
+
+def _sample(grades: DataFrame, n_grades: int, max_rows: int) -> tuple[DataFrame, np.ndarray]:
     """At most ``max_rows`` ids of each grade, and how many documents each of them stands for."""
     valid = materialize(
         grades.where(F.col("doc_id").isNotNull() & F.col("grade").between(0, n_grades - 1))
@@ -124,45 +153,53 @@ def _sample(grades: DataFrame, n_grades: int, max_rows: int) -> tuple[DataFrame,
     )
     sizes = dict(valid.groupBy("grade").count().collect())
     rank = F.row_number().over(Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = valid.withColumn("rank", rank).where(F.col("rank") <= max_rows).drop("rank")
-    return chosen, [max(sizes.get(grade, 0) / max_rows, 1.0) for grade in range(n_grades)]
+    surplus = np.array([max(sizes.get(grade, 0) / max_rows, 1) for grade in range(n_grades)])
 
+    # Thinning to about twice the bound first keeps each grade's window small.
+    step = F.get(F.lit([max(int(factor / 2), 1) for factor in surplus]), "grade")
+    thinned = valid.where(F.pmod(F.xxhash64("doc_id", "grade"), step) == 0)
+    return thinned.withColumn("rank", rank).where(F.col("rank") <= max_rows).drop("rank"), surplus
 
-def _telling_words(graded: DataFrame, max_words: int) -> Vocabulary:
-    """The words whose occurrence depends most on ``grade > 0``, by the G statistic."""
+
+def _telling_features(graded: DataFrame, max_features: int) -> Vocabulary:
+    """The features that lean to ``grade > 0`` most significantly, by the G statistic."""
     counts = materialize(
-        graded.mapInArrow(_count_documents, "word bigint, harmless double, harmful double")
-        .groupBy("word")
+        graded.mapInArrow(_count_documents, "key bigint, harmless double, harmful double")
+        .groupBy("key")
         .agg(F.sum("harmless").alias("harmless"), F.sum("harmful").alias("harmful"))
         .where("harmless + harmful > 1")
     )
     harmless, harmful = F.col("harmless"), F.col("harmful")
     totals = [(total or 0) + 1 for total in counts.agg(F.sum(harmless), F.sum(harmful)).first()]
-    shares = [total / sum(totals) for total in totals]
-    ratios = [
-        F.log((count + share) / ((harmless + harmful + 1) * share))
-        for count, share in zip((harmless, harmful), shares, strict=True)
-    ]
+
+    def log_ratio(count: Column, total: float) -> Column:
+        expected_share = total / sum(totals)
+        return F.log((count + expected_share) / ((harmless + harmful + 1) * expected_share))
+
+    low, high = log_ratio(harmless, totals[0]), log_ratio(harmful, totals[1])
     best = (
-        counts.orderBy(F.desc(harmless * ratios[0] + harmful * ratios[1]), "word")
-        .limit(max_words)
-        .select("word", F.abs(ratios[1] - ratios[0]).alias("scale"))
+        counts.withColumns({"lean": high - low, "g": 2 * (harmless * low + harmful * high)})
+        .where(F.col("lean") > _MIN_LEAN)
+        .orderBy(F.desc("g"), "key")
+        .limit(max_features)
         .toArrow()
     )
-    return Vocabulary(best["word"].to_numpy(), best["scale"].to_numpy())
+    keys, leans, g = (best[name].to_numpy() for name in ("key", "lean", "g"))
+    return Vocabulary(keys, leans, (leans > _OFFENSIVE_LEAN) & (g > _OFFENSIVE_G))
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, the numbers of harmless and of harmful documents that hold it."""
+    """For each feature, the numbers of harmless and of harmful documents that hold it."""
     for batch in batches:
         for part in chunks(batch["text"], _COUNTING_CHUNK_BYTES):
             words = Words(batch["text"][part])
-            numbers, hashes = pd.factorize(words.hashes.view(np.int64))
-            held = SparseRows.count(words.owners, numbers, len(words.counts))
+            sources, keys = _features(words)
+            numbers, keys = pd.factorize(keys)
+            held = SparseRows.count(words.owners[sources], numbers, len(words.counts))
             harmful = batch["grade"][part].to_numpy()[held.rows] > 0
             yield pa.record_batch(
                 {
-                    "word": hashes,
+                    "key": keys,
                     "harmless": np.bincount(held.columns, ~harmful).astype(float),
                     "harmful": np.bincount(held.columns, harmful).astype(float),
                 }
