@@ -6,20 +6,23 @@ rows picked from a sample, so every block is about the same size however the key
 a cut can fall inside one vehicle, one day or one second.
 
 What a block needs from its predecessors is tiny, such as the row before its first one or a running
-count. There are at most ``MAX_BLOCKS`` such values, and they travel with the query as constants.
-A row's block depends on nothing but its own sort key, so a retried task finds the same rows.
+count. There are at most ``MAX_BLOCKS`` such values. They lie in small tables that the query reads
+through subqueries, so its plan does not grow with them. A row's block depends on nothing but its
+own sort key, so a retried task finds the same rows.
 """
 
 from __future__ import annotations
 
-import json
 import math
-import re
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 BLOCK = "_block"
 
@@ -30,7 +33,7 @@ MAX_BLOCKS = 131_072
 
 # The sample only places the cuts. It decides how even the blocks are, never what a result is.
 SAMPLES_PER_BLOCK = 200
-MAX_SAMPLES = 2_000_000
+MAX_SAMPLES = 8_000_000
 
 
 class Blocks:
@@ -65,8 +68,8 @@ class Blocks:
         n_samples = min(wanted * SAMPLES_PER_BLOCK, MAX_SAMPLES)
         sampled = prepare(source.sample(n_samples / max(self.source_rows, n_samples), seed=0))
         sampled = sampled.selectExpr(*dict.fromkeys([*order, *carry]))
-        self._types = dict(sampled.dtypes)
-        self._last_rows = self._pick_cuts(sorted(sampled.collect()), wanted)
+        self._spark = source.sparkSession
+        self._last_rows = self._pick_cuts(sampled.toArrow(), wanted)
         self.count = len(self._last_rows) + 1
 
         self.numbered = self._with_block(prepare(source))
@@ -77,58 +80,79 @@ class Blocks:
 
     def previous(self, column: str) -> Column:
         """``column`` of the row before, even in another block; null for the very first row."""
-        before_block = [None, *(row[column] for row in self._last_rows)]
-        carried = per_block(before_block, self._types[column])
-        return F.expr(f"coalesce(lag({column}) OVER {self.in_order}, {carried})")
+        lagged = F.expr(f"lag({column}) OVER {self.in_order}")
+        return F.coalesce(lagged, self._last_row(F.col(BLOCK) - 1)[column])
 
     def running_max(self, column: str) -> Column:
         """The greatest ``column`` so far among the rows that share the first sort column."""
         group = self._order[0]
-        last_groups = [row[group] for row in self._last_rows]
-        passed_on = self.numbered.where(f"{group} = {per_block(last_groups, self._types[group])}")
+        last_groups = self._last_rows[group].to_pylist()
+        passed_on = self.numbered.where(F.col(group) == self._last_row(F.col(BLOCK))[group])
         peaks = dict(passed_on.groupBy(BLOCK).agg(F.max(column)).collect())
         for block in sorted(peaks):
             if block > 0 and last_groups[block] == last_groups[block - 1]:
                 peaks[block] = max(peaks[block], peaks[block - 1])
 
-        open_group = per_block([None, *last_groups], self._types[group])
-        carried = per_block([peaks.get(k - 1) for k in range(self.count)], self._types[column])
+        is_open = F.col(group) == self._last_row(F.col(BLOCK) - 1)[group]
+        kind = self._last_rows.schema.field(column).type
+        carried = self.per_block(pa.array([peaks.get(k - 1) for k in range(self.count)], kind))
         window = f"PARTITION BY {BLOCK}, {group} ORDER BY {', '.join(self._order[1:])}"
         within = f"max({column}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
-        return F.expr(f"greatest({within}, if({group} = {open_group}, {carried}, NULL))")
+        return F.greatest(F.expr(within), F.when(is_open, carried))
 
     def running_sum(self, value: str) -> Column:
         """The total of an integer SQL ``value`` from the very first row up to the current one."""
         totals = self.numbered.groupBy(BLOCK).agg(F.expr(f"sum({value})")).collect()
-        return F.expr(f"{self.sum_before(dict(totals))} + sum({value}) OVER {self.so_far}")
+        return self.sum_before(dict(totals)) + F.expr(f"sum({value}) OVER {self.so_far}")
 
     def with_row_index(self, name: str) -> DataFrame:
         """The rows with their place in the whole order, from 0 and without gaps."""
         return self.rows.withColumn(name, self.running_sum("1") - 1).drop(BLOCK)
 
-    def sum_before(self, counts: dict[int, int]) -> str:
-        """SQL for the total of ``counts``, given by block, over all blocks before the row's own."""
+    def sum_before(self, counts: dict[int, int]) -> Column:
+        """The total of ``counts``, given by block, over all blocks before the row's own."""
         in_turn = (counts.get(block, 0) for block in range(self.count))
-        return per_block(list(accumulate(in_turn, initial=0)), "bigint")
+        return self.per_block(pa.array(accumulate(in_turn, initial=0), pa.int64()))
 
-    def _pick_cuts(self, sample: list[Row], n_blocks: int) -> list[Row]:
-        """Evenly spaced rows of a sorted sample, with distinct keys.
+    def per_block(self, values: pa.Array) -> Column:
+        """The entry of ``values`` at the row's block number, or null if there is none."""
+        return F.get(self._shipped(values), BLOCK)
+
+    def _shipped(self, values: pa.Array) -> Column:
+        """An array that reaches the tasks as the result of a subquery, not as part of the plan."""
+        one_row = pa.table({"entries": pa.ListArray.from_arrays([0, len(values)], values)})
+        schema = from_arrow_schema(one_row.schema, prefer_timestamp_ntz=True)
+        return self._spark.createDataFrame(one_row, schema).scalar()
+
+    @cached_property
+    def _cuts(self) -> Column:
+        columns = [column.combine_chunks() for column in self._last_rows.columns]
+        return self._shipped(pa.StructArray.from_arrays(columns, self._last_rows.column_names))
+
+    def _last_row(self, block: Column) -> Column:
+        """The last row of a block; null for the last block, and for one that does not exist."""
+        return F.get(self._cuts, block)
+
+    def _pick_cuts(self, sample: pa.Table, n_blocks: int) -> pa.Table:
+        """Evenly spaced rows of a sample in sort order, with distinct keys.
 
         Each becomes the last row of a block, so the next block's predecessor is known without a
         further pass over the data.
         """
-        picks = (sample[len(sample) * k // n_blocks] for k in range(1, n_blocks) if sample)
-        return list({row[: len(self._order)]: row for row in picks}.values())
+        if not len(sample):
+            return sample
+        places = np.arange(1, n_blocks) * len(sample) // n_blocks
+        picks = sample.sort_by([(name, "ascending") for name in self._order]).take(places)
+        keys = zip(*(picks[name].to_pylist() for name in self._order))
+        return picks.take(np.fromiter({key: k for k, key in enumerate(keys)}.values(), np.int64))
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Number each row's block by binary search, one bit of the number per projection."""
-        order = self._order
-        key_type = f"struct<{', '.join(f'{name}: {self._types[name]}' for name in order)}>"
-        cuts = [{name: row[name] for name in order} for row in self._last_rows]
-        rows = rows.selectExpr("*", f"struct({', '.join(order)}) AS _key", f"0 AS {BLOCK}")
-        for bit in reversed(range(len(cuts).bit_length())):
-            cut = per_block(cuts[2**bit - 1 :: 2 ** (bit + 1)], key_type)
-            rows = rows.withColumn(BLOCK, F.expr(f"2 * {BLOCK} + if(_key > {cut}, 1, 0)"))
+        rows = rows.withColumns({"_key": F.struct(*self._order), BLOCK: F.lit(0)})
+        for bit in reversed(range(len(self._last_rows).bit_length())):
+            cut = self._last_row(F.col(BLOCK) + (2**bit - 1))
+            is_past = cut.isNotNull() & (F.col("_key") > F.struct(*(cut[x] for x in self._order)))
+            rows = rows.withColumn(BLOCK, F.col(BLOCK) + F.when(is_past, 2**bit).otherwise(0))
         return rows.drop("_key")
 
 
@@ -140,15 +164,3 @@ def block_count(n_rows: int, n_cores: int) -> int:
     """
     needed = min(n_rows / ROWS_PER_BLOCK, math.sqrt(n_rows / ROWS_PER_CONSTANT))
     return min(max(math.ceil(needed / n_cores), 1) * n_cores, MAX_BLOCKS)
-
-
-def per_block(values: Sequence, sql_type: str) -> str:
-    """SQL for the entry of ``values`` at the row's block number, or null if there is none.
-
-    The list goes in as JSON, which Spark folds into one constant array. That is far quicker to
-    parse and to optimise than thousands of separate literals.
-    """
-    plain = [value.asDict() if isinstance(value, Row) else value for value in values]
-    text = json.dumps(plain, default=lambda time: time.isoformat())
-    quoted = re.sub(r"['{\\]", r"\\\g<0>", text)
-    return f"get(from_json('{quoted}', 'array<{sql_type}>', map('mode', 'FAILFAST')), {BLOCK})"

@@ -11,11 +11,13 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleetprint.operators.blocks import BLOCK, Blocks, per_block
-from fleetprint.storage import materialize
+from fleetprint.operators.blocks import BLOCK, Blocks
+from fleetprint.storage import materialize, store
 
 # Piece 0 of a block continues a run from the block before; piece k is the k-th run to start in it.
 _PIECE = "_piece"
@@ -94,7 +96,8 @@ class Runs:
         pieces = materialize(pieces)
 
         last_pieces = pieces.where(_ENDS_BLOCK).select(BLOCK, _PIECE).collect()
-        runs = pieces.groupBy(self._run_id(last_pieces).alias(self._id_column), *by).agg(
+        numbered = pieces.withColumn(self._id_column, self._run_id(last_pieces))
+        runs = numbered.groupBy(self._id_column, *by).agg(
             *(F.expr(f"{merge.format(name)} AS {name}") for name, (_, merge) in measures.items())
         )
         return runs if having is None else runs.where(having)
@@ -103,11 +106,12 @@ class Runs:
         """``columns`` of every row, with its run's number and its ``step`` in the run from 0.
 
         Each row also gets ``run_length`` and, for every name in ``sums``, the total of the given
-        column over the whole run. The result is stored, so reading it again repeats no sort.
+        column over the whole run. The result is stored by column, so reading it again repeats no
+        sort and touches only the columns that are used.
         """
         piece = f"(PARTITION BY {BLOCK}, {_PIECE})"
         totals = ["run_length", *sums]
-        rows = materialize(
+        rows = store(
             self._rows.selectExpr(
                 *columns,
                 BLOCK,
@@ -122,18 +126,17 @@ class Runs:
         # Only the first and the last piece of a block can belong to a longer run.
         edges = rows.where(f"{_ENDS_BLOCK} OR ({_PIECE} = 0 AND step = run_length - 1)")
         edges = sorted(edges.select(BLOCK, _PIECE, _ENDS_BLOCK, *totals).collect())
-        whole = self._whole_run_values(edges, totals, dict(rows.dtypes))
+        types = pa.struct(to_arrow_schema(rows.select(*totals).schema))
+        whole = self._whole_run_values(edges, types)
         whole[self._id_column] = self._run_id([edge for edge in edges if edge[_ENDS_BLOCK]])
         return rows.withColumns(whole).selectExpr(*columns, self._id_column, "step", *totals)
 
     def _run_id(self, last_pieces: list[Row]) -> Column:
         """A piece's run number. The last piece of a block tells how many runs start in it."""
         runs_before = self._blocks.sum_before({row[BLOCK]: row[_PIECE] for row in last_pieces})
-        return F.expr(f"{runs_before} + {_PIECE}")
+        return runs_before + F.col(_PIECE)
 
-    def _whole_run_values(
-        self, edges: list[Row], totals: list[str], types: dict[str, str]
-    ) -> dict[str, Column]:
+    def _whole_run_values(self, edges: list[Row], totals: pa.StructType) -> dict[str, Column]:
         """``step`` and ``totals`` by whole runs rather than pieces, from the sorted edge pieces."""
         steps_before = [0] * self._blocks.count
         tail_piece = [None] * self._blocks.count
@@ -147,12 +150,17 @@ class Runs:
             else:
                 run = Counter()
                 tail_piece[block], tail_run[block] = edge[_PIECE], run
-            run.update({name: edge[name] for name in totals})
-
-        values = {"step": f"int(step + if({_PIECE} = 0, {per_block(steps_before, 'bigint')}, 0L))"}
-        for name in totals:
-            head = per_block([run.get(name) for run in head_run], types[name])
-            tail = per_block([run.get(name) for run in tail_run], types[name])
-            values[name] = f"""CASE {_PIECE} WHEN 0L THEN {head}
-                WHEN {per_block(tail_piece, "bigint")} THEN {tail} ELSE {name} END"""
-        return {name: F.expr(sql) for name, sql in values.items()}
+            run.update({name: edge[name] for name in totals.names})
+
+        fields = {
+            "steps_before": pa.array(steps_before, pa.int64()),
+            "tail_piece": pa.array(tail_piece, pa.int64()),
+            "head": pa.array(head_run, totals),
+            "tail": pa.array(tail_run, totals),
+        }
+        own = self._blocks.per_block(pa.record_batch(fields).to_struct_array())
+        in_head, in_tail = F.col(_PIECE) == 0, F.col(_PIECE) == own["tail_piece"]
+        whole = F.when(in_head, own["head"]).when(in_tail, own["tail"])
+        values = {name: F.coalesce(whole[name], name) for name in totals.names}
+        skipped = F.when(in_head, own["steps_before"]).otherwise(0)
+        return values | {"step": (F.col("step") + skipped).cast("int")}

@@ -7,6 +7,7 @@ never takes a job's intermediate results with it.
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import threading
@@ -52,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read it back.
 
     Unlike a checkpoint, the table can be pruned by column and filter, which pays for wide rows. It
@@ -60,7 +61,7 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     table = Location(spark, new_folder(spark, "table"))
-    rows.write.option("compression", "zstd").parquet(table.path)
+    rows.write.option("compression", "zstd").parquet(table.path, partitionBy=partition_by)
     system, path = table.resolve()
     system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(table.path)
@@ -97,6 +98,10 @@ class Location:
         system, path = self.resolve()
         return system.makeQualified(path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """:meth:`uri` as Arrow spells it, for tasks that use the file system themselves."""
+        return re.sub("^s3[an]:", "s3:", self.uri())
+
     def exists(self) -> bool:
         system, path = self.resolve()
         return system.exists(path)
