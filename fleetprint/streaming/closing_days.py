@@ -9,7 +9,6 @@ as a table rather than in the state store, which would hand a busy vehicle's day
 from __future__ import annotations
 
 import json
-import logging
 from abc import abstractmethod
 from datetime import date, timedelta
 
@@ -24,13 +23,15 @@ from fleetprint.operators.trajectories import TrackLog
 from fleetprint.storage import Location, materialize
 from fleetprint.streaming.job import StreamJob
 
-logger = logging.getLogger(__name__)
-
 MAX_DAYS_LATE = 2
 
 
 class ClosingDays(StreamJob):
-    """Consumes raw fixes in ``file_day`` order and emits a day's results once, when it closes."""
+    """Consumes raw fixes in ``file_day`` order and emits a day's results once, when it closes.
+
+    A delivery out of turn may bring timely fixes for a day that has closed. Its batch then fails
+    before it writes anything, rather than leave those fixes out. ``CurrentTrips`` takes any order.
+    """
 
     @abstractmethod
     def reduce(self, points: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ class ClosingDays(StreamJob):
             open_from = date.fromisoformat(self._progress(batch_id - 1)["open_from"])
             kept = kept.unionByName(self._open_days(batch_id - 1))
         if earliest and earliest < open_from:
-            kept = self._set_aside_before(open_from, kept, batch_id)
+            raise ValueError(f"A delivery out of turn has fixes for {earliest}, which has closed.")
         if latest:
             open_from = max(open_from, latest - timedelta(MAX_DAYS_LATE))
 
@@ -72,13 +73,6 @@ class ClosingDays(StreamJob):
             last = max(self._progress(parity)["batch_id"] for parity in written)
             self._emit(self.finish(self._open_days(last)), last + 1)
 
-    def _set_aside_before(self, day: date, kept: DataFrame, batch_id: int) -> DataFrame:
-        """Set aside the rows for closed days, which only a delivery out of turn can bring."""
-        target = self.folder / "out-of-turn" / f"batch={batch_id}"
-        logger.warning("Rows for days before %s came after those closed; see %s.", day, target.path)
-        kept.where(f"fix_date < DATE '{day}'").write.parquet(target.path, mode="overwrite")
-        return kept.where(f"fix_date >= DATE '{day}'")
-
     def _slot(self, batch_id: int) -> Location:
         """Batches write to two folders in turn, so a repeated batch still finds its input."""
         return self.folder / f"open-days-{batch_id % 2}"

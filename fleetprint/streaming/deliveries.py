@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetprint.sources.day_table import distinct_days
+from fleetprint.sources.days import distinct_days
 from fleetprint.storage import materialize, new_folder
 
 N_DELIVERIES = 3

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetprint.learning.requests import answer
 from fleetprint.operators.cleaning import clean, usable_points
 from fleetprint.sources.daily_files import parse_lines
+from fleetprint.sources.revised_table import RevisedTable
 from fleetprint.storage import materialize
 from fleetprint.streaming.job import StreamJob
 
@@ -26,12 +27,20 @@ class DailyFileStream(StreamJob):
 class VehicleStateStream(StreamJob):
     """Each plate's latest fix and its number of fixes, from a stream of raw fixes.
 
-    The state is one small row per plate, and each task folds its own fixes before the shuffle.
+    The state is one small row per plate, and each task folds its own fixes before the shuffle. A
+    batch publishes only the plates that it has changed.
     """
 
     schema = """plate bigint, point_id bigint, fix_time timestamp_ntz, longitude double,
         latitude double, status double, n_points bigint"""
-    output_mode = "complete"
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.states = RevisedTable(spark, self._table.path, self.schema, _latest_states)
+
+    def table(self) -> DataFrame:
+        return self.states.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         fix = F.struct("fix_time", "point_id", "longitude", "latitude", "status")
@@ -43,14 +52,14 @@ class VehicleStateStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(self._table.path, mode="overwrite")
+        self.states.append(batch)
 
 
 class TraceAnswerStream(StreamJob):
     """One answer for each request in a stream of traces.
 
-    A retry may come after any delay, so no state could ever be dropped. The answer table itself
-    serves as the record of what has been seen, and only the id range of a batch is read from it.
+    The ids seen so far are keyed state, so a batch looks up only its own. A retry may come after
+    any delay, and no id is ever forgotten; a long-lived stream should use the RocksDB state store.
     """
 
     schema = "request_id bigint, n_steps int, prediction bigint"
@@ -59,12 +68,12 @@ class TraceAnswerStream(StreamJob):
         super().__init__(spark, folder)
         self._model = model
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["request_id"])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
-        answered = (
-            batch.sparkSession.read.schema("request_id bigint, batch bigint")
-            .parquet(self._table.path)
-            .where((F.col("batch") < batch_id) & F.col("request_id").between(low, high))
-        )
-        new = batch.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
-        self._emit(answer(materialize(new), self._model), batch_id)
+        self._emit(answer(materialize(batch), self._model), batch_id)
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    return states.groupBy("plate").agg(F.max_by(F.struct("*"), "revision").alias("x")).select("x.*")

@@ -1,7 +1,7 @@
 """Stored tables that are brought up to date one delivery of raw fixes at a time.
 
-Applying a delivery again, in full or after a stop, changes nothing further. Only the days that a
-delivery touches are read and rewritten.
+Applying a delivery again, in full or after a stop, changes nothing further. A delivery appends its
+own changes, and never rewrites what is stored for other plates or days.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetprint.operators.cleaning import usable_points, with_fix_date
 from fleetprint.operators.trajectories import TrackLog
-from fleetprint.sources.day_table import DAY, DayTable, distinct_days, on_days
+from fleetprint.sources.days import DAY, distinct_days, on_days
+from fleetprint.sources.revised_table import RevisedTable
 from fleetprint.storage import Location, broadcast_if_small, fingerprint
 
 PLATE_DAY = ["plate", DAY]
@@ -21,23 +22,17 @@ class CurrentFixes:
     """One fix per plate and second: the one with the largest ``point_id`` delivered so far."""
 
     SCHEMA = """plate bigint, fix_time timestamp_ntz, point_id bigint, longitude double,
-        latitude double, status double, file_day date, fix_date date"""
+        latitude double, status double, file_day date"""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = DayTable(spark, folder, self.SCHEMA, ["plate", "fix_time"])
+        self.table = RevisedTable(spark, folder, self.SCHEMA, _winning_fixes)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(DAY)
+        return self.table.read()
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the new keys of a delivery, and update those that it revises."""
-        fixes = with_fix_date(usable_points(delivery))
-        fields = ["point_id", "longitude", "latitude", "status", "file_day"]
-        winner = [F.max_by(name, "point_id").alias(name) for name in fields]
-        self._table.update(
-            distinct_days(fixes),
-            lambda stored: stored.unionByName(fixes).groupBy("plate", "fix_time", DAY).agg(*winner),
-        )
+        self.table.append(_winning_fixes(usable_points(delivery)))
 
 
 class CurrentTrips:
@@ -46,21 +41,20 @@ class CurrentTrips:
     A late fix can reshape any trajectory of its plate's day, so the fixes are kept as well.
     """
 
-    SCHEMA = """plate bigint, run_number int, status double, start_time timestamp_ntz,
-        end_time timestamp_ntz, n_points bigint, total_distance double, average_speed double,
-        fix_date date"""
+    SCHEMA = """plate bigint, fix_date date, run_number int, status double,
+        start_time timestamp_ntz, end_time timestamp_ntz, n_points bigint, total_distance double,
+        average_speed double"""
     POINT_SCHEMA = """point_id bigint, plate bigint, longitude double, latitude double,
         fix_time timestamp_ntz, status double, file_day date, fix_date date, delivery string,
         month date"""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = DayTable(spark, f"{folder}/trips", self.SCHEMA, ["plate", "run_number"])
+        self.table = RevisedTable(spark, f"{folder}/trips", self.SCHEMA, _latest_days)
         self._points = Location(spark, f"{folder}/points")
         self._points.make_folder()
 
     def read(self) -> DataFrame:
-        trips = self._table.read()
-        return trips.select(*PLATE_DAY, *trips.drop(*PLATE_DAY).columns)
+        return self.table.read()
 
     def points(self) -> DataFrame:
         """The usable fixes delivered so far, each once."""
@@ -76,10 +70,7 @@ class CurrentTrips:
         # Folders narrow the read down to months, and the files' statistics to days.
         nearby = on_days(sorted({day.replace(day=1) for day in days}), "month") & on_days(days)
         affected = self.points().where(nearby).join(touched, PLATE_DAY, "left_semi")
-        redone = _number_within_day(TrackLog(affected).trips())
-        self._table.update(
-            days, lambda stored: stored.join(touched, PLATE_DAY, "left_anti").unionByName(redone)
-        )
+        self.table.append(_number_within_day(TrackLog(affected).trips()))
 
     def _store(self, delivery: DataFrame, fixes: DataFrame) -> None:
         """Write the fixes to a folder named after the delivery's content, which a retry replaces.
@@ -96,6 +87,18 @@ class CurrentTrips:
         )
 
 
+def _winning_fixes(fixes: DataFrame) -> DataFrame:
+    fields = ["point_id", "longitude", "latitude", "status", "file_day"]
+    winner = [F.max_by(name, "point_id").alias(name) for name in fields]
+    return fixes.groupBy("plate", "fix_time").agg(*winner)
+
+
+def _latest_days(trips: DataFrame) -> DataFrame:
+    """The trips of each plate and day as the last revision that touched it has them."""
+    latest = trips.groupBy(*PLATE_DAY).agg(F.max("revision").alias("revision"))
+    return trips.join(latest, [*PLATE_DAY, "revision"], "left_semi")
+
+
 def _number_within_day(trips: DataFrame) -> DataFrame:
     """Replace ``trajectory_id`` by ``run_number``, which deliveries for other days cannot shift."""
     trips = trips.withColumn(DAY, F.to_date("start_time"))

@@ -1,16 +1,16 @@
 """Stops, restarts and repeated deliveries must not change what the streaming jobs store."""
 
-import shutil
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetprint.plans import ingest_sql, points_sql, streams_sql, traces_sql
+from fleetprint.sources import revised_table
 from fleetprint.sources.archive import unpack
-from fleetprint.sources.day_table import DayTable
 from fleetprint.sources.model_store import load_model
 from fleetprint.sources.tables import read_points, read_requests, read_table
+from fleetprint.storage import Location
 from fleetprint.streaming import deliveries
 from fleetprint.streaming.closing_days import HourlyActivityStream, TripStream
 from fleetprint.streaming.feeds import DailyFileStream, TraceAnswerStream, VehicleStateStream
@@ -67,9 +67,10 @@ def test_a_day_is_emitted_as_soon_as_nothing_more_can_arrive_for_it(spark, tmp_p
 
     post_dated, too_late, out_of_turn = fix(2, 30, 3), fix(5, 1, 4), fix(6, 1, 2)
     arrivals = [[fix(1, 1, 1), post_dated], [fix(3, 1, 3), fix(4, 4, 4), too_late], [out_of_turn]]
-    deliveries.replay([frame(spark, "gps_points", rows) for rows in arrivals], consume)
-    assert emitted == [[], [(1, 2)], [(1, 2)]]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out-of-turn")), "point_id") == [(6,)]
+    with pytest.raises(StreamingQueryException, match="out of turn has fixes for 2024-05-01"):
+        deliveries.replay([frame(spark, "gps_points", rows) for rows in arrivals], consume)
+    assert emitted == [[], [(1, 2)]]
+    assert rows_of(job.table(), "first_point_id", "n_points") == [(1, 2)]
 
 
 def test_vehicle_state_survives_crashes_and_any_order(spark, odd_dir, tmp_path):
@@ -125,32 +126,61 @@ def test_deliveries_may_repeat_overlap_and_come_in_any_order(
 
 
 @MERGES
-def test_a_merge_that_dies_while_replacing_days_loses_nothing(
+def test_a_merge_that_dies_while_publishing_leaves_the_table_whole(
     spark, odd_dir, tmp_path, monkeypatch, kind, apply, sql
 ):
-    def remove_old_days_and_die(table):
-        for (day,) in spark.read.parquet(table._staging.path).select("fix_date").collect():
-            shutil.rmtree(f"{table._folder.path}/fix_date={day}", ignore_errors=True)
+    def write_half_and_die(location, content, write=Location.write_bytes):
+        write(location, content[: len(content) // 2])
         raise OSError("made-up crash")
 
     early, late = deliveries.by_file_day(read_points(spark, odd_dir), 2)
     apply(kind(spark, str(tmp_path)), early)
+    before = kind(spark, str(tmp_path)).read().toArrow()
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(DayTable, "_publish", remove_old_days_and_die)
+        patch.setattr(Location, "write_bytes", write_half_and_die)
         apply(kind(spark, str(tmp_path)), late)
+    assert_same_table(kind(spark, str(tmp_path)).read(), before)
     apply(kind(spark, str(tmp_path)), late)
     assert_same_table(kind(spark, str(tmp_path)).read(), run_sql(odd_dir, sql))
 
 
-@MERGES
-def test_days_that_a_delivery_does_not_touch_are_not_rewritten(spark, tmp_path, kind, apply, sql):
-    def files_of(day):
-        return set(tmp_path.glob(f"**/fix_date=2024-05-{day:02}/part-*"))
+def feed(job, delivery):
+    inbox = (job.folder / "_inbox").path
+    delivery.write.parquet(inbox, mode="append")
+    job.drain(job.spark.readStream.schema(delivery.schema).parquet(inbox))
+
+
+@pytest.mark.parametrize(
+    ("kind", "apply"),
+    [
+        (CurrentFixes, CurrentFixes.merge),
+        (CurrentTrips, CurrentTrips.refresh),
+        (VehicleStateStream, feed),
+    ],
+)
+def test_a_delivery_for_one_plate_writes_nothing_of_the_others(spark, tmp_path, kind, apply):
+    def files():
+        return set(map(str, tmp_path.glob("**/revision=*/*/part-*")))
 
     table = kind(spark, str(tmp_path))
-    apply(table, frame(spark, "gps_points", [fix(1, 1, 1), fix(2, 2, 2)]))
-    before = files_of(1), files_of(2)
-    apply(table, frame(spark, "gps_points", [fix(3, 2, 9, plate=2)]))
-    assert files_of(1) == before[0] != set()
-    assert files_of(2) != before[1]
-    assert table.read().count() == 3
+    apply(table, frame(spark, "gps_points", [fix(k, 2, 2, plate=k) for k in range(5)]))
+    before = files()
+    apply(table, frame(spark, "gps_points", [fix(9, 2, 9, plate=2)]))
+    assert before < files()
+    assert rows_of(spark.read.parquet(*files() - before), "plate") == [(2,)]
+
+
+def test_small_revisions_are_merged_without_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revised_table, "MAX_REVISIONS", 3)
+    fixes = CurrentFixes(spark, str(tmp_path))
+    fixes.merge(frame(spark, "gps_points", [fix(k, 1, 1, plate=k) for k in range(50)]))
+    large = set(fixes.read().inputFiles())
+    for k in range(5):
+        fixes.merge(frame(spark, "gps_points", [fix(100 + k, 1, 2, plate=k % 2)]))
+    expected = [(0, 104), (1, 103), *((k, k) for k in range(2, 50))]
+    assert large < set(fixes.read().inputFiles())
+    assert len({file.rsplit("/", 1)[0] for file in fixes.read().inputFiles()}) <= 3
+    assert rows_of(fixes.read(), "plate", "point_id") == expected
+    fixes.table.compact()
+    assert large.isdisjoint(fixes.read().inputFiles())
+    assert rows_of(fixes.read(), "plate", "point_id") == expected
