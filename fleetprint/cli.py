@@ -6,11 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetprint.learning.requests import answer, answer_self_scaled
+from fleetprint.learning.stages import chain
 from fleetprint.learning.training import Settings
 from fleetprint.operators.labels import plates_as_labels
 from fleetprint.operators.point_ids import with_point_ids
@@ -30,7 +31,7 @@ from fleetprint.plans import (
 from fleetprint.session import session_builder
 from fleetprint.sources.daily_files import DailyFolder, parse_lines
 from fleetprint.sources.model_store import load_model
-from fleetprint.sources.output import JobOutput
+from fleetprint.sources.output import JobOutput, read_feature_csv
 from fleetprint.sources.tables import SCHEMAS
 from fleetprint.streaming.feeds import DailyFileStream
 
@@ -46,7 +47,10 @@ _TRAINING_OPTIONS = {
     "epochs": int,
     "n_classes": int,
     "seed": int,
-    "shards": int,
+    "learners": int,
+    "average_every": int,
+    "branching": int,
+    "boundary": Boundary,
 }
 
 
@@ -81,17 +85,30 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, save and test a classifier; run it again to carry on after a stop."""
-    chosen = {field.name for field in fields(Settings)} & vars(options).keys()
-    settings = Settings(**{name: getattr(options, name) for name in chosen})
+    settings = replace(Settings(), **_training_choices(options))
     output = JobOutput(spark, "train", options.output)
-    training.train_and_test(*_labelled_log(spark, options), settings, output)
+    if options.features:
+        exported = read_feature_csv(spark, options.features)
+        training.train_on_export(exported, _labels(exported, options), settings, output)
+    else:
+        training.train_on_log(*_labelled_log(spark, options), settings, output)
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export a saved model's predictions beside the targets, and report its accuracy."""
     model = load_model(spark, options.model, options.model_name)
-    fixes, labels = _labelled_log(spark, options)
-    scoring.evaluate(fixes, labels, model, options.output, model.n_classes, model.boundary)
+    scoring.evaluate(*_labelled_log(spark, options), model, options.output)
+
+
+def _bundle(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save a model and its preprocessing together, as one fitted chain of stages."""
+    model = load_model(spark, options.model, options.model_name)
+    chain(model).save(options.output)
+
+
+def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Classify every trajectory in a folder of daily CSV logs with a saved chain."""
+    scoring.classify_folder(options.chain, DailyFolder(spark, options.logs), options.output)
 
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -106,8 +123,13 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder and store its result as Parquet."""
     job = jobs()[options.job]
-    stores = "output_dir" in inspect.signature(job).parameters
-    extra = {"output_dir": f"{options.output}/{options.job}"} if stores else {}
+    parameters, extra = inspect.signature(job).parameters, {}
+    if "output_dir" in parameters:
+        extra["output_dir"] = f"{options.output}/{options.job}"
+    if choices := _training_choices(options):
+        if "settings" not in parameters:
+            raise SystemExit(f"{options.job} takes no training options.")
+        extra["settings"] = replace(parameters["settings"].default, **choices)
     JobOutput(spark, options.job, options.output).table("result", job(spark, options.data, **extra))
 
 
@@ -118,7 +140,18 @@ def _labelled_log(spark: SparkSession, options: argparse.Namespace) -> tuple[Dat
         fixes = spark.read.parquet(options.points)
     if "point_id" not in fixes.columns:
         fixes = with_point_ids(fixes)
-    return fixes, spark.read.parquet(options.labels) if options.labels else plates_as_labels(fixes)
+    return fixes, _labels(fixes, options)
+
+
+def _labels(rows: DataFrame, options: argparse.Namespace) -> DataFrame:
+    reader = rows.sparkSession.read
+    return reader.parquet(options.labels) if options.labels else plates_as_labels(rows)
+
+
+def _training_choices(options: argparse.Namespace) -> dict:
+    """The training options that were given."""
+    chosen = {field.name for field in fields(Settings)} & vars(options).keys()
+    return {name: getattr(options, name) for name in chosen}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,22 +167,21 @@ def _parser() -> argparse.ArgumentParser:
 
     append, preprocess, train = command(_ingest), command(_preprocess), command(_train)
     evaluate, classify = command(_evaluate), command(_classify)
-    for sub in (append, preprocess):
+    bundle, predict = command(_bundle), command(_predict)
+    for sub in (append, preprocess, predict):
         sub.add_argument("--logs", required=True, help="folder of daily CSV files")
-    for sub in (preprocess, train):
-        sub.add_argument("--boundary", type=Boundary, choices=Boundary, default=Boundary.PLATE_DAY)
+    preprocess.add_argument("--boundary", type=Boundary, choices=Boundary, default="plate_day")
+    predict.add_argument("--chain", required=True, help="folder of a saved chain")
 
     for sub in (train, evaluate):
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--logs", help="folder of daily CSV files")
         source.add_argument("--points", help="Parquet table of fixes")
+        if sub is train:
+            source.add_argument("--features", help="feature CSV, as `preprocess` exports it")
         sub.add_argument("--labels", help="Parquet table of plate and label (default: the plate)")
-    for name, kind in _TRAINING_OPTIONS.items():
-        flag, default = f"--{name.replace('_', '-')}", getattr(Settings, name)
-        train.add_argument(flag, type=kind, default=default, help="default: %(default)s")
-    train.add_argument("--quartile-scaling", action="store_true", help="resist position jumps")
 
-    for sub in (evaluate, classify):
+    for sub in (evaluate, classify, bundle):
         sub.add_argument("--model", required=True, help="folder of a saved model")
         sub.add_argument("--model-name", help="which one, if the folder holds several")
     classify.add_argument("--traces", required=True, help="table of request_id and points")
@@ -164,4 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder that holds the input tables")
+
+    for sub in (train, run):
+        group = sub.add_argument_group("training options", argument_default=argparse.SUPPRESS)
+        for name, kind in _TRAINING_OPTIONS.items():
+            usual = f"usually {getattr(Settings, name)}"
+            group.add_argument(f"--{name.replace('_', '-')}", type=kind, help=usual)
+        group.add_argument("--quartile-scaling", action="store_true", help="resist position jumps")
     return parser

@@ -9,12 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.typing import ArrayLike
 
+from fleetprint.learning.class_tree import ClassTree
+
 # Blocks of rows in each recurrent tensor: r, z, n for a GRU and i, f, g, o for an LSTM.
 GATES = {"gru": 3, "lstm": 4}
 
-# Every executor receives all weights, so their number is bounded: 128 MB as doubles.
-MAX_WEIGHTS = 16_000_000
-
 
 class ModelError(ValueError):
     """A model is absent, or cannot be used as it is described."""
@@ -24,8 +23,7 @@ class ModelError(ValueError):
 class Architecture:
     """Stacked GRU or LSTM layers, whose top state at the last step feeds a linear layer.
 
-    With ``output_digits`` above 1, a class is written as that many digits and the outputs hold one
-    softmax for each, so that the linear layer stays small however many classes there are.
+    That layer has one output per class or, with a ``tree``, the outputs of the tree's heads.
     """
 
     cell: str
@@ -34,16 +32,16 @@ class Architecture:
     num_layers: int
     output_size: int
     dropout: float
-    output_digits: int = 1
+    tree: ClassTree | None = None
 
     def __post_init__(self):
         sizes = (self.input_size, self.hidden_size, self.num_layers, self.output_size)
         if self.cell not in GATES:
             raise ModelError(f"The cell must be one of {sorted(GATES)}, not {self.cell!r}.")
-        if min(sizes) < 1 or not 0 <= self.dropout < 1:
-            raise ModelError(f"Sizes must be positive and dropout from 0 to below 1: {self}")
-        if self.n_weights > MAX_WEIGHTS:
-            raise ModelError(f"{self.n_weights} weights are more than the {MAX_WEIGHTS} allowed.")
+        if min(sizes) < 1:
+            raise ModelError(f"Sizes must be positive: {self}")
+        if self.output_size != self.classes.output_size:
+            raise ModelError(f"{self.tree} does not have {self.output_size} outputs.")
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
@@ -63,9 +61,14 @@ class Architecture:
         return sum(map(math.prod, self.shapes.values()))
 
     @property
-    def digit_base(self) -> int:
-        """The number of values that each output digit can take."""
-        return self.output_size // self.output_digits
+    def classes(self) -> ClassTree:
+        """How the outputs stand for classes. A plain softmax is a tree of one level."""
+        return self.tree or ClassTree(self.output_size, self.output_size)
+
+    def head(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix and the bias of the linear layer."""
+        tensors = self.tensors(weights)
+        return tensors["fc.weight"], tensors["fc.bias"]
 
     def tensors(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """The named tensors, as views into one flat vector of all weights."""

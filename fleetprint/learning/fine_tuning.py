@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetprint.learning.adam import Adam
 from fleetprint.learning.architecture import Architecture
 from fleetprint.learning.model import TrajectoryModel, feature_columns
 from fleetprint.learning.network import Sequences, loss_and_gradient
-from fleetprint.learning.shards import LabelledCount, Shards, shard_count
+from fleetprint.learning.shards import Partial, average, deal
+from fleetprint.operators.labels import LabelledCount
+from fleetprint.storage import materialize
 
 
 class Iteration(NamedTuple):
@@ -25,28 +29,29 @@ class Iteration(NamedTuple):
 
 
 def fine_tune(
-    model: TrajectoryModel, features: DataFrame, updates: int = 5, learning_rate: float = 0.0005
+    model: TrajectoryModel, sequences: DataFrame, updates: int = 5, learning_rate: float = 0.0005
 ) -> tuple[TrajectoryModel, list[Iteration]]:
-    """A copy of ``model`` after Adam ``updates`` on labelled point features, and the losses.
+    """A copy of ``model`` after Adam ``updates``, and the losses along the way.
 
-    There is no dropout and no shuffling, and the shards' gradients simply add up, so the result
-    does not depend on how the data is divided. The model keeps its ranges and length cap.
+    ``sequences`` come from the model's own encoding, and have a ``label``. There is no dropout and
+    no shuffling, and the shards' gradients simply add up, so the result does not depend on how the
+    data is divided.
     """
-    labels = LabelledCount(*features.agg(LabelledCount.measure()).first()[0])
+    n_shards = sequences.sparkSession.sparkContext.defaultParallelism
+    rows = sequences.select("trajectory_id", "label", "sequence")
+    shards = materialize(deal(rows, n_shards, F.hash("trajectory_id")))
+    labels = LabelledCount(*shards.agg(LabelledCount.measure()).first()[0])
     labels.require_classes(model.n_classes)
-    n_trajectories = labels.n_trajectories
-    if not n_trajectories:
+    if not labels.n_trajectories:
         return model, []
-    count = shard_count(n_trajectories, model.encoding.length_cap)
-    shards = Shards(model.encoding.sequences(features), count)
     task = partial(_shard_gradient, model.architecture, feature_columns(model.features))
 
     adam, history = Adam.start(model.weights), []
     for iteration in range(updates + 1):
-        means = shards.sum(task, adam.weights) / n_trajectories
-        history.append(Iteration(iteration, n_trajectories, float(means[0])))
+        (count, loss), gradient = average(shards, n_shards, task, adam.weights)
+        history.append(Iteration(iteration, int(count), float(loss / count)))
         if iteration < updates:
-            adam.update(means[1:], learning_rate)
+            adam.update(gradient, learning_rate)
     return model.with_weights(adam.weights), history
 
 
@@ -54,10 +59,16 @@ def _shard_gradient(
     architecture: Architecture,
     columns: list[int],
     shard: int,
-    rows: pa.RecordBatch,
+    batches: Iterator[pa.RecordBatch],
     weights: np.ndarray,
-) -> np.ndarray:
-    """A shard's summed loss, followed by the gradient of that sum."""
-    sequences, labels = Sequences(rows["sequence"], columns, np.float64), rows["label"].to_numpy()
-    batches = sequences.by_length(architecture.hidden_size)
-    return sum(np.append(*loss_and_gradient(architecture, weights, b, labels)) for b in batches)
+) -> Partial:
+    """A shard's number of sequences and summed loss, and the gradient of its mean loss."""
+    totals, gradient = np.zeros(2), np.zeros_like(weights)
+    for rows in batches:
+        sequences = Sequences(rows["sequence"], columns, np.float64)
+        labels = rows["label"].to_numpy()
+        for batch in sequences.by_length(architecture.hidden_size):
+            loss, slope = loss_and_gradient(architecture, weights, batch, labels)
+            totals += len(batch.members), loss
+            gradient += slope
+    return Partial(totals, gradient / totals[0])

@@ -12,7 +12,9 @@ from fleetprint.storage import materialize
 
 
 def with_loss(scored: DataFrame) -> DataFrame:
-    """Replace ``logits`` by each trajectory's cross-entropy ``loss``."""
+    """Replace ``logits`` by each trajectory's cross-entropy ``loss``, unless it has one."""
+    if "logits" not in scored.columns:
+        return scored
     return scored.withColumn("loss", cross_entropy(F.col("logits"), F.col("label"))).drop("logits")
 
 
@@ -83,11 +85,35 @@ def head_to_head(scored: dict[str, DataFrame]) -> DataFrame:
     return outcomes.agg(F.array(*summaries).alias("models")).select(F.inline("models"))
 
 
-def daily_votes(scored: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+def daily_votes(scored: DataFrame) -> DataFrame:
     """The class that most trajectories of each plate and day were given; the lowest on a tie."""
-    votes = F.array(*(F.count_if(F.col("prediction") == k) for k in range(n_classes)))
-    return scored.groupBy("plate", F.to_date("fix_time").alias("fix_date")).agg(
-        F.count("*").alias("n_trajectories"),
-        argmax_class(votes).alias("prediction"),
-        F.array_max(votes).alias("n_votes"),
+    votes = scored.groupBy("plate", F.to_date("fix_time").alias("fix_date"), "prediction").count()
+    return votes.groupBy("plate", "fix_date").agg(
+        F.sum("count").alias("n_trajectories"),
+        F.expr("max_by(prediction, struct(count, -prediction)) AS prediction"),
+        F.max("count").alias("n_votes"),
+    )
+
+
+def scaling_outcomes(answers: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """Per label, how often the predictions ``stored`` and ``self`` are right, and right alone."""
+    scalings = "stored", "self"
+    counts = answers.groupBy("label").agg(
+        F.count("*").alias("n_traces"),
+        F.expr("count_if(stored = label AND self = label) AS n_both"),
+        *(F.expr(f"count_if({scaling} = label) AS {scaling}") for scaling in scalings),
+    )
+    classes = answers.sparkSession.range(n_classes).toDF("label")
+    return (
+        classes.join(counts, "label", "left")
+        .fillna(0)
+        .unpivot(["label", "n_traces", "n_both"], list(scalings), "scaling", "n_correct")
+        .selectExpr(
+            "scaling",
+            "label",
+            "n_traces",
+            "n_correct",
+            "n_correct - n_both AS n_only_correct",
+            "try_divide(100d * n_correct, n_traces) AS accuracy_percent",
+        )
     )

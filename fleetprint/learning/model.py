@@ -8,13 +8,24 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from fleetprint.functions.scores import argmax_class
 from fleetprint.learning.architecture import Architecture, ModelError
-from fleetprint.learning.network import Sequences, all_logits
+from fleetprint.learning.model_files import ModelParts, read_parts, write_parts
+from fleetprint.learning.network import Sequences, all_logits, final_states
+from fleetprint.learning.shards import broadcast_weights
 from fleetprint.operators.encoding import Encoding
 from fleetprint.operators.scaling import FEATURES, STEP_FEATURES
 from fleetprint.operators.trajectories import Boundary
@@ -23,11 +34,15 @@ from fleetprint.operators.trajectories import Boundary
 MAX_LOGITS_PER_BATCH = 2_000_000
 
 
-class TrajectoryModel(Model):
+class TrajectoryModel(Model, MLReadable, MLWritable):
     """A recurrent network together with everything needed to prepare its input.
 
     ``transform`` takes unscaled point features and gives one row per trajectory, with the
-    ``length`` that the model read, its ``logits`` and its ``prediction``.
+    ``length`` that the model read, its ``logits`` and its ``prediction``. A model with a class tree
+    has too many classes to list; in place of ``logits`` it gives the ``loss`` of the row's label.
+
+    Scoring is in double precision. Setting the parameter ``precision`` to ``float32`` about halves
+    its cost, and is good to some five decimals.
 
     Args:
         weights: All tensors in one vector; see :meth:`Architecture.flatten`.
@@ -35,6 +50,8 @@ class TrajectoryModel(Model):
         boundary: How the log was cut into the trajectories that the model was trained on.
     """
 
+    precision = Param(Params._dummy(), "precision", "float64 or float32", TypeConverters.toString)
+
     def __init__(
         self,
         architecture: Architecture,
@@ -44,6 +61,7 @@ class TrajectoryModel(Model):
         boundary: Boundary = Boundary.PLATE_DAY,
     ):
         super().__init__()
+        self._setDefault(precision="float64")
         usual = STEP_FEATURES if architecture.input_size == len(STEP_FEATURES) else FEATURES
         self.architecture = architecture
         self.weights = weights
@@ -53,43 +71,60 @@ class TrajectoryModel(Model):
 
     @property
     def n_classes(self) -> int:
-        return self.architecture.digit_base**self.architecture.output_digits
+        return self.architecture.classes.n_classes
 
-    def with_weights(self, weights: np.ndarray) -> TrajectoryModel:
-        inputs = self.encoding, self.features, self.boundary
-        return TrajectoryModel(self.architecture, weights, *inputs)
+    @property
+    def parts(self) -> ModelParts:
+        return ModelParts(*attrgetter(*ModelParts._fields)(self))
 
-    def same_as(self, other: TrajectoryModel) -> bool:
-        """True if both have equal settings and weights, and so always predict alike."""
-        settings = attrgetter("architecture", "encoding", "features", "boundary")
-        return settings(self) == settings(other) and np.array_equal(self.weights, other.weights)
+    def with_weights(self, weights: np.ndarray) -> TrajectoryModel:
+        return TrajectoryModel(*self.parts._replace(weights=weights))
 
     def score(self, sequences: DataFrame) -> DataFrame:
-        """Replace the scaled ``sequence`` of each row by ``logits`` and a ``prediction``."""
+        """Replace the scaled ``sequence`` of each row by the model's outputs."""
         architecture, columns = self.architecture, feature_columns(self.features)
         if len(columns) != architecture.input_size:
             raise ModelError(f"{architecture.input_size} inputs cannot read {self.features}.")
-        weights = sequences.sparkSession.sparkContext.broadcast(self.weights)
+        precision = {"float64": np.float64, "float32": np.float32}[self.getOrDefault("precision")]
+        weights = broadcast_weights(sequences.sparkSession, self.weights.astype(precision))
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            size = max(MAX_LOGITS_PER_BATCH // architecture.output_size, 1)
+            size = max(MAX_LOGITS_PER_BATCH // architecture.classes.width, 1)
             for batch in batches:
                 for start in range(0, batch.num_rows, size):
                     yield _scored(batch.slice(start, size), architecture, weights.value, columns)
 
-        kept = StructType([field for field in sequences.schema if field.name != "sequence"])
-        scored = sequences.mapInArrow(score_batches, kept.add("logits", ArrayType(DoubleType())))
-        return scored.withColumn("prediction", self._prediction())
+        kept = [field for field in sequences.schema if field.name != "sequence"]
+        added = "prediction bigint, loss double" if architecture.tree else "logits array<double>"
+        schema = StructType([*kept, *StructType.fromDDL(added)])
+        scored = sequences.mapInArrow(score_batches, schema)
+        if architecture.tree:
+            return scored
+        return scored.withColumn("prediction", argmax_class(F.col("logits")))
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.score(self.encoding.sequences(dataset))
 
-    def _prediction(self) -> Column:
-        base, n_digits = self.architecture.digit_base, self.architecture.output_digits
-        if n_digits == 1:
-            return argmax_class(F.col("logits"))
-        digits = (argmax_class(F.slice("logits", k * base + 1, base)) for k in range(n_digits))
-        return sum(digit * base**k for k, digit in enumerate(digits))
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        write_parts(self.sparkSession, self.instance.parts, path, self.instance.uid)
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> TrajectoryModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = TrajectoryModel(*read_parts(self.sparkSession, path, None))
+        DefaultParamsReader.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
+        return model
 
 
 def feature_columns(features: Sequence[str]) -> list[int]:
@@ -100,7 +135,16 @@ def feature_columns(features: Sequence[str]) -> list[int]:
 def _scored(
     rows: pa.RecordBatch, architecture: Architecture, weights: np.ndarray, columns: list[int]
 ) -> pa.RecordBatch:
-    scores = all_logits(architecture, weights, Sequences(rows["sequence"], columns, np.float64))
-    offsets = np.arange(0, scores.size + 1, architecture.output_size)
-    logits = pa.ListArray.from_arrays(offsets, scores.ravel())
-    return rows.drop_columns("sequence").append_column("logits", logits)
+    sequences = Sequences(rows["sequence"], columns, weights.dtype)
+    rows = rows.drop_columns("sequence")
+    if not (tree := architecture.tree):
+        scores = all_logits(architecture, weights, sequences).astype(np.float64)
+        offsets = np.arange(0, scores.size + 1, architecture.output_size)
+        return rows.append_column("logits", pa.ListArray.from_arrays(offsets, scores.ravel()))
+
+    inputs = *architecture.head(weights), final_states(architecture, weights, sequences)
+    given = rows["label"] if "label" in rows.column_names else pa.nulls(len(rows), pa.int64())
+    labels = given.fill_null(-1).to_numpy()
+    known = (labels >= 0) & (labels < tree.n_classes)
+    losses = pa.array(tree.losses(*inputs, labels * known)[0], mask=~known)
+    return rows.append_column("prediction", tree.predict(*inputs)).append_column("loss", losses)

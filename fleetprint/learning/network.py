@@ -17,9 +17,6 @@ from fleetprint.learning.architecture import GATES, Architecture
 # Steps times hidden units in one batch of `Sequences.by_length`; bounds a task's working memory.
 _CELLS_PER_BATCH = 2_000_000
 
-# See `all_logits`: hidden units of a wide network, size of a far-out input, margin of a near tie.
-_WIDE, _FAR_OUT, _NEAR_TIE = 64, 1e6, 2e-3
-
 _HALF = np.array(0.5, np.float32)
 
 
@@ -32,10 +29,9 @@ class Sequences:
         values = column.flatten().flatten().to_numpy().reshape(self.lengths.sum(), -1)
         self.steps = values.take(columns, axis=1).astype(dtype, copy=False)
 
-    def by_length(self, hidden_size: int, wanted: np.ndarray | None = None) -> Iterator[Batch]:
-        """All sequences, or those marked as ``wanted``, in batches of similar length."""
+    def by_length(self, hidden_size: int) -> Iterator[Batch]:
+        """All sequences, in batches of similar length."""
         order = np.argsort(self.lengths, kind="stable")
-        order = order if wanted is None else order[wanted[order]]
         batch_of = np.cumsum(self.lengths[order]) * hidden_size // _CELLS_PER_BATCH
         return (Batch(self, order[batch_of == number]) for number in np.unique(batch_of))
 
@@ -65,24 +61,23 @@ class Batch:
 
 
 def all_logits(architecture: Architecture, weights: np.ndarray, sequences: Sequences) -> np.ndarray:
-    """One row of logits per sequence, with dropout off.
+    """One row of logits per sequence, with dropout off and in the precision of ``weights``."""
+    head, head_bias = architecture.head(weights)
+    return final_states(architecture, weights, sequences) @ head.T + head_bias
 
-    A wide network runs twice as fast in single precision, which is good to about five decimals. It
-    is run in double precision only where that might not decide the class: for near ties, and for
-    inputs so far out of range that they swamp the other terms.
-    """
-    scores = np.zeros((len(sequences.lengths), architecture.output_size))
-    undecided = np.ones(len(scores), bool)
-    if architecture.hidden_size >= _WIDE:
-        in_range = np.maximum.reduceat(np.abs(sequences.steps).max(1), sequences.starts) < _FAR_OUT
-        single = weights.astype(np.float32)
-        for batch in sequences.by_length(architecture.hidden_size, in_range):
-            scores[batch.members] = _logits(architecture, single, batch)
-        best_two = np.sort(scores.reshape(len(scores), -1, architecture.digit_base))[..., -2:]
-        undecided = ~in_range | (np.ptp(best_two, axis=2).min(1) < _NEAR_TIE)
-    for batch in sequences.by_length(architecture.hidden_size, undecided):
-        scores[batch.members] = _logits(architecture, weights, batch)
-    return scores
+
+def final_states(
+    architecture: Architecture, weights: np.ndarray, sequences: Sequences
+) -> np.ndarray:
+    """The top layer's state at the last step of each sequence, with dropout off."""
+    layers = _layers(architecture, weights)
+    final = np.empty((len(sequences.lengths), architecture.hidden_size), weights.dtype)
+    for batch in sequences.by_length(architecture.hidden_size):
+        states = batch.steps
+        for layer in layers:
+            states = _run_layer(architecture.cell, layer, states, batch)[0]
+        final[batch.members] = states[batch.last]
+    return final
 
 
 def loss_and_gradient(
@@ -93,7 +88,7 @@ def loss_and_gradient(
     random: np.random.Generator | None = None,
 ) -> tuple[float, np.ndarray]:
     """The cross-entropy summed over a batch, and its gradient. ``random`` turns dropout on."""
-    *layers, (head, head_bias) = _layers(architecture, weights)
+    layers = _layers(architecture, weights)
     keep = weights.dtype.type(1 - architecture.dropout)
     inputs, passes = batch.steps, []
     for layer in layers:
@@ -101,32 +96,24 @@ def loss_and_gradient(
         mask = (random.random(states.shape, np.float32) < keep) / keep if random else 1
         passes.append((inputs, states, backward, mask))
         inputs = states * mask
-    top = inputs[batch.last]
-    loss, d_logits = _cross_entropy(architecture, top @ head.T + head_bias, labels[batch.members])
+    losses, (*gradients, d_top) = architecture.classes.losses(
+        *architecture.head(weights), inputs[batch.last], labels[batch.members]
+    )
 
-    gradients = [d_logits.T @ top, d_logits.sum(0)]
     d_states = np.zeros_like(inputs)
-    d_states[batch.last] = d_logits @ head
+    d_states[batch.last] = d_top
     for (w_ih, *_), (inputs, states, backward, mask) in zip(layers[::-1], passes[::-1]):
         d_u, d_v = backward(d_states * mask)
         gradients[:0] = d_u.T @ inputs, d_v.T @ batch.previous(states), d_u.sum(0), d_v.sum(0)
         d_states = d_u @ np.vstack(w_ih)
-    return loss, np.concatenate(gradients, axis=None)
-
-
-def _logits(architecture: Architecture, weights: np.ndarray, batch: Batch) -> np.ndarray:
-    *layers, (head, head_bias) = _layers(architecture, weights)
-    states = batch.steps.astype(weights.dtype, copy=False)
-    for layer in layers:
-        states = _run_layer(architecture.cell, layer, states, batch)[0]
-    return states[batch.last] @ head.T + head_bias
+    return float(losses.sum()), np.concatenate(gradients, axis=None)
 
 
 def _layers(architecture: Architecture, weights: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Each layer's two matrices and two biases, split by gate, and lastly those of the head."""
-    *recurrent, head, head_bias = architecture.tensors(weights).values()
+    """Each recurrent layer's two matrices and two biases, split by gate."""
+    recurrent = list(architecture.tensors(weights).values())[:-2]
     by_gate = [t.reshape(GATES[architecture.cell], architecture.hidden_size, -1) for t in recurrent]
-    return [*zip(*(by_gate[k::4] for k in range(4))), (head, head_bias)]
+    return list(zip(*(by_gate[k::4] for k in range(4))))
 
 
 def _run_layer(cell: str, layer: tuple, inputs: np.ndarray, batch: Batch) -> tuple:
@@ -206,16 +193,3 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     values *= _HALF
     values += _HALF
     return values
-
-
-def _cross_entropy(architecture: Architecture, scores, labels) -> tuple[float, np.ndarray]:
-    """The summed loss of one softmax per output digit, and its gradient by the logits."""
-    base = architecture.digit_base
-    digits = (labels[:, None] // base ** np.arange(architecture.output_digits) % base).ravel()
-    by_digit = scores.reshape(-1, base)
-    log_chances = by_digit - by_digit.max(1, keepdims=True)
-    log_chances -= np.log(np.exp(log_chances).sum(1, keepdims=True))
-    wanted = np.arange(len(digits)), digits
-    gradient = np.exp(log_chances)
-    gradient[wanted] -= 1
-    return -float(log_chances[wanted].sum()), gradient.reshape(scores.shape)

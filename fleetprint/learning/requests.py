@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 
 from fleetprint.learning.model import TrajectoryModel
 from fleetprint.operators import traces
-from fleetprint.operators.encoding import TRAJECTORY_LENGTH
+from fleetprint.operators.cleaning import with_fix_date
+from fleetprint.operators.encoding import TRAJECTORY_LENGTH, Encoding, trajectory_facts
+from fleetprint.operators.labels import only_labelled
 from fleetprint.operators.lengths import cap_at, length_percentile
-from fleetprint.operators.scaling import scale_within
+from fleetprint.operators.scaling import FEATURES, scale_by_columns, scale_within
 from fleetprint.operators.sequences import assemble
+from fleetprint.operators.splits import select_trajectories
+from fleetprint.operators.trajectories import TrackLog
+from fleetprint.storage import materialize
 
 REQUESTS_PER_TASK = 50_000
+STEPS_PER_TASK = 2_000_000
 
 
 def answer(requests: DataFrame, model: Transformer) -> DataFrame:
@@ -41,6 +47,34 @@ def answer_self_scaled(requests: DataFrame, model: TrajectoryModel) -> DataFrame
     return _one_per_request(requests, model.score(sequences))
 
 
+def answer_logged_days(points: DataFrame, labels: DataFrame, model: TrajectoryModel) -> DataFrame:
+    """Each labelled plate's day as a request: its ``label``, and both answers to it.
+
+    ``stored`` is the prediction of :func:`answer`, and ``self`` that of :func:`answer_self_scaled`.
+    A logged day may be too long for one row, so it is never made into a list: its ranges and its
+    cap are merged from those of its trajectories.
+    """
+    features = TrackLog(points).features("plate", "fix_time")
+    trajectories = with_fix_date(trajectory_facts(features))
+    days = trajectories.groupBy("plate", "fix_date").agg(
+        F.min("trajectory_id").alias("trajectory_id"),
+        F.min_by("n_points", "trajectory_id").alias("first_length"),
+        *Encoding.merged_measures(),
+    )
+    needed = F.least("first_length", F.greatest("length_cap", F.lit(model.encoding.length_cap)))
+    days = only_labelled(days, labels, model.n_classes).withColumn("n_points", needed)
+    steps = features.select("trajectory_id", "step", *FEATURES)
+    first = materialize(select_trajectories(steps, days))
+
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    first = first.repartition(max(cores, first.count() // STEPS_PER_TASK), "trajectory_id")
+    stored = model.transform(first.select(*steps.columns, "label"))
+    own = model.score(assemble(scale_by_columns(first), F.col("length_cap"), element_type="double"))
+    return stored.selectExpr("trajectory_id", "label", "prediction AS stored").join(
+        own.selectExpr("trajectory_id", "prediction AS self"), "trajectory_id"
+    )
+
+
 def _first_trajectories(requests: DataFrame, features: DataFrame) -> DataFrame:
     """The rows to score, in tasks sized by their work. Spark would size them by their few bytes."""
     cores = requests.sparkSession.sparkContext.defaultParallelism

@@ -1,4 +1,4 @@
-"""Labelled sequences dealt into shards, for jobs that pass over them many times."""
+"""Running a step of learning on all shards of a table at once, and averaging what comes back."""
 
 from __future__ import annotations
 
@@ -9,95 +9,97 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetprint.storage import materialize
+from fleetprint.learning.architecture import ModelError
 
-# A task holds its whole shard: at most about this many steps, of 36 or 72 bytes each.
-MAX_SHARD_STEPS = 4_000_000
+# Every executor receives a whole model, so its size is checked against this setting first.
+BROADCAST_SETTING = "spark.fleetprint.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 256 * 2**20
 
 # No task, nor the application itself, receives more partial results than this at once.
 MAX_MERGE_BYTES = 128 * 2**20
 
-_PARTIAL_SCHEMA = "part int, vector binary"
+_PARTIAL_SCHEMA = "part int, totals array<double>, mean binary"
 
-ShardTask = Callable[[int, pa.RecordBatch, np.ndarray], np.ndarray]
-"""From a shard's number, its rows and the current model state to a vector of partial sums."""
 
+class Partial(NamedTuple):
+    """What some rows gave: ``totals`` to add up, the first being their number, and a ``mean``."""
 
-def shard_count(n_sequences: int, length_cap: int, wanted: int | None = None) -> int:
-    """How many shards to use; never so few that one would outgrow a task.
+    totals: np.ndarray
+    mean: np.ndarray
 
-    By default the number of shards and their size both grow with the square root of the data, which
-    balances parallelism against the updates that a shard makes in an epoch. It ignores the size of
-    the cluster, so that a run makes the same batches anywhere.
-    """
-    balanced = wanted or math.ceil(math.sqrt(n_sequences / 128))
-    return max(balanced, math.ceil(n_sequences * length_cap / MAX_SHARD_STEPS), 1)
-
-
-class LabelledCount(NamedTuple):
-    """The number of trajectories in a table of point features, and the range of their labels."""
-
-    n_trajectories: int
-    lowest_label: int
-    highest_label: int
-
-    @staticmethod
-    def measure() -> Column:
-        """The aggregate of these fields, in which a missing label counts as -1."""
-        return F.expr("struct(count_if(step = 0), nvl(min(nvl(label, -1)), 0), nvl(max(label), 0))")
-
-    def require_classes(self, n_classes: int) -> None:
-        if self.lowest_label < 0 or self.highest_label >= n_classes:
-            raise ValueError(f"Every trajectory needs a label from 0 to {n_classes - 1}.")
 
+ShardTask = Callable[[int, Iterator[pa.RecordBatch], np.ndarray], Partial]
+"""From a shard's number, its rows as they stream in, and the current model state."""
 
-class Shards:
-    """Rows of ``trajectory_id``, ``label`` and ``sequence``, shuffled once and stored by shard."""
 
-    def __init__(self, sequences: DataFrame, count: int):
-        self.count = count
-        shard = F.pmod(F.hash("trajectory_id"), F.lit(count))
-        rows = sequences.select("trajectory_id", "label", "sequence").repartitionById(count, shard)
-        self.rows = materialize(rows.sortWithinPartitions("trajectory_id"))
+def broadcast_weights(spark: SparkSession, weights: np.ndarray) -> Broadcast:
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if weights.nbytes > limit:
+        raise ModelError(f"The model takes {weights.nbytes} bytes; {BROADCAST_SETTING} is {limit}.")
+    return spark.sparkContext.broadcast(weights)
 
-    def sum(self, task: ShardTask, state: np.ndarray) -> np.ndarray:
-        """Run ``task`` on every shard and add up its results, which are about as long as ``state``.
 
-        The vectors are added on the executors, level by level, until few enough are left to fetch.
-        They are always added in the same order, so reruns and retries agree to the last bit.
-        """
-        shared_state = self.rows.sparkSession.sparkContext.broadcast(state)
+def deal(sequences: DataFrame, n_shards: int, draw: Column) -> DataFrame:
+    """One partition per shard. ``draw`` decides a row's shard and its place there."""
+    dealt = sequences.repartitionById(n_shards, F.pmod(draw, F.lit(n_shards)).cast("int"))
+    return dealt.sortWithinPartitions(draw, "trajectory_id")
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if shard := list(batches):
-                number = TaskContext.get().partitionId()
-                yield _partial(task(number, pa.concat_batches(shard), shared_state.value))
 
-        partials, n_partials = self.rows.mapInArrow(run, _PARTIAL_SCHEMA), self.count
-        fan_in = max(MAX_MERGE_BYTES // state.nbytes, 2)
-        while n_partials > fan_in:
-            n_partials = math.ceil(n_partials / fan_in)
-            groups = partials.repartitionById(n_partials, "part").sortWithinPartitions("part")
-            partials = groups.mapInArrow(_add_up, _PARTIAL_SCHEMA)
-        try:
-            return _total(partials.toArrow().sort_by("part").to_batches())
-        finally:
-            shared_state.destroy()
+def average(shards: DataFrame, n_shards: int, task: ShardTask, state: np.ndarray) -> Partial | None:
+    """Run ``task`` on every shard from :func:`deal`, and merge the results; None without rows.
 
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if first := next(batches, None):
-        yield _partial(_total(chain([first], batches)))
-
-
-def _total(partials: Iterable[pa.RecordBatch]) -> np.ndarray:
-    return sum(np.frombuffer(cell.as_buffer()) for batch in partials for cell in batch["vector"])
-
-
-def _partial(vector: np.ndarray) -> pa.RecordBatch:
+    Means travel in the type of ``state``. They are merged on the executors, level by level, until
+    few enough are left to fetch, and always in the same order, so reruns agree to the last bit.
+    """
+    shared_state, kind = broadcast_weights(shards.sparkSession, state), state.dtype
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if first := next(batches, None):
+            number = TaskContext.get().partitionId()
+            yield _as_row(task(number, chain([first], batches), shared_state.value), kind)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if merged := _merged(batches, kind):
+            yield _as_row(merged, kind)
+
+    partials, n_partials = shards.mapInArrow(run, _PARTIAL_SCHEMA), n_shards
+    fan_in = max(MAX_MERGE_BYTES // state.nbytes, 2)
+    while n_partials > fan_in:
+        n_partials = math.ceil(n_partials / fan_in)
+        groups = partials.repartitionById(n_partials, "part").sortWithinPartitions("part")
+        partials = groups.mapInArrow(merge, _PARTIAL_SCHEMA)
+    try:
+        return _merged(partials.toArrow().sort_by("part").to_batches(), kind)
+    finally:
+        shared_state.destroy()
+
+
+def in_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly ``size``, but for the last."""
+    waiting = None
+    for batch in batches:
+        waiting = pa.concat_batches([waiting, batch]) if waiting else batch
+        while len(waiting) >= size:
+            yield waiting[:size]
+            waiting = waiting[size:]
+    if waiting:
+        yield waiting
+
+
+def _merged(batches: Iterable[pa.RecordBatch], kind: np.dtype) -> Partial | None:
+    totals = weighted = 0
+    for batch in batches:
+        for own, mean in zip(batch["totals"].to_pylist(), batch["mean"]):
+            totals += np.array(own)
+            weighted += own[0] * np.frombuffer(mean.as_buffer(), kind).astype(np.float64)
+    return Partial(totals, (weighted / totals[0]).astype(kind)) if np.any(totals) else None
+
+
+def _as_row(partial: Partial, kind: np.dtype) -> pa.RecordBatch:
     part = pa.array([TaskContext.get().partitionId()], pa.int32())
-    return pa.record_batch({"part": part, "vector": [vector.astype(np.float64).tobytes()]})
+    totals, mean = np.asarray(partial.totals, np.float64), partial.mean.astype(kind).tobytes()
+    return pa.record_batch({"part": part, "totals": [totals], "mean": [mean]})

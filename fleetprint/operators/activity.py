@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetprint.functions.clock import seconds_between
 from fleetprint.functions.geodesy import great_circle_distance, map_cell
 from fleetprint.operators.cleaning import clean
-from fleetprint.operators.labels import only_labelled
+from fleetprint.operators.labels import only_labelled_fixes
 from fleetprint.operators.quantiles import exact_quantiles
 from fleetprint.operators.runs import Measure, Runs
 from fleetprint.operators.trajectories import (
@@ -55,10 +55,12 @@ def daily_activity(trips: DataFrame) -> DataFrame:
 def class_hours(points: DataFrame, labels: DataFrame) -> DataFrame:
     """Fixes, plates, active share and exact median speed, per class and hour of the day."""
     keys = ["label", "hour_of_day"]
-    speeds = TrackLog(points).motion.selectExpr(
-        "plate", "hour(fix_time) AS hour_of_day", f"{IS_ACTIVE} AS active", "speed"
+    log = TrackLog(points)
+    speeds = materialize(
+        only_labelled_fixes(log, log.motion, labels).selectExpr(
+            "plate", "label", "hour(fix_time) AS hour_of_day", f"{IS_ACTIVE} AS active", "speed"
+        )
     )
-    speeds = materialize(only_labelled(speeds, labels))
     counts = speeds.groupBy(*keys).agg(
         F.count("*").alias("n_points"),
         F.count_distinct("plate").alias("n_plates"),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetprint.operators.lengths import cap_at, length_percentile
-from fleetprint.operators.scaling import FEATURES, Ranges
+from fleetprint.operators.lengths import cap_at, fit_cap, length_percentile
+from fleetprint.operators.scaling import FEATURES, SCALED_FEATURES, Ranges
 from fleetprint.operators.sequences import assemble
 
 # In a table of point features, this is non-null once per trajectory.
@@ -27,8 +27,12 @@ class Encoding:
     @staticmethod
     def measures() -> list[Column]:
         """The aggregates of a table of unscaled features that :meth:`from_row` reads."""
-        cap = F.nvl(cap_at(length_percentile(F.expr(TRAJECTORY_LENGTH))), F.lit(1))
-        return [*Ranges.measures(), cap.alias("length_cap")]
+        return [*Ranges.measures(), _cap_measure(F.expr(TRAJECTORY_LENGTH))]
+
+    @staticmethod
+    def merged_measures() -> list[Column]:
+        """The same aggregates, of a table of :func:`trajectory_facts`."""
+        return [*Ranges.merged_measures(), _cap_measure(F.col("n_points"))]
 
     @classmethod
     def from_row(cls, row: Row) -> Encoding:
@@ -39,6 +43,15 @@ class Encoding:
         """The ranges of a table of unscaled features, and the 95th percentile of its lengths."""
         return cls.from_row(features.agg(*cls.measures()).first())
 
+    @classmethod
+    def cap_only(cls, trajectories: DataFrame) -> Encoding:
+        """The cap of some trajectories, with ranges that leave every feature as it is."""
+        ranges = Ranges((0.0,) * len(SCALED_FEATURES), (1.0,) * len(SCALED_FEATURES))
+        return cls(ranges, fit_cap(trajectories, "n_points") or 1)
+
+    def narrowed_to_quartiles(self, features: DataFrame) -> Encoding:
+        return replace(self, ranges=self.ranges.narrowed_to_quartiles(features))
+
     def sequences(self, features: DataFrame, element_type: str = "double") -> DataFrame:
         """One sequence per trajectory of a table of unscaled features, from a log or from traces.
 
@@ -49,3 +62,21 @@ class Encoding:
         keys = [name for name in _KEYS if name in features.columns]
         keep = [name for name in features.columns if name not in (*keys, "step", *FEATURES)]
         return assemble(self.ranges.scale(features), self.length_cap, keys, keep, element_type)
+
+
+def trajectory_facts(features: DataFrame) -> DataFrame:
+    """One row per trajectory, with its ``n_points`` and the ranges of its own features.
+
+    Ranges and cap for any choice of trajectories follow from these rows, without another pass over
+    the fixes. Columns other than the features keep their values at the first step.
+    """
+    others = set(features.columns) - {"trajectory_id", "step", "n_points", *FEATURES}
+    return features.groupBy("trajectory_id").agg(
+        *(F.min_by(name, "step").alias(name) for name in sorted(others)),
+        F.count("*").alias("n_points"),
+        *Ranges.measures(),
+    )
+
+
+def _cap_measure(length: Column) -> Column:
+    return F.nvl(cap_at(length_percentile(length)), F.lit(1)).alias("length_cap")

@@ -2,18 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetprint.functions.clock import cyclic_time, seconds_since_midnight
-from fleetprint.operators.blocks import Blocks
-from fleetprint.operators.cleaning import usable_points
+from fleetprint.operators.blocks import BLOCK, Blocks
 from fleetprint.operators.trajectories import Boundary, TrackLog
-from fleetprint.storage import materialize
+from fleetprint.storage import broadcast_if_small, materialize
 
 N_CLASSES = 5
 
 
+class LabelledCount(NamedTuple):
+    """A number of trajectories, and the range of their labels."""
+
+    n_trajectories: int
+    lowest_label: int
+    highest_label: int
+
+    @staticmethod
+    def measure(once_each: str = "true") -> Column:
+        """The aggregate of these fields, in which a missing label counts as -1.
+
+        ``once_each`` is a condition that holds on exactly one row of each trajectory.
+        """
+        labels = "nvl(min(nvl(label, -1)), 0), nvl(max(label), 0)"
+        return F.expr(f"struct(count_if({once_each}), {labels})")
+
+    def require_classes(self, n_classes: int) -> None:
+        if self.lowest_label < 0 or self.highest_label >= n_classes:
+            raise ValueError(f"Every trajectory needs a label from 0 to {n_classes - 1}.")
+
+
 def valid_labels(labels: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """The rows of a ``plate``, ``label`` table whose label is one of the classes."""
     return labels.where(f"label BETWEEN 0 AND {n_classes - 1}").select("plate", "label")
@@ -22,8 +45,8 @@ def valid_labels(labels: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
 def with_labels(rows: DataFrame, labels: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """Add each plate's ``label``, or null where it has none among the classes.
 
-    The label table grows with the fleet, so the join carries no hint: Spark broadcasts the table
-    while its size allows, and beyond that adaptive execution splits the partition of a busy plate.
+    ``rows`` should stand for whole trajectories or days. The label table grows with the fleet, and
+    once it is too large to broadcast, a join with single fixes would shuffle them all by plate.
     """
     return rows.join(valid_labels(labels, n_classes), "plate", "left")
 
@@ -33,27 +56,26 @@ def only_labelled(rows: DataFrame, labels: DataFrame, n_classes: int = N_CLASSES
     return rows.join(valid_labels(labels, n_classes), "plate")
 
 
-def credited_features(points: DataFrame, boundary: Boundary = Boundary.PLATE_DAY) -> DataFrame:
-    """The unscaled features of every fix, with the ``plate`` of its trajectory's first fix."""
-    log = TrackLog(points, boundary)
-    if boundary == Boundary.PLATE_DAY:
-        return log.features("plate")
-    # A trajectory starts only once, so this sum over it is the plate that it starts with.
-    features = log.features(first_plate="if(starts_trajectory, plate, 0L)")
-    return features.withColumnRenamed("first_plate", "plate")
+def only_labelled_fixes(log: TrackLog, fixes: DataFrame, labels: DataFrame) -> DataFrame:
+    """:func:`only_labelled` for rows of ``log``, joined by block so that no plate is a hot key."""
+    keys = [BLOCK, "plate"]
+    present = log.blocks.numbered.select(*keys).distinct()
+    return fixes.join(broadcast_if_small(only_labelled(present, labels)), keys)
 
 
-def labelled_features(
-    points: DataFrame,
-    labels: DataFrame,
-    n_classes: int = N_CLASSES,
-    boundary: Boundary = Boundary.PLATE_DAY,
+def credited_features(
+    points: DataFrame, boundary: Boundary, *columns: str, tie_break: Sequence[str] = ("point_id",)
 ) -> DataFrame:
-    """The unscaled features and ``label`` of the trajectories that have one among the classes.
+    """The unscaled features and ``columns`` of every fix, with the ``plate`` it is credited to.
 
-    Trajectories are numbered before the others are left out, so ids agree with every other job.
+    That is the plate of its trajectory's first fix.
     """
-    return only_labelled(credited_features(points, boundary), labels, n_classes).drop("plate")
+    log = TrackLog(points, boundary, tie_break)
+    if boundary == Boundary.PLATE_DAY:
+        return log.features("plate", *columns)
+    # A trajectory starts only once, so this sum over it is the plate that it starts with.
+    features = log.features(*columns, first_plate="if(starts_trajectory, plate, 0L)")
+    return features.withColumnRenamed("first_plate", "plate")
 
 
 def plates_as_labels(points: DataFrame) -> DataFrame:
@@ -61,15 +83,15 @@ def plates_as_labels(points: DataFrame) -> DataFrame:
     return points.select("plate").distinct().withColumn("label", F.col("plate"))
 
 
-def plate_classes(points: DataFrame) -> DataFrame:
-    """A label table that gives each plate with usable fixes a class of its own, from 0.
+def plate_classes(trajectories: DataFrame) -> DataFrame:
+    """A label table that gives each plate of some trajectories a class of its own, from 0.
 
-    Plates are numbered by their usual time of day. When a large fleet's classes are predicted digit
-    by digit, plates that are easily confused then share their leading digits.
+    Plates are numbered by the usual time of day of their ``fix_time``. In a class tree, plates that
+    are easily confused then hang from the same branch.
     """
     circle = cyclic_time(seconds_since_midnight("fix_time"))
     usual_time = F.round(F.atan2(F.sum(circle["sin_time"]), F.sum(circle["cos_time"])), 3)
-    plates = materialize(usable_points(points).groupBy("plate").agg(usual_time.alias("usual_time")))
+    plates = materialize(trajectories.groupBy("plate").agg(usual_time.alias("usual_time")))
     return Blocks(plates, ["usual_time", "plate"]).with_row_index("label").drop("usual_time")
 
 

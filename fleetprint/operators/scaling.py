@@ -48,6 +48,17 @@ class Ranges:
 
         return [extremes("min"), extremes("max")]
 
+    @staticmethod
+    def merged_measures() -> list[Column]:
+        """The same aggregates, of a table whose rows have a ``range_min`` and a ``range_max``."""
+
+        def extremes(end: str) -> Column:
+            places = range(len(SCALED_FEATURES))
+            values = ", ".join(f"coalesce({end}(range_{end}[{k}]), 0d)" for k in places)
+            return F.expr(f"array({values}) AS range_{end}")
+
+        return [extremes("min"), extremes("max")]
+
     @classmethod
     def from_row(cls, row: Row) -> Ranges:
         return cls(tuple(row["range_min"]), tuple(row["range_max"]))
@@ -93,6 +104,12 @@ def scale_within(features: DataFrame, key: str) -> DataFrame:
     return _scale(features.withColumns(extremes), bounds).drop(*extremes)
 
 
+def scale_by_columns(features: DataFrame) -> DataFrame:
+    """Scale each row by the ranges in its own ``range_min`` and ``range_max``."""
+    places = enumerate(SCALED_FEATURES)
+    return _scale(features, {name: (f"range_min[{k}]", f"range_max[{k}]") for k, name in places})
+
+
 def _scale(features: DataFrame, bounds: Mapping[str, tuple[str, str]]) -> DataFrame:
     return features.withColumns(
         {

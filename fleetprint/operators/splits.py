@@ -9,11 +9,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetprint.storage import broadcast_if_small
+
 SEED = 42
 HELD_OUT_SHARE = Fraction(1, 5)
 
 _BITS_PER_PASS = 12
 _MAX_CANDIDATES = 100_000
+_STRETCH = 100_000
 
 
 def random_draw(seed: int, *keys: Column | str) -> Column:
@@ -77,8 +80,18 @@ class HoldOut:
 
 
 def select_trajectories(points: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The points of the trajectories listed in ``chosen``, for a split decided elsewhere."""
-    return points.join(chosen, "trajectory_id", "left_semi").select(*points.columns)
+    """The first ``n_points`` points of each trajectory in ``chosen``, with its other columns.
+
+    The join is by stretches of a trajectory, so even a very long one is no hot key.
+    """
+    stretches = F.explode(F.expr(f"sequence(0, (n_points - 1) DIV {_STRETCH})")).alias("_stretch")
+    chosen = broadcast_if_small(chosen.select("*", stretches).withColumnRenamed("n_points", "_end"))
+    return (
+        points.withColumn("_stretch", F.expr(f"step DIV {_STRETCH}"))
+        .join(chosen, ["trajectory_id", "_stretch"])
+        .where("step < _end")
+        .drop("_stretch", "_end")
+    )
 
 
 def _count_buckets(hashes: DataFrame, shift: int) -> list[tuple[int, int]]:

@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from fleetprint.operators.cleaning import is_complete, usable_points
 from fleetprint.operators.point_ids import BY_CONTENT, with_line_ids
-from fleetprint.operators.scaling import FEATURES, Ranges
+from fleetprint.operators.scaling import Ranges
 from fleetprint.operators.trajectories import Boundary, TrackLog
-from fleetprint.sources.archive import unpack
+from fleetprint.sources.archive import restore
 from fleetprint.sources.daily_files import DailyFolder, column_types, parse_lines
-from fleetprint.sources.output import JobOutput
-from fleetprint.sources.tables import read_table
-from fleetprint.storage import new_folder
+from fleetprint.sources.output import EXPORTED_FEATURES, JobOutput
+from fleetprint.storage import materialize
 
 
 def load_folder(folder: DailyFolder, output_dir: str | None = None) -> DataFrame:
     """Store the usable fixes of all files as ``points``, and their counts as ``file_counts``."""
     output = JobOutput(folder.spark, "load_daily_files", output_dir)
-    return output.table("points", _read_and_report(folder, output).drop("line_id"))
+    records = materialize(parse_lines(folder.lines()))
+    _report(folder, records, output)
+    return output.table("points", usable_points(records))
 
 
 def preprocess_folder(
@@ -31,43 +32,39 @@ def preprocess_folder(
 ) -> DataFrame:
     """Turn the files into the scaled feature table, and export it as CSV under ``features``."""
     output = JobOutput(folder.spark, "preprocess_daily_files", output_dir)
-    log = TrackLog(_read_and_report(folder, output), boundary, tie_break=BY_CONTENT)
-    features = log.features("plate")
+    records = with_line_ids(parse_lines(folder.lines()))
+    _report(folder, records, output)
+    features = TrackLog(records, boundary, tie_break=BY_CONTENT).features("plate")
     scaled = Ranges.fit(features).scale(features)
-    return output.csv("features", scaled.select("trajectory_id", "step", "plate", *FEATURES))
+    return output.csv("features", scaled.select(*EXPORTED_FEATURES))
 
 
 def load_daily_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the archived daily files into one table of usable fixes."""
-    return load_folder(_restore(spark, data_dir), output_dir)
+    return load_folder(restore(spark, data_dir), output_dir)
 
 
 def preprocess_daily_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the archived daily files into the scaled feature table, exported as CSV."""
-    return preprocess_folder(_restore(spark, data_dir), output_dir)
+    return preprocess_folder(restore(spark, data_dir), output_dir)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each daily file's rows as read, as complete and as kept, empty files included."""
-    folder = _restore(spark, data_dir)
+    folder = restore(spark, data_dir)
     return _file_counts(folder, parse_lines(folder.lines()))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns of each daily file in which every value is a number."""
-    return column_types(_restore(spark, data_dir).lines())
-
+    return column_types(restore(spark, data_dir).lines())
 
-def _restore(spark: SparkSession, data_dir: str) -> DailyFolder:
-    return unpack(read_table(spark, data_dir, "day_files"), new_folder(spark, "daily-files"))
 
-
-def _read_and_report(folder: DailyFolder, output: JobOutput) -> DataFrame:
-    records = with_line_ids(parse_lines(folder.lines()))
+def _report(folder: DailyFolder, records: DataFrame, output: JobOutput) -> None:
     counts = output.table("file_counts", _file_counts(folder, records))
     totals = counts.selectExpr(
         "count(*) AS files",
@@ -75,7 +72,6 @@ def _read_and_report(folder: DailyFolder, output: JobOutput) -> DataFrame:
         "nvl(sum(rows_kept), 0) AS rows_kept",
     )
     output.report(**totals.first().asDict())
-    return usable_points(records)
 
 
 def _file_counts(folder: DailyFolder, records: DataFrame) -> DataFrame:

@@ -37,13 +37,12 @@ files AS (
 
 LOAD_DAILY_FILES = statement(FILE_ROWS, "SELECT * FROM loaded")
 
+FILE_TRAJECTORIES = f"""{FILE_ROWS}, ranked AS (
+    SELECT *, row_number() OVER (ORDER BY status, longitude, latitude) AS point_id FROM loaded
+), {cleaned("ranked")}, {segmented("plate, fix_date")}"""
+
 PREPROCESS_DAILY_FILES = statement(
-    FILE_ROWS,
-    """ranked AS (
-        SELECT *, row_number() OVER (ORDER BY status, longitude, latitude) AS point_id FROM loaded
-    )""",
-    cleaned("ranked"),
-    segmented("plate, fix_date"),
+    FILE_TRAJECTORIES,
     MOTION,
     self_scaled(),
     f"SELECT trajectory_id, step, plate, {FEATURES} FROM scaled",

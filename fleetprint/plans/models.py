@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetprint.learning.architecture import ModelError
-from fleetprint.session import run_concurrently
-from fleetprint.sources.model_store import load_model, save_model, tensor_verdicts
+from fleetprint.sources.model_store import tensor_verdicts
 from fleetprint.sources.output import JobOutput
 from fleetprint.sources.tables import read_table
+from fleetprint.storage import broadcast_if_small, fingerprint
 
 
 def validate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,21 +20,25 @@ def validate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export each sound model to a folder of its own, load it back and checksum its tensors."""
-    output = JobOutput(spark, "model_round_trip", output_dir)
+    """Export the sound models as a new catalogue, read it back and checksum its tensors.
 
-    def export(name: str) -> DataFrame:
-        folder = output.path(f"model-{quote(name, safe='')}")
-        model = load_model(spark, data_dir, name)
-        save_model(spark, model, folder, name)
-        if not load_model(spark, folder).same_as(model):
-            raise ModelError(f"{name!r} did not come back from {folder} unchanged.")
-        return _described_tensors(spark, folder)
-
-    sound = validate_saved_models(spark, data_dir).where("model_loads").select("model_name")
-    exported = run_concurrently(spark, export, [name for (name,) in sound.distinct().collect()])
-    nothing = _described_tensors(spark, data_dir).where("false")
-    return reduce(DataFrame.unionByName, exported, nothing).selectExpr(
+    The output folder serves ``load_model`` like any other. The executors copy the tensors, so a
+    catalogue may hold any number of models of any size.
+    """
+    output = JobOutput(spark, "model_round_trip", output_dir)
+    verdicts = validate_saved_models(spark, data_dir)
+    sound = broadcast_if_small(verdicts.where("model_loads").select("model_name").distinct())
+
+    def export(table: str) -> DataFrame:
+        original = read_table(spark, data_dir, table).join(sound, "model_name", "left_semi")
+        output.table(f"{table}.parquet", original)
+        reloaded = read_table(spark, output.folder, table)
+        if fingerprint(reloaded) != fingerprint(original):
+            raise ModelError(f"{table} did not come back from {output.folder} unchanged.")
+        return reloaded
+
+    tensors = export("model_weights").join(export("saved_models"), "model_name")
+    return tensors.selectExpr(
         "model_name",
         "tensor_name",
         "cell",
@@ -47,8 +48,3 @@ def model_round_trip(
         """aggregate(transform(weights, (value, index) -> value * (index + 1)),
                      0d, (total, term) -> total + term) AS checksum""",
     )
-
-
-def _described_tensors(spark: SparkSession, folder: str) -> DataFrame:
-    models = read_table(spark, folder, "saved_models")
-    return read_table(spark, folder, "model_weights").join(models, "model_name")

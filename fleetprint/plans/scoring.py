@@ -1,43 +1,65 @@
-"""Jobs that apply a saved model to the trajectories of ``gps_points`` and assess it."""
+"""Jobs that apply a saved model to the trajectories of a log and assess it.
+
+A model always meets the kind of trajectories that it was trained on, and the labels among its own
+classes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetprint.functions.scores import accuracy_measures
+from fleetprint.functions.scores import accuracy_measures, cross_entropy
 from fleetprint.learning import metrics
-from fleetprint.learning.model import TrajectoryModel
-from fleetprint.operators.labels import N_CLASSES, labelled_features, only_labelled, with_labels
-from fleetprint.operators.trajectories import Boundary, TrackLog
+from fleetprint.learning.architecture import ModelError
+from fleetprint.learning.requests import answer_logged_days
+from fleetprint.learning.stages import chain
+from fleetprint.operators.labels import N_CLASSES, credited_features, only_labelled, with_labels
+from fleetprint.operators.trajectories import Boundary
+from fleetprint.sources.archive import restore
+from fleetprint.sources.daily_files import DailyFolder, parse_lines
 from fleetprint.sources.model_store import load_model
 from fleetprint.sources.output import JobOutput
 from fleetprint.sources.tables import read_labels, read_points
 
 
 def evaluate(
-    points: DataFrame,
-    labels: DataFrame,
-    model: Transformer,
-    output_dir: str | None = None,
-    n_classes: int = N_CLASSES,
-    boundary: Boundary = Boundary.PLATE_DAY,
+    points: DataFrame, labels: DataFrame, model: Transformer, output_dir: str | None = None
 ) -> DataFrame:
     """Export a model's prediction for every labelled trajectory, and report its accuracy.
 
     Any transformer will do that turns point features into a ``prediction`` per trajectory and keeps
-    ``trajectory_id`` and ``label``.
+    ``trajectory_id`` and ``plate``. Unless it has a ``boundary`` and ``n_classes`` of its own, it
+    gets trajectories within a plate's day and five classes.
     """
     output = JobOutput(points.sparkSession, "evaluate_saved_model", output_dir)
-    features = labelled_features(points, labels, n_classes, boundary)
-    exported = output.predictions(model.transform(features))
+    exported = output.predictions(_outcomes(model, _features(model, points), labels))
     output.report(**exported.agg(*accuracy_measures()).first().asDict())
     return exported.withColumnRenamed("label", "target")
 
 
+def classify_folder(
+    chain_dir: str, folder: DailyFolder, output_dir: str | None = None
+) -> DataFrame:
+    """Store what a saved chain predicts for every trajectory in a folder of daily logs."""
+    scored = PipelineModel.load(chain_dir).transform(parse_lines(folder.lines()).drop("file_name"))
+    probability = F.exp(-cross_entropy(F.col("logits"), F.col("prediction")))
+    predictions = scored.withColumn("probability", probability).selectExpr(
+        "trajectory_id",
+        "plate",
+        "fix_time AS start_time",
+        "n_points",
+        "length AS n_steps",
+        "prediction",
+        "probability",
+    )
+    output = JobOutput(folder.spark, "classify_daily_files", output_dir)
+    return output.table("predictions", predictions)
+
+
 def evaluate_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "lstm_full"
 ) -> DataFrame:
@@ -46,6 +68,24 @@ def evaluate_saved_model(
     return evaluate(read_points(spark, data_dir), read_labels(spark, data_dir), model, output_dir)
 
 
+def classify_daily_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "gru_full"
+) -> DataFrame:
+    """Save preprocessing and a model as one chain, reload it, and classify the archived logs."""
+    output = JobOutput(spark, "classify_daily_files", output_dir)
+    chain(load_model(spark, data_dir, model_name)).write().overwrite().save(output.path("chain"))
+    return classify_folder(output.path("chain"), restore(spark, data_dir), output.folder)
+
+
+def evaluate_trace_classification(
+    spark: SparkSession, data_dir: str, model_name: str = "gru_full"
+) -> DataFrame:
+    """Measure both ways of scaling a raw trace, on logged days whose class is known."""
+    model = load_model(spark, data_dir, model_name)
+    answers = answer_logged_days(read_points(spark, data_dir), read_labels(spark, data_dir), model)
+    return metrics.scaling_outcomes(answers, model.n_classes)
+
+
 def gru_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trajectory its logit for each class under the small saved GRU."""
     return _logit_rows(spark, data_dir, "gru_small")
@@ -61,15 +101,19 @@ def compare_saved_models(
 ) -> DataFrame:
     """Compare saved models by accuracy and cross-entropy on the same labelled trajectories."""
     models = {name: load_model(spark, data_dir, name) for name in model_names}
-    features = _features(spark, data_dir)
-    outcomes = {name: _outcomes(model, features, data_dir) for name, model in models.items()}
+    if len({model.boundary for model in models.values()}) != 1:
+        raise ModelError(f"The models {list(models)} do not cut a log into the same trajectories.")
+    features = _features(models[model_names[0]], read_points(spark, data_dir))
+    labels = read_labels(spark, data_dir)
+    outcomes = {name: _outcomes(model, features, labels) for name, model in models.items()}
     return metrics.head_to_head(outcomes)
 
 
 def batch_losses(spark: SparkSession, data_dir: str, model_name: str = "lstm_small") -> DataFrame:
     """Measure a saved model's loss per batch of 32, and the epoch loss that training would show."""
     model = load_model(spark, data_dir, model_name)
-    return metrics.losses_by_batch(_outcomes(model, _features(spark, data_dir), data_dir))
+    features = _features(model, read_points(spark, data_dir))
+    return metrics.losses_by_batch(_outcomes(model, features, read_labels(spark, data_dir)))
 
 
 def confusion_matrix(
@@ -77,7 +121,8 @@ def confusion_matrix(
 ) -> DataFrame:
     """Show which classes a saved model confuses, with recall and precision."""
     model = load_model(spark, data_dir, model_name)
-    outcomes = _outcomes(model, _features(spark, data_dir), data_dir)
+    features = _features(model, read_points(spark, data_dir))
+    outcomes = _outcomes(model, features, read_labels(spark, data_dir))
     return metrics.confusion(outcomes, model.n_classes)
 
 
@@ -86,9 +131,10 @@ def accuracy_by_length(
 ) -> DataFrame:
     """Show how a saved model's accuracy depends on trajectory length and status."""
     model = load_model(spark, data_dir, model_name)
-    features = _features(spark, data_dir).withColumn("trip_status", F.col("status"))
-    scored = _outcomes(model, features, data_dir).withColumnRenamed("trip_status", "status")
-    return metrics.accuracy_by_length(scored)
+    features = _features(model, read_points(spark, data_dir))
+    features = features.withColumn("own_status", F.col("status"))
+    scored = _outcomes(model, features, read_labels(spark, data_dir))
+    return metrics.accuracy_by_length(scored.withColumnRenamed("own_status", "status"))
 
 
 def classify_driver_days(
@@ -96,25 +142,24 @@ def classify_driver_days(
 ) -> DataFrame:
     """Predict who drove each vehicle's day by a vote of its trajectories, and flag mismatches."""
     model = load_model(spark, data_dir, model_name)
-    features = TrackLog(read_points(spark, data_dir)).features("plate", "fix_time")
-    votes = metrics.daily_votes(model.transform(features), model.n_classes)
-    days = with_labels(votes, read_labels(spark, data_dir))
+    features = _features(model, read_points(spark, data_dir), "fix_time")
+    votes = metrics.daily_votes(model.transform(features))
+    days = with_labels(votes, read_labels(spark, data_dir), model.n_classes)
     return days.withColumn("mismatch", F.col("prediction") != F.col("label"))
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TrackLog(read_points(spark, data_dir)).features("plate")
+def _features(model: Transformer, points: DataFrame, *columns: str) -> DataFrame:
+    return credited_features(points, getattr(model, "boundary", Boundary.PLATE_DAY), *columns)
 
 
-def _outcomes(model: TrajectoryModel, features: DataFrame, data_dir: str) -> DataFrame:
+def _outcomes(model: Transformer, features: DataFrame, labels: DataFrame) -> DataFrame:
     """The scored trajectories that have a label. Joining last moves one small row for each."""
-    labels = read_labels(features.sparkSession, data_dir)
-    return only_labelled(model.transform(features), labels, model.n_classes)
+    return only_labelled(model.transform(features), labels, getattr(model, "n_classes", N_CLASSES))
 
 
 def _logit_rows(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     model = load_model(spark, data_dir, model_name)
-    scored = model.transform(TrackLog(read_points(spark, data_dir)).features())
+    scored = model.transform(_features(model, read_points(spark, data_dir)))
     classes = scored.select("*", F.posexplode("logits").alias("class_index", "logit"))
     return classes.selectExpr(
         "trajectory_id", "class_index", "logit", "class_index = prediction AS predicted"

@@ -1,6 +1,16 @@
 """DuckDB statements of the jobs that apply a saved model to a log."""
 
-from fleetprint.plans.shared_sql import CLASSES, MOTION, PLATE_DAYS, model_scaled, scored, statement
+from fleetprint.plans.ingest_sql import FILE_TRAJECTORIES
+from fleetprint.plans.shared_sql import (
+    CLASSES,
+    MOTION,
+    PLATE_DAYS,
+    POINTS,
+    model_scaled,
+    scored,
+    statement,
+)
+from fleetprint.plans.traces_sql import CLASSIFY_TRACES, CLASSIFY_TRACES_SELF_SCALED
 
 _OUTCOMES = """outcomes AS (
     SELECT *, prediction = label AS correct,
@@ -77,3 +87,38 @@ CLASSIFY_DRIVER_DAYS = _with_scores(
     WINDOW w AS (PARTITION BY plate, fix_date)
     QUALIFY row_number() OVER (w ORDER BY n_votes DESC, prediction) = 1""",
 )
+
+CLASSIFY_DAILY_FILES = statement(
+    FILE_TRAJECTORIES,
+    MOTION,
+    model_scaled("gru_full"),
+    scored(),
+    """SELECT trajectory_id, trips.plate, start_time, n_points, n_steps, prediction,
+           1 / list_sum([exp(z - list_max(logits)) FOR z IN logits]) AS probability
+    FROM scored JOIN trips USING (trajectory_id)""",
+)
+
+EVALUATE_TRACE_CLASSIFICATION = statement(
+    POINTS,
+    CLASSES,
+    """trace_requests AS MATERIALIZED (
+        SELECT row_number() OVER () AS request_id, label,
+               list(struct_pack(longitude, latitude, fix_time := fix_time::VARCHAR, status)
+                    ORDER BY fix_time, point_id) AS points
+        FROM usable JOIN classes USING (plate) GROUP BY plate, fix_date, label
+    )""",
+    f"stored_answers AS MATERIALIZED ({CLASSIFY_TRACES})",
+    f"self_answers AS MATERIALIZED ({CLASSIFY_TRACES_SELF_SCALED})",
+    " UNION ALL ".join(
+        f"""SELECT '{own}' AS scaling, label, count(request_id) AS n_traces,
+               count(*) FILTER (own.prediction = label) AS n_correct,
+               count(*) FILTER (own.prediction = label AND other.prediction <> label)
+                   AS n_only_correct,
+               100 * avg((own.prediction = label)::INT) AS accuracy_percent
+        FROM (SELECT range AS label FROM range(5)) LEFT JOIN trace_requests USING (label)
+        LEFT JOIN {own}_answers own USING (request_id)
+        LEFT JOIN {other}_answers other USING (request_id)
+        GROUP BY label"""
+        for own, other in [("stored", "self"), ("self", "stored")]
+    ),
+)

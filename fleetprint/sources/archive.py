@@ -3,34 +3,66 @@
 from __future__ import annotations
 
 import posixpath
-import re
+import textwrap
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetprint.sources.daily_files import DailyFolder
-from fleetprint.storage import Location
+from fleetprint.sources.tables import read_table
+from fleetprint.storage import Location, new_folder
+
+_SUBFOLDER = "unpacked"
+_MAX_NAME_LENGTH = 200
+
+
+@dataclass(frozen=True)
+class UnpackedFolder(DailyFolder):
+    """Daily files whose names are spelled on disk in hexadecimal, over several levels if long.
+
+    So no name can be too long for the file system, leave the folder or be hidden from Spark, and
+    reading a name back needs no join.
+    """
+
+    files: DataFrame
+
+    def file_names(self) -> DataFrame:
+        return self.files.select("file_name")
+
+    def _is_own(self, uri: Column) -> Column:
+        return F.lit(True)
+
+    def _name(self, uri: Column) -> Column:
+        spelled = F.substring_index(F.substring_index(uri, f"/{_SUBFOLDER}/", -1), ".", 1)
+        return F.unhex(F.replace(spelled, F.lit("/"))).cast("string")
+
+
+def restore(spark: SparkSession, data_dir: str) -> DailyFolder:
+    """The table ``day_files``, unpacked into a new folder."""
+    return unpack(read_table(spark, data_dir, "day_files"), new_folder(spark, "daily-files"))
 
 
 def unpack(files: DataFrame, folder: str) -> DailyFolder:
-    """Have the executors write the archived files into ``folder``, beside any already there.
+    """Have the executors write the archived daily logs into ``folder``, beside any already there.
 
     Each file appears whole or not at all, so a stream may watch the folder and a retried task does
-    no harm. Names are percent-encoded, so that none can leave the folder or be hidden from Spark.
+    no harm.
     """
-    location = Location(files.sparkSession, folder)
+    location = Location(files.sparkSession, folder) / _SUBFOLDER
     location.make_folder()
-    uri = re.sub("^s3[an]:", "s3:", location.uri())
+    uri = location.arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, text in zip(batch["file_name"], batch["file_text"]):
-                target = posixpath.join(root, *map(_escape, name.as_py().split("/")))
+                parts = textwrap.wrap(name.as_py().encode().hex(), _MAX_NAME_LENGTH)
+                target = posixpath.join(root, *parts) + ".csv"
                 draft = posixpath.join(root, f".{uuid.uuid4().hex}")
                 system.create_dir(posixpath.dirname(target))
                 with system.open_output_stream(draft, compression=None) as stream:
@@ -38,11 +70,7 @@ def unpack(files: DataFrame, folder: str) -> DailyFolder:
                 system.move(draft, target)
         return iter(())
 
-    written = files.select("file_name", "file_text").mapInArrow(write, "file_name string")
+    logs = files.where("endswith(file_name, '.csv') AND NOT contains(file_name, '/')")
+    written = logs.select("file_name", "file_text").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
-    return DailyFolder(files.sparkSession, folder, escaped=True)
-
-
-def _escape(part: str) -> str:
-    """No part of a path can hold a slash, which makes it a safe guard for a hidden name."""
-    return quote(f"/{part}" if part[:1] in ("", ".", "_") else part, safe="")
+    return UnpackedFolder(files.sparkSession, location.path, logs)

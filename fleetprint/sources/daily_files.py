@@ -9,16 +9,18 @@ Fields are separated by commas, without quoting. Lines end in LF or CRLF; empty
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from fleetprint.functions.clock import parse_time
 from fleetprint.functions.numbers import is_number, parse_decimal, parse_integer
-from fleetprint.sources.tables import small_table
 from fleetprint.storage import Location, broadcast_if_small
 
 FILE_SCHEMA = StructType(
@@ -42,12 +44,10 @@ class DailyFolder:
     """The files named ``*.csv`` directly inside ``path``.
 
     As with every Spark file source, names that begin with a dot or an underscore are hidden.
-    ``escaped`` says that the names on disk are percent-encoded, as in an unpacked archive.
     """
 
     spark: SparkSession
     path: str
-    escaped: bool = False
 
     def lines(self) -> DataFrame:
         """The non-empty lines: ``file_name``, ``line`` and the offset of its file split."""
@@ -58,10 +58,17 @@ class DailyFolder:
         return self._lines(self.spark.readStream.text(self.path, **_READ_OPTIONS))
 
     def file_names(self) -> DataFrame:
-        """The ``file_name`` of every file, including the empty ones that no scan reports."""
-        uris = self.spark.read.text(self.path, **_READ_OPTIONS).inputFiles()
-        files = small_table(self.spark, zip(uris), "uri string").where(self._is_own(F.col("uri")))
-        return files.select(self._decoded(F.substring_index("uri", "/", -1)).alias("file_name"))
+        """The ``file_name`` of every file, listed by a task, as no scan reports the empty ones."""
+        uri = Location(self.spark, self.path).arrow_uri()
+
+        def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = fs.FileSystem.from_uri(uri)
+            entries = system.get_file_info(fs.FileSelector(root))
+            names = pa.array([entry.base_name for entry in entries if entry.is_file], pa.string())
+            yield pa.record_batch({"file_name": names})
+
+        names = self.spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string")
+        return names.where(F.col("file_name").rlike(r"(?s)^[^._].*\.csv\z"))
 
     def _lines(self, text: DataFrame) -> DataFrame:
         line = "if(endswith(value, '\\r'), left(value, length(value) - 1), value)"
@@ -69,7 +76,7 @@ class DailyFolder:
             text.where(self._is_own(F.col("_metadata.file_path")))
             .where("value NOT IN ('', '\\r')")
             .select(
-                self._decoded(F.col("_metadata.file_name")).alias("file_name"),
+                self._name(F.col("_metadata.file_path")).alias("file_name"),
                 F.col("_metadata.file_block_start").alias("split_start"),
                 F.expr(line).alias("line"),
             )
@@ -80,12 +87,11 @@ class DailyFolder:
         depth = urlsplit(Location(self.spark, self.path).uri()).path.rstrip("/").count("/")
         return uri.rlike(rf"^[^:]+:(//[^/]*)?+(/[^/]+){{{depth + 1}}}$")
 
-    def _decoded(self, name: Column) -> Column:
-        """A file's name from the last part of its URI."""
-        decoded = name
-        for _ in range(1 + self.escaped):
-            decoded = F.url_decode(F.replace(decoded, F.lit("+"), F.lit("%2B")))
-        return F.when(name.contains("%"), F.ltrim(decoded, F.lit("/"))).otherwise(name)
+    def _name(self, uri: Column) -> Column:
+        """A file's name from its URI."""
+        name = F.substring_index(uri, "/", -1)
+        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -94,7 +100,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A value is null if it is absent, empty or unreadable as its type. Every line gives a row; that
     of a header is all nulls, so cleaning drops it.
     """
-    places = {f"{name}_at": F.find_in_set(F.lit(name), "line") for name in FILE_SCHEMA.names}
+    # Every column name has a "t" and no sound data line has one, so those lines are not searched.
+    header = F.when(F.col("line").contains("t"), F.col("line")).otherwise("")
+    places = {f"{name}_at": F.find_in_set(F.lit(name), header) for name in FILE_SCHEMA.names}
     layouts = broadcast_if_small(_from_header(lines, places))
 
     # Joining by split, not by file, keeps one huge file from becoming a hot key.

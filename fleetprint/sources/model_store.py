@@ -1,24 +1,14 @@
-"""Saved classifiers: a folder with a ``saved_models`` table and a ``model_weights`` table.
-
-The first has a row per model with its architecture, scaling ranges and length cap, the second a row
-per tensor. A folder may hold one model or a whole catalogue of them.
-"""
+"""Loading, saving and checking classifiers in a folder that holds one or a whole catalogue."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import asdict, fields
-
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fleetprint.learning.architecture import GATES, Architecture, ModelError
+from fleetprint.learning.architecture import GATES
 from fleetprint.learning.model import TrajectoryModel
-from fleetprint.operators.encoding import Encoding
+from fleetprint.learning.model_files import read_description, read_parts, write_parts
 from fleetprint.operators.scaling import Ranges
-from fleetprint.operators.trajectories import Boundary
-from fleetprint.sources.tables import SCHEMAS, read_table, small_table, table_path
 
 
 def load_model(spark: SparkSession, folder: str, name: str | None = None) -> TrajectoryModel:
@@ -27,44 +17,17 @@ def load_model(spark: SparkSession, folder: str, name: str | None = None) -> Tra
     Raises:
         ModelError: If there is no such model, or its tensors do not fit its architecture.
     """
-    stored = _description(spark, folder, name)
-    settings = {field.name: stored[field.name] for field in fields(Architecture)}
-    architecture = Architecture(**settings | {"output_digits": stored.output_digits or 1})
-
-    table = read_table(spark, folder, "model_weights")
-    table = table.where(F.col("model_name") == stored.model_name).toArrow()
-    rows = zip(table["tensor_name"].to_pylist(), table["shape"].to_pylist(), table["weights"])
-    tensors = {}
-    for tensor_name, shape, values in rows:
-        if None in shape or min(shape, default=0) < 0 or math.prod(shape) != len(values):
-            raise ModelError(f"{tensor_name} has {len(values)} values for shape {shape}.")
-        tensors[tensor_name] = values.values.to_numpy(zero_copy_only=False).reshape(shape)
-
-    inputs = Encoding.from_row(stored), stored.features, stored.boundary or Boundary.PLATE_DAY
-    return TrajectoryModel(architecture, architecture.flatten(tensors), *inputs)
+    return TrajectoryModel(*read_parts(spark, folder, name))
 
 
 def load_ranges(spark: SparkSession, folder: str, name: str | None = None) -> Ranges:
     """A model's scaling ranges, without reading its weights."""
-    return Ranges.from_row(_description(spark, folder, name))
+    return Ranges.from_row(read_description(spark, folder, name))
 
 
 def save_model(spark: SparkSession, model: TrajectoryModel, folder: str, name: str) -> None:
     """Make ``model`` the only model in ``folder``."""
-    description = asdict(model.architecture) | {
-        "model_name": name,
-        "length_cap": model.encoding.length_cap,
-        "range_min": model.encoding.ranges.low,
-        "range_max": model.encoding.ranges.high,
-        "features": model.features,
-        "boundary": str(model.boundary),
-    }
-    row = [description[column] for column in StructType.fromDDL(SCHEMAS["saved_models"]).names]
-    tensors = model.architecture.tensors(model.weights).items()
-    weights = [(name, tensor_name, values.shape, values.ravel()) for tensor_name, values in tensors]
-    for table, rows in (("model_weights", weights), ("saved_models", [row])):
-        writer = small_table(spark, rows, SCHEMAS[table]).write
-        writer.parquet(table_path(folder, table), mode="overwrite")
+    write_parts(spark, model.parts, folder, name)
 
 
 def tensor_verdicts(models: DataFrame, weights: DataFrame) -> DataFrame:
@@ -107,13 +70,3 @@ def tensor_verdicts(models: DataFrame, weights: DataFrame) -> DataFrame:
         .selectExpr("model_name", "tensor_name", verdict)
         .withColumn("model_loads", all_ok)
     )
-
-
-def _description(spark: SparkSession, folder: str, name: str | None) -> Row:
-    models = read_table(spark, folder, "saved_models")
-    matches = (models if name is None else models.where(F.col("model_name") == name)).take(2)
-    if not matches:
-        raise ModelError(f"{folder} holds no model" + (f" called {name!r}." if name else "."))
-    if len(matches) > 1:
-        raise ModelError(f"{folder} holds several models; say which one to load.")
-    return matches[0]

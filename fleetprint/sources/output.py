@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetprint.storage import Location, new_folder
+from fleetprint.operators.scaling import FEATURES
+from fleetprint.storage import Location, new_folder, store
 
 logger = logging.getLogger(__name__)
 
+# The columns of an exported feature table, in order, and their types.
+EXPORTED_FEATURES = {"trajectory_id": "bigint", "step": "int", "plate": "bigint"}
+EXPORTED_FEATURES |= dict.fromkeys(FEATURES, "double")
+
 
 class JobOutput:
     """The output folder of one job. Every write replaces what an earlier run left under its name.
@@ -28,6 +33,7 @@ class JobOutput:
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
         self.job = job
+        self.is_named = bool(folder)
         self.folder = str(folder or new_folder(spark, job))
 
     def path(self, name: str) -> str:
@@ -53,10 +59,23 @@ class JobOutput:
     def report(self, **figures) -> None:
         """Log the job's key figures and keep them as ``report.json``."""
         logger.info("%s wrote %s: %s", self.job, self.folder, figures)
-        text = json.dumps(figures, indent=2) + "\n"
+        text = json.dumps(figures, indent=2, default=str) + "\n"
         Location(self.spark, self.path("report.json")).write_bytes(text.encode())
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an exported table, failing on a header or value that does not match ``schema``."""
     return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
+def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An exported feature table, parsed once. Its columns may come in any order, among others.
+
+    Raises:
+        ValueError: If one of :data:`EXPORTED_FEATURES` is absent.
+    """
+    header = spark.read.csv(path, header=True).columns
+    if absent := [name for name in EXPORTED_FEATURES if name not in header]:
+        raise ValueError(f"The feature table in {path} lacks the columns {absent}.")
+    schema = ", ".join(f"`{name}` {EXPORTED_FEATURES.get(name, 'string')}" for name in header)
+    return store(read_csv(spark, path, schema).select(*EXPORTED_FEATURES))

@@ -21,7 +21,8 @@ SCHEMAS = {
         longitude: double, latitude: double, fix_time: string, status: double>>""",
     "saved_models": """model_name string, cell string, input_size int, hidden_size int,
         num_layers int, output_size int, dropout double, length_cap int, range_min array<double>,
-        range_max array<double>, features array<string>, output_digits int, boundary string""",
+        range_max array<double>, features array<string>, boundary string,
+        tree struct<n_classes: bigint, branching: int>""",
     "model_weights": """model_name string, tensor_name string, shape array<int>,
         weights array<double>""",
 }

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     """A session in a zone with clock changes, which no result may depend on."""
     session = (
         session_builder()
-        .master("local[*]")
+        .master(os.environ.get("TEST_MASTER", "local[*]"))
         .config("spark.default.parallelism", "5")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
@@ -38,6 +38,12 @@ def fleet_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_fleet_dir():
+    """A fleet ten times that size."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """Small tables that consist mostly of corner cases."""

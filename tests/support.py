@@ -51,14 +51,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     """Change some SQL settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def plan_of(result: DataFrame) -> str:
@@ -67,6 +70,21 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the physical plan of every query run within it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList(max(history.executionsCount() - 200, 0), 200)
+        return [listed.apply(k) for k in range(listed.size())]
+
+    earlier = {execution.executionId() for execution in executions()}
+    yield plans
+    plans += [x.physicalPlanDescription() for x in executions() if x.executionId() not in earlier]
+
+
 def report_in(folder) -> dict:
     return json.loads(Path(folder, "report.json").read_text())
 

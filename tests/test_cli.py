@@ -34,7 +34,10 @@ def test_from_daily_files_to_an_identified_trace(spark, logs, tmp_path):
     assert report_in(tmp_path / "prepared")["rows_kept"] == 960
 
     size = "--hidden-size 8 --num-layers 1 --epochs 6 --learning-rate 0.03 --n-classes 3"
-    run(f"train --logs {logs} --output {tmp_path}/trained --cell lstm {size}")
+    exported = tmp_path / "prepared" / "features"
+    run(f"train --features {exported} --output {tmp_path}/csv --learners 1 {size}")
+    assert report_in(tmp_path / "csv")["test"]["accuracy_percent"] > 90
+    run(f"train --logs {logs} --output {tmp_path}/trained --cell lstm --learners 2 {size}")
     assert report_in(tmp_path / "trained")["test"]["accuracy_percent"] > 90
 
     model = f"--model {tmp_path}/trained/model"
@@ -44,6 +47,11 @@ def test_from_daily_files_to_an_identified_trace(spark, logs, tmp_path):
     run(f"evaluate --points {tmp_path}/fixes/table {model} --output {tmp_path}/from_table")
     assert report_in(tmp_path / "from_table") == report_in(tmp_path / "evaluated")
 
+    run(f"bundle {model} --output {tmp_path}/chain")
+    run(f"predict --chain {tmp_path}/chain --logs {logs} --output {tmp_path}/predicted")
+    right = spark.read.parquet(f"{tmp_path}/predicted/predictions").where("prediction = plate")
+    assert right.count() == report_in(tmp_path / "evaluated")["n_correct"]
+
     with open(tmp_path / "traces.json", "w") as file:
         for plate, hour in SHIFT_STARTS.items():
             fixes = made_up.drive(99, datetime(2024, 9, 1, hour + 1), 10)
@@ -68,6 +76,15 @@ def test_any_ready_made_job_can_be_run(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == n_faults > 0
 
 
+def test_training_options_change_only_what_they_name(spark, odd_dir, tmp_path):
+    options = "--hidden-size 2 --epochs 1"
+    run(f"run train_lstm_classifier --data {odd_dir} --output {tmp_path} {options}")
+    used = report_in(tmp_path / "train_lstm_classifier")["settings"]
+    assert [used[name] for name in ("cell", "hidden_size", "num_layers")] == ["lstm", 2, 3]
+    with pytest.raises(SystemExit, match="no training options"):
+        run(f"run length_cap --data {odd_dir} --output {tmp_path} --epochs 1")
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         run("run --help")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from fleetprint.operators.activity import coverage
 from fleetprint.plans import reports, trajectories
 from fleetprint.plans.shared_sql import MOTION, PLATE_DAYS, statement
 from tests.support import rows_of, run_sql
@@ -51,6 +52,18 @@ def test_plates_per_cell(spark, data_dir):
         assert n_plates == pytest.approx(plates.nunique(), rel=0.05)
 
 
+def test_plates_per_cell_in_a_very_large_fleet(spark):
+    sizes = [3_000, 20_000, 150_000]
+    fixes = spark.range(max(sizes)).selectExpr(f"posexplode(array{tuple(sizes)})", "id").selectExpr(
+        "id % col * 7 AS plate",
+        "double(pos) AS longitude",
+        "47.405d AS latitude",
+        "'2024-05-01 12:00:00' AS fix_time",
+        "1d AS status",
+    )
+    assert [row[-1] for row in rows_of(coverage(fixes))] == pytest.approx(sizes, rel=0.05)
+
+
 def test_trajectory_distances(spark, data_dir):
     trips = exact(data_dir, "trips").sort_values("first_point_id").itertuples()
     found = rows_of(trajectories.approx_trajectory_distance(spark, data_dir))

@@ -68,6 +68,15 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     assert os.listdir(tmp_path) == ["my folder"]
 
 
+def test_an_archived_name_may_be_long_and_in_any_script(spark, tmp_path):
+    names = ["日" * 83 + ".csv", "日" * 82 + ".csv"]
+    files = frame(spark, "day_files", zip(names, [f"{made_up.HEADER}\n{LINE}", ""]))
+    loaded = ingest.load_folder(unpack(files, str(tmp_path / "files")), tmp_path / "out")
+    assert rows_of(loaded, "file_name") == [(names[0],)]
+    counts = spark.read.parquet(str(tmp_path / "out" / "file_counts"))
+    assert rows_of(counts) == [(names[1], 0, 0, 0), (names[0], 1, 1, 1)]
+
+
 def test_csv_keeps_every_digit(spark, tmp_path):
     values = [-1.7976931348623157e308, 5e-324, 1e-7, 0.1 + 0.2, 1 / 3]
     table = small_table(spark, zip(values), "value double")

@@ -77,6 +77,8 @@ STATEMENTS = {
     scoring.confusion_matrix: scoring_sql.CONFUSION_MATRIX,
     scoring.accuracy_by_length: scoring_sql.ACCURACY_BY_LENGTH,
     scoring.classify_driver_days: scoring_sql.CLASSIFY_DRIVER_DAYS,
+    scoring.classify_daily_files: scoring_sql.CLASSIFY_DAILY_FILES,
+    scoring.evaluate_trace_classification: scoring_sql.EVALUATE_TRACE_CLASSIFICATION,
     reports.driver_status_summary: reports_sql.DRIVER_STATUS_SUMMARY,
     reports.driver_daily_activity: reports_sql.DRIVER_DAILY_ACTIVITY,
     reports.class_hour_profile: reports_sql.CLASS_HOUR_PROFILE,
@@ -96,6 +98,8 @@ FULL_SIZE = {
     traces.classify_traces,
     traces.classify_traces_self_scaled,
     scoring.evaluate_saved_model,
+    scoring.classify_daily_files,
+    scoring.evaluate_trace_classification,
 }
 
 CASES = [

@@ -4,15 +4,22 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from fleetprint import cli
 from fleetprint.functions.scores import argmax_class, cross_entropy
 from fleetprint.learning.architecture import ModelError
+from fleetprint.learning.class_tree import ClassTree
 from fleetprint.learning.model import TrajectoryModel
 from fleetprint.learning.requests import answer, answer_self_scaled
+from fleetprint.learning.shards import BROADCAST_SETTING
+from fleetprint.learning.stages import chain
 from fleetprint.operators.scaling import FEATURES
-from fleetprint.plans import scoring, traces
+from fleetprint.operators.trajectories import Boundary
+from fleetprint.plans import models, scoring, traces, trajectories_sql
+from fleetprint.plans import training as training_jobs
 from fleetprint.sources.model_store import load_model, save_model
 from fleetprint.sources.tables import (
     read_labels,
@@ -22,7 +29,15 @@ from fleetprint.sources.tables import (
     small_table,
 )
 from tests import made_up
-from tests.support import assert_same_table, report_in, rows_of, textbook_logits
+from tests.support import (
+    assert_same_table,
+    report_in,
+    rows_of,
+    run_sql,
+    session_settings,
+    textbook_logits,
+    write_tables,
+)
 
 DAMAGED = [model[0] for model in made_up.damaged_models()[0]]
 
@@ -54,7 +69,7 @@ def test_traces_and_weights_may_come_as_plain_lists(spark, odd_dir):
 
 def test_a_saved_model_comes_back_unchanged(spark, odd_dir, tmp_path):
     stored = load_model(spark, odd_dir, "lstm_full")
-    architecture = replace(stored.architecture, input_size=7, output_size=6, output_digits=2)
+    architecture = replace(stored.architecture, input_size=7, output_size=6, tree=ClassTree(3, 2))
     weights = architecture.initial_weights(0)
     model = TrajectoryModel(architecture, weights, stored.encoding, FEATURES[:1:-1])
     save_model(spark, stored, str(tmp_path), "earlier")
@@ -66,6 +81,64 @@ def test_a_saved_model_comes_back_unchanged(spark, odd_dir, tmp_path):
     assert np.array_equal(loaded.weights, weights)
 
 
+def test_every_model_that_validates_makes_the_round_trip(spark, tmp_path):
+    row, tensors = made_up.saved_model("all dropped", "gru", 1, 5)
+    row = *row[:6], 1.0, *row[7:]
+    data_dir = write_tables(tmp_path, saved_models=[row], model_weights=tensors)
+    with session_settings(spark, {BROADCAST_SETTING: "100"}):
+        assert models.model_round_trip(spark, data_dir, tmp_path / "out").count() == len(tensors)
+        model = load_model(spark, str(tmp_path / "out"))
+        with pytest.raises(ModelError, match=BROADCAST_SETTING):
+            answer(request_table(spark, [[]]), model)
+    assert model.architecture.dropout == 1
+    assert np.array_equal(model.weights, load_model(spark, data_dir).weights)
+
+
+@pytest.fixture(scope="module")
+def unusual_dir(spark, odd_dir, tmp_path_factory):
+    """The odd tables with one model, which has seven classes and status-only trajectories."""
+    stored = load_model(spark, odd_dir, "gru_small")
+    architecture = replace(stored.architecture, output_size=7)
+    weights = architecture.initial_weights(0)
+    model = TrajectoryModel(architecture, weights, stored.encoding, boundary=Boundary.STATUS_ONLY)
+    tables = {name: made_up.odd_tables()[name] for name in ("gps_points", "plate_labels")}
+    folder = write_tables(tmp_path_factory.mktemp("unusual"), **tables)
+    save_model(spark, model, folder, "gru_small")
+    return folder
+
+
+def test_jobs_follow_the_boundary_and_classes_of_their_model(spark, odd_dir, unusual_dir, tmp_path):
+    starts = f"SELECT * FROM ({trajectories_sql.SEGMENT_STATUS_ONLY}) WHERE step = 0"
+    labelled = f"""SELECT trajectory_id, label AS target FROM ({starts}) starts
+        JOIN gps_points USING (point_id) JOIN plate_labels ON gps_points.plate = plate_labels.plate
+        WHERE label BETWEEN 0 AND 6"""
+    expected, named = run_sql(odd_dir, labelled), {"model_name": "gru_small"}
+    evaluated = scoring.evaluate_saved_model(spark, unusual_dir, tmp_path / "job", **named)
+    assert_same_table(evaluated.drop("prediction"), expected)
+    assert 5 in expected["target"].to_pylist()
+
+    log = f"--points {unusual_dir}/gps_points.parquet --labels {unusual_dir}/plate_labels.parquet"
+    cli.main(f"evaluate {log} --model {unusual_dir} --output {tmp_path}/cli".split())
+    assert report_in(tmp_path / "cli") == report_in(tmp_path / "job")
+    for job in (scoring.confusion_matrix, scoring.accuracy_by_length):
+        assert job(spark, unusual_dir).agg(F.sum("n_trajectories")).first()[0] == len(expected)
+    assert training_jobs.fine_tune_saved_model(spark, unusual_dir).first()[1] == len(expected)
+    assert scoring.gru_logits(spark, unusual_dir).count() == 7 * len(run_sql(odd_dir, starts))
+
+
+def test_a_chain_of_stages_comes_back_with_all_its_settings(spark, unusual_dir, tmp_path):
+    model, points = load_model(spark, unusual_dir), read_points(spark, unusual_dir)
+    exact = rows_of(chain(model).transform(points), "trajectory_id", "logits")
+    model.set(model.precision, "float32")
+    own_stage = SQLTransformer(statement="SELECT trajectory_id, logits FROM __THIS__")
+    fitted = PipelineModel([*chain(model).stages, own_stage])
+    fitted.save(str(tmp_path / "chain"))
+
+    reloaded = rows_of(PipelineModel.load(str(tmp_path / "chain")).transform(points))
+    assert reloaded == rows_of(fitted.transform(points)) != exact
+    np.testing.assert_allclose([row[1] for row in reloaded], [row[1] for row in exact], atol=1e-3)
+
+
 def test_the_export_and_report_of_an_evaluation(spark, odd_dir, tmp_path):
     rows = rows_of(scoring.evaluate_saved_model(spark, odd_dir, tmp_path))
     headers = {file.read_text().split()[0] for file in tmp_path.glob("predictions/*.csv")}
@@ -84,7 +157,7 @@ def test_any_transformer_can_stand_in_for_the_network(spark, odd_dir):
         return SQLTransformer(statement=f"{select} FROM __THIS__ GROUP BY {keys}")
 
     log = read_points(spark, odd_dir), read_labels(spark, odd_dir)
-    evaluated = scoring.evaluate(*log, always_one("trajectory_id, label"))
+    evaluated = scoring.evaluate(*log, always_one("trajectory_id, plate"))
     assert set(rows_of(evaluated, "prediction")) == {(1,)}
     answers = rows_of(answer(read_requests(spark, odd_dir), always_one("request_id")))
     assert {prediction for *_, prediction in answers} == {1, None}

@@ -1,13 +1,17 @@
 """The shape of the physical plans, which decides whether a job scales."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetprint import storage
+from fleetprint.learning.training import Settings
+from fleetprint.operators import blocks
 from fleetprint.operators.labels import with_labels
-from fleetprint.plans import points, traces, trajectories
-from tests.support import plan_of, session_settings
+from fleetprint.plans import points, reports, scoring, traces, training, trajectories
+from tests.support import executed_plans, plan_of, session_settings
 
 
 def shuffles(plan: str) -> list[str]:
@@ -54,3 +58,33 @@ def test_a_busy_plate_is_split_when_labels_are_too_many_to_broadcast(spark):
         labelled = with_labels(rows, labels)
         assert labelled.toArrow().num_rows == 400_000
         assert "skew=true" in plan_of(labelled)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        scoring.evaluate_saved_model,
+        scoring.evaluate_trace_classification,
+        reports.class_hour_profile,
+        partial(training.train_gru_classifier, settings=Settings(hidden_size=2, epochs=0)),
+    ],
+)
+def test_no_fix_is_shuffled_by_its_plate_alone(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 0)
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, executed_plans(spark) as plans:
+        job(spark, odd_dir).collect()
+    by_plate = r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(plate#\w+, \d+\)"
+    shuffled = re.findall(by_plate, "\n".join(plans))
+    assert shuffled
+    assert not re.search(r"\b(step|speed|latitude)#", " ".join(shuffled))
+
+
+def test_a_plan_does_not_grow_with_its_blocks(spark, monkeypatch):
+    def plan_size(n_blocks):
+        monkeypatch.setattr(blocks, "block_count", lambda n_rows, n_cores: n_blocks)
+        ordered = blocks.Blocks(spark.range(100_000), ["id"])
+        assert ordered.count == n_blocks
+        return len(plan_of(ordered.rows.select(ordered.previous("id"), ordered.running_sum("1"))))
+
+    assert plan_size(30_000) < 4 * plan_size(30)

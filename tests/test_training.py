@@ -1,32 +1,47 @@
+import inspect
 import math
+from collections import Counter
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from fleetprint.learning import shards, training
 from fleetprint.learning.adam import Adam
-from fleetprint.learning.experiment import Experiment
+from fleetprint.learning.experiment import Experiment, FeatureTable
 from fleetprint.learning.fine_tuning import fine_tune
 from fleetprint.learning.network import Batch, Sequences, loss_and_gradient
+from fleetprint.learning.shards import Partial
 from fleetprint.learning.training import Settings, TrainingSet, TrajectoryClassifier, train
-from fleetprint.operators.labels import labelled_features
+from fleetprint.operators.labels import credited_features, only_labelled
 from fleetprint.operators.scaling import SCALED_FEATURES
+from fleetprint.operators.splits import random_draw
 from fleetprint.operators.trajectories import Boundary
 from fleetprint.plans import features_sql
 from fleetprint.plans import training as jobs
 from fleetprint.sources.model_store import load_model
-from fleetprint.sources.output import JobOutput
+from fleetprint.sources.output import JobOutput, read_feature_csv
 from fleetprint.sources.tables import read_labels, read_points
-from tests.support import assert_same_table, report_in, rows_of, run_sql, textbook_logits
+from tests.support import (
+    assert_same_table,
+    report_in,
+    rows_of,
+    run_sql,
+    session_settings,
+    textbook_logits,
+    write_tables,
+)
 
-TINY = Settings(hidden_size=4, num_layers=2, learning_rate=0.01, epochs=3, batch_size=8, shards=3)
+TINY = Settings(hidden_size=4, num_layers=2, learning_rate=0.01, epochs=3, batch_size=8, learners=3)
+SMALL = Settings(hidden_size=16, num_layers=2, learning_rate=0.015, epochs=6, learners=4)
 
 
 def features_in(spark, data_dir):
-    return labelled_features(read_points(spark, data_dir), read_labels(spark, data_dir))
+    features = credited_features(read_points(spark, data_dir), Boundary.PLATE_DAY)
+    return only_labelled(features, read_labels(spark, data_dir))
 
 
 def margin_over_majority(truth, predicted):
@@ -40,7 +55,7 @@ def features(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def data(features):
-    return TrainingSet(features, TINY)
+    return TrainingSet.of(features, TINY)
 
 
 @pytest.fixture(scope="module")
@@ -56,52 +71,97 @@ def fleet_labels(fleet_dir):
 @pytest.fixture
 def epochs_run(monkeypatch):
     """The epochs that are actually computed during a test."""
-    seen, run = [], shards.Shards.sum
+    seen, run = [], training.run_epoch
 
-    def record(self, task, state):
-        seen.append(task.args[-1])
-        return run(self, task, state)
+    def record(data, settings, epoch, state):
+        seen.append(epoch)
+        return run(data, settings, epoch, state)
 
-    monkeypatch.setattr(shards.Shards, "sum", record)
+    monkeypatch.setattr(training, "run_epoch", record)
     return seen
 
 
-def test_one_shard_is_plain_sequential_training(features):
-    settings = replace(TINY, shards=1)
-    data = TrainingSet(features, settings)
-    rows = data.encoding.sequences(features, "float").toArrow().sort_by("trajectory_id")
-    sequences = Sequences(rows["sequence"].combine_chunks(), range(9), np.float32)
-    architecture, labels = settings.architecture, rows["label"].to_numpy()
-    adam = Adam.start(architecture.initial_weights(settings.seed).astype(np.float32))
-    for epoch in (1, 2, 3):
-        random, losses = np.random.default_rng([settings.seed, epoch, 0]), []
-        for members in np.split(random.permutation(len(rows)), range(8, len(rows), 8)):
-            batch = Batch(sequences, members)
-            loss, gradient = loss_and_gradient(architecture, adam.weights, batch, labels, random)
-            adam.update(gradient / len(members), settings.learning_rate)
-            losses.append(loss / len(members))
-
-    fit = train(data, settings)
+@pytest.mark.parametrize("average_every", [3, 64])
+def test_one_learner_is_plain_sequential_training(spark, features, average_every):
+    settings = replace(TINY, learners=1, average_every=average_every, epochs=2)
+    data, architecture, seed = TrainingSet.of(features, settings), settings.architecture, TINY.seed
+    adam = Adam.start(architecture.initial_weights(seed).astype(np.float32))
+    for epoch in (1, 2):
+        rows = data.rows.orderBy(random_draw(seed, F.lit(epoch), "trajectory_id")).toArrow()
+        sequences = Sequences(rows["sequence"].combine_chunks(), range(9), np.float32)
+        labels, losses = rows["label"].to_numpy(), []
+        for spell in np.random.default_rng([seed, epoch]).permutation(data.n_spells):
+            random = np.random.default_rng([seed, epoch, spell, 0])
+            in_spell = np.flatnonzero(rows["spell"].to_numpy() == spell)
+            for members in np.split(in_spell, range(8, len(in_spell), 8)):
+                batch = Batch(sequences, members)
+                loss, slope = loss_and_gradient(architecture, adam.weights, batch, labels, random)
+                adam.update(slope / len(members), settings.learning_rate)
+                losses.append(loss / len(members))
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        fit = train(data, settings)
     np.testing.assert_allclose(fit.model.weights, adam.weights, atol=1e-6)
-    assert fit.history[-1] == pytest.approx((3, len(rows), len(losses), np.mean(losses)))
+    assert fit.history[-1] == pytest.approx((2, len(rows), len(losses), np.mean(losses)))
 
 
-def test_a_pipeline_on_other_partitions_gives_the_same_weights(features, straight):
+def test_a_saved_pipeline_on_other_partitions_has_the_same_weights(features, straight, tmp_path):
     fitted = Pipeline(stages=[TrajectoryClassifier(TINY)]).fit(features.repartition(7, "speed"))
-    assert np.array_equal(fitted.stages[0].weights, straight.model.weights)
+    fitted.write().overwrite().save(str(tmp_path))
+    reloaded = PipelineModel.load(str(tmp_path))
+    assert np.array_equal(reloaded.stages[0].weights, straight.model.weights)
+
 
+def test_merging_level_by_level_gives_the_same_mean(spark, monkeypatch):
+    def mean_id(shard, batches, state):
+        ids = np.concatenate([batch["trajectory_id"] for batch in batches])
+        return Partial([len(ids), 1], state * ids.mean())
 
-def test_merging_level_by_level_gives_the_same_sum(features, data, monkeypatch):
     monkeypatch.setattr(shards, "MAX_MERGE_BYTES", 0)
-    few = features.where("trajectory_id <= 9")
-    sparse = shards.Shards(data.encoding.sequences(few), count=13)
-    total = sparse.sum(lambda _, rows, state: state * sum(rows[0].to_pylist()), np.array([1.0, 2]))
-    assert total.tolist() == [45, 90]
+    rows = spark.range(1, 10).toDF("trajectory_id")
+    dealt = shards.deal(rows, 13, F.col("trajectory_id") % 7)
+    totals, mean = shards.average(dealt, 13, mean_id, np.array([1.0, 2]))
+    np.testing.assert_allclose([*totals, *mean], [9, 7, 5, 10])
+
+
+def test_more_data_means_more_spells_and_updates_but_not_more_learners(features, monkeypatch):
+    def record(rows, n_learners, *rest, average=shards.average):
+        averagings.append(n_learners)
+        return average(rows, n_learners, *rest)
+
+    settings, averagings = replace(TINY, batch_size=2, average_every=2), []
+    monkeypatch.setattr(shards, "average", record)
+    start = Adam.start(settings.architecture.initial_weights(0).astype(np.float32)).to_vector()
 
+    def updates(rows):
+        state, _ = training.run_epoch(TrainingSet.of(rows, settings), settings, 1, start)
+        return Adam.from_vector(state).n_updates
 
-def test_shards_never_outgrow_a_task():
-    assert shards.shard_count(0, 100) == 1
-    assert 10**10 * 150 / shards.shard_count(10**10, 150, wanted=4) <= shards.MAX_SHARD_STEPS
+    assert updates(features) > 2 * updates(features.where("trajectory_id % 4 = 0"))
+    assert len(averagings) > 4
+    assert set(averagings) == {settings.learners}
+
+
+def test_settings_that_cannot_be_honoured_are_refused(data):
+    with pytest.raises(ValueError, match="at least 1"):
+        Settings(learners=0)
+    with pytest.raises(ValueError, match="spells of"):
+        train(data, replace(TINY, learners=1))
+
+
+def test_every_job_defaults_to_its_full_size():
+    full = Settings(hidden_size=256, num_layers=3, dropout=0.2, learning_rate=0.0005, epochs=250)
+    defaults = {
+        job: parameter.default
+        for job in vars(jobs).values()
+        if inspect.isfunction(job) and "data_dir" in (names := inspect.signature(job).parameters)
+        if (parameter := names.get("settings"))
+    }
+    short = replace(full, hidden_size=128, epochs=10)
+    assert defaults.pop(jobs.loss_history) == replace(short, learning_rate=0.005)
+    assert defaults.pop(jobs.tune_hyperparameters) == short
+    assert defaults.pop(jobs.resume_training) == replace(full, epochs=4)
+    assert Counter(defaults.values()) == {full: 9}
 
 
 def test_a_restart_repeats_and_changes_nothing(data, straight, tmp_path, epochs_run):
@@ -128,12 +188,13 @@ def test_the_state_of_another_run_is_not_resumed(data, straight, tmp_path):
 def test_labels_outside_the_classes_are_refused(spark, odd_dir, data, features):
     with pytest.raises(ValueError, match="label from 0 to 2"):
         train(data, replace(TINY, n_classes=3))
+    model = load_model(spark, odd_dir, "gru_small")
     with pytest.raises(ValueError, match="label from 0 to 4"):
-        fine_tune(load_model(spark, odd_dir, "gru_small"), features.withColumn("label", F.lit(7)))
+        fine_tune(model, model.encoding.sequences(features).withColumn("label", F.lit(7)))
 
 
 def test_quartile_scaling_keeps_the_extremes_of_a_mostly_constant_feature(features):
-    ranges = TrainingSet(features, replace(TINY, quartile_scaling=True)).encoding.ranges
+    ranges = TrainingSet.of(features, replace(TINY, quartile_scaling=True)).encoding.ranges
     values = features.toPandas()[list(SCALED_FEATURES)]
     expected = values.quantile([0.25, 0.75])
     assert list(expected.speed) == [0, 0]
@@ -144,26 +205,38 @@ def test_quartile_scaling_keeps_the_extremes_of_a_mostly_constant_feature(featur
 def test_test_trajectories_never_influence_the_model(spark, odd_dir, tmp_path):
     points, labels = read_points(spark, odd_dir), read_labels(spark, odd_dir)
     output = JobOutput(spark, "test", tmp_path)
-    original = Experiment(points, labels, output, TINY)
+
+    def experiment(log):
+        return Experiment.held_out(FeatureTable.stored(log, TINY.boundary, output), labels, TINY)
+
+    original = experiment(points)
     expected = train(original.training_set, TINY).model
     files = set(tmp_path.glob("features/part-*"))
-    assert Experiment(points, labels, output, TINY).hold_out == original.hold_out
+    assert rows_of(experiment(points).members) == rows_of(original.members)
     assert set(tmp_path.glob("features/part-*")) == files
 
-    tests = original.features.where(original.hold_out.contains()).select("longitude")
-    only_in_test = tests.subtract(original.features.select("longitude").exceptAll(tests))
-    moved = F.col("longitude").isin([x for (x,) in only_in_test.collect()])
+    fixes = original.table.points.join(original.members, "trajectory_id").select("longitude")
+    tests, others = fixes.where("split = 'test'"), fixes.where("split = 'train'")
+    moved = F.col("longitude").isin([x for (x,) in tests.subtract(others).collect()])
     changed = points.withColumn("latitude", F.when(moved, -89.0).otherwise(F.col("latitude")))
-    model = train(Experiment(changed, labels, output, TINY).training_set, TINY).model
+    model = train(experiment(changed).training_set, TINY).model
     assert set(tmp_path.glob("features/part-*")) != files
     assert model.encoding == expected.encoding
     assert np.array_equal(model.weights, expected.weights)
 
 
+def test_a_rerun_without_a_folder_reuses_the_features(spark, odd_dir):
+    def files(boundary):
+        table = FeatureTable.stored(read_points(spark, odd_dir), boundary, JobOutput(spark, "test"))
+        return set(table.points.inputFiles())
+
+    assert files(Boundary.PLATE_DAY) == files(Boundary.PLATE_DAY) != files(Boundary.STATUS_ONLY)
+
+
 def test_fine_tuning_follows_the_numerical_gradient(spark, odd_dir, features):
     model = load_model(spark, odd_dir, "lstm_small")
-    few = features.where("label = 3")
-    rows = model.encoding.sequences(few).collect()
+    few = model.encoding.sequences(features.where("label = 3"))
+    rows = few.collect()
 
     def loss(weights):
         tensors = {name: t.tolist() for name, t in model.architecture.tensors(weights).items()}
@@ -189,13 +262,14 @@ def test_the_fine_tuning_job_saves_a_better_model(spark, fleet_dir, fleet_labels
     assert (iterations, set(sizes)) == (tuple(range(6)), {len(fleet_labels)})
     assert losses[-1] < losses[0]
     saved = load_model(spark, str(tmp_path / "model"))
-    _, (measured,) = fine_tune(saved, features_in(spark, fleet_dir), updates=0)
+    sequences = saved.encoding.sequences(features_in(spark, fleet_dir))
+    _, (measured,) = fine_tune(saved, sequences, updates=0)
     assert measured.loss == pytest.approx(losses[-1])
 
 
 @pytest.mark.parametrize("job", [jobs.train_gru_classifier, jobs.train_lstm_classifier])
 def test_a_trained_classifier_beats_the_majority(spark, fleet_dir, fleet_labels, tmp_path, job):
-    result = job(spark, fleet_dir, tmp_path)
+    result = job(spark, fleet_dir, tmp_path, SMALL)
     assert_same_table(result.select("trajectory_id", "label"), fleet_labels)
     test = result.where("split = 'test'").toPandas()
     assert len(test) == math.ceil(len(fleet_labels) / 5)
@@ -205,47 +279,141 @@ def test_a_trained_classifier_beats_the_majority(spark, fleet_dir, fleet_labels,
     assert report["test"]["n_correct"] == (test.label == test.prediction).sum()
     assert report["n_unlabelled"] > 0
     assert spark.read.csv(str(tmp_path / "predictions"), header=True).count() == len(test)
-    assert spark.read.parquet(str(tmp_path / "losses")).count() == jobs.QUICK.epochs
+    assert spark.read.parquet(str(tmp_path / "losses")).count() == SMALL.epochs
     rescored = load_model(spark, str(tmp_path / "model")).transform(features_in(spark, fleet_dir))
     columns = ["trajectory_id", "prediction"]
     assert rows_of(rescored, *columns) == rows_of(result, *columns)
 
 
-@pytest.mark.parametrize("max_softmax", [training.MAX_SOFTMAX, 8])
-def test_the_plate_identifier_beats_the_majority(spark, fleet_dir, monkeypatch, max_softmax):
-    monkeypatch.setattr(training, "MAX_SOFTMAX", max_softmax)
-    result = jobs.train_plate_identifier(spark, fleet_dir).toPandas()
+def test_sixty_four_learners_beat_the_majority_too(spark, large_fleet_dir):
+    result = jobs.train_gru_classifier(spark, large_fleet_dir, settings=replace(SMALL, learners=64))
+    test = result.where("split = 'test'").toPandas()
+    assert margin_over_majority(test.label, test.prediction) >= 0.15
+
+
+@pytest.mark.parametrize("branching", [None, 8])
+def test_the_plate_identifier_beats_the_majority(spark, fleet_dir, branching):
+    settings = replace(SMALL, hidden_size=32, epochs=12, branching=branching)
+    result = jobs.train_plate_identifier(spark, fleet_dir, settings=settings).toPandas()
     assert sorted(result.trajectory_id) == list(range(1, len(result) + 1))
     assert set(result.predicted_plate) <= set(result.plate)
     test = result[result.split == "test"]
     assert margin_over_majority(test.plate, test.predicted_plate) >= 0.1
 
 
-def test_the_loss_falls(spark, fleet_dir, fleet_labels):
-    epochs, sizes, n_batches, losses = zip(*rows_of(jobs.loss_history(spark, fleet_dir)))
+def test_a_fleet_of_thousands_is_identified_from_its_training_fixes_alone(spark, tmp_path):
+    def identify(name, moved=()):
+        """Each plate has two trajectories of one fix, whose id is also that of the trajectory."""
+        hours = [23 if k in moved else k // 2 % 23 for k in range(2, 10_002)]
+        times = [f"2024-05-0{1 + k % 2} {hour:02}:00:00" for k, hour in enumerate(hours)]
+        points = [
+            (k + 1, k // 2 * 3, 8 + hours[k] / 99, 47.0, time, 1.0, date(2024, 5, 2))
+            for k, time in enumerate(times)
+        ]
+        (folder := tmp_path / name).mkdir()
+        settings = replace(TINY, epochs=1, batch_size=256)
+        data_dir = write_tables(folder, gps_points=points)
+        result = jobs.train_plate_identifier(spark, data_dir, folder, settings)
+        return result.toPandas(), load_model(spark, str(folder / "model"))
+
+    result, model = identify("first")
+    trained = set(result.plate[result.split == "train"])
+    assert len(result) == 10_000
+    assert model.n_classes == len(trained) > 4096
+    assert set(result.predicted_plate) <= trained
+    plates = dict(rows_of(spark.read.parquet(str(tmp_path / "first/classes")), "label", "plate"))
+    saved = spark.read.csv(str(tmp_path / "first/predictions"), header=True, inferSchema=True)
+    test = result[result.split == "test"]
+    assert {row[0]: plates[row[1]] for row in saved.collect()} == dict(
+        zip(test.trajectory_id, test.predicted_plate)
+    )
+
+    _, other = identify("second", moved=set(test.trajectory_id + 1))
+    assert other.encoding == model.encoding
+    assert np.array_equal(other.weights, model.weights)
+
+
+def test_the_loss_of_the_lstm_falls(spark, fleet_dir, fleet_labels, caplog):
+    with caplog.at_level("INFO", "fleetprint"):
+        settings = replace(SMALL, cell="gru", learning_rate=0.005, epochs=10)
+        history = jobs.loss_history(spark, fleet_dir, settings=settings)
+    epochs, sizes, n_batches, losses = zip(*rows_of(history))
+    assert "Training lstm" in caplog.text
     assert (epochs, set(sizes)) == (tuple(range(1, 11)), {len(fleet_labels) * 4 // 5})
     assert min(n_batches) * 32 >= sizes[0]
     assert 0 < min(losses) <= 0.9 * losses[0]
 
 
 def test_the_test_loss_falls_too(spark, fleet_dir):
-    epochs, _, test_losses, accuracies = zip(*rows_of(jobs.held_out_history(spark, fleet_dir)))
-    assert epochs == tuple(range(1, jobs.QUICK.epochs + 1))
+    history = jobs.held_out_history(spark, fleet_dir, settings=SMALL)
+    epochs, _, test_losses, accuracies = zip(*rows_of(history))
+    assert epochs == tuple(range(1, SMALL.epochs + 1))
     assert 0 < test_losses[-1] < test_losses[0]
     assert accuracies[-1] > 60
 
 
 def test_status_only_trajectories_take_the_label_of_their_first_plate(spark, odd_dir, tmp_path):
-    settings = replace(TINY, boundary=Boundary.STATUS_ONLY)
-    result = jobs.train_gru_classifier(spark, odd_dir, tmp_path, settings)
+    result = jobs.train_status_only_classifier(spark, odd_dir, tmp_path, TINY)
     sequences = features_sql.TRAINING_SEQUENCES_STATUS_ONLY
-    labels = f"SELECT DISTINCT trajectory_id, label FROM ({sequences}) WHERE label IS NOT NULL"
-    assert_same_table(result.select("trajectory_id", "label"), run_sql(odd_dir, labels))
+    labels = f"SELECT DISTINCT trajectory_id, plate, label FROM ({sequences}) WHERE label NOT NULL"
+    assert_same_table(result.select("trajectory_id", "plate", "label"), run_sql(odd_dir, labels))
     assert load_model(spark, str(tmp_path / "model")).boundary == Boundary.STATUS_ONLY
 
 
+def test_training_from_an_export_reads_nothing_else(spark, fleet_dir, fleet_labels, tmp_path):
+    result = jobs.train_from_feature_csv(spark, fleet_dir, tmp_path / "job", SMALL)
+    assert_same_table(result.select("trajectory_id", "label"), fleet_labels)
+    for _, side in result.toPandas().groupby("split"):
+        cap = math.floor(round(np.percentile(side.n_points, 95), 2))
+        assert list(side.n_steps) == list(side.n_points.clip(upper=cap))
+        assert margin_over_majority(side.label, side.prediction) >= 0.15
+
+    output = JobOutput(spark, "test", tmp_path / "again")
+    exported = read_feature_csv(spark, str(tmp_path / "job/features"))
+    output.csv("shuffled", exported.repartition(7, "speed").select(*exported.columns[::-1]))
+    shuffled = read_feature_csv(spark, output.path("shuffled"))
+    labels = read_labels(spark, fleet_dir)
+    again = jobs.train_on_export(shuffled, labels, replace(SMALL, cell="lstm"), output)
+    columns = "trajectory_id", "split", "prediction"
+    assert rows_of(again, *columns) == rows_of(result, *columns)
+
+    output.csv("incomplete", exported.drop("speed"))
+    with pytest.raises(ValueError, match="speed"):
+        read_feature_csv(spark, output.path("incomplete"))
+
+
+def test_a_backtest_holds_out_the_latest_days(spark, fleet_dir, fleet_labels, tmp_path):
+    result = jobs.backtest_full_size_classifier(spark, fleet_dir, tmp_path, SMALL)
+    assert_same_table(result.select("trajectory_id", "label"), fleet_labels)
+    rows = result.toPandas()
+    days, test = sorted(set(rows.fix_date)), rows[rows.split == "test"]
+    latest = days[-math.ceil(len(days) / 5) :]
+    assert list(rows.fix_date.isin(latest)) == list(rows.split == "test")
+    assert report_in(tmp_path)["first_test_day"] == str(latest[0])
+    assert margin_over_majority(test.label, test.prediction) >= 0.15
+
+
+def test_cross_validation_never_trains_on_a_vehicle_it_tests(
+    spark, fleet_dir, fleet_labels, tmp_path, monkeypatch
+):
+    def record(data, settings):
+        trained_on.append({key for (key,) in rows_of(data.rows, "trajectory_id")})
+        return train(data, settings)
+
+    trained_on = []
+    monkeypatch.setattr(jobs, "train", record)
+    result = jobs.cross_validate_classifier(spark, fleet_dir, tmp_path, SMALL)
+    assert_same_table(result.select("trajectory_id", "label"), fleet_labels)
+    folds = [fold for *_, fold in rows_of(result.select("label", "plate", "fold").distinct())]
+    assert folds == [rank % 5 for rank in range(len(folds))]
+    rows = result.toPandas()
+    assert all(set(rows.trajectory_id[rows.fold != fold]) in trained_on for fold in range(5))
+    assert margin_over_majority(rows.label, rows.prediction) >= 0.15
+    assert [fold["fold"] for fold in report_in(tmp_path)["folds"]] == list(range(5))
+
+
 def test_a_resumed_job_matches_a_straight_one(spark, odd_dir, tmp_path, epochs_run):
-    rows = rows_of(jobs.resume_training(spark, odd_dir, tmp_path))
+    rows = rows_of(jobs.resume_training(spark, odd_dir, tmp_path, replace(TINY, epochs=4)))
     assert [row[:2] for row in rows] == [(1, False), (2, False), (3, True), (4, True)]
     assert all(loss == straight_loss > 0 for *_, loss, straight_loss in rows)
     assert sorted(epochs_run) == [1, 1, 2, 2, 3, 3, 4, 4]
@@ -253,7 +421,8 @@ def test_a_resumed_job_matches_a_straight_one(spark, odd_dir, tmp_path, epochs_r
 
 
 def test_tuning_saves_the_most_accurate_candidate(spark, fleet_dir, tmp_path):
-    trials = jobs.tune_hyperparameters(spark, fleet_dir, tmp_path).collect()
+    settings = replace(SMALL, hidden_size=8, epochs=10)
+    trials = jobs.tune_hyperparameters(spark, fleet_dir, tmp_path, settings).collect()
     assert len({trial[:3] for trial in trials}) == 8
     (best,) = [trial for trial in trials if trial.is_best]
     assert best == min(trials, key=lambda trial: (-trial.accuracy_percent, trial.train_loss))
@@ -263,7 +432,7 @@ def test_tuning_saves_the_most_accurate_candidate(spark, fleet_dir, tmp_path):
 
 
 def test_both_feature_sets_beat_the_majority(spark, fleet_dir, fleet_labels):
-    trials = jobs.feature_ablation(spark, fleet_dir).collect()
+    trials = jobs.feature_ablation(spark, fleet_dir, settings=SMALL).collect()
     assert {trial.feature_set for trial in trials} == {"seven", "nine"}
     assert trials[0].train_loss != trials[1].train_loss
     for trial in trials:
@@ -276,6 +445,9 @@ def test_both_feature_sets_beat_the_majority(spark, fleet_dir, fleet_labels):
     [
         (jobs.train_gru_classifier, 0),
         (jobs.train_plate_identifier, 0),
+        (jobs.train_from_feature_csv, 0),
+        (jobs.backtest_full_size_classifier, 0),
+        (jobs.cross_validate_classifier, 0),
         (jobs.loss_history, 0),
         (jobs.resume_training, 0),
         (jobs.fine_tune_saved_model, 0),
@@ -285,3 +457,18 @@ def test_both_feature_sets_beat_the_majority(spark, fleet_dir, fleet_labels):
 )
 def test_nothing_to_train_on_is_no_error(spark, empty_dir, job, n_rows):
     assert job(spark, empty_dir).count() == n_rows
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.train_status_only_classifier,
+        jobs.train_from_feature_csv,
+        jobs.backtest_full_size_classifier,
+        jobs.cross_validate_classifier,
+    ],
+)
+def test_one_trajectory_cannot_be_split_and_gives_no_rows(spark, tmp_path, job):
+    point = 1, 0, 8.5, 47.4, "2024-05-01 12:00:00", 1.0, date(2024, 5, 1)
+    data_dir = write_tables(tmp_path, gps_points=[point], plate_labels=[(0, 0)])
+    assert job(spark, data_dir, settings=TINY).count() == 0
