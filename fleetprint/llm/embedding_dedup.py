@@ -88,8 +88,8 @@ def dedup_embeddings(
         log.warning("The audit found a recall of only %.3f with %s.", recall, settings)
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
 
-    result = link_classes(vectors, distinct, found).toDF("vec_id", "n_links", "component_id", "kept")
-    return result.withColumn("audit_recall", F.lit(recall))
+    result = link_classes(vectors, distinct, found).withColumn("audit_recall", F.lit(recall))
+    return result.withColumnsRenamed({"id": "vec_id", "component": "component_id"})
 
 
 def _vectors(embeddings: DataFrame) -> DataFrame:

@@ -60,8 +60,7 @@ def one_row_per_id(rows: DataFrame, id_col: str, content_col: str) -> DataFrame:
     if named.groupBy(F.col(id_col).alias("id")).count().where("count > 1").isEmpty():
         return named
     whole_row = F.struct("*")
-    rank = F.row_number().over(
-        Window.partitionBy(id_col).orderBy(F.desc(content_col), F.xxhash64(whole_row.cast("string")))
-    )
+    order = F.desc(content_col), F.xxhash64(whole_row.cast("string"))
+    rank = F.row_number().over(Window.partitionBy(id_col).orderBy(*order))
     ranked = named.select(whole_row.alias("row"), rank.alias("rank"))
     return ranked.where("rank = 1").select("row.*")

@@ -45,7 +45,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     """
     # Of all characters beyond ASCII, only the Kelvin sign would turn into an ASCII letter.
     text = F.replace(F.coalesce("text", F.lit("")), F.lit(_KELVIN_SIGN), F.lit("�"))
-    files = docs.select("doc_id", F.regexp_extract_all(F.lower(text), F.lit(WORD), 0).alias("words"))
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    files = docs.select("doc_id", words.alias("words"))
 
     weights = _idf_weights(files, {word for one in templates for word in _words(one.text)})
     entries = [_catalogue_entry(template, weights) for template in templates]

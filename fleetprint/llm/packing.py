@@ -61,8 +61,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 40
                 filled += np.bincount(pieces["bucket"], minlength=n_buckets)
                 yield pieces
 
-    task = F.spark_partition_id().alias("task")
-    pieces = store(docs.select(F.col("doc_id").cast("bigint"), "text", task).mapInArrow(cut, _PIECES))
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "spark_partition_id() AS task")
+    pieces = store(texts.mapInArrow(cut, _PIECES))
     return pieces.join(_first_numbers(pieces, n_buckets), ["bucket", "task"]).select(
         "doc_id",
         "start",
@@ -108,6 +108,5 @@ def _first_numbers(pieces: DataFrame, n_buckets: int) -> DataFrame:
     bases = [sum(sizes.get(lower, 0) for lower in range(bucket)) for bucket in range(n_buckets)]
     position = F.sum("count").over(Window.partitionBy("bucket").orderBy("task")) - F.col("count")
     first_id = position + F.get(F.lit(bases), F.col("bucket").cast("int"))
-    return broadcast_if_small(
-        shares.select("bucket", "task", position.alias("first_position"), first_id.alias("first_id"))
-    )
+    numbers = {"first_position": position, "first_id": first_id}
+    return broadcast_if_small(shares.withColumns(numbers))

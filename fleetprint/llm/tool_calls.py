@@ -15,7 +15,8 @@ from fleetprint.llm.keys import salted_join
 from fleetprint.storage import materialize, store
 
 MESSAGE_SCHEMA = """conv_id bigint, turn bigint, role string, text string, tool_call_id string,
-    tool_calls array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"""
+    tool_calls array<struct<
+        id: string, name: string, arguments: string, depends_on: array<string>>>"""
 
 # An event's place in its conversation: its message, its place among that message's calls, and
 # whether it is the result of the call there.
@@ -152,7 +153,8 @@ def _call_events(calls: DataFrame, links: DataFrame, schemas: Mapping[str, Mappi
     }
     broken = _flags({})
     for name, schema in schemas.items():
-        broken = F.when(F.col("name") == name, violations(F.col("parsed"), schema)).otherwise(broken)
+        own = violations(F.col("parsed"), schema)
+        broken = F.when(F.col("name") == name, own).otherwise(broken)
     fields = {"arguments": "parsed", "depends_on": "depends_on", "id": "call_id", "name": "name"}
     return _events(linked, "call", fields, F.concat(_flags(flags), broken))
 

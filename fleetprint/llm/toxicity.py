@@ -19,7 +19,7 @@ from fleetprint.storage import materialize, store
 # The lengths of the stems by which the inflected forms of a word share their evidence.
 _STEM_LENGTHS = (4, 5, 6, 7)
 
-# The least log-count ratio of a feature. An offensive one needs more, and a significant G statistic.
+# The least log-count ratio of a feature. An offensive one needs more, and a high G statistic.
 _MIN_LEAN = 1.5
 _OFFENSIVE_LEAN, _OFFENSIVE_G = 3.0, 16.0
 
