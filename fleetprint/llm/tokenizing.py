@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
+import string
+from array import array
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -17,57 +18,87 @@ from fleetprint.llm.words import decode
 # A worker forgets its words when it knows this many, which is some 80 MB.
 MAX_KNOWN_WORDS = 2_000_000
 
-_STRINGS_AT_ONCE = 4096
-_ID_LISTS = pa.list_(pa.uint32())
-_SPACING_PROBE = " It's  1 2,\tand\n\nso . . on\r\n"
+# Western letters, and a word of them with the marks after it.
+_LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+_LETTERS_THEN_MARKS = f"^([{_LETTERS}]+)([!-/:;?]*)$"
+_PROBE = f" It's  1 2,\tAnd\n\nSO... . Café, on!? {_LETTERS}\r\n"
 
 
 class Encoder:
     """A tokenizer without special tokens, truncation or padding.
 
-    Many tokenizers drop white space and treat the words between on their own. Most words of a
-    corpus repeat, so remembering their ids makes those several times faster. Any other tokenizer is
-    given whole texts.
+    Many tokenizers drop white space and case, and treat words and the marks after them each on
+    their own. Most of those parts repeat, so their ids are remembered; and a new word of plain
+    letters goes straight to the tokenizer's model. That is some ten times faster than tokenizing
+    the text. A tokenizer that treats a probe in any other way is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, apart = (pa.array(parts) for parts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._by_word = self._tokenize(whole).flatten().equals(self._tokenize(apart).flatten())
+        self._spelling = {ord(letter): self._as_the_model_reads(letter) for letter in _LETTERS}
         self._forget()
+        probe = pa.array([_PROBE])
+        self._is_wordwise = self._tokenize_whole(probe).equals(self._tokenize_by_word(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. A null text has none."""
         texts = pc.fill_null(texts, "").cast(pa.string())
-        if not self._by_word:
-            ids = self._tokenize(texts)
-            return ids.flatten().to_numpy(), np.diff(ids.offsets).astype(np.int64)
-        words = pc.ascii_split_whitespace(texts)
-        ids = self._recall(words.flatten())
-        bounds = ids.offsets.take(words.offsets)
-        return ids.flatten().to_numpy(), np.diff(bounds).astype(np.int64)
+        ids = self._tokenize_by_word(texts) if self._is_wordwise else self._tokenize_whole(texts)
+        return ids.flatten().to_numpy(), np.diff(ids.offsets).astype(np.int64)
+
+    def _tokenize_whole(self, texts: pa.Array) -> pa.ListArray:
+        return _id_lists(map(self._ids_of, decode(texts)))
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > MAX_KNOWN_WORDS:
+    def _tokenize_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary
+        spaced = pc.replace_substring_regex(distinct, _LETTERS_THEN_MARKS, r"\1 \2")
+        is_unusual = pc.equal(spaced, distinct)
+        parts = pc.ascii_split_whitespace(pc.if_else(is_unusual, distinct, pc.ascii_lower(spaced)))
+        return _joined(words, _joined(parts, self._recall(parts.flatten())).take(numbered.indices))
+
+    def _recall(self, parts: pa.Array) -> pa.ListArray:
+        if len(self._known) > MAX_KNOWN_WORDS:
             self._forget()
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._tokenize(numbered.dictionary[n_known:])])
-        self._words, self._ids = numbered.dictionary, ids
-        return ids.take(numbered.indices[n_known:])
+        n_known, tokenize = len(self._known), self._tokenizer.model.tokenize
+        numbered = pa.concat_arrays([self._known, parts]).dictionary_encode()
+        new = numbered.dictionary[n_known:]
+        is_plain = np.asarray(pc.match_substring_regex(new, f"^[{_LETTERS}]+$")).tolist()
+        new_ids = _id_lists(
+            [token.id for token in tokenize(part.translate(self._spelling))]
+            if plain
+            else self._ids_of(part)
+            for part, plain in zip(decode(new), is_plain, strict=True)
+        )
+        self._known, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(numbered.indices[n_known:])
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._known, self._ids = pa.array([], pa.string()), _id_lists([])
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _as_the_model_reads(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(x for x, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    bounds, ids = array("i", [0]), array("I")
+    for one in lists:
+        ids.fromlist(one)
+        bounds.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
+
 
-    def _tokenize(self, strings: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _ID_LISTS)]
-        for start in range(0, len(strings), _STRINGS_AT_ONCE):
-            batch = decode(strings[start : start + _STRINGS_AT_ONCE])
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(parts)
+def _joined(groups: pa.ListArray, ids: pa.ListArray) -> pa.ListArray:
+    """For each group, the ``ids`` of its members end to end."""
+    return pa.ListArray.from_arrays(ids.offsets.take(groups.offsets), ids.flatten())
 
 
 def encoder_source(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
@@ -78,7 +109,6 @@ def encoder_source(spark: SparkSession, tokenizer_file: str) -> Callable[[], Enc
         # A worker keeps a broadcast value from task to task, and the encoder's words with it.
         held = shared.value
         if "encoder" not in held:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             held["encoder"] = Encoder(held["definition"])
         return held["encoder"]
 

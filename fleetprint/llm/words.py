@@ -104,7 +104,7 @@ class Words:
 
 def decode(texts: pa.Array) -> list[str | None]:
     """Python strings. Spark lets invalid UTF-8 through, and such bytes become U+FFFD."""
-    raw = texts.cast(pa.large_binary()).to_pylist()
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return [None if text is None else text.decode(errors="replace") for text in raw]
 
 
