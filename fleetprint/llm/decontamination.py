@@ -19,7 +19,7 @@ from fleetprint.storage import broadcast_if_small, materialize
 
 _WORD = r"\p{IsHan}|[\p{L}\p{M}\p{N}&&\P{IsHan}]+"
 _PLAIN_WORD = r"[\p{L}\p{M}\p{N}]+"
-_MAY_HOLD_HAN = r"[^\x00-⹿]"
+_MAY_HOLD_HAN = r"[^\x00-\x{2E7F}]"
 
 
 def _selected(mask: str) -> list[int]:

@@ -44,7 +44,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
         its IDF weight that was found. Matches are sorted by template and start.
     """
     # Of all characters beyond ASCII, only the Kelvin sign would turn into an ASCII letter.
-    text = F.replace(F.coalesce("text", F.lit("")), F.lit(_KELVIN_SIGN), F.lit("�"))
+    text = F.replace(F.coalesce("text", F.lit("")), F.lit(_KELVIN_SIGN), F.lit("ĸ"))
     words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
     files = docs.select("doc_id", words.alias("words"))
 

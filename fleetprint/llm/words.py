@@ -138,7 +138,7 @@ def _character_tables(codes: np.ndarray, made_of: int) -> tuple[np.ndarray, np.n
 
 def _kind(character: str) -> int:
     if character.isalpha():
-        if character >= "㐀" and unicodedata.name(character, "").startswith("CJK"):
+        if unicodedata.name(character, "").startswith("CJK"):
             return IDEOGRAPH
         return UPPER if character.isupper() else LOWER
     if character.isspace():

@@ -63,7 +63,7 @@ def test_odd_rows(spark):
     model = fit(spark, rows, max_documents=40)
     assert model.languages == ["aa", "bb"]
     late_majority = SAMPLES["aa"] * 100 + SAMPLES["bb"] * 900
-    texts = [None, "", "12 + 3 ́", "привет мир", late_majority]
+    texts = [None, "", "12 + 3 \u0301", "привет мир", late_majority]
     assert identify(spark, model, texts) == [*[("und", 0)] * 3, ("aa", 0), ("bb", 1)]
 
 

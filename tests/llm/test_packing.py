@@ -13,7 +13,7 @@ from fleetprint.llm.packing import pack
 from tests.llm.support import documents, local_rows, prose
 from tests.support import session_settings
 
-AWKWARD = [*"aZ'sé1.,İΣ中́ \t\n\x0b\x1c\x85\xa0 \x00😀", "<|endoftext|>", "'ll"]
+AWKWARD = [*"aZ'sé1.,İΣ中\u0301 \t\n\x0b\x1c\x85\xa0 \x00😀", "<|endoftext|>", "'ll"]
 TEXTS = st.none() | st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text()
 
 

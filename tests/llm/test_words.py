@@ -9,7 +9,7 @@ from fleetprint.llm.words import Words, chunks
 
 
 @settings(max_examples=200)
-@given(st.lists(st.none() | st.text("abBéЖж中́ 1,—\n\x00😀"), max_size=5))
+@given(st.lists(st.none() | st.text("abBéЖж中\u0301 1,—\n\x00😀"), max_size=5))
 def test_words_hash_alike_exactly_when_they_are_equal(texts):
     pattern = r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{M}\p{N}])+"
     split = [regex.findall(pattern, unicodedata.normalize("NFC", t or "").lower()) for t in texts]
