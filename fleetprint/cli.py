@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -150,7 +150,7 @@ def _labels(rows: DataFrame, options: argparse.Namespace) -> DataFrame:
 
 def _training_choices(options: argparse.Namespace) -> dict:
     """The training options that were given."""
-    chosen = {field.name for field in fields(Settings)} & vars(options).keys()
+    chosen = {*_TRAINING_OPTIONS, "quartile_scaling"} & vars(options).keys()
     return {name: getattr(options, name) for name in chosen}
 
 
