@@ -19,7 +19,7 @@ from fleetprint.operators.labels import only_labelled
 from fleetprint.operators.lengths import cap_at, length_percentile
 from fleetprint.operators.scaling import FEATURES, scale_by_columns, scale_within
 from fleetprint.operators.sequences import assemble
-from fleetprint.operators.splits import select_trajectories
+from fleetprint.operators.splits import leading_points
 from fleetprint.operators.trajectories import TrackLog
 from fleetprint.storage import materialize
 
@@ -64,7 +64,7 @@ def answer_logged_days(points: DataFrame, labels: DataFrame, model: TrajectoryMo
     needed = F.least("first_length", F.greatest("length_cap", F.lit(model.encoding.length_cap)))
     days = only_labelled(days, labels, model.n_classes).withColumn("n_points", needed)
     steps = features.select("trajectory_id", "step", *FEATURES)
-    first = materialize(select_trajectories(steps, days))
+    first = materialize(leading_points(steps, days))
 
     cores = points.sparkSession.sparkContext.defaultParallelism
     first = first.repartition(max(cores, first.count() // STEPS_PER_TASK), "trajectory_id")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 BLOCK = "_block"
+_KEY = "_key"
 
 # A block is aimed at the larger of ROWS_PER_BLOCK rows and ROWS_PER_CONSTANT rows for every block.
 ROWS_PER_BLOCK = 1_000_000
@@ -126,8 +127,10 @@ class Blocks:
 
     @cached_property
     def _cuts(self) -> Column:
-        columns = [column.combine_chunks() for column in self._last_rows.columns]
-        return self._shipped(pa.StructArray.from_arrays(columns, self._last_rows.column_names))
+        fields = {name: self._last_rows[name] for name in self._last_rows.column_names}
+        fields = {name: column.combine_chunks() for name, column in fields.items()}
+        fields[_KEY] = pa.StructArray.from_arrays([fields[x] for x in self._order], self._order)
+        return self._shipped(pa.record_batch(fields).to_struct_array())
 
     def _last_row(self, block: Column) -> Column:
         """The last row of a block; null for the last block, and for one that does not exist."""
@@ -148,12 +151,11 @@ class Blocks:
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Number each row's block by binary search, one bit of the number per projection."""
-        rows = rows.withColumns({"_key": F.struct(*self._order), BLOCK: F.lit(0)})
+        rows = rows.withColumns({_KEY: F.struct(*self._order), BLOCK: F.lit(0)})
         for bit in reversed(range(len(self._last_rows).bit_length())):
-            cut = self._last_row(F.col(BLOCK) + (2**bit - 1))
-            is_past = cut.isNotNull() & (F.col("_key") > F.struct(*(cut[x] for x in self._order)))
+            is_past = F.col(_KEY) > self._last_row(F.col(BLOCK) + (2**bit - 1))[_KEY]
             rows = rows.withColumn(BLOCK, F.col(BLOCK) + F.when(is_past, 2**bit).otherwise(0))
-        return rows.drop("_key")
+        return rows.drop(_KEY)
 
 
 def block_count(n_rows: int, n_cores: int) -> int:

@@ -127,17 +127,31 @@ class Runs:
         edges = rows.where(f"{_ENDS_BLOCK} OR ({_PIECE} = 0 AND step = run_length - 1)")
         edges = sorted(edges.select(BLOCK, _PIECE, _ENDS_BLOCK, *totals).collect())
         types = pa.struct(to_arrow_schema(rows.select(*totals).schema))
-        whole = self._whole_run_values(edges, types)
-        whole[self._id_column] = self._run_id([edge for edge in edges if edge[_ENDS_BLOCK]])
-        return rows.withColumns(whole).selectExpr(*columns, self._id_column, "step", *totals)
+        placed = rows.withColumns(
+            {
+                "_across": self._across_blocks(edges, types),
+                self._id_column: self._run_id([edge for edge in edges if edge[_ENDS_BLOCK]]),
+            }
+        )
+        whole = f"CASE {_PIECE} WHEN 0L THEN _across.head WHEN _across.last THEN _across.tail END"
+        return placed.selectExpr(
+            *columns,
+            self._id_column,
+            f"int(step + if({_PIECE} = 0, _across.steps_before, 0L)) AS step",
+            *(f"coalesce(({whole}).{name}, {name}) AS {name}" for name in totals),
+        )
 
     def _run_id(self, last_pieces: list[Row]) -> Column:
         """A piece's run number. The last piece of a block tells how many runs start in it."""
         runs_before = self._blocks.sum_before({row[BLOCK]: row[_PIECE] for row in last_pieces})
         return runs_before + F.col(_PIECE)
 
-    def _whole_run_values(self, edges: list[Row], totals: pa.StructType) -> dict[str, Column]:
-        """``step`` and ``totals`` by whole runs rather than pieces, from the sorted edge pieces."""
+    def _across_blocks(self, edges: list[Row], totals: pa.StructType) -> Column:
+        """What a row's block needs to know of the runs at its ends, from the sorted edge pieces.
+
+        ``head`` and ``tail`` are their ``totals``, ``steps_before`` the part of the first that lies
+        in earlier blocks, and ``last`` the piece in which the second begins.
+        """
         steps_before = [0] * self._blocks.count
         tail_piece = [None] * self._blocks.count
         head_run, tail_run = [{}] * self._blocks.count, [{}] * self._blocks.count
@@ -154,13 +168,8 @@ class Runs:
 
         fields = {
             "steps_before": pa.array(steps_before, pa.int64()),
-            "tail_piece": pa.array(tail_piece, pa.int64()),
+            "last": pa.array(tail_piece, pa.int64()),
             "head": pa.array(head_run, totals),
             "tail": pa.array(tail_run, totals),
         }
-        own = self._blocks.per_block(pa.record_batch(fields).to_struct_array())
-        in_head, in_tail = F.col(_PIECE) == 0, F.col(_PIECE) == own["tail_piece"]
-        whole = F.when(in_head, own["head"]).when(in_tail, own["tail"])
-        values = {name: F.coalesce(whole[name], name) for name in totals.names}
-        skipped = F.when(in_head, own["steps_before"]).otherwise(0)
-        return values | {"step": (F.col("step") + skipped).cast("int")}
+        return self._blocks.per_block(pa.record_batch(fields).to_struct_array())

@@ -80,6 +80,11 @@ class HoldOut:
 
 
 def select_trajectories(points: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The points of the trajectories listed in ``chosen``, for a split decided elsewhere."""
+    return points.join(chosen, "trajectory_id", "left_semi").select(*points.columns)
+
+
+def leading_points(points: DataFrame, chosen: DataFrame) -> DataFrame:
     """The first ``n_points`` points of each trajectory in ``chosen``, with its other columns.
 
     The join is by stretches of a trajectory, so even a very long one is no hot key.
