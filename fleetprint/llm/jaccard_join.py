@@ -4,6 +4,10 @@ After Bawa, Condie and Ganesan (2005). Each distinct text gets one label of MinH
 Sorted by tree and label, the labels are the leaves of the forest's tries, and the texts below a
 node are neighbours. The prefix that two labels must share is shortened until the target recall is
 met. Texts that then share a node are compared exactly.
+
+Two kinds of text crowd into one node in any number: those that quote a common passage, and those
+that fill in a common template. Both are thinned out exactly and in linear time before any pair is
+compared, by looking at the shingles that each has to itself.
 """
 
 from __future__ import annotations
@@ -65,7 +69,15 @@ def jaccard_join(
     distinct = collapse_copies(sketches)
 
     depth = matching_depth(distinct, threshold, trees, target_recall)
-    candidates = _deal_into_blocks(_crowded_leaves(distinct, depth), distinct, block_texts)
+    anchored = _anchored(_crowded_leaves(distinct, depth))
+    described = anchored.join(distinct.select("id", "copies", "n_shingles", "checksum"), "id")
+    candidates = store(texts.join(described.hint("shuffle_hash"), "id"))
+
+    twins = _twins(candidates, shingle_words, threshold)
+    families = twins.groupBy("family").agg(
+        F.min("id").alias("id"), F.sum("copies").alias("copies"), F.count("*").alias("n_twins")
+    )
+    members = store(candidates.drop("copies").join(families.hint("shuffle_hash"), "id"))
 
     def similar(members: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         sets = shingle_sets(members.field("text"), shingle_words)
@@ -73,7 +85,9 @@ def jaccard_join(
         shared = overlaps(sets)[np.ix_(left, right)]
         return shared / (sizes[left, None] + sizes[right] - shared) >= threshold
 
-    found = link_tiles(texts.join(candidates.hint("shuffle_hash"), "id"), similar)
+    placed = _deal_into_blocks(members, block_texts).hint("shuffle_hash")
+    found = link_tiles(members.select("id", "copies", "text").join(placed, "id"), similar)
+    found = _passed_on_to_twins(found, members, twins)
     return link_classes(sketches, distinct, found).toDF("doc_id", "n_links", "class_id", "kept")
 
 
@@ -94,7 +108,7 @@ def matching_depth(distinct: DataFrame, threshold: float, trees: int, target_rec
 
 
 def _sketches(texts: DataFrame, shingle_words: int, threshold: float, trees: int) -> DataFrame:
-    """Per text: a digest of its shingle set, the set's size, its labels and its probe's depth."""
+    """Per text: the digest, size and checksum of its shingle set, its labels and probe depth."""
     hasher = MinHasher(trees)
 
     def sketch(chunk: pa.Array) -> pa.Array:
@@ -106,12 +120,14 @@ def _sketches(texts: DataFrame, shingle_words: int, threshold: float, trees: int
         columns = {
             "digest": [hashlib.blake2b(one, digest_size=16).digest() for one in sets],
             "n_shingles": [len(one) for one in sets],
+            "checksum": np.array([np.bitwise_xor.reduce(one) for one in sets]).view(np.int64),
             "labels": list(labels.view(">i8")[..., 0].astype(np.int64)),
             "probe_depth": agreeing.sum(axis=2).max(axis=1),
         }
         return pa.record_batch(columns).to_struct_array()
 
-    kind = "struct<digest: binary, n_shingles: bigint, labels: array<bigint>, probe_depth: bigint>"
+    kind = """struct<digest: binary, n_shingles: bigint, checksum: bigint, labels: array<bigint>,
+        probe_depth: bigint>"""
     sketched = F.when(F.col("text").isNotNull(), map_texts(sketch, "text", kind))
     return store(texts.select("id", sketched.alias("sketch")).select("id", "sketch.*"))
 
@@ -140,35 +156,80 @@ def _crowded_leaves(distinct: DataFrame, depth: int) -> DataFrame:
     return materialize(forest.mapInArrow(scan, "id bigint, node bigint"))
 
 
-def _deal_into_blocks(leaves: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
-    """``id, copies, block, partners`` for each text that shares a node with another.
+def _anchored(leaves: DataFrame) -> DataFrame:
+    """``id, nodes, anchor`` for each text that shares a node with another.
 
-    A text joins its *anchor*, the smallest id below any of its nodes. Near copies mostly have the
-    same one, so they meet in one block and are shipped once rather than once per tree. An anchor
-    with too many followers gets several blocks.
+    The anchor is the smallest id below any of those nodes. Near copies mostly have the same one.
     """
     nodes = leaves.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("n_leaves"))
-    nodes = materialize(nodes.where("n_leaves > 1"))
-    anchored = materialize(
-        salted_join(leaves, nodes, "node", "n_leaves", spread_by="id")
+    return (
+        salted_join(leaves, materialize(nodes.where("n_leaves > 1")), "node", "n_leaves", "id")
         .groupBy("id")
-        .agg(F.min("first").alias("anchor"), F.collect_list("node").alias("nodes"))
-        .join(distinct.select("id", "copies", "n_shingles"), "id")
+        .agg(F.collect_list("node").alias("nodes"), F.min("first").alias("anchor"))
     )
 
+
+def _twins(candidates: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """``id, copies, family`` for the candidates that can have a link at all.
+
+    A shingle that no other candidate has counts against every similarity. With too many of those, a
+    text is left out. Texts of one size that differ only in such shingles are *twins*: equally
+    similar to any third text. If they also link with each other, they form one family.
+    """
+
+    def list_shingles(chunk: pa.Array) -> pa.Array:
+        return pa.array([one.view(np.int64) for one in shingle_sets(chunk, shingle_words)])
+
+    shingle = F.explode(map_texts(list_shingles, "text", "array<bigint>")).alias("shingle")
+    private = (
+        candidates.select("id", shingle)
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.count("*").alias("n_holders"))
+        .where("n_holders = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("n_private"), F.bit_xor("shingle").alias("private_checksum"))
+    )
+    size, n_private = F.col("n_shingles"), F.col("n_private")
+    twins_link = (size - n_private) / (size + n_private) >= threshold
+    likeness = size, F.expr("checksum ^ private_checksum"), F.when(~twins_link, F.col("id"))
+    return materialize(
+        candidates.join(private, "id", "left")
+        .fillna(0)
+        .where((size - n_private) / size >= threshold)
+        .select("id", "copies", F.concat_ws(":", *likeness).alias("family"))
+    )
+
+
+def _deal_into_blocks(members: DataFrame, block_texts: int) -> DataFrame:
+    """Each member's ``block``, and as ``partners`` the blocks of those it shares a node with.
+
+    The followers of an anchor meet in one block, so they are shipped once rather than once per
+    tree. An anchor with too many followers gets several blocks.
+    """
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_texts))
-    anchors = anchored.groupBy("anchor").agg(
+    anchors = members.groupBy("anchor").agg(
         F.count("*").alias("n_followers"), F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("n_blocks")
     )
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), F.col("n_blocks"))).alias("block")
-    followers = salted_join(anchored, materialize(anchors), "anchor", "n_followers", spread_by="id")
-    placed = materialize(followers.select("id", "copies", block, F.explode("nodes").alias("node")))
+    followers = salted_join(members, anchors, "anchor", "n_followers", spread_by="id")
+    placed = materialize(followers.select("id", block, F.explode("nodes").alias("node")))
 
     meetings = placed.groupBy("node").agg(
         F.collect_set("block").alias("blocks"), F.count("*").alias("n_leaves")
     )
     return (
-        salted_join(placed, materialize(meetings), "node", "n_leaves", spread_by="id")
-        .groupBy("id", "copies", "block")
+        salted_join(placed, meetings.where("n_leaves > 1"), "node", "n_leaves", spread_by="id")
+        .groupBy("id", "block")
         .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
     )
+
+
+def _passed_on_to_twins(found: DataFrame, members: DataFrame, twins: DataFrame) -> DataFrame:
+    """``id, n_links, root``: each twin has the links of its family's member, and those within it."""
+    outside = found.groupBy("id").agg(F.sum("n_links").alias("n_outside"))
+    families = members.join(outside, "id", "left").selectExpr(
+        "family", "n_twins", "id AS root", "copies + coalesce(n_outside, 0) AS n_in_reach"
+    )
+    own = salted_join(twins, families, "family", "n_twins", spread_by="id")
+    roots = found.selectExpr("id", "0L AS n_links", "root")
+    return materialize(roots.union(own.selectExpr("id", "n_in_reach - copies", "root")))

@@ -27,7 +27,7 @@ def salted_join(
 
     Args:
         rows: The large side.
-        table: It is read twice, so it should be stored.
+        table: It is read twice, so it should be stored or cheap to compute.
         key: The column to join on.
         frequency: The column of ``table`` that says how many of ``rows`` have the key.
         spread_by: A value that differs between the ``rows`` of one key.

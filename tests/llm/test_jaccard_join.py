@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fleetprint.llm import jobs
+from fleetprint.llm import jobs, links
 from fleetprint.llm.jaccard_join import jaccard_join, matching_depth
 from fleetprint.llm.shingles import overlaps
 from fleetprint.sources.tables import small_table
@@ -43,6 +43,22 @@ def test_large_groups_chains_and_ties_across_small_blocks(spark):
     assert rows_of(found) == brute_force(by_id)
 
 
+def test_common_passages_and_templates_are_settled_without_comparing_pairs(spark, monkeypatch):
+    def record(members, compare):
+        compared.append(members.count())
+        return links.link_tiles(members, compare)
+
+    passage, form, compared = prose(1, 100), prose(2, 100), []
+    texts = [passage + prose(10 + k, 26) for k in range(300)]
+    texts += [[*form[:50], f"field{k}", *form[50:]] for k in range(300)]
+    texts += [texts[-1], texts[-2] + prose(3, 20), form]
+    texts += [[*form[:20], f"a{k}", *form[20:40]] for k in range(3)]
+    monkeypatch.setattr("fleetprint.llm.jaccard_join.link_tiles", record)
+    found = jaccard_join(documents(spark, enumerate(texts)))
+    assert rows_of(found) == brute_force(dict(enumerate(texts)))
+    assert compared[0] <= 7
+
+
 def test_odd_rows(spark):
     long = prose(0, 200_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "?!"), (6, "?! "), (7, "...")]
