@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetprint.llm.words import LETTER, MARK, Words, chunks, map_texts, ranges
+from fleetprint.llm.words import LETTER, MARK, Words, chunks, map_texts, ranges, use_small_batches
 from fleetprint.sources.tables import small_table
 from fleetprint.storage import materialize
 
@@ -29,7 +29,7 @@ UNSEEN_FREQUENCY = 1e-7
 
 # Features are of order 1 to _LONGEST if they are n-grams, and of order 0 if they are whole words.
 _LONGEST = 5
-_COUNTING_CHUNK_BYTES = 1 << 21
+_COUNTING_CHUNK_BYTES = 1 << 20
 _SAMPLING_STEPS = 1 << 40
 
 
@@ -62,7 +62,7 @@ class LanguageModel:
             min_frequency: Rarer features count as unseen. The model therefore has at most
                 ``6 / min_frequency`` entries per language, whatever the size of the corpus.
         """
-        spark = docs.sparkSession
+        use_small_batches(spark := docs.sparkSession)
         labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
         sizes = sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
         if len(sizes) > MAX_LANGUAGES:

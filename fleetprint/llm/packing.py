@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetprint.llm.tokenizing import encoder_source
-from fleetprint.llm.words import chunks, ranges
+from fleetprint.llm.words import BATCH_BYTES, chunks, ranges, use_small_batches
 from fleetprint.storage import broadcast_if_small, materialize, store
 
-_CHUNK_BYTES = 1 << 23
 _PIECES = """doc_id bigint, task int, start bigint, doc_tokens bigint, bucket bigint, rank bigint,
     ids binary"""
 
@@ -49,12 +48,13 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 40
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two.")
     n_buckets = max_length.bit_length()
+    use_small_batches(docs.sparkSession)
     get_encoder = encoder_source(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = np.zeros(n_buckets, np.int64)
         for batch in batches:
-            for part in chunks(batch["text"], _CHUNK_BYTES):
+            for part in chunks(batch["text"], 2 * BATCH_BYTES):
                 ids, counts = get_encoder().encode(batch["text"][part])
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
                 pieces = _pieces(batch[part], ids, counts + 1, filled)

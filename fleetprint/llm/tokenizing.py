@@ -18,6 +18,9 @@ from fleetprint.llm.words import decode
 # A worker forgets its words when it knows this many, which is some 80 MB.
 MAX_KNOWN_WORDS = 2_000_000
 
+# Known words are kept apart by length, so that looking them up needs only small hash tables.
+_SHELVES = 16
+
 # Western letters, and a word of them with the marks after it.
 _LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 _LETTERS_THEN_MARKS = f"^([{_LETTERS}]+)([!-/:;?]*)$"
@@ -46,6 +49,7 @@ class Encoder:
         """The ids of all texts end to end, and how many each has. A null text has none."""
         texts = pc.fill_null(texts, "").cast(pa.string())
         ids = self._tokenize_by_word(texts) if self._is_wordwise else self._tokenize_whole(texts)
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), np.diff(ids.offsets).astype(np.int64)
 
     def _tokenize_whole(self, texts: pa.Array) -> pa.ListArray:
@@ -61,11 +65,18 @@ class Encoder:
         return _joined(words, _joined(parts, self._recall(parts.flatten())).take(numbered.indices))
 
     def _recall(self, parts: pa.Array) -> pa.ListArray:
-        if len(self._known) > MAX_KNOWN_WORDS:
+        if sum(len(known) for known, _ in self._shelves) > MAX_KNOWN_WORDS:
             self._forget()
-        n_known, tokenize = len(self._known), self._tokenizer.model.tokenize
-        numbered = pa.concat_arrays([self._known, parts]).dictionary_encode()
-        new = numbered.dictionary[n_known:]
+        shelf_of = (pc.binary_length(parts).to_numpy() % _SHELVES).astype(np.uint8)
+        found = [self._recall_from(k, parts.filter(shelf_of == k)) for k in range(_SHELVES)]
+        places = np.empty(len(parts), np.int64)
+        places[shelf_of.argsort(kind="stable")] = np.arange(len(parts))
+        return pa.concat_arrays(found).take(places)
+
+    def _recall_from(self, shelf: int, parts: pa.Array) -> pa.ListArray:
+        (known, ids), tokenize = self._shelves[shelf], self._tokenizer.model.tokenize
+        numbered = pa.concat_arrays([known, parts]).dictionary_encode()
+        new = numbered.dictionary[len(known) :]
         is_plain = np.asarray(pc.match_substring_regex(new, f"^[{_LETTERS}]+$")).tolist()
         new_ids = _id_lists(
             [token.id for token in tokenize(part.translate(self._spelling))]
@@ -73,11 +84,12 @@ class Encoder:
             else self._ids_of(part)
             for part, plain in zip(decode(new), is_plain, strict=True)
         )
-        self._known, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(numbered.indices[n_known:])
+        ids = pa.concat_arrays([ids, new_ids])
+        self._shelves[shelf] = numbered.dictionary, ids
+        return ids.take(numbered.indices[len(known) :])
 
     def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.string()), _id_lists([])
+        self._shelves = [(pa.array([], pa.string()), _id_lists([]))] * _SHELVES
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
