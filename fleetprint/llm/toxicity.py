@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetprint.llm.keys import one_row_per_id
@@ -152,13 +153,14 @@ def _sample(grades: DataFrame, n_grades: int, max_rows: int) -> tuple[DataFrame,
         .agg(F.max("grade").cast("int").alias("grade"))
     )
     sizes = dict(valid.groupBy("grade").count().collect())
-    rank = F.row_number().over(Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id"))
     surplus = np.array([max(sizes.get(grade, 0) / max_rows, 1) for grade in range(n_grades)])
 
-    # Thinning to about twice the bound first keeps each grade's window small.
-    step = F.get(F.lit([max(int(factor / 2), 1) for factor in surplus]), "grade")
-    thinned = valid.where(F.pmod(F.xxhash64("doc_id", "grade"), step) == 0)
-    return thinned.withColumn("rank", rank).where(F.col("rank") <= max_rows).drop("rank"), surplus
+    def lowest(grade: int) -> DataFrame:
+        draw = F.pmod(F.xxhash64("doc_id"), F.lit(sizes.get(grade, 1)))
+        near = valid.where((F.col("grade") == grade) & (draw < 2 * max_rows))
+        return near.orderBy(draw, "doc_id").limit(max_rows)
+
+    return reduce(DataFrame.union, map(lowest, range(n_grades))), surplus
 
 
 def _telling_features(graded: DataFrame, max_features: int) -> Vocabulary:
