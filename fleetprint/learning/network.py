@@ -3,6 +3,9 @@
 The cells follow Hochreiter and Schmidhuber (1997) and Cho et al. (2014). In both, ``u`` is what the
 input adds to the gates and ``v`` what the previous state adds. A :class:`Batch` holds real steps
 only, so no work goes into padding.
+
+Training runs layer by layer and keeps every step for the way back. Scoring needs no way back, so it
+takes each step through all layers and keeps only the current states.
 """
 
 from __future__ import annotations
@@ -15,7 +18,10 @@ import pyarrow as pa
 from fleetprint.learning.architecture import GATES, Architecture
 
 # Steps times hidden units in one batch of `Sequences.by_length`; bounds a task's working memory.
-_CELLS_PER_BATCH = 2_000_000
+_CELLS_PER_GRADIENT = 2_000_000
+
+# Sequences times hidden units that are scored side by side; few enough to stay in a core's cache.
+_CELLS_PER_BATCH = 32_768
 
 _HALF = np.array(0.5, np.float32)
 
@@ -32,9 +38,14 @@ class Sequences:
     def by_length(self, hidden_size: int) -> Iterator[Batch]:
         """All sequences, in batches of similar length."""
         order = np.argsort(self.lengths, kind="stable")
-        batch_of = np.cumsum(self.lengths[order]) * hidden_size // _CELLS_PER_BATCH
+        batch_of = np.cumsum(self.lengths[order]) * hidden_size // _CELLS_PER_GRADIENT
         return (Batch(self, order[batch_of == number]) for number in np.unique(batch_of))
 
+    def longest_first(self, size: int) -> Iterator[np.ndarray]:
+        """The numbers of all sequences, ``size`` at a time."""
+        order = np.argsort(-self.lengths, kind="stable")
+        return (order[start : start + size] for start in range(0, len(order), size))
+
 
 class Batch:
     """Some sequences, longest first: all their first steps, then all second steps, and so on.
@@ -70,13 +81,23 @@ def final_states(
     architecture: Architecture, weights: np.ndarray, sequences: Sequences
 ) -> np.ndarray:
     """The top layer's state at the last step of each sequence, with dropout off."""
-    layers = _layers(architecture, weights)
-    final = np.empty((len(sequences.lengths), architecture.hidden_size), weights.dtype)
-    for batch in sequences.by_length(architecture.hidden_size):
-        states = batch.steps
-        for layer in layers:
-            states = _run_layer(architecture.cell, layer, states, batch)[0]
-        final[batch.members] = states[batch.last]
+    n_inputs, hidden = architecture.input_size, architecture.hidden_size
+    advance = {"gru": _advance_gru, "lstm": _advance_lstm}[architecture.cell]
+    layers = [_fused(architecture.cell, layer) for layer in _layers(architecture, weights)]
+    ends = n_inputs + (1 + hidden) * np.arange(1, len(layers) + 1)
+    final = np.empty((len(sequences.lengths), hidden), weights.dtype)
+    for members in sequences.longest_first(max(_CELLS_PER_BATCH // hidden, 1)):
+        starts, lengths = sequences.starts[members], sequences.lengths[members]
+        # A row holds a sequence's current input, then for each layer a 1 and its state.
+        stack = np.zeros((len(members), ends[-1]), weights.dtype)
+        stack[:, ends - hidden - 1] = 1
+        memories = np.zeros((len(layers), len(members), hidden), weights.dtype)
+        for time in range(lengths[0]):
+            alive = np.count_nonzero(lengths > time)
+            stack[:alive, :n_inputs] = sequences.steps[starts[:alive] + time]
+            for matrices, end, memory in zip(layers, ends, memories):
+                advance(matrices, stack[:alive, end - matrices[0].shape[1] : end], memory[:alive])
+        final[members] = stack[:, -hidden:]
     return final
 
 
@@ -116,6 +137,50 @@ def _layers(architecture: Architecture, weights: np.ndarray) -> list[tuple[np.nd
     return list(zip(*(by_gate[k::4] for k in range(4))))
 
 
+def _fused(cell: str, layer: tuple) -> list[np.ndarray]:
+    """A layer as matrices over its input, a 1 and its state.
+
+    The rows of logistic gates are halved, so that they can share one call of tanh. The reset gate
+    of a GRU scales ``v`` alone, so ``u`` and ``v`` of its last gate keep a matrix each.
+    """
+    w_ih, w_hh, b_ih, b_hh = layer
+    gates = np.concatenate([w_ih, b_ih + b_hh, w_hh], axis=2)
+    if cell == "lstm":
+        i, f, g, o = gates
+        matrices = [np.stack([i / 2, f / 2, o / 2, g])]
+    else:
+        matrices = [gates[:2] / 2, np.hstack([w_ih[2], b_ih[2]]), np.hstack([b_hh[2], w_hh[2]])]
+    return [matrix.mT.copy() for matrix in matrices]
+
+
+def _advance_gru(matrices: list[np.ndarray], reads: np.ndarray, memory: np.ndarray) -> None:
+    """Move the states at the end of ``reads`` on by one step. A GRU leaves ``memory`` alone."""
+    (to_gates, to_u, to_v), hidden = matrices, memory.shape[1]
+    h, (r, z) = reads[:, -hidden:], _activated(reads @ to_gates, 2)
+    r *= reads[:, -hidden - 1 :] @ to_v
+    r += reads[:, :-hidden] @ to_u
+    n = np.tanh(r, out=r)
+    z *= h - n
+    np.add(n, z, out=h)
+
+
+def _advance_lstm(matrices: list[np.ndarray], reads: np.ndarray, memory: np.ndarray) -> None:
+    """Move the states at the end of ``reads``, and their ``memory``, on by one step."""
+    i, f, o, g = _activated(reads @ matrices[0], 3)
+    g *= i
+    memory *= f
+    memory += g
+    np.multiply(o, np.tanh(memory, out=g), out=reads[:, -memory.shape[1] :])
+
+
+def _activated(gates: np.ndarray, n_logistic: int) -> np.ndarray:
+    """The gates of a fused matrix, in place: logistic for the first few, and tanh for the rest."""
+    np.tanh(gates, out=gates)
+    gates[:n_logistic] *= _HALF
+    gates[:n_logistic] += _HALF
+    return gates
+
+
 def _run_layer(cell: str, layer: tuple, inputs: np.ndarray, batch: Batch) -> tuple:
     """A layer's states, and a function from their gradient to the gradients of ``u`` and ``v``.
 
