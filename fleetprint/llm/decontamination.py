@@ -5,6 +5,9 @@ a few substituted words. A *seed* is the hash of the words that a fixed mask sel
 chosen so that wherever the substitutions fall, some mask skips them all somewhere in the window
 (Burkhardt and Kärkkäinen 2003). Joining the seeds of both sides therefore misses no overlap, and
 the words around each hit are then compared.
+
+A document's seeds first meet a Bloom filter of the benchmark's, whose size is bounded. Only those
+that pass it ever leave their task, each with the few words around it.
 """
 
 from __future__ import annotations
@@ -15,7 +18,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetprint.storage import broadcast_if_small, materialize
+from fleetprint import storage
+from fleetprint.llm.keys import salted_join
+from fleetprint.storage import broadcast_if_small, materialize, store
+
+# The filter has at most so many rows of 64 bits. At ten million seeds, it passes 1% of all others.
+FILTER_ROWS = 1 << 21
 
 _WORD = r"\p{IsHan}|[\p{L}\p{M}\p{N}&&\P{IsHan}]+"
 _PLAIN_WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -70,7 +78,7 @@ def find_overlaps(
     Args:
         docs: ``doc_id`` and ``text``, of any length.
         benchmark: ``item_id`` and ``text``. Its seeds are broadcast if they are few enough, and
-            joined by shuffle otherwise.
+            otherwise joined by a shuffle in which much-quoted ones are salted.
         seeds: The window, the tolerance and the masks.
 
     Returns:
@@ -89,12 +97,9 @@ def find_overlaps(
         .groupBy("seed", "item_context", "width")
         .agg(F.min("item_id").alias("item_id"))
     )
-    hits = (
-        _seeded(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), seeds)
-        .join(broadcast_if_small(index.select("seed").distinct()), "seed", "left_semi")
-        .select("doc_id", "text_hash", "position", "seed", _context(seeds).alias("context"))
-        .join(broadcast_if_small(index), "seed")
-    )
+    seeded = _seeded(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), seeds)
+    likely = _likely_hits(seeded, index).withColumn("context", _context(seeds)).drop("words")
+    hits = _with_items(likely, index)
     start = F.col("position") - seeds.margin + F.col("shift")
     return (
         hits.select("doc_id", "text_hash", "item_id", "position", "width", _verified(seeds))
@@ -168,6 +173,25 @@ def _seeded(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
+def _likely_hits(seeded: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows whose seed is in ``index``, and a few more. A seed sets three bits of one row."""
+    row = F.pmod(F.shiftright("seed", 18), F.lit(FILTER_ROWS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {k}) & 63))" for k in (0, 6, 12)))
+    bloom = index.groupBy(row.alias("filter_row")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (row == F.col("filter_row")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return seeded.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def _with_items(hits: DataFrame, index: DataFrame) -> DataFrame:
+    """Each hit beside each entry of ``index`` that has its seed."""
+    if index.count() <= storage.MAX_BROADCAST_ROWS:
+        return hits.join(F.broadcast(index), "seed")
+    hits = store(hits)
+    counts = materialize(hits.groupBy("seed").count())
+    place = F.struct("doc_id", "text_hash", "position")
+    return salted_join(hits, index, "seed", "count", spread_by=place, counts=counts)
+
+
 def _context(seeds: SpacedSeeds) -> Column:
     """The words of all windows that could contain the row's seed."""
     return F.slice("words", F.col("position") + 1, seeds.margin + seeds.window)

@@ -22,6 +22,7 @@ def salted_join(
     frequency: str,
     spread_by: Column | str,
     how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` of one row per key, dealing each hot key over many tasks.
 
@@ -32,10 +33,12 @@ def salted_join(
         frequency: The column of ``table`` that says how many of ``rows`` have the key.
         spread_by: A value that differs between the ``rows`` of one key.
         how: ``inner`` or ``left``.
+        counts: One row per key, to take ``frequency`` from if ``table`` has several.
     """
     slices = F.least(F.ceil(F.col(frequency) / ROWS_PER_SLICE), F.lit(shuffle_partitions(rows)))
     hot = (
-        table.where(F.col(frequency) > ROWS_PER_SLICE)
+        (table if counts is None else counts)
+        .where(F.col(frequency) > ROWS_PER_SLICE)
         .orderBy(F.desc(frequency), key)
         .limit(MAX_HOT_KEYS)
         .select(key, slices.alias("_slices"))

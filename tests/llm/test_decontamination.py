@@ -1,9 +1,10 @@
+import re
 from itertools import combinations
 
 import pytest
 
 from fleetprint import storage
-from fleetprint.llm import jobs
+from fleetprint.llm import decontamination, jobs
 from fleetprint.llm.decontamination import (
     SpacedSeeds,
     decontaminate,
@@ -19,7 +20,7 @@ from tests.llm.support import (
     plain_words,
     prose,
 )
-from tests.support import rows_of
+from tests.support import executed_plans, rows_of, session_settings
 
 ITEM = prose(0, 30)
 
@@ -55,6 +56,24 @@ def test_any_substitutions_match_brute_force(spark, monkeypatch, max_broadcast_r
     assert rows_of(found, "doc_id", "first_word", "last_word", "substitutions") == expected
 
 
+@pytest.mark.parametrize("filter_rows", [1, decontamination.FILTER_ROWS])
+def test_a_large_benchmark_shuffles_salted_seeds_and_no_whole_text(spark, monkeypatch, filter_rows):
+    """A filter of one row is full, and lets every seed through."""
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(decontamination, "FILTER_ROWS", filter_rows)
+    texts = [prose(k + 1, 20) + (ITEM if k % 3 == 0 else []) for k in range(600)]
+    docs = documents(spark, enumerate([*texts, prose(-1, 30_000) + ITEM]))
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, executed_plans(spark) as plans:
+        found = rows_of(find_overlaps(docs, benchmark(spark, [(7, ITEM)])), "doc_id", "first_word")
+    assert found == [*((k, 20) for k in range(0, 600, 3)), (600, 30_000)]
+
+    by_key = r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\((.*)"
+    columns, keys = zip(*re.findall(by_key, "\n".join(plans)))
+    assert not re.search(r"\b(words|text)#", " ".join(columns))
+    assert any("_salt" in key for key in keys)
+
+
 def test_the_corpus_is_flagged_where_it_quotes_the_benchmark(spark, corpus_dir):
     def windows(text):
         words = plain_words(text)
