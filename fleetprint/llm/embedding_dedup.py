@@ -79,9 +79,10 @@ def dedup_embeddings(
 
     for _ in range(_ATTEMPTS):
         n_shards = math.ceil(n_distinct * settings.overlap / settings.shard_rows)
-        members = _place(distinct, _codebooks(sample, n_shards), settings)
+        placed = _place(distinct, _codebooks(sample, n_shards), settings)
+        graph = _united_graph(_seated(placed), settings).hint("shuffle_hash")
         search = partial(_search_tile, threshold=threshold, beam=settings.beam)
-        found = link_tiles(members.join(_united_graph(members, settings), "id"), search)
+        found = link_tiles(_seated(placed.join(graph, "id")), search)
         recall = _recall(found, truth)
         if recall >= min_recall:
             break
@@ -157,7 +158,10 @@ def _nearest_shards(points: np.ndarray, codebooks: list[np.ndarray], overlap: in
 
 
 def _place(distinct: DataFrame, codebooks: list[np.ndarray], settings: GraphSettings) -> DataFrame:
-    """One row per vector and shard. An overfull shard is dealt into blocks that all meet."""
+    """Each vector with its ``seats``: its shards, and the number of blocks that each is dealt into.
+
+    Shards are sized from ids alone, so a vector is not copied until it goes to its blocks.
+    """
 
     def route(vectors: pa.Array) -> pa.Array:
         return pa.array(list(_nearest_shards(_directions(vectors), codebooks, settings.overlap)))
@@ -165,17 +169,29 @@ def _place(distinct: DataFrame, codebooks: list[np.ndarray], settings: GraphSett
     # A vector of another length is cut or padded for the routing alone, and gets shards of its own.
     width = codebooks[0].shape[1]
     fitted = F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("float"), width)), 1, width)
-    shards = F.transform("shards", lambda shard: F.xxhash64(shard, F.size("vector")))
-    routed = distinct.withColumn("shards", F.arrow_udf(route, "array<bigint>")(fitted))
-    placed = store(routed.drop("digest").withColumn("shards", shards))
-    placed = placed.withColumn("shard", F.explode("shards"))
+    routed = distinct.withColumn("centre", F.explode(F.arrow_udf(route, "array<bigint>")(fitted)))
+    routed = store(routed.select("id", F.xxhash64("centre", F.size("vector")).alias("shard")))
+
+    sizes = materialize(routed.groupBy("shard").count())
+    n_blocks = F.ceil(F.col("count") / (2 * settings.shard_rows)).alias("n_blocks")
+    seats = (
+        salted_join(routed, sizes, "shard", "count", spread_by="id")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("shard", n_blocks))).alias("seats"))
+    )
+    return store(distinct.drop("digest").join(seats.hint("shuffle_hash"), "id"))
+
 
-    sizes = materialize(placed.groupBy("shard").count())
-    n_blocks = F.ceil(F.col("count") / (2 * settings.shard_rows))
+def _seated(placed: DataFrame) -> DataFrame:
+    """One row per vector and shard, with its ``block``. The blocks of one shard all meet."""
+    n_blocks = F.col("n_blocks")
     blocks = F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda k: F.xxhash64("shard", k))
     block = F.xxhash64("shard", F.pmod(F.xxhash64("id", "shard"), n_blocks))
-    members = salted_join(placed, sizes, "shard", "count", spread_by="id")
-    return materialize(members.withColumns({"block": block, "partners": blocks}).drop("count"))
+    return (
+        placed.select("*", F.col("seats.shard").alias("shards"), F.inline("seats"))
+        .withColumns({"block": block, "partners": blocks})
+        .drop("seats", "n_blocks")
+    )
 
 
 def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:

@@ -43,9 +43,16 @@ def link_tiles(members: DataFrame, compare: Compare) -> DataFrame:
     ``members`` has ``id``, ``copies``, ``block``, whatever ``compare`` reads, and ``partners``: the
     blocks that the member must be compared with. ``n_partners`` counts linked members and
     ``n_links`` their copies.
+
+    A block is compared with itself where it is gathered. Only the members that have partners in
+    other blocks are shuffled a second time.
     """
     row = F.struct(*(name for name in members.columns if name != "partners")).alias("row")
-    blocks = members.groupBy("block").agg(F.collect_list(F.struct("partners", row)).alias("all"))
+    blocks = (
+        members.repartition(shuffle_partitions(members), "block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("partners", row)).alias("all"))
+    )
     partner = F.explode(F.array_distinct(F.flatten("all.partners")))
     wanted = F.filter("all", lambda member: F.array_contains(member["partners"], F.col("partner")))
     sides = blocks.withColumn("partner", partner).select(
@@ -53,18 +60,20 @@ def link_tiles(members: DataFrame, compare: Compare) -> DataFrame:
         F.greatest("block", "partner").alias("high"),
         wanted["row"].alias("side"),
     )
-    tiles = (
-        sides.repartition(shuffle_partitions(members), "low", "high")
+    across = (
+        sides.where("low != high")
+        .repartition(shuffle_partitions(members), "low", "high")
         .groupBy("low", "high")
         .agg(F.flatten(F.collect_list("side")).alias("members"))
     )
+    tiles = across.select("members").union(sides.where("low = high").select("side"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.concat_batches([_link(tile.values, compare) for tile in batch["members"]])
 
     schema = "id bigint, n_partners bigint, n_links bigint, root bigint"
-    return materialize(tiles.select("members").mapInArrow(run, schema))
+    return materialize(tiles.mapInArrow(run, schema))
 
 
 def link_classes(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
