@@ -71,9 +71,10 @@ def find_overlaps(
 
     Words are runs of letters and digits, or single Han characters, whatever their case. An item
     shorter than the window must occur whole and unchanged; one shorter than the shortest mask is
-    too common a phrase to count. Null and empty texts overlap with nothing. A passage that several
-    items share is credited to the smallest ``item_id``, so a common prompt does not pair every item
-    with every document.
+    too common a phrase to count. Null and empty texts overlap with nothing. Of several items that
+    agree in all words around a seed, only the smallest ``item_id`` is credited there, so copies of
+    an item count once. Items that share a prompt and then differ each overlap with a document that
+    quotes the prompt; take such a prompt off the items first.
 
     Args:
         docs: ``doc_id`` and ``text``, of any length.
