@@ -77,7 +77,7 @@ def jaccard_join(
     families = twins.groupBy("family").agg(
         F.min("id").alias("id"), F.sum("copies").alias("copies"), F.count("*").alias("n_twins")
     )
-    members = store(candidates.drop("copies").join(families.hint("shuffle_hash"), "id"))
+    members = store(candidates.drop("copies", "text").join(families.hint("shuffle_hash"), "id"))
 
     def similar(members: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         sets = shingle_sets(members.field("text"), shingle_words)
@@ -86,7 +86,7 @@ def jaccard_join(
         return shared / (sizes[left, None] + sizes[right] - shared) >= threshold
 
     placed = _deal_into_blocks(members, block_texts).hint("shuffle_hash")
-    found = link_tiles(members.select("id", "copies", "text").join(placed, "id"), similar)
+    found = link_tiles(candidates.select("id", "text").join(placed, "id"), similar)
     found = _passed_on_to_twins(found, members, twins)
     return link_classes(sketches, distinct, found).toDF("doc_id", "n_links", "class_id", "kept")
 
@@ -201,7 +201,7 @@ def _twins(candidates: DataFrame, shingle_words: int, threshold: float) -> DataF
 
 
 def _deal_into_blocks(members: DataFrame, block_texts: int) -> DataFrame:
-    """Each member's ``block``, and as ``partners`` the blocks of those it shares a node with.
+    """Each member's ``copies`` and ``block``, and as ``partners`` the blocks below its nodes.
 
     The followers of an anchor meet in one block, so they are shipped once rather than once per
     tree. An anchor with too many followers gets several blocks.
@@ -212,14 +212,14 @@ def _deal_into_blocks(members: DataFrame, block_texts: int) -> DataFrame:
     )
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), F.col("n_blocks"))).alias("block")
     followers = salted_join(members, anchors, "anchor", "n_followers", spread_by="id")
-    placed = materialize(followers.select("id", block, F.explode("nodes").alias("node")))
+    placed = materialize(followers.select("id", "copies", block, F.explode("nodes").alias("node")))
 
     meetings = placed.groupBy("node").agg(
         F.collect_set("block").alias("blocks"), F.count("*").alias("n_leaves")
     )
     return (
         salted_join(placed, meetings.where("n_leaves > 1"), "node", "n_leaves", spread_by="id")
-        .groupBy("id", "block")
+        .groupBy("id", "copies", "block")
         .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
     )
 
