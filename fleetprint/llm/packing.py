@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from fleetprint.llm.tokenizing import encoder_source
 from fleetprint.llm.words import BATCH_BYTES, chunks, ranges, use_small_batches
-from fleetprint.storage import broadcast_if_small, materialize, store
+from fleetprint.storage import materialize, store
+
+# Bounds the broadcast table of bucket positions, which has one row of some 300 bytes per task.
+MAX_TASKS = 200_000
 
 _PIECES = """doc_id bigint, task int, start bigint, doc_tokens bigint, bucket bigint, rank bigint,
     ids binary"""
@@ -30,7 +33,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 40
     fills. Other columns are ignored, and an empty table gives an empty result.
 
     The tokens are written once and never shuffled: each task numbers its own pieces, and only the
-    tasks' counts are brought together.
+    tasks' counts are brought together. Beyond ``MAX_TASKS`` partitions, a task reads several.
 
     Args:
         docs: ``doc_id`` and ``text``.
@@ -61,16 +64,16 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 40
                 filled += np.bincount(pieces["bucket"], minlength=n_buckets)
                 yield pieces
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "spark_partition_id() AS task")
-    pieces = store(texts.mapInArrow(cut, _PIECES))
-    return pieces.join(_first_numbers(pieces, n_buckets), ["bucket", "task"]).select(
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").coalesce(MAX_TASKS)
+    pieces = store(texts.withColumn("task", F.spark_partition_id()).mapInArrow(cut, _PIECES))
+    return _numbered(pieces, n_buckets).select(
         "doc_id",
         "start",
         F.expr("shiftleft(1L, int(bucket))").alias("length"),
         "doc_tokens",
         "bucket",
-        (F.col("first_position") + F.col("rank")).alias("bucket_position"),
-        (F.col("first_id") + F.col("rank")).alias("sequence_id"),
+        "bucket_position",
+        "sequence_id",
         "ids",
     )
 
@@ -101,12 +104,18 @@ def _pieces(
     )
 
 
-def _first_numbers(pieces: DataFrame, n_buckets: int) -> DataFrame:
-    """The bucket position and the sequence id at which each task's share of each bucket begins."""
+def _numbered(pieces: DataFrame, n_buckets: int) -> DataFrame:
+    """Add ``bucket_position`` and ``sequence_id``, from each task's share of each bucket."""
     shares = materialize(pieces.groupBy("bucket", "task").count())
     sizes = dict(shares.groupBy("bucket").sum("count").collect())
     bases = [sum(sizes.get(lower, 0) for lower in range(bucket)) for bucket in range(n_buckets)]
-    position = F.sum("count").over(Window.partitionBy("bucket").orderBy("task")) - F.col("count")
-    first_id = position + F.get(F.lit(bases), F.col("bucket").cast("int"))
-    numbers = {"first_position": position, "first_id": first_id}
-    return broadcast_if_small(shares.withColumns(numbers))
+    first = F.sum("count").over(Window.partitionBy("bucket").orderBy("task")) - F.col("count")
+    firsts = (
+        shares.select("task", F.struct("bucket", first).alias("entry"))
+        .groupBy("task")
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("firsts"))
+    )
+    position = F.col("firsts")[F.col("bucket")] + F.col("rank")
+    base = F.get(F.lit(bases), F.col("bucket").cast("int"))
+    numbers = {"bucket_position": position, "sequence_id": base + position}
+    return pieces.join(F.broadcast(firsts), "task").withColumns(numbers)

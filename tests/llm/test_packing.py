@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fleetprint.llm import jobs, tokenizing
+from fleetprint.llm import jobs, packing, tokenizing
 from fleetprint.llm.packing import pack
 from tests.llm.support import documents, local_rows, prose
-from tests.support import session_settings
+from tests.support import plan_of, rows_of, session_settings
 
 AWKWARD = [*"aZ'sé1.,İΣ中\u0301 \t\n\x0b\x1c\x85\xa0 \x00😀", "<|endoftext|>", "'ll"]
 TEXTS = st.none() | st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text()
@@ -61,6 +61,17 @@ def test_the_pieces_of_the_corpus_hold_each_token_once(spark, corpus_dir, tokeni
     assert set(pieces.length) <= {2**k for k in range(13)}
 
 
+def test_tokens_stay_in_place_with_more_partitions_than_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_TASKS", 2)
+    docs = documents(spark, [(k, "a " * k) for k in range(40)]).repartition(7)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pieces = pack(docs, jobs.default_tokenizer(), jobs.END_ID)
+        assert "BroadcastHashJoin" in plan_of(pieces)
+        numbers, lengths = zip(*rows_of(pieces, "sequence_id", "length"))
+    assert numbers == tuple(range(len(numbers)))
+    assert list(lengths) == sorted(1 << k for n in range(1, 41) for k in range(6) if n >> k & 1)
+
+
 def test_odd_rows_make_the_round_trip(spark, tokenizer):
     long = " ".join(prose(0, 50_000))
     rows = [(1, None), (2, ""), (3, "a " * 12), (4, "b " * 15), (4, "b " * 15)]
