@@ -3,7 +3,8 @@
 1. Every distinct vector is placed in the shards of its few nearest cluster centres.
 2. Each shard builds a robust-pruned graph, and a vector's adjacency lists are united.
 3. Within each shard, every vector runs a range-expanding greedy search over the united lists.
-4. What it finds is verified in double precision. A pair counts in the first shard it shares.
+4. What the searches connect, through any shards, is a group. All pairs of a group are compared in
+   double precision, in tiles of bounded size.
 5. A sample of vectors is compared with all others by brute force, to audit the recall.
 """
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetprint.llm.components import connected_components
 from fleetprint.llm.keys import one_row_per_id, salted_join, shuffle_partitions
 from fleetprint.llm.links import collapse_copies, link_classes, link_tiles
 from fleetprint.llm.proximity_graph import NO_EDGE, GraphSettings, build, kmeans, range_search
@@ -35,8 +37,8 @@ _CODEBOOK_SIZE = 256
 
 # The search reaches this far below the threshold, to cover rounding and to bridge small gaps.
 _SLACK = 0.02
-_ATTEMPTS = 3
 _AUDIT_BLOCK_ROWS = 2048
+_SEATS_AT_ONCE = 16_384
 
 
 def dedup_embeddings(
@@ -59,7 +61,7 @@ def dedup_embeddings(
         threshold: The least cosine of a link. No pair below it is ever linked.
         settings: The shape of the index.
         min_recall: While the audit finds less, the index is built again with twice the overlap and
-            beam. After three attempts, the last result is returned with a warning.
+            beam. Once that would cost as much as comparing all pairs, all pairs are compared.
         sample_rows: The cluster centres are fitted on at most so many vectors. All are indexed.
         audit_rows: At most so many vectors of that sample are audited.
 
@@ -77,17 +79,20 @@ def dedup_embeddings(
     sample = drawn.orderBy(draw, "id").limit(sample_rows).toArrow()
     truth = _true_partners(distinct, sample[:audit_rows], threshold)
 
-    for _ in range(_ATTEMPTS):
+    while True:
         n_shards = math.ceil(n_distinct * settings.overlap / settings.shard_rows)
-        placed = _place(distinct, _codebooks(sample, n_shards), settings)
-        graph = _united_graph(_seated(placed), settings).hint("shuffle_hash")
-        search = partial(_search_tile, threshold=threshold, beam=settings.beam)
-        found = link_tiles(_seated(placed.join(graph, "id")), search)
+        groups = _groups(distinct, _codebooks(sample, n_shards), threshold, settings)
+        found = _links_within(distinct, groups, threshold, settings)
         recall = _recall(found, truth)
         if recall >= min_recall:
             break
         log.warning("The audit found a recall of only %.3f with %s.", recall, settings)
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
+        if settings.overlap * settings.shard_rows >= n_distinct:
+            one_group = distinct.selectExpr("id", "0L AS shard")
+            found = _links_within(distinct, one_group, threshold, settings)
+            recall = _recall(found, truth)
+            break
 
     result = link_classes(vectors, distinct, found).withColumn("audit_recall", F.lit(recall))
     return result.withColumnsRenamed({"id": "vec_id", "component": "component_id"})
@@ -146,6 +151,11 @@ def _codebooks(sample: pa.Table, n_shards: int) -> list[np.ndarray]:
 
 def _nearest_shards(points: np.ndarray, codebooks: list[np.ndarray], overlap: int) -> np.ndarray:
     """The numbers of each point's nearest centres, by a beam search through the codebooks."""
+    step = math.ceil(_SEATS_AT_ONCE / overlap)
+    if len(points) > step:
+        parts = np.split(points, range(step, len(points), step))
+        return np.vstack([_nearest_shards(part, codebooks, overlap) for part in parts])
+
     rows = np.arange(len(points))[:, None]
     shards, residuals = np.zeros((len(points), 1), np.int64), points[:, None, :]
     for codebook in codebooks:
@@ -157,21 +167,44 @@ def _nearest_shards(points: np.ndarray, codebooks: list[np.ndarray], overlap: in
     return shards
 
 
-def _place(distinct: DataFrame, codebooks: list[np.ndarray], settings: GraphSettings) -> DataFrame:
-    """Each vector with its ``seats``: its shards, and the number of blocks that each is dealt into.
+def _groups(
+    distinct: DataFrame, codebooks: list[np.ndarray], threshold: float, settings: GraphSettings
+) -> DataFrame:
+    """``id, shard`` for the vectors with another in range: one shard for all that are connected."""
+    placed = _place(distinct, _route(distinct, codebooks, settings.overlap), settings)
+    graph = _united_graph(_seated(placed), settings).hint("shuffle_hash")
+    search = partial(_search_tile, radius=threshold - _SLACK, beam=settings.beam)
+    near = link_tiles(_seated(placed.join(graph, "id")), search)
+    members = connected_components(near.select("id", "root")).toDF("id", "shard")
+    return members.union(members.selectExpr("shard AS id", "shard").distinct())
+
+
+def _links_within(
+    distinct: DataFrame, groups: DataFrame, threshold: float, settings: GraphSettings
+) -> DataFrame:
+    """The tile results of comparing every two vectors of each group."""
+    members = _seated(_place(distinct, groups, settings))
+    return link_tiles(members, partial(_compare_tile, threshold=threshold))
 
-    Shards are sized from ids alone, so a vector is not copied until it goes to its blocks.
-    """
+
+def _route(distinct: DataFrame, codebooks: list[np.ndarray], overlap: int) -> DataFrame:
+    """``id, shard`` for each vector and each of its nearest centres."""
 
     def route(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(_nearest_shards(_directions(vectors), codebooks, settings.overlap)))
+        return pa.array(list(_nearest_shards(_directions(vectors), codebooks, overlap)))
 
     # A vector of another length is cut or padded for the routing alone, and gets shards of its own.
     width = codebooks[0].shape[1]
     fitted = F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("float"), width)), 1, width)
     routed = distinct.withColumn("centre", F.explode(F.arrow_udf(route, "array<bigint>")(fitted)))
-    routed = store(routed.select("id", F.xxhash64("centre", F.size("vector")).alias("shard")))
+    return store(routed.select("id", F.xxhash64("centre", F.size("vector")).alias("shard")))
+
 
+def _place(distinct: DataFrame, routed: DataFrame, settings: GraphSettings) -> DataFrame:
+    """Each vector with its ``seats``: its shards, and the number of blocks that each is dealt into.
+
+    Shards are sized from ids alone, so a vector is not copied until it goes to its blocks.
+    """
     sizes = materialize(routed.groupBy("shard").count())
     n_blocks = F.ceil(F.col("count") / (2 * settings.shard_rows)).alias("n_blocks")
     seats = (
@@ -188,9 +221,9 @@ def _seated(placed: DataFrame) -> DataFrame:
     blocks = F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda k: F.xxhash64("shard", k))
     block = F.xxhash64("shard", F.pmod(F.xxhash64("id", "shard"), n_blocks))
     return (
-        placed.select("*", F.col("seats.shard").alias("shards"), F.inline("seats"))
+        placed.select("*", F.inline("seats"))
         .withColumns({"block": block, "partners": blocks})
-        .drop("seats", "n_blocks")
+        .drop("seats", "shard", "n_blocks")
     )
 
 
@@ -218,28 +251,23 @@ def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
 
 
 def _search_tile(
-    members: pa.StructArray, left: np.ndarray, right: np.ndarray, threshold: float, beam: int
+    members: pa.StructArray, left: np.ndarray, right: np.ndarray, radius: float, beam: int
 ) -> np.ndarray:
-    """The verified links between the two sides of a tile that no earlier shard answers for."""
+    """The pairs between the two sides of a tile that a search from either end finds in range."""
     medoid_of = members.field("medoid_of")
     here = np.isin(medoid_of.flatten(), members.field("block"))
     medoids = medoid_of.value_parent_indices().to_numpy()[here]
     points = _directions(members.field("vector"))
-    found = range_search(points, _local_edges(members), medoids, threshold - _SLACK, beam)
-    found |= found.T
-    np.fill_diagonal(found, False)
-
-    linked = found[np.ix_(left, right)]
-    rows, columns = linked.any(axis=1), linked.any(axis=0)
-    left, right = left[rows], right[columns]
-    vectors, shards = _scaled(members.field("vector")), _matrix(members.field("shards"))
-    valid = _cosines(vectors[left], vectors[right]) >= threshold
-    for own in shards[left].T:
-        is_earlier = own < members.field("shard")[0].as_py()
-        for other in shards[right].T:
-            valid &= ~(is_earlier[:, None] & (own[:, None] == other))
-    linked[np.ix_(rows, columns)] &= valid
-    return linked
+    found = range_search(points, _local_edges(members), medoids, radius, beam)
+    return (found | found.T)[np.ix_(left, right)]
+
+
+def _compare_tile(
+    members: pa.StructArray, left: np.ndarray, right: np.ndarray, threshold: float
+) -> np.ndarray:
+    """All links between the two sides of a tile."""
+    vectors = _scaled(members.field("vector"))
+    return _cosines(vectors[left], vectors[right]) >= threshold
 
 
 def _local_edges(members: pa.StructArray) -> np.ndarray:

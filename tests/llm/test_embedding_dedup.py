@@ -68,6 +68,31 @@ def test_a_failed_audit_widens_the_index(spark, monkeypatch, caplog):
     assert result.where("n_links > 0").count() >= 0.9 * len(vectors)
 
 
+def test_a_group_that_spans_many_shards_has_all_its_links(spark, caplog):
+    chance = np.random.default_rng(3)
+    spread = unit(chance.normal(size=(200, 64)))
+    group = at_cosine(chance, np.tile(spread[0], (600, 1)), 0.98)
+    vectors = np.vstack([spread, group]).astype(np.float32)
+    small_shards = GraphSettings(shard_rows=40)
+    result = dedup_embeddings(table(spark, enumerate(vectors)), settings=small_shards)
+    np.testing.assert_array_equal(rows_of(result, *COLUMNS), brute_force(vectors))
+    assert "recall of only" not in caplog.text
+
+
+def test_an_index_that_keeps_failing_its_audit_gives_way_to_comparing_all_pairs(spark, monkeypatch):
+    def find_nothing(members, left, right, **_):
+        return np.zeros((len(left), len(right)), bool)
+
+    monkeypatch.setattr(embedding_dedup, "_search_tile", find_nothing)
+    chance = np.random.default_rng(4)
+    spread = unit(chance.normal(size=(100, 32)))
+    vectors = np.vstack([spread, at_cosine(chance, spread, 0.955)]).astype(np.float32)
+    small_shards = GraphSettings(shard_rows=30)
+    result = dedup_embeddings(table(spark, enumerate(vectors)), settings=small_shards)
+    np.testing.assert_array_equal(rows_of(result, *COLUMNS), brute_force(vectors))
+    assert result.first().audit_recall == 1
+
+
 def test_odd_rows(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
     rows = [*enumerate(broken * 2), (20, [3e38, 0.0]), (21, [1e-40, 0.0]), (22, [1e-40, 0.0])]
