@@ -5,7 +5,8 @@
 3. Within each shard, every vector runs a range-expanding greedy search over the united lists.
 4. What the searches connect, through any shards, is a group. All pairs of a group are compared in
    double precision, in tiles of bounded size.
-5. A sample of vectors is compared with all others by brute force, to audit the recall.
+5. A sample of vectors is compared with all others by brute force, to audit the recall. Each one that
+   has no link gets a partner planted right at the threshold, which the index must find as well.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from fleetprint.llm.keys import one_row_per_id, salted_join, shuffle_partitions
 from fleetprint.llm.links import collapse_copies, link_classes, link_tiles
 from fleetprint.llm.proximity_graph import NO_EDGE, GraphSettings, build, kmeans, range_search
 from fleetprint.llm.words import ranges
+from fleetprint.sources.tables import small_table
 from fleetprint.storage import materialize, store
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,9 @@ _SLACK = 0.02
 _AUDIT_BLOCK_ROWS = 2048
 _SEATS_AT_ONCE = 16_384
 
+# Keeps the draw for a tiny sample from coming up short.
+_SPARE_DRAWS = 64
+
 
 def dedup_embeddings(
     embeddings: DataFrame,
@@ -63,34 +68,45 @@ def dedup_embeddings(
         min_recall: While the audit finds less, the index is built again with twice the overlap and
             beam. Once that would cost as much as comparing all pairs, all pairs are compared.
         sample_rows: The cluster centres are fitted on at most so many vectors. All are indexed.
-        audit_rows: At most so many vectors of that sample are audited.
+        audit_rows: At most so many vectors are audited. As far as the table allows, they lie outside
+            that sample, whose vectors are easier to route than the rest.
 
     Returns:
         Per vector: ``vec_id``; ``n_links``, the other vectors linked directly; ``component_id``,
         the smallest ``vec_id`` reachable by links; ``kept``, whether that is its own; and
-        ``audit_recall``, the mean share of their true links that the audited vectors found, which
-        is 1 if they have none.
+        ``audit_recall``, the lesser of the mean share of their true links that the audited vectors
+        found, and the share of planted partners found. These count in no other column.
     """
+    if min(sample_rows, audit_rows) < 1:
+        raise ValueError("sample_rows and audit_rows must be at least 1.")
     vectors = _vectors(embeddings)
     distinct = collapse_copies(vectors)
-    n_distinct = distinct.count()
+    n_distinct, n_drawn = distinct.count(), sample_rows + audit_rows
     draw = F.pmod(F.xxhash64("id"), F.lit(max(n_distinct, 1)))
-    drawn = distinct.where(draw < 2 * sample_rows).select("id", "vector")
-    sample = drawn.orderBy(draw, "id").limit(sample_rows).toArrow()
-    truth = _true_partners(distinct, sample[:audit_rows], threshold)
+    drawn = distinct.where(draw < 2 * n_drawn + _SPARE_DRAWS).select("id", "vector")
+    drawn = drawn.orderBy(draw, "id").limit(n_drawn).toArrow()
+    sample, probes = drawn[:sample_rows], drawn[-audit_rows:]
+    truth = _true_partners(distinct, probes, threshold)
+    planted = _planted_partners(distinct, probes, truth, threshold)
+    pairs = planted.toArrow()
+    indexed = distinct.drop("digest").unionByName(planted.drop("probe", "probe_vector"))
 
     while True:
         n_shards = math.ceil(n_distinct * settings.overlap / settings.shard_rows)
-        groups = _groups(distinct, _codebooks(sample, n_shards), threshold, settings)
-        found = _links_within(distinct, groups, threshold, settings)
-        recall = _recall(found, truth)
+        codebooks = _codebooks(sample, n_shards)
+        # An index whose routing already parts too many planted pairs is not worth building.
+        recall = _routed_together(pairs, codebooks, settings.overlap)
+        if recall >= min_recall:
+            groups = _groups(indexed, codebooks, threshold, settings)
+            found = _links_within(distinct, groups, threshold, settings)
+            recall = min(_recall(found, truth), _planted_recall(groups, planted))
         if recall >= min_recall:
             break
         log.warning("The audit found a recall of only %.3f with %s.", recall, settings)
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
         if settings.overlap * settings.shard_rows >= n_distinct:
-            one_group = distinct.selectExpr("id", "0L AS shard")
-            found = _links_within(distinct, one_group, threshold, settings)
+            by_length = distinct.selectExpr("id", "bigint(size(vector)) AS shard")
+            found = _links_within(distinct, by_length, threshold, settings)
             recall = _recall(found, truth)
             break
 
@@ -304,6 +320,54 @@ def _true_partners(distinct: DataFrame, probes: pa.Table, threshold: float) -> D
     return materialize(counted.groupBy("id").agg(F.sum("n").alias("n_true")))
 
 
+def _planted_partners(
+    distinct: DataFrame, probes: pa.Table, truth: DataFrame, threshold: float
+) -> DataFrame:
+    """For each ``probe`` without a link, a ``vector`` at the threshold, under an unused ``id``.
+
+    So every probe is audited on something, however few links the table has.
+    """
+    alone = probes.filter(~np.isin(probes["id"].to_numpy(), truth.toArrow()["id"].to_numpy()))
+    rows, free_ids = [], iter(_unused_ids(distinct, len(alone)))
+    for ids, vectors in _by_length(alone).values():
+        points = _directions(vectors)
+        # Seeded by the data, so that the turns are unrelated to however the vectors were made.
+        aside = np.random.default_rng(points[0].view(np.uint32)).normal(size=points.shape)
+        aside -= (aside * points).sum(axis=1, keepdims=True) * points
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+        partners = threshold * points + math.sqrt(max(1 - threshold**2, 0)) * aside
+        rows += zip(ids.tolist(), points.tolist(), partners.tolist(), free_ids)
+    schema = "probe bigint, probe_vector array<float>, vector array<float>, id bigint"
+    return store(small_table(distinct.sparkSession, rows, schema).withColumn("copies", F.lit(0)))
+
+
+def _unused_ids(distinct: DataFrame, n_ids: int) -> range:
+    chance = np.random.default_rng(0)
+    while True:
+        first = int(chance.integers(2**62))
+        if distinct.where(F.col("id").between(first, first + n_ids)).isEmpty():
+            return range(first, first + n_ids)
+
+
+def _routed_together(pairs: pa.Table, codebooks: list[np.ndarray], overlap: int) -> float:
+    """The share of the planted pairs of the codebooks' length that meet in some shard."""
+    lengths = pairs["vector"].combine_chunks().value_lengths().to_numpy()
+    pairs = pairs.filter(lengths == codebooks[0].shape[1])
+    if not pairs.num_rows:
+        return 1.0
+    ends = (_directions(pairs[name].combine_chunks()) for name in ("probe_vector", "vector"))
+    own, other = (_nearest_shards(points, codebooks, overlap) for points in ends)
+    return float(np.mean([np.isin(a, b).any() for a, b in zip(own, other)]))
+
+
+def _planted_recall(groups: DataFrame, planted: DataFrame) -> float:
+    """The share of the planted partners that came into the group of their probe."""
+    n_planted = planted.count()
+    ends = planted.select("probe", F.explode(F.array("probe", "id")).alias("id"))
+    met = groups.join(F.broadcast(ends), "id").groupBy("probe", "shard").count().where("count = 2")
+    return round(met.count() / n_planted, 6) if n_planted else 1.0
+
+
 def _recall(found: DataFrame, truth: DataFrame) -> float:
     n_audited = truth.count()
     share = F.sum(F.col("n_partners") / F.col("n_true"))

@@ -93,6 +93,30 @@ def test_an_index_that_keeps_failing_its_audit_gives_way_to_comparing_all_pairs(
     assert result.first().audit_recall == 1
 
 
+def test_isolated_pairs_are_found_when_no_audited_vector_has_a_link(spark, monkeypatch):
+    no_links = small_table(spark, [], "id bigint, n_true bigint")
+    monkeypatch.setattr(embedding_dedup, "_true_partners", lambda *_: no_links)
+    chance = np.random.default_rng(5)
+    spread = unit(chance.normal(size=(1500, 64)))
+    vectors = np.vstack([spread, at_cosine(chance, spread[:100], 0.951)]).astype(np.float32)
+    narrow = GraphSettings(shard_rows=60, overlap=1)
+    rows = table(spark, enumerate(vectors))
+    result = dedup_embeddings(rows, settings=narrow, sample_rows=200, audit_rows=400)
+    found, expected = np.array(rows_of(result, *COLUMNS)), brute_force(vectors)
+    recall = found[:, 1].sum() / expected[:, 1].sum()
+    assert (found[:, 0] == expected[:, 0]).all()
+    assert (found[:, 1] <= expected[:, 1]).all()
+    assert recall >= 0.95
+    assert abs(result.first().audit_recall - recall) < 0.03
+
+
+def test_comparing_all_pairs_keeps_lengths_apart(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_routed_together", lambda *_: 0.0)
+    vectors = [[1.0, 0.0], [2.0, 0.1], [1.0, 0.0, 0.0], [2.0, 0.1, 0.0], [0.0, 1.0], [1.0]]
+    found = rows_of(dedup_embeddings(table(spark, enumerate(vectors))), *COLUMNS)
+    assert found == link_summary(range(6), [(0, 1), (2, 3)])
+
+
 def test_odd_rows(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
     rows = [*enumerate(broken * 2), (20, [3e38, 0.0]), (21, [1e-40, 0.0]), (22, [1e-40, 0.0])]
