@@ -10,9 +10,6 @@ import numpy as np
 # Nodes beyond this many share their rows of the linear layer, which bounds the size of a model.
 MAX_HEADS = 256
 
-# How many of the likeliest paths a prediction follows down the tree.
-_BEAM = 8
-
 
 @dataclass(frozen=True)
 class ClassTree:
@@ -67,19 +64,33 @@ class ClassTree:
         return losses, gradients
 
     def predict(self, weight: np.ndarray, bias: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """The likeliest class that a beam search finds for each state; the lowest on a tie."""
-        each = np.arange(len(states))[:, None]
-        nodes, scores = np.zeros((len(states), 1), np.int64), np.zeros((len(states), 1))
-        for level, n_children in enumerate(self.level_sizes[1:]):
-            paths = np.repeat(scores[:, :, None], self.width, axis=2)
-            for k, parents in enumerate(nodes.T):
-                for rows, _, log_chances in self._softmaxes(weight, bias, states, level, parents):
-                    paths[rows, k] += log_chances
-            paths = paths.reshape(len(states), -1)
-            best = np.sort((-paths).argsort(1, kind="stable")[:, : min(_BEAM, n_children)])
-            nodes = nodes[each, best // self.width] * self.width + best % self.width
-            scores = paths[each, best]
-        return nodes[each[:, 0], scores.argmax(1)]
+        """The likeliest class for each state; the lowest on a tie.
+
+        Branches are opened likeliest first. A path's probability only falls on its way down, so a
+        branch that is less likely than the best class so far cannot hold a better one.
+        """
+        best, best_scores = np.zeros(len(states), np.int64), np.full(len(states), -np.inf)
+        last_level = len(self.level_sizes) - 2
+
+        def descend(level: int, rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray) -> None:
+            paths = np.repeat(scores[:, None], self.width, axis=1)
+            for some, _, log_chances in self._softmaxes(weight, bias, states[rows], level, nodes):
+                paths[some] += log_chances
+            if level == last_level:
+                leaves, scores = nodes * self.width + paths.argmax(1), paths.max(1)
+                tied = (scores == best_scores[rows]) & (leaves < best[rows])
+                better = (scores > best_scores[rows]) | tied
+                best[rows[better]], best_scores[rows[better]] = leaves[better], scores[better]
+                return
+            for picks in (-paths).argsort(1, kind="stable").T:
+                children, scores = nodes * self.width + picks, paths[np.arange(len(rows)), picks]
+                hopeful = (scores >= best_scores[rows]) & (scores > -np.inf)
+                if not hopeful.any():
+                    break
+                descend(level + 1, rows[hopeful], children[hopeful], scores[hopeful])
+
+        descend(0, np.arange(len(states)), np.zeros_like(best), np.zeros(len(states)))
+        return best
 
     def _softmaxes(
         self,
