@@ -3,6 +3,7 @@ import math
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -420,6 +421,19 @@ def test_a_resumed_job_matches_a_straight_one(spark, odd_dir, tmp_path, epochs_r
     assert load_model(spark, str(tmp_path / "model")).architecture.cell == "gru"
 
 
+def test_the_straight_and_the_stopped_run_train_side_by_side(spark, odd_dir, monkeypatch):
+    both_started, run = Barrier(2, timeout=120), training.run_epoch
+
+    def meet(data, settings, epoch, state):
+        if epoch == 1:
+            both_started.wait()
+        return run(data, settings, epoch, state)
+
+    monkeypatch.setattr(training, "run_epoch", meet)
+    history = jobs.resume_training(spark, odd_dir, settings=replace(TINY, epochs=2), stop_after=1)
+    assert [row.loss == row.straight_loss for row in history.collect()] == [True, True]
+
+
 def test_tuning_saves_the_most_accurate_candidate(spark, fleet_dir, tmp_path):
     settings = replace(SMALL, hidden_size=8, epochs=10)
     trials = jobs.tune_hyperparameters(spark, fleet_dir, tmp_path, settings).collect()
