@@ -88,3 +88,15 @@ def test_a_plan_does_not_grow_with_its_blocks(spark, monkeypatch):
         return len(plan_of(ordered.rows.select(ordered.previous("id"), ordered.running_sum("1"))))
 
     assert plan_size(30_000) < 4 * plan_size(30)
+
+
+def test_the_search_for_carried_peaks_does_not_grow_with_its_blocks(spark, monkeypatch):
+    def plan_size(n_blocks):
+        monkeypatch.setattr(blocks, "block_count", lambda n_rows, n_cores: n_blocks)
+        rows = spark.range(1000).selectExpr("id DIV 100 AS key", "id")
+        ordered = blocks.Blocks(rows, ["key", "id"])
+        with executed_plans(spark) as plans:
+            ordered.running_max("id")
+        return max(len(line) for plan in plans for line in plan.splitlines())
+
+    assert plan_size(64) < 2 * plan_size(4)
