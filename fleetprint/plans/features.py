@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +119,7 @@ def evaluation_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the labelled sequences in order as padded batches of 32, and list their members."""
-    batches = sequences.collate(sequences.number_batches(_labelled_sequences(spark, data_dir)))
+    batches = _batches(spark, data_dir, sequences.number_batches, ["batch_id"])
     stored = JobOutput(spark, "evaluation_batches", output_dir).table("batches", batches)
     return sequences.batch_members(stored).select(*_BATCH_COLUMNS)
 
@@ -125,8 +128,8 @@ def training_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 3
 ) -> DataFrame:
     """Store the labelled sequences as padded batches of 32, shuffled anew for each epoch."""
-    numbered = sequences.shuffle_batches(_labelled_sequences(spark, data_dir), epochs)
-    batches = sequences.collate(numbered, ["epoch", "batch_id"])
+    shuffle = partial(sequences.shuffle_batches, epochs=epochs)
+    batches = _batches(spark, data_dir, shuffle, ["epoch", "batch_id"])
     stored = JobOutput(spark, "training_batches", output_dir).table("batches", batches)
     return sequences.batch_members(stored).select("epoch", *_BATCH_COLUMNS)
 
@@ -146,6 +149,18 @@ def _sequences(
     return encoding, rows.select("trajectory_id", "plate", "length", "sequence")
 
 
-def _labelled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, rows = _sequences(spark, data_dir)
-    return materialize(only_labelled(rows, read_labels(spark, data_dir)).drop("plate"))
+def _batches(
+    spark: SparkSession, data_dir: str, place: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    """The labelled sequences, in the batches that ``place`` gives their trajectories.
+
+    Labels and places are decided on one narrow row per trajectory. A sequence meets them where it
+    is assembled, and from there moves only to its batches.
+    """
+    features = TrackLog(read_points(spark, data_dir)).features("plate")
+    encoding = Encoding.fit(features)
+    labelled = only_labelled(features.where("step = 0"), read_labels(spark, data_dir))
+    places = materialize(place(materialize(labelled.select("trajectory_id", "label", "n_points"))))
+    n_steps = places.agg(F.sum(F.least("n_points", F.lit(encoding.length_cap)))).first()[0]
+    rows = encoding.sequences(features.select("trajectory_id", "step", *FEATURES), "float")
+    return sequences.collate(rows.join(places.hint("shuffle_hash"), "trajectory_id"), keys, n_steps)

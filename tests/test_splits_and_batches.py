@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from fleetprint.operators import sequences, splits
 from fleetprint.operators.scaling import FEATURES
 from fleetprint.operators.splits import HoldOut, select_trajectories
 from fleetprint.plans import features, features_sql, points, points_sql, trajectories_sql
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, executed_plans, rows_of, run_sql
 
 
 def held_out(rows, **options):
@@ -108,3 +109,14 @@ def test_shuffled_batches_ignore_how_rows_are_stored(spark):
 )
 def test_no_fixes_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("job", [features.evaluation_batches, features.training_batches])
+def test_sequences_are_shuffled_only_into_their_batches(spark, odd_dir, job):
+    with executed_plans(spark) as plans:
+        job(spark, odd_dir)
+    exchange = r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)"
+    shuffles = re.findall(exchange, "\n".join(plans))
+    targets = [target for columns, target in shuffles if "sequence#" in columns]
+    assert targets
+    assert all("batch_id#" in target for target in targets)
