@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetprint.llm.words import LETTER, MARK, Words, chunks, map_texts, ranges, use_small_batches
+from fleetprint.llm.words import LETTER, MARK, Words, chunks, map_texts, ranges
+from fleetprint.session import use_small_batches
 from fleetprint.sources.tables import small_table
 from fleetprint.storage import materialize
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetprint.llm.tokenizing import encoder_source
-from fleetprint.llm.words import BATCH_BYTES, chunks, ranges, use_small_batches
+from fleetprint.llm.words import chunks, ranges
+from fleetprint.session import BATCH_BYTES, use_small_batches
 from fleetprint.storage import materialize, store
 
 # Bounds the broadcast table of bucket positions, which has one row of some 300 bytes per task.

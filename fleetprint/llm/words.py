@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from fleetprint.session import use_small_batches
+
 LOWER, UPPER, IDEOGRAPH, MARK, DIGIT, SPACE, STOP, PUNCTUATION, SYMBOL = (1 << k for k in range(9))
 LETTER = LOWER | UPPER | IDEOGRAPH
 ALPHANUMERIC = LETTER | MARK | DIGIT
@@ -24,9 +26,6 @@ _PUNCTUATION = ",;:'\"¿¡，、；：،"
 # A task works on about this much text at a time, however large Spark's batches are.
 CHUNK_BYTES = 1 << 19
 
-BATCH_BYTES = 6 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -118,16 +117,6 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session hand Python ``BATCH_BYTES`` at a time, unless it has chosen a size itself.
-
-    A batch is held several times over outside the heap, on both sides, and Spark's usual batch of
-    documents is tens of megabytes.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-
-
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str) -> Column:
     """A column of SQL type ``kind``, made by ``function`` from one chunk of texts at a time."""
 

@@ -13,6 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetprint.session import use_small_batches
 from fleetprint.sources.daily_files import DailyFolder
 from fleetprint.sources.tables import read_table
 from fleetprint.storage import Location, new_folder
@@ -70,6 +71,7 @@ def unpack(files: DataFrame, folder: str) -> DailyFolder:
                 system.move(draft, target)
         return iter(())
 
+    use_small_batches(files.sparkSession)
     logs = files.where("endswith(file_name, '.csv') AND NOT contains(file_name, '/')")
     written = logs.select("file_name", "file_text").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()

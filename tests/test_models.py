@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -183,3 +184,14 @@ def test_ties_go_to_the_lowest_class_and_large_logits_stay_finite(spark):
     found = rows_of(scored.select(label, argmax_class(logits), cross_entropy(logits, label)))
     expected = [(0, 1, np.log(1 + 2 * np.e**2)), (1, 0, 2e4), (2, 0, np.log(3))]
     np.testing.assert_allclose(found, expected)
+
+
+def test_scoring_hands_python_few_megabytes_at_a_time(spark, odd_dir):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    steps = F.expr("array_repeat(array_repeat(double(id), 9), 150) AS sequence")
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = spark.range(2000, numPartitions=1).select(steps)
+    load_model(spark, odd_dir, "gru_small").score(rows)
+    assert max(rows.mapInArrow(sizes, "size bigint").collect()).size < 8 << 20
