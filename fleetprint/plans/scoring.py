@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 from fleetprint.functions.scores import accuracy_measures, cross_entropy
 from fleetprint.learning import metrics
 from fleetprint.learning.architecture import ModelError
+from fleetprint.learning.model import TrajectoryModel
 from fleetprint.learning.requests import answer_logged_days
 from fleetprint.learning.stages import chain
-from fleetprint.operators.labels import N_CLASSES, credited_features, only_labelled, with_labels
+from fleetprint.operators.labels import (
+    N_CLASSES,
+    credited_features,
+    only_labelled,
+    skip_unlabelled,
+    with_labels,
+)
+from fleetprint.operators.sequences import spread_trajectories
 from fleetprint.operators.trajectories import Boundary
 from fleetprint.sources.archive import restore
 from fleetprint.sources.daily_files import DailyFolder, parse_lines
@@ -153,8 +161,15 @@ def _features(model: Transformer, points: DataFrame, *columns: str) -> DataFrame
 
 
 def _outcomes(model: Transformer, features: DataFrame, labels: DataFrame) -> DataFrame:
-    """The scored trajectories that have a label. Joining last moves one small row for each."""
-    return only_labelled(model.transform(features), labels, getattr(model, "n_classes", N_CLASSES))
+    """The scored trajectories that have a label. Joining last moves one small row for each.
+
+    A network scores each trajectory on its own, so it can be spared those without a label.
+    """
+    n_classes = getattr(model, "n_classes", N_CLASSES)
+    if isinstance(model, TrajectoryModel):
+        wanted = skip_unlabelled(features, labels, n_classes)
+        features = spread_trajectories(wanted, features.count())
+    return only_labelled(model.transform(features), labels, n_classes)
 
 
 def _logit_rows(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
